@@ -1,0 +1,55 @@
+"""A Bloom filter that is a table, so that it can outgrow any one machine.
+
+Each key sets four bits in one block of 32,768. At two bytes per key, about one absent key in 400 is taken
+for present. Looking up is a join on the block, which Spark broadcasts while the filter is small enough.
+"""
+
+from math import ceil
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dealflow.sources.scratch import materialize
+
+_POSITION_BITS = 15
+_BITS_SET_PER_KEY = 4
+_KEYS_PER_BLOCK = 2048
+
+
+class BloomFilter(NamedTuple):
+    """The stored blocks, and the number that the keys were divided among."""
+
+    blocks: DataFrame
+    block_count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "BloomFilter":
+        """Build the filter of a column's non-null values."""
+        keys = rows.select(column).dropna()
+        block_count = max(1, ceil(keys.count() / _KEYS_PER_BLOCK))
+        # Gathering a block's keys first keeps every task from shuffling a near-empty copy of every block.
+        gathered = keys.distinct().withColumn("_block", _block(column, block_count)).repartition("_block")
+        bits = gathered.select("_block", F.explode(F.array(*_positions(column))).alias("position"))
+        blocks = bits.groupBy("_block").agg(F.bitmap_construct_agg("position").alias("_bitmap"))
+        return cls(materialize(blocks), block_count)
+
+    def screen(self, rows: DataFrame, column: str, flag: str) -> DataFrame:
+        """Add a flag that is true for every value in the filter. The column must be of the same type."""
+        present = F.col("_bitmap").isNotNull()
+        for position in _positions(column):
+            byte = F.col("_bitmap").substr((F.shiftright(position, 3) + 1).cast("int"), F.lit(1))
+            present &= F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), position.bitwiseAND(7)) == 1
+        placed = rows.withColumn("_block", _block(column, self.block_count))
+        return placed.join(self.blocks, "_block", "left").select(*rows.columns, present.alias(flag))
+
+
+def _block(column: str, block_count: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("block"), column), F.lit(block_count))
+
+
+def _positions(column: str) -> list[Column]:
+    return [
+        F.shiftright(F.xxhash64(column), part * _POSITION_BITS).bitwiseAND(2**_POSITION_BITS - 1)
+        for part in range(_BITS_SET_PER_KEY)
+    ]
