@@ -37,6 +37,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.name = self.path.rpartition("/")[2]
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -54,6 +55,10 @@ class Table:
         """Whether any write has completed."""
         return bool(self.versions())
 
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has completed."""
+        return any(version.label == label and self._is_complete(version) for version in self._attempts())
+
     def versions(self) -> list[Version]:
         """The completed writes that make up the table, oldest first. Older folders may be expired."""
         live = []

@@ -22,11 +22,12 @@ def publish_landed_files(
     def write(lines: DataFrame, label: str) -> None:
         load_lines(lines, client, warehouse, "landing", label)
 
-    run(warehouse, Flow("landing", watch_lines(warehouse.spark, folder), write), every=every)
-    sent = warehouse.table("landing_outcomes").read().select("file_name", "ok", "value")
-    malformed = warehouse.table("landing_quarantine").read().select("file_name")
+    outcomes, quarantine = warehouse.table("landing_outcomes"), warehouse.table("landing_quarantine")
+    landed = watch_lines(warehouse.spark, folder)
+    run(warehouse, Flow("landing", landed, [outcomes, quarantine], write), every=every)
     return (
-        sent.unionByName(malformed, allowMissingColumns=True)
+        outcomes.read()
+        .unionByName(quarantine.read(), allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             F.count_if("ok").alias("loaded"),
@@ -57,7 +58,7 @@ def monitor_errors(log: DataFrame, warehouse: Warehouse, every: str | None = Non
         .withColumn("error_rate", F.col("failed") / F.col("requests"))
     )
     table = warehouse.keyed_table("error_spans", "span_start")
-    run(warehouse, Flow("error_spans", spans, table.upsert, "update"), every=every)
+    run(warehouse, Flow.upserting(spans, table), every=every)
     return table.read()
 
 
@@ -75,13 +76,8 @@ def maintain_mirror(pages: DataFrame, warehouse: Warehouse, every: str | None =
         .select("deal_id", "newest.*", "first_seen_at", "last_seen_at", "sightings")
     )
     unreadable = open_pages(pages).where(F.col("problem").isNotNull()).select(*pages.columns, "problem")
-    mirror = warehouse.keyed_table("deal_mirror", "deal_id")
-    run(
-        warehouse,
-        Flow("deal_mirror", deals, mirror.upsert, "update"),
-        Flow("page_quarantine", unreadable, warehouse.table("page_quarantine").append),
-        every=every,
-    )
+    mirror, quarantine = warehouse.keyed_table("deal_mirror", "deal_id"), warehouse.table("page_quarantine")
+    run(warehouse, Flow.upserting(deals, mirror), Flow.appending(unreadable, quarantine), every=every)
     return mirror.read()
 
 

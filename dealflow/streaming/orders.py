@@ -7,7 +7,7 @@ from dealflow.functions.deals import ORDER_STATUSES, deal_status, deal_value, wh
 from dealflow.operators.skew import salted_join, with_match_flag
 from dealflow.plans.incremental import latest_updates
 from dealflow.plans.marts import payment_totals, single_titles
-from dealflow.session import concurrently
+from dealflow.session import cached, concurrently
 from dealflow.sources.inputs import read_table
 from dealflow.sources.scratch import materialize
 from dealflow.sources.warehouse import Warehouse
@@ -30,13 +30,14 @@ def maintain_deals(
     )
     table = warehouse.keyed_table("current_deals", "order_id")
 
-    def write(latest: DataFrame, label: str) -> None:
-        enriched = salted_join(latest, titles, "customer_id").join(values, "order_id", "left")
+    def write(batch: DataFrame, label: str) -> None:
         status = deal_status(F.col("status")).alias("status")
-        deals = enriched.select("order_id", "update_id", "title", status, "value", "is_deleted")
-        table.upsert(deals, label, delete_flag="is_deleted")
+        with cached(batch.select("order_id", "update_id", "customer_id", status, "is_deleted")) as latest:
+            enriched = salted_join(latest, titles, "customer_id").join(values, "order_id", "left")
+            deals = enriched.select("order_id", "update_id", "title", "status", "value", "is_deleted")
+            table.upsert(deals, label, delete_flag="is_deleted")
 
-    run(warehouse, Flow("current_deals", latest_updates(updates), write, "update"), every=every)
+    run(warehouse, Flow(table.name, latest_updates(updates), [table], write, "update"), every=every)
     return table.read()
 
 
@@ -67,11 +68,13 @@ def route_updates(
     passed, quarantine = warehouse.table("checked_updates"), warehouse.table("update_quarantine")
 
     def write(batch: DataFrame, label: str) -> None:
-        checked = with_failed_checks(batch, customers)
-        passed.append(checked.where(F.size("failures") == 0).drop("failures"), label)
-        quarantine.append(checked.select("update_id", "order_id", F.inline("failures")), label)
+        with cached(batch):
+            checked = with_failed_checks(batch, customers)
+            passed.append(checked.where(F.size("failures") == 0).drop("failures"), label)
+            quarantine.append(checked.select("update_id", "order_id", F.inline("failures")), label)
 
-    run(warehouse, Flow("checked_updates", updates.dropDuplicates(["update_id"]), write), every=every)
+    new = updates.dropDuplicates(["update_id"])
+    run(warehouse, Flow(passed.name, new, [passed, quarantine], write), every=every)
     return quarantine.read()
 
 

@@ -36,7 +36,7 @@ def maintain_totals(
         .withColumns({name: F.col(name).cast(MONEY) for name in (*method_columns(rules.methods), "deal_value")})
     )
     table = warehouse.keyed_table("payment_totals", "order_id")
-    run(warehouse, Flow("payment_totals", totals, table.upsert, "update"), every=every)
+    run(warehouse, Flow.upserting(totals, table), every=every)
     return table.read()
 
 
@@ -68,7 +68,7 @@ def match_payments(
     )
     table = warehouse.table("placement_events")
     events = placements.unionByName(matches, allowMissingColumns=True)
-    run(warehouse, Flow("placement_events", events, table.append), every=every)
+    run(warehouse, Flow.appending(events, table), every=every)
     return placement_matches(table.read())
 
 

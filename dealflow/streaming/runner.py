@@ -1,32 +1,43 @@
 """Reading input as a stream, and running a stream into warehouse tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from dealflow.session import settings
+from dealflow.session import literal_table, settings
 from dealflow.sources.csv_lines import named_lines
 from dealflow.sources.inputs import SCHEMAS, table_path
-from dealflow.sources.warehouse import Warehouse
+from dealflow.sources.warehouse import KeyedTable, Table, Warehouse
 
 _BYTES_PER_CORE_AND_BATCH = 128 * 2**20
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Stores one micro-batch. The label is the same when a batch is replayed, so labelled writes happen once.
-BatchWriter = Callable[[DataFrame, str], object]
-
 
 @dataclass(frozen=True)
 class Flow:
-    """A stream with what stores its batches. `name` is that of its checkpoint in the warehouse."""
+    """A stream, and a function that stores one of its batches in `tables` under a label.
+
+    A replayed batch has the same label, so it is stored once. `name` is that of the checkpoint.
+    """
 
     name: str
     stream: DataFrame
-    write: BatchWriter
+    tables: Sequence[Table]
+    write: Callable[[DataFrame, str], object]
     output_mode: str = "append"
 
+    @classmethod
+    def appending(cls, stream: DataFrame, table: Table) -> "Flow":
+        """Add the stream's rows to a table."""
+        return cls(table.name, stream, [table], table.append)
+
+    @classmethod
+    def upserting(cls, stream: DataFrame, table: KeyedTable) -> "Flow":
+        """Keep a table equal to a streaming aggregate, by writing the rows that each batch changes."""
+        return cls(table.name, stream, [table], table.upsert, "update")
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, present and future, with its declared schema."""
@@ -51,6 +62,9 @@ def run(warehouse: Warehouse, *flows: Flow, every: str | None = None) -> None:
     finally:
         for query in queries:
             query.stop()
+    for flow in flows:
+        if not all(table.exists() for table in flow.tables):
+            flow.write(literal_table(warehouse.spark, [], flow.stream.schema.toDDL()), "no-input-yet")
 
 
 def _file_stream(spark: SparkSession) -> DataStreamReader:
@@ -72,13 +86,12 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 
 def _start(flow: Flow, warehouse: Warehouse, every: str | None) -> StreamingQuery:
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # State is saved only by running the batch, so that must happen even if its writes are skipped.
-            batch.count()
-            flow.write(batch, f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
+        label = f"batch-{batch_id}"
+        if all(table.has(label) for table in flow.tables):
+            # The rows were stored before a stop, but the stream's state is saved only by running the batch.
+            batch.write.format("noop").mode("append").save()
+        else:
+            flow.write(batch, label)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = flow.stream.writeStream.outputMode(flow.output_mode).trigger(**trigger).foreachBatch(store)
