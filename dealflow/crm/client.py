@@ -64,6 +64,7 @@ class CrmClient:
 
     At most `workers` tasks make requests at once, by default one per core. They share
     `requests_per_second` in equal parts, so the budget holds without any coordination between them.
+    Answers are stored whenever each worker has made `wave_size` more requests.
     """
 
     transport: Transport
@@ -73,6 +74,7 @@ class CrmClient:
     retry: RetryPolicy = RetryPolicy()
     workers: int | None = None
     requests_per_second: float | None = None
+    wave_size: int = 100_000
 
 
 class Connection:

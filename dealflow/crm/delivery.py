@@ -1,13 +1,15 @@
 """Sending one request per row, and keeping the answers.
 
-Spark may run a lazy plan many times, and a request cannot be taken back. So requests are first stored
-in an outbox, each with an idempotency key, then sent by one action whose result is stored too. Bad
-input fails before anything is sent, and reading the outcomes sends nothing. A task that is lost midway
-runs again with the same keys: delivery is at least once, and exactly once if the service honours them.
+Spark may run a lazy plan many times, and a request cannot be taken back. So the rows are first stored in
+an outbox, where each gets its idempotency key, and then sent in waves whose answers are stored too. Bad
+input fails before anything is sent, and reading the outcomes sends nothing. A lost task or a stopped job
+repeats one wave at most, under the same keys: delivery is at least once, and exactly once if the service
+honours them.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +19,14 @@ from pyspark.sql.types import StructType
 
 from dealflow.crm.client import DEALS_PATH, Connection, CrmClient
 from dealflow.functions.deals import payload
-from dealflow.functions.json_fields import as_integer, json_object, member
+from dealflow.functions.json_fields import as_integer, member, with_json_object
 from dealflow.sources.warehouse import Warehouse
 
-_REQUEST_COLUMNS = ["_method", "_path", "_body", "_lane"]
-_ANSWER = pa.schema(
-    {"http_status": pa.int32(), "response": pa.string(), "attempts": pa.int32(), "send_no": pa.int64()}
-)
+_REQUEST_COLUMNS = ["_method", "_path", "_body", "_key"]
+_ANSWER = pa.schema({"http_status": pa.int32(), "response": pa.string(), "attempts": pa.int32()})
+
+# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
+_IDS_PER_PARTITION = 2**33
 
 
 def worker_count(spark: SparkSession, client: CrmClient) -> int:
@@ -31,9 +34,10 @@ def worker_count(spark: SparkSession, client: CrmClient) -> int:
     return client.workers or spark.sparkContext.defaultParallelism
 
 
-def created_id(response: Column) -> Column:
-    """The id that the CRM gave a deal, from its answer; null if the answer doesn't tell."""
-    return as_integer(member(json_object(response), "data.id"))
+def with_created_id(answers: DataFrame, name: str) -> DataFrame:
+    """Add the id that the CRM gave a deal according to `response`; null if that doesn't tell."""
+    parsed = with_json_object(answers, "_answer", F.col("response"))
+    return parsed.withColumn(name, as_integer(member("_answer", "data.id"))).drop("_answer")
 
 
 class Delivery:
@@ -43,6 +47,7 @@ class Delivery:
         self.outbox = warehouse.table(f"{name}_outbox")
         self.outcomes = warehouse.table(f"{name}_outcomes")
         self.client = client
+        self.workers = worker_count(warehouse.spark, client)
 
     def send(
         self,
@@ -55,52 +60,59 @@ class Delivery:
     ) -> DataFrame:
         """Create one deal per row, append the outcomes to their table and return them.
 
-        An outcome is the row with `request_key`, `http_status`, `response`, `attempts` and `ok`. A
-        rejection is an outcome like any other and stops nothing.
+        An outcome is the row with `delivery_id`, `request_no`, `http_status`, `response`, `attempts` and
+        `ok`. A rejection is an outcome like any other and stops nothing.
 
-        label: names this delivery. If it has finished before, nothing is sent; if it was interrupted, its
-            stored requests are sent again under their keys.
+        label: names this delivery, so that calling again finishes it instead of starting another.
         body: the request body, by default the JSON of title, status and value.
         update_id: where this isn't null, the deal with that id is updated instead.
-        in_order: two columns. Rows that agree in the first are sent one after another, in the order of the
-            second, and get a `send_no` that counts from 1. Only different groups run in parallel.
+        in_order: a column that groups the rows and one that numbers each group from 1. A group's rows are
+            sent one after another in that order, and only different groups run in parallel.
         """
-        workers = worker_count(rows.sparkSession, self.client)
+        label = label or uuid4().hex
+        queued = self.outbox.append(self._queue(rows, in_order), label)
         deal_id = F.lit(None) if update_id is None else update_id
-        requests = rows if in_order else rows.repartition(workers)
-        requests = requests.withColumns(
+        requests = queued.withColumns(
             {
                 "_method": F.when(deal_id.isNull(), "POST").otherwise("PATCH"),
                 "_path": F.concat_ws("/", F.lit(DEALS_PATH), deal_id.cast("string")),
                 "_body": payload() if body is None else body,
-                "_lane": F.col(in_order[0]) if in_order else F.lit(0),
-                "request_key": F.uuid(),
+                "_key": F.concat_ws("-", "delivery_id", "request_no"),
             }
         )
-        queued = self.outbox.append(requests, label)
+        # The last wave goes by the delivery's own label, which thus shows that all of it is stored.
+        last_wave = queued.agg(F.max("wave")).first()[0] or 0
+        labels = [*(f"{label}.wave-{wave}" for wave in range(last_wave)), label]
+        for wave, wave_label in enumerate(labels):
+            answers = self._answers(requests.where(F.col("wave") == wave).drop("wave"), in_order)
+            self.outcomes.append(answers, wave_label)
+        return self.outcomes.read_labelled(set(labels), answers.schema)
+
+    def _queue(self, rows: DataFrame, in_order: tuple[str, str] | None) -> DataFrame:
+        spread = rows if in_order else rows.repartition(self.workers)
+        place = F.col(in_order[1]) - 1 if in_order else F.col("request_no") % _IDS_PER_PARTITION
+        ids = {"delivery_id": F.lit(uuid4().hex), "request_no": F.monotonically_increasing_id()}
+        return spread.withColumns(ids).withColumn("wave", F.floor(place / self.client.wave_size))
+
+    def _answers(self, requests: DataFrame, in_order: tuple[str, str] | None) -> DataFrame:
         if in_order:
-            queued = queued.repartition(workers, "_lane").sortWithinPartitions(*in_order)
+            requests = requests.repartition(self.workers, in_order[0]).sortWithinPartitions(*in_order)
         else:
-            queued = queued.coalesce(workers)
-        schema = StructType(queued.drop(*_REQUEST_COLUMNS).schema.fields + from_arrow_schema(_ANSWER).fields)
-        answered = queued.mapInArrow(partial(_send_batches, self.client, workers), schema)
-        ok = F.coalesce(F.col("http_status").isin(*self.client.success_codes), F.lit(False))
-        outcomes = answered.withColumn("ok", ok)
-        return self.outcomes.append(outcomes if in_order else outcomes.drop("send_no"), label)
+            requests = requests.coalesce(self.workers)
+        schema = StructType([*requests.drop(*_REQUEST_COLUMNS).schema, *from_arrow_schema(_ANSWER)])
+        answered = requests.mapInArrow(partial(_send_batches, self.client, self.workers), schema)
+        return answered.withColumn("ok", F.col("http_status").isin(*self.client.success_codes).eqNullSafe(True))
 
 
 def _send_batches(
     client: CrmClient, workers: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     connection = Connection(client, workers)
-    current_lane, send_no = None, 0
     for batch in batches:
         answers = []
-        columns = (batch[name].to_pylist() for name in (*_REQUEST_COLUMNS, "request_key"))
-        for method, path, body, lane, key in zip(*columns, strict=True):
+        for method, path, body, key in zip(*batch.select(_REQUEST_COLUMNS).to_pydict().values(), strict=True):
             response, attempts = connection.request(method, path, body=body, idempotency_key=key)
-            current_lane, send_no = lane, send_no + 1 if lane == current_lane else 1
-            answers.append((response.status, response.body, attempts, send_no))
+            answers.append((response.status, response.body, attempts))
         kept = batch.drop_columns(_REQUEST_COLUMNS)
         added = pa.array(answers, pa.struct(_ANSWER)).flatten()
         yield pa.record_batch(kept.columns + added, kept.schema.names + _ANSWER.names)

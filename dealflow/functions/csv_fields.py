@@ -9,27 +9,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
 
-# One RFC 4180 field. The quantifiers are possessive, so matching is linear and needs no stack.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# One RFC 4180 field, quoted or bare. The quantifiers are possessive, so matching is linear and needs no stack.
+_FIELD = r'(?:"((?:[^"\n]++|"")*+)"|([^",\n]*+))'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def split_record(line: Column) -> Column:
-    """The fields of a line, still quoted; null if its quoting is broken."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), with_quotes)
-
-
-def unquoted(field: Column) -> Column:
-    """The text that a field stands for; null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    """The texts of a line's fields, without their quoting; null if that is broken."""
+    # A line holds no line feed, so one can stand between the fields while the quotes are taken off.
+    bare = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
+    quoted = F.split(F.replace(F.substr(bare, F.lit(2)), F.lit('""'), F.lit('"')), "\n")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted)
 
 
 def typed(text: Column, data_type: DataType) -> Column:
-    """The value that the text spells out plainly and without loss, else null."""
+    """The value that the text spells out plainly and without loss; null if it doesn't, or is empty."""
     if isinstance(data_type, StringType):
-        return text
+        return F.when(text != "", text)
     return F.when(text.rlike(rf"\A(?:{_spelling(data_type)})\z"), text.try_cast(data_type))
 
 

@@ -63,11 +63,14 @@ def method_sums(methods: Sequence[str] = PAYMENT_METHODS) -> list[Column]:
     """One aggregate over payments per method.
 
     A payment by another method adds 0, so a paid order shows 0 for an unused method. `pivot` would give
-    null there, which can't be told from a payment whose amount is missing.
+    null there, which can't be told from a payment whose amount is missing. The sums are taken in cents,
+    because Spark adds integers about twice as fast as wide decimals.
     """
+    cents = (F.col("amount") * 100).cast("bigint")
+    sums = (F.sum(F.when(F.col("payment_method") == method, cents).otherwise(0)) for method in methods)
     return [
-        F.sum(F.when(F.col("payment_method") == method, F.col("amount")).otherwise(0)).alias(name)
-        for method, name in zip(methods, method_columns(methods), strict=True)
+        (total.cast("decimal(18,0)") * Decimal("0.01")).cast(MONEY).alias(name)
+        for total, name in zip(sums, method_columns(methods), strict=True)
     ]
 
 

@@ -1,22 +1,26 @@
 """Strict reading of JSON answers, through Spark's variant type."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealflow.functions.evaluation import evaluated_once
 
-def json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one complete JSON object, else null.
+
+def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the text as a variant column, which is null unless the text is exactly one complete JSON object.
 
     Spark stops reading after the first value and would overlook whatever trails it. The text is therefore
     read as the head of a list that must go on with the text's own checksum.
     """
-    checksum = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
-    ends_there = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
-    return F.when(ends_there & text.rlike(r"\A\s*+\{"), F.try_variant_get(parsed, "$[0]", "variant"))
+    checksum, parsed = F.xxhash64(text), F.col("_list")
+    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    whole = F.when(F.try_variant_get(parsed, "$[1]", "bigint") == checksum, F.variant_get(parsed, "$[0]", "variant"))
+    listed = rows.withColumn("_list", F.when(is_object, F.try_parse_json(wrapped)))
+    return listed.withColumn(name, evaluated_once(whole)).drop("_list")
 
 
-def member(value: Column, path: str) -> Column:
+def member(value: Column | str, path: str) -> Column:
     """The variant at a dotted path inside another, or null."""
     return F.try_variant_get(value, f"$.{path}", "variant")
 

@@ -50,7 +50,7 @@ class Sequences:
             named or {} for named in (previous, following, running_sum, total)
         )
         if self._hot and "_segment" not in rows.columns:
-            rows = self._with_segment(rows)
+            rows = materialize(self._with_segment(rows))
         ordered = Window.partitionBy(*self.by, *(["_segment"] if self._hot else [])).orderBy(*self.order)
         local = _window_columns(
             ordered, _boxed(previous), _boxed(following), running_sum, total, Window.currentRow
@@ -69,6 +69,10 @@ class Sequences:
             )
         return annotated.withColumns({name: F.col(name)["boxed"] for name in (*previous, *following)})
 
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's place in its group, from 1."""
+        return self.annotate(rows, running_sum={name: F.lit(1)}).drop("_segment")
+
     def _is_hot(self) -> Column:
         return F.xxhash64(*self.by).isin(list(self._hot))
 

@@ -65,7 +65,7 @@ def deal_changes(pages: DataFrame) -> DataFrame:
     seen = materialize(sightings(pages).select("deal_id", *order, F.struct("status", "value").alias("new")))
     deals = Sequences(seen, ["deal_id"], order)
     changes = deals.annotate(seen, previous={"old": F.col("new")}).where(F.col("old") != F.col("new"))
-    return deals.annotate(changes, running_sum={"change_no": F.lit(1)}).select(
+    return deals.numbered(changes, "change_no").select(
         "deal_id",
         F.col("change_no").cast("int"),
         F.col("fetched_at").alias("seen_at"),

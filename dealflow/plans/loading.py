@@ -8,6 +8,7 @@ from dealflow.crm.delivery import Delivery
 from dealflow.crm.sandbox import Congested, ExpiringTokens, sandbox_client
 from dealflow.functions.deals import DEAL_FIELDS
 from dealflow.functions.text import is_blank
+from dealflow.operators.sequences import Sequences
 from dealflow.operators.skew import salted_join
 from dealflow.session import concurrently
 from dealflow.sources.csv_lines import read_lines
@@ -38,7 +39,7 @@ def load_lines(
 
 
 def load_files(path: str, client: CrmClient, warehouse: Warehouse) -> DataFrame:
-    """Load a hand-off file, or all files under a folder, and tell how each deal fared."""
+    """Load a hand-off file, or all files in a folder, and tell how each deal fared."""
     outcomes = load_lines(read_lines(warehouse.spark, path), client, warehouse)
     return outcomes.select("file_name", *DEAL_FIELDS, "http_status", "ok", "response")
 
@@ -58,7 +59,8 @@ def load_strictly(lines: DataFrame, client: CrmClient, warehouse: Warehouse) ->
     )
     marked = salted_join(lines, stops, "file_name").withColumn("state", held_back)
     due = well_formed_deals(marked.where(F.col("state").isNull()).select(*lines.columns))
-    sent = Delivery(warehouse, "strict_load", client).send(due, in_order=("file_name", "line_id"))
+    due = Sequences(lines, ["file_name"], ["line_id"]).numbered(due, "send_no")
+    sent = Delivery(warehouse, "strict_load", client).send(due, in_order=("file_name", "send_no"))
     states = sent.select(
         "line_id", "file_name", F.when(F.col("ok"), "loaded").otherwise("failed").alias("state"), "send_no"
     )

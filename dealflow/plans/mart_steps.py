@@ -41,8 +41,7 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_method_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was paid for each order id by each listed method."""
-    totals = payment_totals(read_table(spark, data_dir, "stg_payments"), PAYMENT_METHODS)
-    return totals.select("order_id", *(F.col(name).cast(MONEY) for name in method_columns()))
+    return payment_totals(read_table(spark, data_dir, "stg_payments"), PAYMENT_METHODS).drop("paid")
 
 
 def order_deal_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ before they meet a join.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.deals import (
@@ -17,7 +17,6 @@ from dealflow.functions.deals import (
     deal_status,
     deal_title,
     deal_value,
-    method_columns,
     method_sums,
     whole_value,
 )
@@ -81,15 +80,17 @@ def build_customers_mart(staging: Staging) -> DataFrame:
     """Every customer record with the span, number and amount of its orders."""
     customers = staging.customers.select("customer_id", "first_name", "last_name")
     joined = salted_join(customers, order_history(staging.orders, staging.payments), "customer_id")
-    figures = {"number_of_orders": F.zeroifnull("number_of_orders"), **_as_money("total_order_amount")}
+    figures = {
+        "number_of_orders": F.zeroifnull("number_of_orders"),
+        "total_order_amount": F.col("total_order_amount").cast(MONEY),
+    }
     return CUSTOMERS.described(joined.withColumns(figures))
 
 
 def build_orders_mart(orders: DataFrame, payments: DataFrame, rules: DealRules = DEFAULT_RULES) -> DataFrame:
     """Every order row with its total and its amounts per payment method."""
     paid = with_payments(orders.select(*ORDER_COLUMNS), payments, rules.methods)
-    amounts = _as_money("amount", *method_columns(rules.methods))
-    return orders_model(rules).described(paid.withColumnRenamed("paid", "amount").withColumns(amounts))
+    return orders_model(rules).described(paid.withColumn("amount", F.col("paid").cast(MONEY)))
 
 
 def deal_details(staging: Staging, rules: DealRules = DEFAULT_RULES) -> DataFrame:
@@ -107,8 +108,9 @@ def deal_details(staging: Staging, rules: DealRules = DEFAULT_RULES) -> DataFram
 
 def build_deal_mart(staging: Staging, rules: DealRules = DEFAULT_RULES) -> DataFrame:
     """Every order with its CRM status, title, scaled total and amounts per payment method."""
-    details = deal_details(staging, rules).withColumns(_as_money("deal_value", *method_columns(rules.methods)))
-    return deals_model(rules).described(details.withColumn("amount", F.col("deal_value")))
+    value = F.col("deal_value").cast(MONEY)
+    details = deal_details(staging, rules).withColumns({"deal_value": value, "amount": value})
+    return deals_model(rules).described(details)
 
 
 def build_models(staging: Staging, rules: DealRules = DEFAULT_RULES) -> dict[str, DataFrame]:
@@ -136,10 +138,6 @@ def staged_deals(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return to_deals(deal_details(read_staging(spark, data_dir)), *keep)
 
 
-def _as_money(*names: str) -> dict[str, Column]:
-    return {name: F.col(name).cast(MONEY) for name in names}
-
-
 def deal_mart(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, rules: DealRules = DEFAULT_RULES
 ) -> DataFrame:

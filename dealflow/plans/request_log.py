@@ -9,9 +9,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.crm.delivery import created_id
+from dealflow.crm.delivery import with_created_id
 from dealflow.functions.dates import shifted, utc_date
-from dealflow.functions.json_fields import as_text, json_object, member
+from dealflow.functions.json_fields import as_text, member, with_json_object
 from dealflow.operators.quantiles import exact_percentiles
 from dealflow.operators.sequences import Sequences
 from dealflow.operators.skew import salted_join, with_match_flag
@@ -47,9 +47,9 @@ def run_summaries(log: DataFrame) -> DataFrame:
 def failure_reasons(log: DataFrame) -> DataFrame:
     """Failed requests by status and error message, with how many of their lines never got loaded."""
     failed = log.where(~_succeeded())
-    reason = as_text(member(json_object(F.col("response")), "error"))
     lines = (
-        failed.select(*_SEND_ORDER, "line_id", "http_status", reason.alias("reason"))
+        with_json_object(failed, "answer", F.col("response"))
+        .select(*_SEND_ORDER, "line_id", "http_status", as_text(member("answer", "error")).alias("reason"))
         .distinct()
         .groupBy("http_status", "reason", "line_id")
         .agg(F.count("*").alias("requests"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
@@ -73,7 +73,7 @@ def deal_links(log: DataFrame, lines: DataFrame) -> DataFrame:
     An answer of 201 has created a deal too, although the loader counts it as failed.
     """
     created = log.where(F.col("http_status").isin(200, 201))
-    requests = created.select(*_SEND_ORDER, "line_id", created_id(F.col("response")).alias("deal_id")).distinct()
+    requests = with_created_id(created, "deal_id").select(*_SEND_ORDER, "line_id", "deal_id").distinct()
     named = salted_join(requests, lines.select("line_id", "file_name"), "line_id", skew_of=created)
     numbered = Sequences(created, ["line_id"], _SEND_ORDER).annotate(
         named, running_sum={"copy_no": F.lit(1)}, total={"copies": F.lit(1)}

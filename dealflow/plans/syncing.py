@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.crm.client import CrmClient
-from dealflow.crm.delivery import Delivery, created_id
+from dealflow.crm.delivery import Delivery, with_created_id
 from dealflow.crm.sandbox import accepting, sandbox_client
 from dealflow.functions.deals import DEAL_FIELDS, payload
 from dealflow.operators.checks import repeated_values
@@ -57,7 +57,7 @@ def remote_state(snapshot: DataFrame, warehouse: Warehouse) -> KeyedTable:
     must have been taken after the last publication.
     """
     snapshot = snapshot.select("deal_id", *_KEYED_FIELDS).withColumn("value", F.col("value").cast("bigint"))
-    fingerprint = snapshot.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))))).first()[0]
+    fingerprint = snapshot.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*snapshot.columns))))).first()[0]
     state = warehouse.keyed_table("remote_deals", "deal_id")
     state.replace(snapshot, label=f"snapshot-{fingerprint}")
     return state
@@ -123,9 +123,9 @@ def _record(outcomes: DataFrame, state: KeyedTable) -> None:
 
     Any 2xx answer has changed the CRM. A new deal whose answer hides its id is kept under a negative one.
     """
-    placeholder = F.xxhash64("request_key").bitwiseOR(F.lit(-(2**63)))
-    deal_id = F.coalesce("deal_id", created_id(F.col("response")), placeholder)
-    accepted = outcomes.where(F.col("http_status").between(200, 299))
+    placeholder = F.xxhash64("delivery_id", "request_no").bitwiseOR(F.lit(-(2**63)))
+    deal_id = F.coalesce("deal_id", "created_id", placeholder)
+    accepted = with_created_id(outcomes.where(F.col("http_status").between(200, 299)), "created_id")
     state.upsert(accepted.select(deal_id.alias("deal_id"), *_KEYED_FIELDS))
 
 

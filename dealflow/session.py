@@ -20,6 +20,7 @@ def build_session(app_name: str = "dealflow", options: Mapping[str, str] | None
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.ansi.enabled": "true",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(options or {})}).getOrCreate()

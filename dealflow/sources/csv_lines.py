@@ -1,34 +1,31 @@
 """CSV files read line by line, so that a broken line never swallows its neighbours."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
-from dealflow.functions.csv_fields import split_record, typed, unquoted
+from dealflow.functions.csv_fields import split_record, typed
 from dealflow.functions.evaluation import evaluated_once
+from dealflow.session import settings
 
 
-def read_lines(spark: SparkSession, path: str, **more: Column) -> DataFrame:
-    """The `file_name` and `line` of every line in a file, or in all files under a folder."""
-    return named_lines(spark.read.text(path, recursiveFileLookup=True), **more)
+def read_lines(spark: SparkSession, path: str, stream: DataStreamReader | None = None) -> DataFrame:
+    """The `file_name` and `line` of every line in a file or folder, as a table or through a `stream` reader.
 
-
-def named_lines(text: DataFrame, **more: Column) -> DataFrame:
-    """Give a batch or streaming text scan the columns `file_name`, `line` and any `more`.
-
-    A large file may arrive in parts, as a folder called `file_name=NAME`.
+    Folders called `KEY=VALUE` add text columns, as usual in Spark. So large files may also be delivered in
+    parts, each file as a folder `file_name=NAME`.
     """
-    name = F.coalesce(folder_label("file_name"), _unescaped(F.col("_metadata.file_name")))
-    extra = (column.alias(alias) for alias, column in more.items())
-    return text.select(name.alias("file_name"), F.col("value").alias("line"), *extra)
-
-
-def folder_label(key: str) -> Column:
-    """VALUE if the scanned file lies under a folder called `key=VALUE`, else null."""
-    path, marker = F.col("_metadata.file_path"), f"/{key}="
-    value = F.substring_index(F.substring_index(path, marker, -1), "/", 1)
-    # The value is escaped once to make a folder name, and the path once more to make a URI.
-    return F.when(path.contains(marker), _unescaped(_unescaped(value)))
+    with settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": False}):
+        text = (stream or spark.read).text(path)
+    own_name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(own_name, F.lit("+"), F.lit("%2B")))
+    columns = {
+        "file_name": F.when(own_name.contains("%"), decoded).otherwise(own_name),
+        **{key: F.coalesce(key, F.lit("")) for key in text.columns[1:]},
+        "line": F.col("value"),
+    }
+    return text.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -41,13 +38,9 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     well_formed = fields.isNotNull() & (F.size(fields) == len(schema))
     values = {}
     for place, field in enumerate(schema):
-        text = unquoted(F.get(fields, place))
+        text = F.get(fields, place)
         values[field.name] = typed(text, field.dataType)
         if not isinstance(field.dataType, StringType):
-            well_formed &= values[field.name].isNotNull() | text.isNull()
-    split = lines.withColumn("_fields", evaluated_once(split_record(F.col("line"))))
-    return split.withColumns({**values, "well_formed": well_formed}).drop("_fields")
-
-
-def _unescaped(text: Column) -> Column:
-    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+            well_formed &= F.col(field.name).isNotNull() | (text == "")
+    parsed = lines.withColumn("_fields", split_record(F.col("line"))).withColumns(values)
+    return parsed.withColumn("well_formed", evaluated_once(well_formed)).drop("_fields")

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.evaluation import evaluated_once
-from dealflow.functions.json_fields import as_integer, as_text, json_object, member
+from dealflow.functions.json_fields import as_integer, as_text, member, with_json_object
 
 _DEAL_LIST = "array<struct<id: variant, title: variant, status: variant, value: variant>>"
 
@@ -18,7 +17,7 @@ def open_pages(pages: DataFrame) -> DataFrame:
     answered = F.col("http_status").eqNullSafe(200)
     parsed = F.col("_parsed")
     return (
-        pages.withColumn("_parsed", evaluated_once(F.when(answered, json_object(F.col("body")))))
+        with_json_object(pages, "_parsed", F.when(answered, F.col("body")))
         .withColumns(
             {
                 "problem": F.when(~answered, "http_error").when(parsed.isNull(), "unreadable"),

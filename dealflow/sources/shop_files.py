@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from dealflow.functions.deals import MONEY
 from dealflow.functions.text import is_blank
 from dealflow.session import concurrently
-from dealflow.sources.csv_lines import folder_label, parse_lines, read_lines
+from dealflow.sources.csv_lines import parse_lines, read_lines
 from dealflow.sources.inputs import SCHEMAS, Staging
 from dealflow.sources.warehouse import Warehouse
 
@@ -34,13 +34,16 @@ class ShopLoad(NamedTuple):
 
 
 def read_shop_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name`, `line` and `entity` of every line under a folder.
+    """The `file_name`, `line` and `entity` of every line in a folder.
 
     A file's entity is that of its `entity=NAME` folder, or else the one that its name mentions, as in
     `raw_orders.csv`.
     """
-    mentioned = F.regexp_substr(F.col("_metadata.file_name"), F.lit("|".join(FILE_SCHEMAS)))
-    return read_lines(spark, folder, entity=F.coalesce(folder_label("entity"), mentioned, F.lit("unknown")))
+    lines = read_lines(spark, folder)
+    if "entity" in lines.columns:
+        return lines
+    mentioned = (F.when(F.col("file_name").contains(entity), entity) for entity in FILE_SCHEMAS)
+    return lines.withColumn("entity", F.coalesce(*mentioned, F.lit("unknown")))
 
 
 def load_shop_lines(lines: DataFrame, warehouse: Warehouse) -> ShopLoad:

@@ -7,7 +7,7 @@ applied, which makes restarted jobs and replayed micro-batches safe. A table has
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,10 @@ class Table:
         """The table as it is now. Later writes don't change the returned DataFrame."""
         return self._load([version.folder for version in self._required_versions()])
 
+    def read_labelled(self, labels: Collection[str], schema: StructType | None = None) -> DataFrame:
+        """Only the rows that were written under one of the labels."""
+        return self._load([version.folder for version in self.versions() if version.label in labels], schema)
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self.versions())

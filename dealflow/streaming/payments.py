@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.dates import shifted, utc_date
-from dealflow.functions.deals import DEFAULT_RULES, MONEY, DealRules, deal_value, method_columns, method_sums
+from dealflow.functions.deals import DEFAULT_RULES, MONEY, DealRules, deal_value, method_sums
 from dealflow.sources.warehouse import Warehouse
 from dealflow.streaming.runner import Flow, read_stream, run
 
@@ -31,9 +31,8 @@ def maintain_totals(
         .agg(
             F.count("*").alias("payments"),
             *method_sums(rules.methods),
-            deal_value(F.sum("amount"), rules).alias("deal_value"),
+            deal_value(F.sum("amount"), rules).cast(MONEY).alias("deal_value"),
         )
-        .withColumns({name: F.col(name).cast(MONEY) for name in (*method_columns(rules.methods), "deal_value")})
     )
     table = warehouse.keyed_table("payment_totals", "order_id")
     run(warehouse, Flow.upserting(totals, table), every=every)
@@ -53,18 +52,16 @@ def match_payments(
         .select("update_id", "order_id", F.col("updated_at").alias("placed_at"))
         .dropDuplicates(["update_id"])
     )
-    paid = (
-        payments.select("order_id", "payment_id", "paid_at", "amount")
-        .dropna(subset=["order_id", "paid_at"])
-        .dropDuplicates(["payment_id"])
-    )
+    paid = payments.select("order_id", "payment_id", "paid_at", "amount").dropna(subset=["order_id", "paid_at"])
     opens, closes = shifted("placed_at", -EARLIEST_PAYMENT), shifted("placed_at", LATEST_PAYMENT)
     # The day is part of the key, so the payments of a standing order don't all meet in one task.
+    # Repeated payments are dropped among the matches, which are far fewer than the payments.
     matches = (
         placements.withColumn("day", F.explode(F.sequence(utc_date(opens), utc_date(closes))))
         .join(paid.withColumn("day", utc_date("paid_at")), ["order_id", "day"])
         .where(F.col("paid_at").between(opens, closes))
         .drop("day")
+        .dropDuplicates(["update_id", "payment_id"])
     )
     table = warehouse.table("placement_events")
     events = placements.unionByName(matches, allowMissingColumns=True)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from dealflow.session import literal_table, settings
-from dealflow.sources.csv_lines import named_lines
+from dealflow.sources.csv_lines import read_lines
 from dealflow.sources.inputs import SCHEMAS, table_path
 from dealflow.sources.warehouse import KeyedTable, Table, Warehouse
 
@@ -46,8 +46,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `line` of the text files that land under a folder. Files must arrive complete."""
-    return named_lines(_file_stream(spark).schema("value string").text(folder, recursiveFileLookup=True))
+    """The `file_name` and `line` of the text files that land in a folder. Files must arrive complete."""
+    return read_lines(spark, folder, _file_stream(spark))
 
 
 def run(warehouse: Warehouse, *flows: Flow, every: str | None = None) -> None:
