@@ -117,7 +117,7 @@ class DailySync:
         return log.is_done("checks")
 
     def _export(self, mart: DataFrame, log: StageLog) -> DataFrame:
-        export = DealExport(self.warehouse.spark, self.warehouse.path("deal_export"))
+        export = DealExport(self.warehouse)
         if not log.is_done("export"):
             log.record(export=("done", export.write(to_deals(mart)).count()))
         return export.read()

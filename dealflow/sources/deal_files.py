@@ -8,7 +8,7 @@ from dealflow.functions.deals import DEAL_FIELDS, as_int32
 from dealflow.functions.text import is_blank
 from dealflow.operators.skew import shuffle_width
 from dealflow.sources.csv_lines import parse_lines
-from dealflow.sources.warehouse import MARK_SUCCESS, Table
+from dealflow.sources.warehouse import MARK_SUCCESS, Table, Warehouse
 
 DEAL_RECORD = StructType().add("title", "string").add("status", "string").add("value", "integer")
 
@@ -51,6 +51,9 @@ def in_export_order(deals: DataFrame) -> DataFrame:
 class DealExport(Table):
     """Hand-off files that replace the earlier ones all at once. Name order is record order."""
 
+    def __init__(self, warehouse: Warehouse, name: str = "deal_export"):
+        super().__init__(warehouse.spark, warehouse.path(name))
+
     def write(self, deals: DataFrame) -> DataFrame:
         """Export deals with their `order_id`, which decides the order but isn't written."""
         narrowed = deals.select("order_id", *DEAL_FIELDS).withColumn("value", as_int32(F.col("value")))

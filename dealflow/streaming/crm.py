@@ -81,11 +81,15 @@ def maintain_mirror(pages: DataFrame, warehouse: Warehouse, every: str | None =
     return mirror.read()
 
 
-def stream_publish_errors(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_publish_errors(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, every: str | None = None
+) -> DataFrame:
     """Bring the error rates of running loads up to date with the log rows that are new."""
-    return monitor_errors(read_stream(spark, data_dir, "publish_log"), Warehouse(spark, warehouse))
+    return monitor_errors(read_stream(spark, data_dir, "publish_log"), Warehouse(spark, warehouse), every)
 
 
-def stream_remote_deal_mirror(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_remote_deal_mirror(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, every: str | None = None
+) -> DataFrame:
     """Bring the local mirror of the CRM's deals up to date with the listing pages that are new."""
-    return maintain_mirror(read_stream(spark, data_dir, "deal_pages"), Warehouse(spark, warehouse))
+    return maintain_mirror(read_stream(spark, data_dir, "deal_pages"), Warehouse(spark, warehouse), every)

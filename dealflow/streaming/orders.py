@@ -78,14 +78,19 @@ def route_updates(
     return quarantine.read()
 
 
-def stream_deal_upserts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_deal_upserts(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, every: str | None = None
+) -> DataFrame:
     """Bring the table of current deals up to date with the order changes that are new."""
     customers, payments = (read_table(spark, data_dir, name) for name in ("stg_customers", "stg_payments"))
     updates = read_stream(spark, data_dir, "order_updates")
-    return maintain_deals(updates, customers, payments, Warehouse(spark, warehouse))
+    return maintain_deals(updates, customers, payments, Warehouse(spark, warehouse), every)
 
 
-def stream_order_checks(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_order_checks(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, every: str | None = None
+) -> DataFrame:
     """Check the order changes that are new, and list all failures so far."""
     updates = read_stream(spark, data_dir, "order_updates")
-    return route_updates(updates, read_table(spark, data_dir, "stg_customers"), Warehouse(spark, warehouse))
+    customers = read_table(spark, data_dir, "stg_customers")
+    return route_updates(updates, customers, Warehouse(spark, warehouse), every)

@@ -20,7 +20,7 @@ LATEST_PAYMENT = timedelta(hours=24)
 
 
 def maintain_totals(
-    payments: DataFrame, warehouse: Warehouse, rules: DealRules = DEFAULT_RULES, every: str | None = None
+    payments: DataFrame, warehouse: Warehouse, every: str | None = None, rules: DealRules = DEFAULT_RULES
 ) -> DataFrame:
     """Upsert each order's payment count, method amounts and deal value into `payment_totals`."""
     totals = (
@@ -76,12 +76,16 @@ def placement_matches(events: DataFrame) -> DataFrame:
     return matches.unionByName(placements.join(matches.select("update_id").distinct(), "update_id", "left_anti"))
 
 
-def stream_payment_totals(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_payment_totals(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, every: str | None = None
+) -> DataFrame:
     """Bring each order's payment totals up to date with the payment files that are new."""
-    return maintain_totals(read_stream(spark, data_dir, "stg_payments"), Warehouse(spark, warehouse))
+    return maintain_totals(read_stream(spark, data_dir, "stg_payments"), Warehouse(spark, warehouse), every)
 
 
-def stream_order_payment_match(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def stream_order_payment_match(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, every: str | None = None
+) -> DataFrame:
     """Match newly placed orders with payments, to see which got none within a day."""
     updates, payments = (read_stream(spark, data_dir, name) for name in ("order_updates", "stg_payments"))
-    return match_payments(updates, payments, Warehouse(spark, warehouse))
+    return match_payments(updates, payments, Warehouse(spark, warehouse), every)
