@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.crm.account import Account
@@ -18,16 +18,16 @@ from dealflow.crm.sandbox import sandbox_client
 from dealflow.jobs import JOBS
 from dealflow.plans.daily import DailySync
 from dealflow.plans.exports import extract_deals
-from dealflow.plans.incremental import IncrementalMart, OrdersTable
+from dealflow.plans.incremental import IncrementalMart, OrdersTable, apply_updates
 from dealflow.plans.loading import load_files
 from dealflow.plans.quality import build_and_check
 from dealflow.session import build_session
 from dealflow.sources.database import Database
 from dealflow.sources.deal_files import DealExport
 from dealflow.sources.inputs import read_staging, read_table
-from dealflow.sources.scratch import materialize
+from dealflow.sources.scratch import materialize, temporary_steps
 from dealflow.sources.shop_files import load_shop_lines, read_shop_files
-from dealflow.sources.warehouse import Warehouse
+from dealflow.sources.warehouse import Table, Warehouse
 from dealflow.streaming.crm import publish_landed_files
 
 CHECKS_FAILED = 1
@@ -53,7 +53,8 @@ _ARGUMENTS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
-    return args.command(args) or 0
+    with temporary_steps():
+        return args.command(args) or 0
 
 
 def daily_sync(args: Namespace) -> int:
@@ -106,10 +107,11 @@ def list_accounts(args: Namespace) -> None:
 
 def merge_orders(args: Namespace) -> None:
     """Merge order updates into the stored orders, which start out as the staged ones."""
-    orders = OrdersTable(_warehouse(args))
+    spark, orders = build_session(), OrdersTable(_warehouse(args))
+    is_new = _is_new(args, orders.table)
     if not orders.table.exists():
-        orders.create(read_table(build_session(), args.data, "stg_orders"))
-    orders.merge(_arrivals(args, "order_updates"))
+        orders.create(read_table(spark, args.data, "stg_orders"))
+    orders.merge(read_table(spark, args.data, "order_updates").where(is_new))
     _report(orders.read(), args)
 
 
@@ -117,9 +119,11 @@ def refresh_mart(args: Namespace) -> None:
     """Redo the rows of the stored deal mart that new payments and order updates affect."""
     spark, mart = build_session(), IncrementalMart(_warehouse(args))
     staging, updates = read_staging(spark, args.data), read_table(spark, args.data, "order_updates")
-    if not mart.table.exists():
-        mart.create(staging)
-    mart.refresh(staging, updates, _arrivals(args, "stg_payments"), _arrivals(args, "order_updates"))
+    is_new = _is_new(args, mart.table)
+    if mart.table.exists():
+        mart.refresh(staging, updates, staging.payments.where(is_new), updates.where(is_new))
+    else:
+        mart.create(staging._replace(orders=apply_updates(staging.orders, updates)))
     _report(mart.read(), args)
 
 
@@ -199,6 +203,6 @@ def _report(result: DataFrame, args: Namespace) -> None:
         result.show(30, truncate=60)
 
 
-def _arrivals(args: Namespace, table: str) -> DataFrame:
-    rows = read_table(build_session(), args.data, table)
-    return rows.where(F.col("loaded_on") >= args.since) if args.since else rows
+def _is_new(args: Namespace, table: Table) -> Column:
+    """Which feed rows the table hasn't seen: all of them as long as it doesn't exist."""
+    return F.col("loaded_on") >= args.since if args.since and table.exists() else F.lit(True)

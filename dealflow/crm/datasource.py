@@ -1,8 +1,8 @@
 """The CRM's deals as a Spark data source, for `spark.read.format` and `df.write.format`.
 
     crm = register_crm(spark, client)
-    spark.read.format(crm).option("listings", "1,2").load().where("status = 'won'")
-    deals.repartition(16).write.format(crm).mode("append").save()
+    spark.read.format(crm).load(listings="1,2", parameters="status=won")
+    deals.repartition(client.workers).write.format(crm).mode("append").save()
 
 Read options: `listings`, the listing ids to read side by side, by default the account's one listing;
 `page_size`; and `parameters`, a query string to add to every request. The write option `on_rejection` is
@@ -29,6 +29,8 @@ from pyspark.sql.datasource import (
 from dealflow.crm.client import DEALS_PATH, Connection, CrmClient, CrmError
 from dealflow.crm.delivery import worker_count
 from dealflow.crm.paging import follow_cursors
+from dealflow.session import settings
+from dealflow.sources.scratch import materialize
 
 DEAL_SCHEMA = "deal_id bigint, title string, status string, value int"
 
@@ -53,14 +55,14 @@ def register_crm(spark: SparkSession, client: CrmClient) -> str:
             return DEAL_SCHEMA
 
         def reader(self, schema) -> DataSourceReader:
-            return DealReader(client, workers, self.options)
+            kind = FilteringDealReader if self.options.get("push_filters") == "true" else DealReader
+            return kind(client, workers, self.options)
 
         def writer(self, schema, overwrite: bool) -> DataSourceWriter:
             if overwrite:
                 raise ValueError("deals can only be appended to the CRM")
             return DealWriter(client, workers, self.options.get("on_rejection", "fail") == "fail")
 
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
     spark.dataSource.register(CrmDeals)
     return name
 
@@ -74,10 +76,11 @@ def read_deals(
 ) -> DataFrame:
     """The deals that meet a condition. Its equalities go to the service and Spark applies the rest.
 
-    Every action on the result lists the deals anew, and fails if a listing breaks off.
+    The deals are fetched once, by this call, which fails if a listing breaks off.
     """
-    reader = spark.read.format(register_crm(spark, client))
-    return reader.load(listings=",".join(map(str, listings)), page_size=page_size).where(where)
+    options = {"listings": ",".join(map(str, listings)), "page_size": page_size, "push_filters": True}
+    with settings(spark, {"spark.sql.python.filterPushdown.enabled": True}):
+        return materialize(spark.read.format(register_crm(spark, client)).load(**options).where(where))
 
 
 class DealReader(DataSourceReader):
@@ -89,13 +92,6 @@ class DealReader(DataSourceReader):
         self.workers = min(workers, len(self.listings))
         self.parameters = dict(parse_qsl(options.get("parameters", "")), limit=options.get("page_size", "500"))
 
-    def pushFilters(self, filters: list[Filter]) -> list[Filter]:
-        """Pass equalities on. Spark checks them again, in case the service compares more loosely."""
-        for condition in filters:
-            if isinstance(condition, EqualTo):
-                self.parameters[_REMOTE_NAMES[condition.attribute[0]]] = condition.value
-        return filters
-
     def partitions(self) -> list[InputPartition]:
         return [InputPartition(self.listings[start :: self.workers]) for start in range(self.workers)]
 
@@ -109,6 +105,21 @@ class DealReader(DataSourceReader):
                     yield from (_typed(deal) for deal in deals if isinstance(deal, dict))
 
 
+class FilteringDealReader(DealReader):
+    """Turns a query's equality conditions into request parameters.
+
+    Spark reuses a reader, with the filters that it took, for later queries on the same `load()`, which
+    would then miss rows. So only `read_deals` uses this one, for a single query.
+    """
+
+    def pushFilters(self, filters: list[Filter]) -> list[Filter]:
+        """Hand all filters back for Spark to check too, in case the service compares more loosely."""
+        for condition in filters:
+            if isinstance(condition, EqualTo):
+                self.parameters[_REMOTE_NAMES[condition.attribute[0]]] = condition.value
+        return filters
+
+
 @dataclass
 class Rejections(WriterCommitMessage):
     """How many of a task's deals the CRM didn't accept."""

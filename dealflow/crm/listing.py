@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from dealflow.crm.client import Connection, CrmClient
 from dealflow.crm.delivery import worker_count
@@ -16,28 +17,36 @@ from dealflow.operators.skew import salted_join
 from dealflow.sources.listing_pages import open_pages, page_deals
 from dealflow.sources.warehouse import Warehouse
 
+LISTING_SCHEMA = (
+    "listing_id bigint, complete boolean, page_no int, deal_id bigint, title string, status string, value int"
+)
+
 _PAGE = pa.schema({"listing_id": pa.int64(), "page_no": pa.int32(), "body": pa.string(), "failure": pa.string()})
 _PAGES_PER_BATCH = 256
 
 
 def list_deals(listings: DataFrame, client: CrmClient, warehouse: Warehouse) -> DataFrame:
-    """The deals of every `listing_id`: listing_id, complete, page_no, deal_id, title, status, value.
+    """The deals of every `listing_id`, in the columns of `LISTING_SCHEMA`.
 
     A listing that breaks off gives one row with `complete` false and none of its deals, so that a part is
-    never taken for the whole. The pages, and why a listing failed, are kept in `fetched_pages`; reading the
-    result makes no request.
+    never taken for the whole. All that was fetched, and why a listing failed, is kept in `fetched_deals`;
+    reading the result makes no request.
     """
     workers = worker_count(warehouse.spark, client)
     wanted = listings.select("listing_id").distinct().repartitionByRange(workers, "listing_id")
     fetch = partial(_fetch_listings, client, workers)
-    fetched = wanted.sortWithinPartitions("listing_id").mapInArrow(fetch, from_arrow_schema(_PAGE))
-    pages = warehouse.table("fetched_pages").replace(fetched)
-
-    failed = pages.where(F.col("failure").isNotNull()).select("listing_id")
-    whole = salted_join(pages, failed, "listing_id", "left_anti").withColumn("http_status", F.lit(200))
-    deals = page_deals(open_pages(whole), "listing_id", F.lit(True).alias("complete"), "page_no")
-    marked = failed.withColumn("complete", F.lit(False))
-    return deals.drop("deal_no").unionByName(marked, allowMissingColumns=True)
+    pages = wanted.sortWithinPartitions("listing_id").mapInArrow(fetch, from_arrow_schema(_PAGE))
+    opened = open_pages(pages.withColumn("http_status", F.lit(200)))
+    failure = F.coalesce("failure", "problem").alias("failure")
+    fetched = warehouse.table("fetched_deals").replace(page_deals(opened, "listing_id", "page_no", failure, outer=True))
+
+    failed = fetched.where(F.col("failure").isNotNull()).select("listing_id").distinct()
+    whole = salted_join(fetched.where(F.col("deal_no") > 0), failed, "listing_id", "left_anti")
+    return (
+        whole.withColumn("complete", F.lit(True))
+        .unionByName(failed.withColumn("complete", F.lit(False)), allowMissingColumns=True)
+        .to(StructType.fromDDL(LISTING_SCHEMA))
+    )
 
 
 def _fetch_listings(

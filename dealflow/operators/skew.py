@@ -53,27 +53,38 @@ def salted_join(
     *,
     null_safe: bool = False,
     skew_of: DataFrame | None = None,
+    right_repeats: bool = False,
 ) -> DataFrame:
     """Join like `left.join(right, on, how)`, spreading the left side's hot keys over many tasks.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. The left columns come first, in their order.
     With `null_safe`, null keys match each other. `skew_of` is a table with the same spread of keys as
-    `left` that is cheaper to sample, such as the one that `left` was joined from.
+    `left` that is cheaper to sample, such as the one that `left` was joined from. `right_repeats` says that
+    one key may have very many rows in `right` too, which is then sampled as well.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a salted join repeats right rows, so it cannot be a {how} join")
+    if how not in ("inner", "left") and (right_repeats or how not in ("left_semi", "left_anti")):
+        raise ValueError(f"the rows that salting copies would falsify a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
     added = [name for name in right.columns if name not in keys] if how in ("inner", "left") else []
     columns = left.columns + added
-    hot = {} if _will_be_broadcast(right) else hot_keys(left if skew_of is None else skew_of, keys)
-    if hot:
-        left, right = _with_salt(left, right, keys, list(hot))
-        keys.append("_salt")
-    if not null_safe:
-        return left.join(right, keys, how).select(*columns)
-    right = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
-    same = [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys]
-    return left.join(right, same, how).select(*columns)
+    left_hot, right_hot = set(), set()
+    if not _will_be_broadcast(right):
+        left_hot = set(hot_keys(left if skew_of is None else skew_of, keys))
+        if right_repeats:
+            right_keys = right.select(*_typed_like(left, keys))
+            right_hot = set(hot_keys(right_keys if null_safe else right_keys.dropna(), keys)) - left_hot
+    if not left_hot and not right_hot:
+        return _join(left, right, keys, how, null_safe).select(*columns)
+
+    key_hash = F.xxhash64(*_typed_like(left, keys))
+    in_left_hot, in_right_hot = key_hash.isin(left_hot), key_hash.isin(right_hot)
+    left = _with_salt(left, split=in_left_hot, copied=in_right_hot)
+    right = _with_salt(right, split=in_right_hot, copied=in_left_hot).withColumn("_matched", F.lit(True))
+    joined = _join(left, right, [*keys, "_salt"], how, null_safe)
+    if right_hot and how == "left":
+        # Such a left row has matches for certain, so those of its copies that met none stand for nothing.
+        joined = joined.where(F.col("_matched").isNotNull() | ~in_right_hot)
+    return joined.select(*columns)
 
 
 def with_match_flag(
@@ -97,18 +108,26 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     return batches.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size))).select(*rows.columns)
 
 
-def _with_salt(
-    left: DataFrame, right: DataFrame, keys: list[str], hot: list[int]
-) -> tuple[DataFrame, DataFrame]:
-    pieces = _PIECES_PER_PARTITION * shuffle_width(left.sparkSession)
-    is_hot = F.xxhash64(*(F.col(key).try_cast(left.schema[key].dataType) for key in keys)).isin(hot)
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
+    if not null_safe:
+        return left.join(right, keys, how)
+    right = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    return left.join(right, [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys], how)
+
+
+def _typed_like(left: DataFrame, keys: list[str]) -> list[Column]:
+    """The keys in the left side's types, because equal numbers of different widths hash differently."""
+    return [F.col(key).try_cast(left.schema[key].dataType).alias(key) for key in keys]
+
+
+def _with_salt(rows: DataFrame, split: Column, copied: Column) -> DataFrame:
+    """Put each `split` row in one piece, each `copied` row in every piece, and the rest in piece 0."""
+    pieces = _PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
     # Unlike a random salt, this is the same when a lost task runs again. The partition parts exact copies.
-    own_piece = F.pmod(F.hash(*left.columns, F.spark_partition_id()), F.lit(pieces))
-    every_piece = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
-    return (
-        left.withColumn("_salt", F.when(is_hot, own_piece).otherwise(0)),
-        right.withColumn("_salt", F.explode(every_piece)),
-    )
+    own = F.when(split, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(pieces))).otherwise(0)
+    first = F.col("_salt")
+    salts = F.sequence(first, F.when(copied, pieces - 1).otherwise(first))
+    return rows.withColumn("_salt", own).withColumn("_salt", F.explode(salts))
 
 
 def _stored_bytes(rows: DataFrame) -> int:

@@ -6,7 +6,6 @@ before anything is exported; the next start then begins from the top, to pick up
 """
 
 from datetime import datetime, timezone
-from functools import partial
 from threading import Lock
 from typing import NamedTuple
 
@@ -51,7 +50,7 @@ class StageLog:
         """Whether this run has finished the stage."""
         return stage in self._states and self._states[stage][0] == "done"
 
-    def record(self, **states: tuple[str, int]) -> None:
+    def record(self, states: dict[str, tuple[str, int]]) -> None:
         """Store the state and row count of some stages."""
         with self._lock:
             self._states.update(states)
@@ -81,7 +80,7 @@ class DailySync:
             staging = Staging(*(self.warehouse.table(f"stg_{entity}").read() for entity in Staging._fields))
         else:
             load = load_shop_lines(read_shop_files(self.warehouse.spark, folder), self.warehouse)
-            log.record(load=("done", load.all_lines().count()))
+            log.record({"load": ("done", load.all_lines().count())})
             staging = load.staging
         return self._run(staging, log)
 
@@ -90,42 +89,40 @@ class DailySync:
         return self._run(staging, StageLog(self.warehouse, self.run_id))
 
     def _run(self, staging: Staging, log: StageLog) -> SyncResult:
-        spark = self.warehouse.spark
-        built = build_models(staging, self.rules)
-        stored = concurrently(spark, *(partial(self._store, name, rows, log) for name, rows in built.items()))
-        models = dict(zip(built, stored, strict=True))
-        outcomes = literal_table(spark, [], _OUTCOME_SCHEMA)
-        passed = self._check(models, log)
+        if not log.is_done("checks"):
+            self._build_and_check(staging, log)
+        passed = log.is_done("checks")
+        outcomes = literal_table(self.warehouse.spark, [], _OUTCOME_SCHEMA)
         if passed:
-            outcomes = self._publish(self._export(models["deal_mart"], log), log).select(*outcomes.columns)
+            outcomes = self._publish(self._export(log), log).select(*outcomes.columns)
         return SyncResult(passed, log.rows().drop("run_id"), outcomes)
 
-    def _store(self, name: str, rows: DataFrame, log: StageLog) -> DataFrame:
-        if log.is_done(name):
-            return self.warehouse.table(name).read()
-        stored = self.warehouse.table(name).replace(rows)
-        log.record(**{name: ("done", stored.count())})
-        return stored
+    def _build_and_check(self, staging: Staging, log: StageLog) -> None:
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            table = self.warehouse.table(name)
+            if log.is_done(name):
+                return table.read()
+            stored = table.replace(rows)
+            log.record({name: ("done", stored.count())})
+            return stored
+
+        result = check_models(build_models(staging, self.rules, store), self.warehouse, self.rules)
+        if result.passed:
+            log.record({"checks": ("done", 0)})
+        else:
+            log.record({"checks": ("failed", result.failed), "export": ("skipped", 0), "publish": ("skipped", 0)})
 
-    def _check(self, models: dict[str, DataFrame], log: StageLog) -> bool:
-        if not log.is_done("checks"):
-            result = check_models(models, self.warehouse, self.rules)
-            if result.passed:
-                log.record(checks=("done", 0))
-            else:
-                log.record(checks=("failed", result.failed), export=("skipped", 0), publish=("skipped", 0))
-        return log.is_done("checks")
-
-    def _export(self, mart: DataFrame, log: StageLog) -> DataFrame:
+    def _export(self, log: StageLog) -> DataFrame:
         export = DealExport(self.warehouse)
         if not log.is_done("export"):
-            log.record(export=("done", export.write(to_deals(mart)).count()))
+            records = export.write(to_deals(self.warehouse.table("deal_mart").read()))
+            log.record({"export": ("done", records.count())})
         return export.read()
 
     def _publish(self, records: DataFrame, log: StageLog) -> DataFrame:
         outcomes = Delivery(self.warehouse, "daily", self.client).send(records, label=self.run_id)
         if not log.is_done("publish"):
-            log.record(publish=("done", outcomes.count()))
+            log.record({"publish": ("done", outcomes.count())})
         return outcomes
 
 

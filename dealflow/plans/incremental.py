@@ -84,7 +84,8 @@ class IncrementalMart:
                 updates,
             )
         )
-        redone = build_deal_mart(Staging(staging.customers, apply_updates(orders, changes), payments), self.rules)
+        current = materialize(apply_updates(orders, changes))
+        redone = build_deal_mart(Staging(staging.customers, current, payments), self.rules)
         cleared = affected.withColumn("cleared", F.lit(True))
         rows = redone.withColumns({"refreshed": F.lit(True), "cleared": F.lit(False)})
         self.table.upsert(rows.unionByName(cleared, allowMissingColumns=True), delete_flag="cleared")

@@ -36,17 +36,17 @@ def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was paid for each order id, by any method."""
     totals = payment_totals(read_table(spark, data_dir, "stg_payments"))
-    return totals.withColumn("paid", F.col("paid").cast(MONEY))
+    return totals.withColumn("amount", F.col("amount").cast(MONEY))
 
 
 def order_method_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was paid for each order id by each listed method."""
-    return payment_totals(read_table(spark, data_dir, "stg_payments"), PAYMENT_METHODS).drop("paid")
+    return payment_totals(read_table(spark, data_dir, "stg_payments"), PAYMENT_METHODS).drop("amount")
 
 
 def order_deal_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order id's total beside the deal value that it is scaled to."""
-    return order_totals(spark, data_dir).withColumn("deal_value", deal_value(F.col("paid")).cast(MONEY))
+    return order_totals(spark, data_dir).withColumn("deal_value", deal_value(F.col("amount")).cast(MONEY))
 
 
 def order_whole_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def order_whole_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order row with what was paid for it, null if nothing."""
     orders, payments = (read_table(spark, data_dir, name) for name in ("stg_orders", "stg_payments"))
-    return with_payments(orders, payments).select(*ORDER_COLUMNS, F.col("paid").cast(MONEY))
+    return with_payments(orders, payments).select(*ORDER_COLUMNS, F.col("amount").cast(MONEY))
 
 
 def orders_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +85,12 @@ def titled_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and latest order date and the number of orders of each customer id that has ordered."""
-    staging = read_staging(spark, data_dir)
-    return order_history(staging.orders, staging.payments).drop("total_order_amount")
+    return order_history(orders_with_totals(spark, data_dir)).drop("total_order_amount")
 
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer id that has ordered has paid."""
-    staging = read_staging(spark, data_dir)
-    history = order_history(staging.orders, staging.payments)
+    history = order_history(orders_with_totals(spark, data_dir))
     return history.select("customer_id", F.col("total_order_amount").cast(MONEY))
 
 

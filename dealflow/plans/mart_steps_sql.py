@@ -16,16 +16,16 @@ UNION ALL BY NAME SELECT 'orders' AS entity, * FROM stg_orders
 UNION ALL BY NAME SELECT 'payments' AS entity, * FROM stg_payments
 """
 
-ORDER_TOTALS_SQL = f"SELECT order_id, paid FROM ({PAYMENT_TOTALS_SQL})"
+ORDER_TOTALS_SQL = f"SELECT order_id, paid AS amount FROM ({PAYMENT_TOTALS_SQL})"
 
 ORDER_METHOD_TOTALS_SQL = f"SELECT * EXCLUDE (paid) FROM ({PAYMENT_TOTALS_SQL})"
 
-ORDER_DEAL_VALUES_SQL = f"SELECT *, (2 * paid)::DECIMAL(18,2) AS deal_value FROM ({ORDER_TOTALS_SQL})"
+ORDER_DEAL_VALUES_SQL = f"SELECT *, (2 * amount)::DECIMAL(18,2) AS deal_value FROM ({ORDER_TOTALS_SQL})"
 
 ORDER_WHOLE_VALUES_SQL = f"SELECT *, round(deal_value)::INT AS value FROM ({ORDER_DEAL_VALUES_SQL})"
 
 ORDERS_WITH_TOTALS_SQL = f"""
-SELECT order_id, customer_id, order_date, status, amount AS paid FROM ({ORDERS_MART_SQL})
+SELECT order_id, customer_id, order_date, status, amount FROM ({ORDERS_MART_SQL})
 """
 
 ORDERS_WITH_TITLES_SQL = """

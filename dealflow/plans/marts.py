@@ -5,7 +5,7 @@ amounts. That leaves the faults of the input for the checks to find. Payments ar
 before they meet a join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from dealflow.functions.deals import (
 )
 from dealflow.operators.skew import salted_join
 from dealflow.plans.catalog import CUSTOMERS, deals_model, orders_model
+from dealflow.session import concurrently
 from dealflow.sources.inputs import Staging, read_staging, read_table
 from dealflow.sources.warehouse import Warehouse
 
@@ -29,25 +30,23 @@ ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "status")
 
 
 def payment_totals(payments: DataFrame, methods: Sequence[str] = ()) -> DataFrame:
-    """Per order id, what was `paid` by any method, and one amount for each of `methods`."""
+    """Per order id, the `amount` paid by any method, and one amount for each of `methods`."""
     return (
         payments.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.sum("amount").alias("paid"), *method_sums(methods))
+        .agg(F.sum("amount").alias("amount"), *method_sums(methods))
     )
 
 
-def with_payments(
-    orders: DataFrame, payments: DataFrame, methods: Sequence[str] = (), skew_of: DataFrame | None = None
-) -> DataFrame:
+def with_payments(orders: DataFrame, payments: DataFrame, methods: Sequence[str] = ()) -> DataFrame:
     """Add the columns of `payment_totals` to each order row; they are null for an unpaid order."""
-    return salted_join(orders, payment_totals(payments, methods), "order_id", skew_of=skew_of)
+    return salted_join(orders, payment_totals(payments, methods), "order_id")
 
 
-def with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def with_customers(orders: DataFrame, customers: DataFrame, skew_of: DataFrame | None = None) -> DataFrame:
     """Add `deal_title` and `known_customer`. An order is given once for every record of its customer."""
     titles = customers.select("customer_id", deal_title().alias("deal_title"), F.lit(True).alias("known_customer"))
-    joined = salted_join(orders, titles, "customer_id")
+    joined = salted_join(orders, titles, "customer_id", skew_of=skew_of, right_repeats=True)
     return joined.withColumn("known_customer", F.col("known_customer").isNotNull())
 
 
@@ -61,65 +60,76 @@ def single_titles(customers: DataFrame) -> DataFrame:
     return customer_titles(customers).groupBy("customer_id").agg(F.min("title").alias("title"))
 
 
-def order_history(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def order_history(paid_orders: DataFrame) -> DataFrame:
     """Per customer id: first_order, most_recent_order, number_of_orders and total_order_amount."""
-    placed = orders.select("order_id", "customer_id", "order_date").where(F.col("customer_id").isNotNull())
     return (
-        with_payments(placed, payments)
+        paid_orders.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
             F.min("order_date").alias("first_order"),
             F.max("order_date").alias("most_recent_order"),
             F.count("*").alias("number_of_orders"),
-            F.sum("paid").alias("total_order_amount"),
+            F.sum("amount").alias("total_order_amount"),
         )
     )
 
 
-def build_customers_mart(staging: Staging) -> DataFrame:
+def build_orders_mart(orders: DataFrame, payments: DataFrame, rules: DealRules = DEFAULT_RULES) -> DataFrame:
+    """Every order row with its total and its amounts per payment method."""
+    paid = with_payments(orders.select(*ORDER_COLUMNS), payments, rules.methods)
+    return orders_model(rules).described(paid.withColumn("amount", F.col("amount").cast(MONEY)))
+
+
+def build_customers_mart(staging: Staging, paid_orders: DataFrame | None = None) -> DataFrame:
     """Every customer record with the span, number and amount of its orders."""
+    if paid_orders is None:
+        paid_orders = with_payments(staging.orders.select("order_id", "customer_id", "order_date"), staging.payments)
     customers = staging.customers.select("customer_id", "first_name", "last_name")
-    joined = salted_join(customers, order_history(staging.orders, staging.payments), "customer_id")
     figures = {
         "number_of_orders": F.zeroifnull("number_of_orders"),
         "total_order_amount": F.col("total_order_amount").cast(MONEY),
     }
-    return CUSTOMERS.described(joined.withColumns(figures))
-
-
-def build_orders_mart(orders: DataFrame, payments: DataFrame, rules: DealRules = DEFAULT_RULES) -> DataFrame:
-    """Every order row with its total and its amounts per payment method."""
-    paid = with_payments(orders.select(*ORDER_COLUMNS), payments, rules.methods)
-    return orders_model(rules).described(paid.withColumn("amount", F.col("paid").cast(MONEY)))
+    return CUSTOMERS.described(salted_join(customers, order_history(paid_orders), "customer_id").withColumns(figures))
 
 
-def deal_details(staging: Staging, rules: DealRules = DEFAULT_RULES) -> DataFrame:
+def deal_details(staging: Staging, rules: DealRules, paid_orders: DataFrame | None = None) -> DataFrame:
     """The rows of the deal mart before they are narrowed to its declared columns and types."""
-    orders = staging.orders.select(*ORDER_COLUMNS)
-    # Payments come last: the wide amounts skip a shuffle and the result is partitioned by order.
-    titled = with_customers(orders, staging.customers)
-    return with_payments(titled, staging.payments, rules.methods, skew_of=orders).withColumns(
+    if paid_orders is None:
+        paid_orders = with_payments(staging.orders.select(*ORDER_COLUMNS), staging.payments, rules.methods)
+    return with_customers(paid_orders, staging.customers, skew_of=staging.orders).withColumns(
         {
             "deal_status": deal_status(F.col("status"), rules.statuses),
-            "deal_value": deal_value(F.col("paid"), rules),
+            "deal_value": deal_value(F.col("amount"), rules),
         }
     )
 
 
-def build_deal_mart(staging: Staging, rules: DealRules = DEFAULT_RULES) -> DataFrame:
+def build_deal_mart(
+    staging: Staging, rules: DealRules = DEFAULT_RULES, paid_orders: DataFrame | None = None
+) -> DataFrame:
     """Every order with its CRM status, title, scaled total and amounts per payment method."""
     value = F.col("deal_value").cast(MONEY)
-    details = deal_details(staging, rules).withColumns({"deal_value": value, "amount": value})
+    details = deal_details(staging, rules, paid_orders).withColumns({"deal_value": value, "amount": value})
     return deals_model(rules).described(details)
 
 
-def build_models(staging: Staging, rules: DealRules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """The three marts by name."""
-    return {
-        "customers_mart": build_customers_mart(staging),
-        "orders_mart": build_orders_mart(staging.orders, staging.payments, rules),
-        "deal_mart": build_deal_mart(staging, rules),
-    }
+def build_models(
+    staging: Staging,
+    rules: DealRules = DEFAULT_RULES,
+    store: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
+) -> dict[str, DataFrame]:
+    """The three marts by name, each as `store` returns it.
+
+    The other two take the stored orders mart as their `paid_orders`, so the payments, which are the largest
+    table, are read and shuffled once.
+    """
+    orders = store("orders_mart", build_orders_mart(staging.orders, staging.payments, rules))
+    customers, deals = concurrently(
+        orders.sparkSession,
+        lambda: store("customers_mart", build_customers_mart(staging, orders)),
+        lambda: store("deal_mart", build_deal_mart(staging, rules, orders)),
+    )
+    return {"customers_mart": customers, "orders_mart": orders, "deal_mart": deals}
 
 
 def to_deals(mart: DataFrame, *keep: str) -> DataFrame:
@@ -135,7 +145,7 @@ def to_deals(mart: DataFrame, *keep: str) -> DataFrame:
 
 def staged_deals(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The deals that the staging tables give, with the `keep` columns of `deal_details`."""
-    return to_deals(deal_details(read_staging(spark, data_dir)), *keep)
+    return to_deals(deal_details(read_staging(spark, data_dir), DealRules(methods=())), *keep)
 
 
 def deal_mart(

@@ -1,7 +1,7 @@
 """Running the declared checks, and listing what lies behind their failures."""
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +36,7 @@ def check_models(tables: Tables, warehouse: Warehouse, rules: DealRules = DEFAUL
 
 def build_and_check(staging: Staging, warehouse: Warehouse, rules: DealRules = DEFAULT_RULES) -> CheckResult:
     """Store the three marts in place of the earlier ones, then check what was stored."""
-    models = build_models(staging, rules)
-    writes = (partial(warehouse.table(name).replace, rows) for name, rows in models.items())
-    stored = dict(zip(models, concurrently(warehouse.spark, *writes), strict=True))
+    stored = build_models(staging, rules, lambda name, rows: warehouse.table(name).replace(rows))
     return check_models(stored, warehouse, rules)
 
 

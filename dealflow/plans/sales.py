@@ -61,7 +61,7 @@ def best_customers(staging: Staging, places: int = 10) -> DataFrame:
         .groupBy("order_month", "customer_id")
         .agg(
             F.count("*").alias("won_orders"),
-            deal_value(F.zeroifnull(F.sum("paid"))).cast(MONEY_TOTAL).alias("won_value"),
+            deal_value(F.zeroifnull(F.sum("amount"))).cast(MONEY_TOTAL).alias("won_value"),
         )
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)

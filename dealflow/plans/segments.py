@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.deals import MONEY_TOTAL
-from dealflow.plans.marts import order_history
+from dealflow.plans.marts import order_history, with_payments
 from dealflow.session import literal_table
 from dealflow.sources.inputs import Staging, read_staging
 from dealflow.sources.scratch import materialize
@@ -20,11 +20,11 @@ _LEAST_DEVIATION = 1e-12
 
 def customer_measures(staging: Staging) -> DataFrame:
     """The measures of each known customer with a dated order. Recency counts back from the last of all."""
-    dated = staging.orders.where(F.col("order_date").isNotNull())
+    dated = staging.orders.select("order_id", "customer_id", "order_date").dropna(subset="order_date")
     today = dated.agg(F.max(F.unix_date("order_date"))).first()[0] or 0
     known = staging.customers.select("customer_id").distinct()
     return (
-        order_history(dated, staging.payments)
+        order_history(with_payments(dated, staging.payments))
         .join(known, "customer_id")
         .select(
             "customer_id",

@@ -84,7 +84,7 @@ def order_facts(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def _features(base_rate: float) -> list[Column]:
-    paid = F.greatest(F.col("paid").cast("double"), F.lit(0.0))
+    paid = F.greatest(F.col("amount").cast("double"), F.lit(0.0))
     shares = (F.try_divide(F.col(name).cast("double"), paid) for name in method_columns())
     record = (F.zeroifnull("wins") + _PRIOR_ORDERS * base_rate) / (F.zeroifnull("closed") + _PRIOR_ORDERS)
     return [

@@ -1,10 +1,15 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_written_steps: list[tuple[SparkSession, str]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -28,6 +33,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
-    folder = new_folder(rows.sparkSession, "step")
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _written_steps.append((spark, folder))
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """At the end of a `with` block, remove the folders that `materialize` made during it.
+
+    Wrap a whole job in it, as the command line does: results that rest on those folders end with them.
+    """
+    earlier = len(_written_steps)
+    try:
+        yield
+    finally:
+        while len(_written_steps) > earlier:
+            files, path = locate(*_written_steps.pop())
+            files.delete(path, True)
+
+
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location, so that any store Spark can write to will do."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealflow.operators.skew import salted_join
-from dealflow.sources.scratch import new_folder
+from dealflow.sources.scratch import locate, new_folder
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -100,21 +100,16 @@ class Table:
 
     def _attempts(self) -> Iterator[Version]:
         """Every write that was begun, newest first."""
-        files, path = self._locate(self.path)
+        files, path = locate(self.spark, self.path)
         entries = files.listStatus(path) if files.exists(path) else []
         matches = filter(None, (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in entries))
         for match in sorted(matches, key=lambda match: -int(match[1])):
             yield Version(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}")
 
     def _is_complete(self, version: Version) -> bool:
-        files, marker = self._locate(f"{version.folder}/_SUCCESS")
+        files, marker = locate(self.spark, f"{version.folder}/_SUCCESS")
         return files.exists(marker)
 
-    def _locate(self, location: str):
-        """The Hadoop file system and path of a location, so that any store Spark can write to will do."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
 
 class KeyedTable(Table):
     """A table whose rows are replaced by key.

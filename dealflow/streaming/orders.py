@@ -22,7 +22,7 @@ def maintain_deals(
     The state holds each order's newest update, a deletion included, so an older one changes nothing.
     Titles and values are worked out once per start, not for every batch.
     """
-    value = whole_value(deal_value(F.col("paid")))
+    value = whole_value(deal_value(F.col("amount")))
     titles, values = concurrently(
         warehouse.spark,
         lambda: materialize(single_titles(customers)),
