@@ -59,7 +59,8 @@ def trace_customers(remote: DataFrame, customers: DataFrame) -> DataFrame:
     """
     deals = remote.where(F.col("order_id").isNull()).select("deal_id", folded("title").alias("typed"))
     holders = materialize(_title_holders(customers))
-    known = holders.groupBy("title").agg(F.min("customer_id").alias("customer_id"), F.sum("customers").alias("customers"))
+    tally = [F.min("customer_id").alias("customer_id"), F.sum("customers").alias("customers")]
+    known = holders.groupBy("title").agg(*tally)
     typed = deals.select("typed").where(F.col("typed") != "").distinct()
     looked_up = materialize(typed.join(known.withColumnRenamed("title", "typed"), "typed", "left"))
 
@@ -70,7 +71,7 @@ def trace_customers(remote: DataFrame, customers: DataFrame) -> DataFrame:
         .select("typed", "customer_id", "customers")
         .distinct()
         .groupBy("typed")
-        .agg(F.min("customer_id").alias("customer_id"), F.sum("customers").alias("customers"))
+        .agg(*tally)
         .withColumn("distance", F.lit(1))
     )
     return salted_join(deals, exact.unionByName(near), "typed").select(

@@ -11,7 +11,6 @@ from dealflow.functions.deals import DEFAULT_RULES, DealRules
 from dealflow.operators.checks import AcceptedValues, Relationship, Tables, Unique, check_report, null_cells
 from dealflow.plans.catalog import all_models
 from dealflow.plans.marts import build_models, with_customers
-from dealflow.session import concurrently
 from dealflow.sources.inputs import Staging, read_staging, read_table
 from dealflow.sources.warehouse import Warehouse
 

@@ -40,12 +40,12 @@ def with_reasons(deals: DataFrame) -> DataFrame:
 
 def publish_valid(deals: DataFrame, client: CrmClient, warehouse: Warehouse) -> DataFrame:
     """Send the valid deals and put the others in `deal_quarantine`. Returns both kinds."""
-    judged = with_reasons(materialize(deals))
+    checked = with_reasons(materialize(deals))
     valid = F.col("reasons").isNull()
     barred, sent = concurrently(
         warehouse.spark,
-        lambda: warehouse.table("deal_quarantine").replace(judged.where(~valid)),
-        lambda: Delivery(warehouse, "valid_deals", client).send(judged.where(valid).drop("reasons")),
+        lambda: warehouse.table("deal_quarantine").replace(checked.where(~valid)),
+        lambda: Delivery(warehouse, "valid_deals", client).send(checked.where(valid).drop("reasons")),
     )
     return barred.unionByName(sent.select(*_KEYED_FIELDS, "http_status"), allowMissingColumns=True)
 

@@ -74,10 +74,11 @@ class WinModel(NamedTuple):
 
 def order_facts(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The dated orders whose id is on one row only, with their payment totals."""
+    only_values = (F.first(name).alias(name) for name in ("customer_id", "order_date", "status"))
     single = (
         orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.count("*").alias("rows"), *(F.first(name).alias(name) for name in ("customer_id", "order_date", "status")))
+        .agg(F.count("*").alias("rows"), *only_values)
         .where((F.col("rows") == 1) & F.col("order_date").isNotNull())
     )
     return single.drop("rows").join(payment_totals(payments, PAYMENT_METHODS), "order_id", "left")

@@ -45,6 +45,12 @@ _BAD_DEAL_LINES = [
     *(f"a,won,{value}" for value in (2**31, "1.0", " 1", "1 ", "1e3", "٣", "-", "1\u0085")),
     "\t",
 ]
+_SHOP_LINES = {
+    "customers": ["customer_id,first_name,last_name", '1,"Cy ""C""","Cole, Jr."', "2, É🌿,Ёж", '3,"cut', "4,,", " "],
+    "orders": ["1,1,2024-02-29,completed", '"2",2,,returned', "3,1,2023-02-29,placed", "x,1,,placed", "", "5,"],
+    "payments": ["1,coupon,15.25", "1,coupon,15.25", "2,,-1.25", "2,coupon,1.005", "9,coupon,", "1,coupon,12,50"],
+    "returns": ["1,Ann,Ash", "customer_id,first_name,last_name", ""],
+}
 _DEAL_OBJECTS = [
     *({"id": 1, "title": "Ash Ann", "status": status, "value": 5} for status in ("open", "won", None)),
     {"value": 6, "id": 1, "owner": {"id": 9, "title": "nested"}},
@@ -122,6 +128,11 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (n, key(160, *[None] * 200), pick(titles), pick(["open", "won", None]), pick([None, 0, 20]), instant())
             for n in range(200)
         ],
+        "shop_lines": [
+            (100 * file_no + n, f"file {file_no}.csv", entity, line)
+            for file_no, (entity, lines) in enumerate(_SHOP_LINES.items())
+            for n, line in enumerate(lines)
+        ],
         "deal_lines": [_deal_line(random, n) for n in range(300)],
         "deal_pages": _pages(random),
         "publish_log": with_copies([_request(random, n, key(200)) for n in range(300)]),

@@ -91,8 +91,8 @@ def test_the_win_model_is_calibrated_beats_order_size_and_can_be_reloaded(spark,
 
 
 def test_the_statuses_of_scored_orders_have_no_influence(spark, odd_dir, tmp_path):
-    tables = odd_tables()
-    blinded = [(*row[:3], None) if row[2] and row[2] >= win_model.DEFAULT_CUTOFF else row for row in tables["stg_orders"]]
+    tables, cutoff = odd_tables(), win_model.DEFAULT_CUTOFF
+    blinded = [(*row[:3], None) if row[2] and row[2] >= cutoff else row for row in tables["stg_orders"]]
     blinded_dir = write_tables(tmp_path, stg_orders=blinded, stg_payments=tables["stg_payments"])
     scores = win_model.predict_deal_wins(spark, odd_dir)
     assert_same_rows(win_model.predict_deal_wins(spark, blinded_dir), scores)

@@ -32,7 +32,8 @@ def test_a_file_load_sends_each_deal_once_however_often_it_is_read(warehouse, cr
     answers = [(200, True), (200, True), (400, False), (201, False)]
     assert_same_rows(outcomes.drop("file_name", "response"), [a + b for a, b in zip(sent, answers, strict=True)])
     assert Counter(crm.deals()) == Counter(sent)
-    assert_same_rows(warehouse.table("load_quarantine").read().select("line"), [("title,status,value",), ('"open,won,1',)])
+    quarantined = warehouse.table("load_quarantine").read().select("line")
+    assert_same_rows(quarantined, [("title,status,value",), ('"open,won,1',)])
 
     load_files(str(file), crm.client(), warehouse)
     headers = [request["headers"] for request in crm.requests()]
@@ -141,6 +142,7 @@ def test_an_upsert_sends_differences_once_and_follows_a_newer_snapshot(spark, wa
 
 def test_the_compared_fields_of_a_lookup_can_be_chosen(spark):
     deals = literal_table(spark, [(1, "a", "won", 5), (2, None, "won", 5), (3, "A", "won", 5)], DEAL_SCHEMA)
-    remote = literal_table(spark, [(1, 9, "a", "open", 1), (2, 9, "a", "won", 2), (3, 9, None, "won", 3)], REMOTE_SCHEMA)
+    held = [(1, 9, "a", "open", 1), (2, 9, "a", "won", 2), (3, 9, None, "won", 3)]
+    remote = literal_table(spark, held, REMOTE_SCHEMA)
     found = mark_found(deals, remote, ["title"]).select("order_id", "found")
     assert_same_rows(found, [(1, True), (2, True), (3, False)])
