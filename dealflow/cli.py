@@ -40,7 +40,7 @@ _ARGUMENTS = {
     "code": {"help": "the authorization code from the CRM's consent page"},
     "database": {"help": "a JSON file with the JDBC url, and optionally properties and connections"},
     "--warehouse": {"required": True, "help": "the folder of the stored tables"},
-    "--run-id": {"help": "names the run to start or resume (default: today's UTC date)"},
+    "--run-id": {"help": "names the run, so that starting it again resumes it"},
     "--every": {"help": 'keep running, at an interval such as "1 minute"'},
     "--since": {"type": date.fromisoformat, "help": "take only the rows loaded on or after this date"},
     "--where": {"default": "true", "help": "a SQL condition on deal_id, title, status and value"},
@@ -86,7 +86,7 @@ def extract(args: Namespace) -> None:
 
 def load_file(args: Namespace) -> None:
     """Create one deal for each line of some hand-off files."""
-    _report(load_files(args.path, _client(args), _warehouse(args)), args)
+    _report(load_files(args.path, _client(args), _warehouse(args), args.run_id), args)
 
 
 def watch(args: Namespace) -> None:
@@ -156,7 +156,7 @@ def _parser() -> ArgumentParser:
     _add(commands, load_shop, "path", "--warehouse", "--output")
     _add(commands, build, "data", "--warehouse", "--output")
     _add(commands, extract, "database", "--warehouse", "--table", "--split-by")
-    _add(commands, load_file, "path", "--warehouse", "--output", sends=True)
+    _add(commands, load_file, "path", "--warehouse", "--run-id", "--output", sends=True)
     _add(commands, watch, "path", "--warehouse", "--every", "--output", sends=True)
     _add(commands, deals, "account", "--where", "--output")
     _add(commands, list_accounts, "account", "listings", "--warehouse", "--output")

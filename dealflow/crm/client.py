@@ -115,7 +115,13 @@ class Connection:
                 time.sleep(client.retry.wait(retries, response))
                 retries += 1
             else:
-                return response, 1 + renewals + retries
+                return self._without_token(response), 1 + renewals + retries
+
+    def _without_token(self, response: Response) -> Response:
+        """Answers get stored, and an error message may quote the token that it objects to."""
+        if response.status == 200 or not (response.body and self._token):
+            return response
+        return response._replace(body=response.body.replace(self._token, "[token]"))
 
     def _await_turn(self) -> None:
         """Keep to this line's share of the budget. Time left unused is not saved up for a burst."""

@@ -10,10 +10,9 @@ def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the text as a variant column, which is null unless the text is exactly one complete JSON object.
 
     Spark stops reading after the first value and would overlook whatever trails it. The text is therefore
-    read as the head of a list that must go on with the text's own checksum.
+    read as the head of a list that must go on with the text's own checksum. An object that repeats a key
+    is read only under `spark.sql.variant.allowDuplicateKeys`, which `build_session` sets.
     """
-    # JSON may repeat a key, and the last one then counts. Spark has only a session-wide switch for that.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     checksum, parsed = F.xxhash64(text), F.col("_list")
     wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")

@@ -56,6 +56,7 @@ JOBS = (
     request_log.publish_run_report,
     request_log.publish_failure_reasons,
     request_log.created_deal_ids,
+    request_log.file_load_coverage,
     request_log.publish_outages,
     request_log.publish_peak_rate,
     history.order_status_history,

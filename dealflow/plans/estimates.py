@@ -73,6 +73,7 @@ def frequent_titles(remote: DataFrame, one_in: int = 1000) -> DataFrame:
     )
     sketch = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
+    # Unlike a plain `agg`, grouping by a constant gives no row, and so no empty sketch, for an empty table.
     return (
         parts.groupBy(F.lit(True).alias("any_rows"))
         .agg(F.sum("deals").alias("all_deals"), sketch.alias("sketch"))

@@ -38,9 +38,9 @@ def load_lines(
     return outcomes
 
 
-def load_files(path: str, client: CrmClient, warehouse: Warehouse) -> DataFrame:
+def load_files(path: str, client: CrmClient, warehouse: Warehouse, label: str | None = None) -> DataFrame:
     """Load a hand-off file, or all files in a folder, and tell how each deal fared."""
-    outcomes = load_lines(read_lines(warehouse.spark, path), client, warehouse)
+    outcomes = load_lines(read_lines(warehouse.spark, path), client, warehouse, label=label)
     return outcomes.select("file_name", *DEAL_FIELDS, "http_status", "ok", "response")
 
 

@@ -15,6 +15,7 @@ from dealflow.functions.json_fields import as_text, member, with_json_object
 from dealflow.operators.quantiles import exact_percentiles
 from dealflow.operators.sequences import Sequences
 from dealflow.operators.skew import salted_join, with_match_flag
+from dealflow.sources.deal_files import well_formed_deals
 from dealflow.sources.inputs import read_table
 from dealflow.sources.warehouse import Warehouse
 
@@ -68,11 +69,8 @@ def failure_reasons(log: DataFrame) -> DataFrame:
 
 
 def deal_links(log: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each request that created a deal, with its line, file, deal id and place among the line's copies.
-
-    An answer of 201 has created a deal too, although the loader counts it as failed.
-    """
-    created = log.where(F.col("http_status").isin(200, 201))
+    """Each request that created a deal, with its line, file, deal id and place among the line's copies."""
+    created = log.where(_created())
     requests = with_created_id(created, "deal_id").select(*_SEND_ORDER, "line_id", "deal_id").distinct()
     named = salted_join(requests, lines.select("line_id", "file_name"), "line_id", skew_of=created)
     numbered = Sequences(created, ["line_id"], _SEND_ORDER).annotate(
@@ -82,6 +80,32 @@ def deal_links(log: DataFrame, lines: DataFrame) -> DataFrame:
     return numbered.select("request_id", "line_id", "file_name", "deal_id", *counts)
 
 
+def file_coverage(lines: DataFrame, log: DataFrame) -> DataFrame:
+    """Per hand-off file, its `deals` and how many of them are `loaded`, `failed` or `never_sent`.
+
+    Unlike a run's summary, this adds up all runs and shows what none reached. `surplus` counts the deals
+    beyond the first that one line created.
+    """
+    outcomes = (
+        log.select("request_id", "line_id", "http_status")
+        .distinct()
+        .groupBy("line_id")
+        .agg(F.bool_or(_succeeded()).alias("ok"), F.count_if(_created()).alias("created"))
+    )
+    return (
+        well_formed_deals(lines)
+        .join(outcomes, "line_id", "left")
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("deals"),
+            F.count_if("ok").alias("loaded"),
+            F.count_if(~F.col("ok")).alias("failed"),
+            F.count_if(F.col("ok").isNull()).alias("never_sent"),
+            F.sum(F.greatest(F.col("created") - 1, F.lit(0))).alias("surplus"),
+        )
+    )
+
+
 def outages(log: DataFrame, shortest: int = 5) -> DataFrame:
     """The stretches of at least `shortest` requests of one run that were throttled, failed or timed out."""
     status = F.col("http_status")
@@ -157,6 +181,11 @@ def _succeeded() -> Column:
     return F.col("http_status").eqNullSafe(200)
 
 
+def _created() -> Column:
+    """An answer of 201 has created a deal too, although the loader counts it as failed."""
+    return F.col("http_status").isin(200, 201)
+
+
 def publish_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each load: lines loaded and failed, token renewals and response times."""
     return run_summaries(read_table(spark, data_dir, "publish_log"))
@@ -173,6 +202,12 @@ def created_deal_ids(spark: SparkSession, data_dir: str, warehouse: str | None =
     return Warehouse(spark, warehouse).table("deal_links").replace(deal_links(log, lines))
 
 
+def file_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which hand-off files reached the CRM wholly, partly, twice or not at all."""
+    lines, log = (read_table(spark, data_dir, name) for name in ("deal_lines", "publish_log"))
+    return file_coverage(lines, log)
+
+
 def publish_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches in which a load kept meeting throttling, server errors or timeouts."""
     return outages(read_table(spark, data_dir, "publish_log"))

@@ -1,5 +1,7 @@
 """The reports on the request log in DuckDB SQL."""
 
+from dealflow.sources.deal_files_sql import PARSED_DEAL_LINES_SQL
+
 _REQUESTS = """
 SELECT DISTINCT *, CASE WHEN json_valid(response) AND regexp_matches(response, '^\\s*[{]') THEN response END
     AS content
@@ -40,6 +42,13 @@ SELECT request_id, line_id, file_name,
 FROM ({_REQUESTS}) LEFT JOIN deal_lines USING (line_id) WHERE http_status IN (200, 201)
 """
 
+FILE_COVERAGE_SQL = f"""
+SELECT file_name, count(DISTINCT line_id) AS deals, count(DISTINCT line_id) FILTER (http_status = 200) AS loaded,
+    count(DISTINCT line_id) FILTER (request_id IS NOT NULL) - loaded AS failed, deals - loaded - failed AS never_sent,
+    count(*) FILTER (http_status IN (200, 201)) - count(DISTINCT line_id) FILTER (http_status IN (200, 201)) AS surplus
+FROM ({PARSED_DEAL_LINES_SQL}) LEFT JOIN ({_REQUESTS}) USING (line_id) WHERE well_formed GROUP BY file_name
+"""
+
 OUTAGES_SQL = f"""
 WITH marked AS (
     SELECT *, coalesce(http_status = 429 OR http_status >= 500, true) AS unserved,

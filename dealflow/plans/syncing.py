@@ -1,5 +1,7 @@
 """Publishing the mart selectively: only valid deals, only missing ones, or only what differs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from dealflow.plans.reconciliation import count_both_sides
 from dealflow.session import concurrently
 from dealflow.sources.inputs import read_table
 from dealflow.sources.scratch import materialize
-from dealflow.sources.warehouse import KeyedTable, Warehouse
+from dealflow.sources.warehouse import Warehouse
 
 _KEYED_FIELDS = ("order_id", *DEAL_FIELDS)
 
@@ -50,34 +52,55 @@ def publish_valid(deals: DataFrame, client: CrmClient, warehouse: Warehouse) ->
     return barred.unionByName(sent.select(*_KEYED_FIELDS, "http_status"), allowMissingColumns=True)
 
 
-def remote_state(snapshot: DataFrame, warehouse: Warehouse) -> KeyedTable:
+class RemoteState:
     """The table `remote_deals`: a snapshot of the CRM, with the changes that were sent since it was taken.
 
-    Passing the same snapshot again keeps those changes. A different one replaces the whole state, so it
-    must have been taken after the last publication.
+    Passing the same snapshot again keeps those changes, and first completes a publication that was
+    interrupted. A different one replaces the whole state, so it must be newer than the last publication.
     """
-    snapshot = snapshot.select("deal_id", *_KEYED_FIELDS).withColumn("value", F.col("value").cast("bigint"))
-    fingerprint = snapshot.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*snapshot.columns))))).first()[0]
-    state = warehouse.keyed_table("remote_deals", "deal_id")
-    state.replace(snapshot, label=f"snapshot-{fingerprint}")
-    return state
-
 
-def publish_missing(
-    deals: DataFrame, snapshot: DataFrame, client: CrmClient, warehouse: Warehouse
-) -> DataFrame:
+    def __init__(self, snapshot: DataFrame, warehouse: Warehouse, delivery: Delivery, fields: Sequence[str]):
+        self._table = warehouse.keyed_table("remote_deals", "deal_id")
+        self._delivery = delivery
+        self._fields = fields
+        snapshot = snapshot.select("deal_id", *_KEYED_FIELDS).withColumn("value", F.col("value").cast("bigint"))
+        fingerprint = snapshot.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*snapshot.columns))))).first()[0]
+        self._table.replace(snapshot, label=f"snapshot-{fingerprint}")
+        if delivery.outbox.has(self._label()):
+            self.publish(delivery.outbox.read_labelled([self._label()]))
+
+    def read(self) -> DataFrame:
+        """What the CRM holds as far as is known: deal_id, order_id, title, status and value."""
+        return self._table.read()
+
+    def publish(self, deals: DataFrame) -> None:
+        """Update the deals that have a `deal_id`, create the others, and note what the CRM accepted.
+
+        Any 2xx answer has changed the CRM. A new deal whose answer hides its id is kept under a negative one.
+        """
+        sent = self._delivery.send(deals, label=self._label(), body=payload(self._fields), update_id=F.col("deal_id"))
+        accepted = with_created_id(sent.where(F.col("http_status").between(200, 299)), "created_id")
+        placeholder = F.xxhash64("delivery_id", "request_no").bitwiseOR(F.lit(-(2**63)))
+        deal_id = F.coalesce("deal_id", "created_id", placeholder)
+        self._table.upsert(accepted.select(deal_id.alias("deal_id"), *_KEYED_FIELDS))
+
+    def _label(self) -> str:
+        """A publication is named after the state that it starts from."""
+        return f"from-version-{self._table.versions()[-1].number}"
+
+
+def publish_missing(deals: DataFrame, snapshot: DataFrame, client: CrmClient, warehouse: Warehouse) -> DataFrame:
     """Create as many copies of each title, status and value as the CRM lacks, and tell how many that was.
 
     Nothing remote is changed or removed. Once the CRM has accepted them, a second run sends nothing.
     """
-    state = remote_state(snapshot, warehouse)
-    counts = count_both_sides(deals, state.read(), DEAL_FIELDS)
+    remote = RemoteState(snapshot, warehouse, Delivery(warehouse, "missing_deals", client), DEAL_FIELDS)
+    counts = count_both_sides(deals, remote.read(), DEAL_FIELDS)
     lacking = counts.withColumn("created", F.col("local_deals") - F.col("remote_deals")).where("created > 0")
     missing = warehouse.table("missing_deals").replace(lacking)
-    copies = repeat_rows(missing, F.col("created")).select(*DEAL_FIELDS)
-    sent = Delivery(warehouse, "missing_deals", client).send(copies)
     no_id = F.lit(None).cast("bigint")
-    _record(sent.withColumns({"deal_id": no_id, "order_id": no_id}), state)
+    copies = repeat_rows(missing, F.col("created")).select(*DEAL_FIELDS)
+    remote.publish(copies.withColumns({"deal_id": no_id, "order_id": no_id}))
     return missing
 
 
@@ -107,28 +130,12 @@ def plan_upserts(deals: DataFrame, remote: DataFrame) -> DataFrame:
 
 def upsert_deals(deals: DataFrame, snapshot: DataFrame, client: CrmClient, warehouse: Warehouse) -> DataFrame:
     """Create and update remote deals by order id, and return the plan, as stored in `upsert_plan`."""
-    state = remote_state(snapshot, warehouse)
-    plan = warehouse.table("upsert_plan").replace(plan_upserts(materialize(deals), state.read()))
-    sent = Delivery(warehouse, "upsert", client).send(
-        plan.where(F.col("action").isin("create", "update")),
-        body=payload(_KEYED_FIELDS),
-        update_id=F.col("deal_id"),
-    )
-    _record(sent, state)
+    remote = RemoteState(snapshot, warehouse, Delivery(warehouse, "upsert", client), _KEYED_FIELDS)
+    plan = warehouse.table("upsert_plan").replace(plan_upserts(materialize(deals), remote.read()))
+    remote.publish(plan.where(F.col("action").isin("create", "update")))
     return plan
 
 
-def _record(outcomes: DataFrame, state: KeyedTable) -> None:
-    """Merge what the CRM accepted into the remote state.
-
-    Any 2xx answer has changed the CRM. A new deal whose answer hides its id is kept under a negative one.
-    """
-    placeholder = F.xxhash64("delivery_id", "request_no").bitwiseOR(F.lit(-(2**63)))
-    deal_id = F.coalesce("deal_id", "created_id", placeholder)
-    accepted = with_created_id(outcomes.where(F.col("http_status").between(200, 299)), "created_id")
-    state.upsert(accepted.select(deal_id.alias("deal_id"), *_KEYED_FIELDS))
-
-
 def publish_valid_deals(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, client: CrmClient | None = None
 ) -> DataFrame:

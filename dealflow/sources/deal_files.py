@@ -38,11 +38,10 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 def in_export_order(deals: DataFrame) -> DataFrame:
     """Sort deals across partitions by order id, then by their fields, with nulls last."""
     order = [F.asc_nulls_last(name) for name in ("order_id", *DEAL_FIELDS)]
-    partitions = min(shuffle_width(deals.sparkSession), _MOST_FILES)
     # With its source partition as a last key, a long run of identical deals can span several files.
     return (
         deals.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(partitions, *order, "_source")
+        .repartitionByRange(*order, "_source")
         .drop("_source")
         .sortWithinPartitions(*order)
     )
@@ -56,6 +55,8 @@ class DealExport(Table):
 
     def write(self, deals: DataFrame) -> DataFrame:
         """Export deals with their `order_id`, which decides the order but isn't written."""
+        if shuffle_width(self.spark) > _MOST_FILES:
+            raise ValueError(f"an export needs at most {_MOST_FILES} shuffle partitions")
         narrowed = deals.select("order_id", *DEAL_FIELDS).withColumn("value", as_int32(F.col("value")))
         return self.replace(in_export_order(narrowed).select(*DEAL_FIELDS))
 

@@ -8,6 +8,7 @@ from dealflow.functions.deals import DEAL_FIELDS
 from dealflow.plans.loading import load_lines
 from dealflow.sources.listing_pages import open_pages, sightings
 from dealflow.sources.warehouse import Warehouse
+from dealflow.streaming.copies import drop_copies
 from dealflow.streaming.runner import Flow, read_stream, run, watch_lines
 
 
@@ -45,8 +46,7 @@ def monitor_errors(log: DataFrame, warehouse: Warehouse, every: str | None = Non
     """
     status = F.col("http_status")
     spans = (
-        log.select("request_id", "sent_at", "http_status")
-        .dropDuplicates(["request_id"])
+        drop_copies(log.select("request_id", "sent_at", "http_status"), "request_id")
         .groupBy(F.window("sent_at", "5 minutes", "1 minute")["start"].alias("span_start"))
         .agg(
             F.count("*").alias("requests"),

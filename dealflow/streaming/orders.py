@@ -11,6 +11,7 @@ from dealflow.session import cached, concurrently
 from dealflow.sources.inputs import read_table
 from dealflow.sources.scratch import materialize
 from dealflow.sources.warehouse import Warehouse
+from dealflow.streaming.copies import drop_copies
 from dealflow.streaming.runner import Flow, read_stream, run
 
 
@@ -73,7 +74,7 @@ def route_updates(
             passed.append(checked.where(F.size("failures") == 0).drop("failures"), label)
             quarantine.append(checked.select("update_id", "order_id", F.inline("failures")), label)
 
-    new = updates.dropDuplicates(["update_id"])
+    new = drop_copies(updates, "update_id")
     run(warehouse, Flow(passed.name, new, [passed, quarantine], write), every=every)
     return quarantine.read()
 

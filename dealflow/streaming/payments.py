@@ -1,32 +1,33 @@
-"""Streams of payments.
-
-The feeds redeliver rows and may bring them weeks late. A watermark would drop those, so there is none:
-the ids seen and the running totals stay in the state store.
-"""
+"""Streams of payments, which may repeat and may come late."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.dates import shifted, utc_date
 from dealflow.functions.deals import DEFAULT_RULES, MONEY, DealRules, deal_value, method_sums
+from dealflow.operators.skew import hot_keys
+from dealflow.session import literal_table
+from dealflow.sources.inputs import read_table
 from dealflow.sources.warehouse import Warehouse
+from dealflow.streaming.copies import drop_copies, thin_copies
 from dealflow.streaming.runner import Flow, read_stream, run
 
 # A payment belongs to a placement if it was made at most this long before or after it.
 EARLIEST_PAYMENT = timedelta(hours=1)
 LATEST_PAYMENT = timedelta(hours=24)
 
+_LANES = 64
+
 
 def maintain_totals(
     payments: DataFrame, warehouse: Warehouse, every: str | None = None, rules: DealRules = DEFAULT_RULES
 ) -> DataFrame:
     """Upsert each order's payment count, method amounts and deal value into `payment_totals`."""
+    for_orders = payments.select("payment_id", "order_id", "payment_method", "amount").dropna(subset="order_id")
     totals = (
-        payments.where(F.col("order_id").isNotNull())
-        .select("payment_id", "order_id", "payment_method", "amount")
-        .dropDuplicates(["payment_id"])
+        drop_copies(for_orders, "payment_id")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("payments"),
@@ -40,27 +41,35 @@ def maintain_totals(
 
 
 def match_payments(
-    updates: DataFrame, payments: DataFrame, warehouse: Warehouse, every: str | None = None
+    updates: DataFrame,
+    payments: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Pair each placed order with the payments made around that time; one without any gets a row of nulls.
 
     Placements and matches are appended to `placement_events` as they are found. A late payment can always
     still arrive, so which placements are unpaid is decided when the table is read.
+
+    The streams meet by order and day. An order that dominates `history`, a table of past payments, is also
+    spread over several lanes, each of which gets all of its placements.
     """
-    placements = (
-        updates.where(~F.col("is_deleted") & (F.col("status") == "placed"))
-        .select("update_id", "order_id", F.col("updated_at").alias("placed_at"))
-        .dropDuplicates(["update_id"])
+    placed = updates.where(~F.col("is_deleted") & (F.col("status") == "placed"))
+    placements = drop_copies(placed.selectExpr("update_id", "order_id", "updated_at AS placed_at"), "update_id")
+    timed = payments.select("order_id", "payment_id", "paid_at", "amount").dropna(subset=["order_id", "paid_at"])
+    lanes = F.when(_is_standing_order(history, warehouse), _LANES).otherwise(1)
+    paid = thin_copies(timed, "payment_id").withColumns(
+        {"day": utc_date("paid_at"), "lane": F.pmod(F.hash("payment_id"), lanes)}
     )
-    paid = payments.select("order_id", "payment_id", "paid_at", "amount").dropna(subset=["order_id", "paid_at"])
     opens, closes = shifted("placed_at", -EARLIEST_PAYMENT), shifted("placed_at", LATEST_PAYMENT)
-    # The day is part of the key, so the payments of a standing order don't all meet in one task.
-    # Repeated payments are dropped among the matches, which are far fewer than the payments.
+    # The remaining copies of payments are dropped among the matches, which are far fewer to remember.
     matches = (
         placements.withColumn("day", F.explode(F.sequence(utc_date(opens), utc_date(closes))))
-        .join(paid.withColumn("day", utc_date("paid_at")), ["order_id", "day"])
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .join(paid, ["order_id", "day", "lane"])
         .where(F.col("paid_at").between(opens, closes))
-        .drop("day")
+        .drop("day", "lane")
         .dropDuplicates(["update_id", "payment_id"])
     )
     table = warehouse.table("placement_events")
@@ -76,6 +85,15 @@ def placement_matches(events: DataFrame) -> DataFrame:
     return matches.unionByName(placements.join(matches.select("update_id").distinct(), "update_id", "left_anti"))
 
 
+def _is_standing_order(history: DataFrame | None, warehouse: Warehouse) -> Column:
+    """The join's state is laid out by this choice, so it is made at the first start and then kept."""
+    chosen = warehouse.table("standing_orders")
+    if not chosen.exists():
+        hot = {} if history is None else hot_keys(history, ["order_id"])
+        chosen.replace(literal_table(warehouse.spark, [(list(hot),)], "hashes array<bigint>"))
+    return F.xxhash64("order_id").isin(chosen.read().first().hashes)
+
+
 def stream_payment_totals(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -88,4 +106,5 @@ def stream_order_payment_match(
 ) -> DataFrame:
     """Match newly placed orders with payments, to see which got none within a day."""
     updates, payments = (read_stream(spark, data_dir, name) for name in ("order_updates", "stg_payments"))
-    return match_payments(updates, payments, Warehouse(spark, warehouse), every)
+    history = read_table(spark, data_dir, "stg_payments")
+    return match_payments(updates, payments, Warehouse(spark, warehouse), every, history)

@@ -79,6 +79,11 @@ def test_a_repeat_differs_only_in_its_token_which_is_then_kept():
     }
 
 
+def test_a_token_that_an_error_quotes_is_blanked_out():
+    client = CrmClient(lambda request: Response(403, request.headers["Authorization"]), lambda _: "made-up")
+    assert Connection(client).request("GET", "/deals")[0].body == "Bearer [token]"
+
+
 def test_waits_double_up_to_a_limit_unless_the_service_names_one():
     policy = RetryPolicy(9, first_wait=1, longest_wait=10)
     assert 2 <= policy.wait(2, Response(None)) <= 4

@@ -48,7 +48,8 @@ def test_the_export_is_ordered_csv_that_any_reader_understands(spark, warehouse)
     deals = [(n, title, "won", n) for n, title in enumerate(titles * 3)] + [(None, None, None, None)] * 2
     export = DealExport(warehouse)
     export.write(literal_table(spark, [(1, "An earlier export", "won", 1)], DEAL_SCHEMA))
-    export.write(literal_table(spark, deals[::-1], DEAL_SCHEMA))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        export.write(literal_table(spark, deals[::-1], DEAL_SCHEMA))
 
     files = sorted(Path(export.folder()).glob("*.csv"))
     text = "".join(file.read_bytes().decode() for file in files)

@@ -121,6 +121,20 @@ def test_missing_copies_are_created_once(spark, warehouse, crm, answer):
     assert {request["method"] for request in crm.requests()} == {"POST"}
 
 
+def test_an_interrupted_publication_is_completed_before_the_next_is_planned(spark, warehouse, crm):
+    def breaking(request):
+        if len(crm.requests()) == 4:
+            raise RuntimeError("power cut")
+        return accepting(request)
+
+    deals = literal_table(spark, [(1, "a", "won", 5)] * 6, DEAL_SCHEMA)
+    snapshot = literal_table(spark, [], REMOTE_SCHEMA)
+    with pytest.raises(Exception, match="power cut"):
+        publish_missing(deals, snapshot, crm.client(breaking, workers=1, wave_size=2), warehouse)
+    assert publish_missing(deals, snapshot, crm.client(accepting), warehouse).isEmpty()
+    assert len({request["headers"]["Idempotency-Key"] for request in crm.requests()}) == 6
+
+
 def test_an_upsert_sends_differences_once_and_follows_a_newer_snapshot(spark, warehouse, crm):
     local = [(1, "a", "won", 5), (2, "b", "won", 6), (3, "c", "open", 7), (4, None, "open", 8)]
     remote = [(11, 1, "a", "won", 5), (12, 2, "b", "open", None), (13, 2, "b", "won", 6)]
