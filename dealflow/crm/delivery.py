@@ -82,11 +82,10 @@ class Delivery:
         )
         # The last wave goes by the delivery's own label, which thus shows that all of it is stored.
         last_wave = queued.agg(F.max("wave")).first()[0] or 0
-        labels = [*(f"{label}.wave-{wave}" for wave in range(last_wave)), label]
-        for wave, wave_label in enumerate(labels):
+        for wave in range(last_wave + 1):
             answers = self._answers(requests.where(F.col("wave") == wave).drop("wave"), in_order)
-            self.outcomes.append(answers, wave_label)
-        return self.outcomes.read_labelled(set(labels), answers.schema)
+            self.outcomes.append(answers, label if wave == last_wave else f"{label}.wave-{wave}")
+        return self.outcomes.read_labelled(label + "{,.wave-*}", answers.schema)
 
     def _queue(self, rows: DataFrame, in_order: tuple[str, str] | None) -> DataFrame:
         spread = rows if in_order else rows.repartition(self.workers)
@@ -110,7 +109,8 @@ def _send_batches(
     connection = Connection(client, workers)
     for batch in batches:
         answers = []
-        for method, path, body, key in zip(*batch.select(_REQUEST_COLUMNS).to_pydict().values(), strict=True):
+        columns = (batch[name].to_numpy(zero_copy_only=False) for name in _REQUEST_COLUMNS)
+        for method, path, body, key in zip(*columns, strict=True):
             response, attempts = connection.request(method, path, body=body, idempotency_key=key)
             answers.append((response.status, response.body, attempts))
         kept = batch.drop_columns(_REQUEST_COLUMNS)

@@ -15,6 +15,7 @@ from dealflow.crm.delivery import worker_count
 from dealflow.crm.paging import BrokenListing, follow_cursors
 from dealflow.operators.skew import salted_join
 from dealflow.sources.listing_pages import open_pages, page_deals
+from dealflow.sources.scratch import materialize
 from dealflow.sources.warehouse import Warehouse
 
 LISTING_SCHEMA = (
@@ -40,7 +41,7 @@ def list_deals(listings: DataFrame, client: CrmClient, warehouse: Warehouse) ->
     failure = F.coalesce("failure", "problem").alias("failure")
     fetched = warehouse.table("fetched_deals").replace(page_deals(opened, "listing_id", "page_no", failure, outer=True))
 
-    failed = fetched.where(F.col("failure").isNotNull()).select("listing_id").distinct()
+    failed = materialize(fetched.where(F.col("failure").isNotNull()).select("listing_id").distinct())
     whole = salted_join(fetched.where(F.col("deal_no") > 0), failed, "listing_id", "left_anti")
     return (
         whole.withColumn("complete", F.lit(True))

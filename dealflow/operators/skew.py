@@ -5,6 +5,7 @@ joins here have an aggregate on one side. So hot keys are looked for in a thin s
 sample decides only where rows go: every row is joined, and the result is the same whatever it finds.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,9 @@ _STORED_BYTES_PER_ROW = 24
 _SAMPLED_ROWS_PER_TASK = 32
 _PIECES_PER_PARTITION = 4
 
+_PAIRING_JOINS = ("inner", "left")
+_FILTERING_JOINS = ("left_semi", "left_anti")
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows from which a key is worth splitting."""
@@ -32,7 +36,8 @@ def shuffle_width(spark: SparkSession) -> int:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The `xxhash64` of each key that would overload a task, with its estimated number of rows.
 
-    A hot key holds at least half of an average partition, so there are at most two per partition.
+    A hot key holds at least half of an average partition, so there are at most two per partition. Input
+    that is no more than one task's work isn't looked at.
     """
     spark = rows.sparkSession
     if _stored_bytes(rows) <= rows_per_task(spark) * _STORED_BYTES_PER_ROW:
@@ -40,9 +45,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task(spark))
     most_keys = 2 * shuffle_width(spark)
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count"), "key").take(most_keys + 1))
-    threshold = max(_SAMPLED_ROWS_PER_TASK / 2, counts.pop(None, 0) / most_keys)
-    return {key: int(count / fraction) for key, count in counts.items() if count >= threshold}
+    frequent = sample.rollup("key").count().where(F.col("count") >= _SAMPLED_ROWS_PER_TASK / 2)
+    counts = dict(frequent.orderBy(F.desc("count"), "key").take(most_keys + 1))
+    sampled_rows = counts.pop(None, 0)
+    return {key: int(count / fraction) for key, count in counts.items() if count * most_keys >= sampled_rows}
 
 
 def salted_join(
@@ -62,28 +68,29 @@ def salted_join(
     `left` that is cheaper to sample, such as the one that `left` was joined from. `right_repeats` says that
     one key may have very many rows in `right` too, which is then sampled as well.
     """
-    if how not in ("inner", "left") and (right_repeats or how not in ("left_semi", "left_anti")):
+    if how not in _PAIRING_JOINS + (() if right_repeats else _FILTERING_JOINS):
         raise ValueError(f"the rows that salting copies would falsify a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    added = [name for name in right.columns if name not in keys] if how in ("inner", "left") else []
+    added = [name for name in right.columns if name not in keys] if how in _PAIRING_JOINS else []
     columns = left.columns + added
-    left_hot, right_hot = set(), set()
+    left_hot, right_hot = {}, {}
     if not _will_be_broadcast(right):
-        left_hot = set(hot_keys(left if skew_of is None else skew_of, keys))
+        left_hot = hot_keys(left if skew_of is None else skew_of, keys)
         if right_repeats:
             right_keys = right.select(*_typed_like(left, keys))
-            right_hot = set(hot_keys(right_keys if null_safe else right_keys.dropna(), keys)) - left_hot
+            sampled = hot_keys(right_keys if null_safe else right_keys.dropna(), keys)
+            right_hot = {key: rows for key, rows in sampled.items() if key not in left_hot}
     if not left_hot and not right_hot:
         return _join(left, right, keys, how, null_safe).select(*columns)
 
     key_hash = F.xxhash64(*_typed_like(left, keys))
-    in_left_hot, in_right_hot = key_hash.isin(left_hot), key_hash.isin(right_hot)
-    left = _with_salt(left, split=in_left_hot, copied=in_right_hot)
-    right = _with_salt(right, split=in_right_hot, copied=in_left_hot).withColumn("_matched", F.lit(True))
+    left_pieces, right_pieces = (_pieces(left.sparkSession, key_hash, hot) for hot in (left_hot, right_hot))
+    left = _with_salt(left, split_into=left_pieces, copied_to=right_pieces)
+    right = _with_salt(right, split_into=right_pieces, copied_to=left_pieces).withColumn("_matched", F.lit(True))
     joined = _join(left, right, [*keys, "_salt"], how, null_safe)
     if right_hot and how == "left":
-        # Such a left row has matches for certain, so those of its copies that met none stand for nothing.
-        joined = joined.where(F.col("_matched").isNotNull() | ~in_right_hot)
+        # A copied left row has matches for certain, so those of its copies that met none stand for nothing.
+        joined = joined.where(F.col("_matched").isNotNull() | (right_pieces == 1))
     return joined.select(*columns)
 
 
@@ -120,13 +127,20 @@ def _typed_like(left: DataFrame, keys: list[str]) -> list[Column]:
     return [F.col(key).try_cast(left.schema[key].dataType).alias(key) for key in keys]
 
 
-def _with_salt(rows: DataFrame, split: Column, copied: Column) -> DataFrame:
-    """Put each `split` row in one piece, each `copied` row in every piece, and the rest in piece 0."""
-    pieces = _PIECES_PER_PARTITION * shuffle_width(rows.sparkSession)
+def _pieces(spark: SparkSession, key_hash: Column, hot: dict[int, int]) -> Column:
+    """Into how many pieces a row's key is split: a power of two in proportion to its rows, or 1 if not hot."""
+    rows_per_piece = sum(hot.values()) / (_PIECES_PER_PARTITION * shuffle_width(spark))
+    keys_by_pieces = defaultdict(list)
+    for key, rows in hot.items():
+        keys_by_pieces[2 ** int(rows / rows_per_piece).bit_length()].append(key)
+    return F.coalesce(*(F.when(key_hash.isin(keys), pieces) for pieces, keys in keys_by_pieces.items()), F.lit(1))
+
+
+def _with_salt(rows: DataFrame, split_into: Column, copied_to: Column) -> DataFrame:
+    """Put a row in one of the pieces of its own side, or in each of the other side's. Only one side has several."""
     # Unlike a random salt, this is the same when a lost task runs again. The partition parts exact copies.
-    own = F.when(split, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(pieces))).otherwise(0)
-    first = F.col("_salt")
-    salts = F.sequence(first, F.when(copied, pieces - 1).otherwise(first))
+    own = F.when(split_into > 1, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), split_into)).otherwise(0)
+    salts = F.sequence("_salt", F.col("_salt") + copied_to - 1)
     return rows.withColumn("_salt", own).withColumn("_salt", F.explode(salts))
 
 

@@ -26,7 +26,7 @@ def with_reasons(deals: DataFrame) -> DataFrame:
 
     The deals need the mart's `customer_id` and `known_customer`.
     """
-    flagged = with_match_flag(deals, repeated_values(deals, "order_id"), "order_id", "repeated")
+    flagged = _with_repeated(deals)
     faults = {
         "no_order_id": F.col("order_id").isNull(),
         "repeated_order_id": F.col("repeated"),
@@ -65,9 +65,10 @@ class RemoteState:
         self._fields = fields
         snapshot = snapshot.select("deal_id", *_KEYED_FIELDS).withColumn("value", F.col("value").cast("bigint"))
         fingerprint = snapshot.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*snapshot.columns))))).first()[0]
-        self._table.replace(snapshot, label=f"snapshot-{fingerprint}")
+        if fingerprint not in (version.label for version in self._table.versions()):
+            self._table.replace(snapshot, label=fingerprint)
         if delivery.outbox.has(self._label()):
-            self.publish(delivery.outbox.read_labelled([self._label()]))
+            self.publish(delivery.outbox.read_labelled(self._label()))
 
     def read(self) -> DataFrame:
         """What the CRM holds as far as is known: deal_id, order_id, title, status and value."""
@@ -115,7 +116,7 @@ def plan_upserts(deals: DataFrame, remote: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.min("deal_id").alias("deal_id"), F.min_by(F.struct(*DEAL_FIELDS), "deal_id").alias("held"))
     )
-    flagged = with_match_flag(deals, repeated_values(deals, "order_id"), "order_id", "repeated")
+    flagged = _with_repeated(deals)
     skipped = F.greatest("repeated", *map(F.isnull, _KEYED_FIELDS))
     action = (
         F.when(skipped, "skip")
@@ -136,6 +137,11 @@ def upsert_deals(deals: DataFrame, snapshot: DataFrame, client: CrmClient, wareh
     return plan
 
 
+def _with_repeated(deals: DataFrame) -> DataFrame:
+    """Flag shared order ids. Stored, they have a known size, so a few of them cost the deals no shuffle."""
+    return with_match_flag(deals, materialize(repeated_values(deals, "order_id")), "order_id", "repeated")
+
+
 def publish_valid_deals(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, client: CrmClient | None = None
 ) -> DataFrame:

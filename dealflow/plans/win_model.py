@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.deals import PAYMENT_METHODS, method_columns
 from dealflow.operators.skew import salted_join
 from dealflow.plans.marts import payment_totals
-from dealflow.session import literal_table
+from dealflow.session import cached, literal_table
 from dealflow.sources.inputs import read_table
 from dealflow.sources.scratch import materialize
 from dealflow.sources.warehouse import Warehouse
@@ -46,16 +46,11 @@ class WinModel(NamedTuple):
         )
         orders, wins = records.agg(F.zeroifnull(F.sum("closed")), F.zeroifnull(F.sum("wins"))).first()
         base_rate = (wins + 1) / (orders + 2)
-        parameters = (base_rate, log(base_rate / (1 - base_rate)), [])
         if 0 < wins < orders:
-            # An order's own outcome is taken out of its customer's record, or the model would learn to read it.
-            others = salted_join(labelled, records, "customer_id").withColumns(
-                {"closed": F.col("closed") - 1, "wins": F.col("wins") - F.col("won")}
-            )
-            examples = others.select(array_to_vector(F.array(*_features(base_rate))).alias("features"), "won")
-            fit = LogisticRegression(labelCol="won", regParam=_RIDGE, tol=1e-4).fit(examples)
-            intercept, *weights = (round(float(x), _WEIGHT_DIGITS) for x in (fit.intercept, *fit.coefficients))
-            parameters = (base_rate, intercept, weights)
+            intercept, *weights = _fit(labelled, records, base_rate)
+        else:
+            intercept, weights = log(base_rate / (1 - base_rate)), [0.0] * len(_features(base_rate))
+        parameters = (base_rate, intercept, weights)
         schema = "base_rate double, intercept double, weights array<double>"
         warehouse.table("win_model").replace(literal_table(warehouse.spark, [parameters], schema))
         return cls(*parameters, records)
@@ -67,7 +62,7 @@ class WinModel(NamedTuple):
 
     def score(self, facts: DataFrame) -> DataFrame:
         """The `win_chance` of each row of `order_facts`. Their statuses aren't looked at."""
-        terms = (weight * feature for weight, feature in zip(self.weights, _features(self.base_rate), strict=False))
+        terms = (weight * feature for weight, feature in zip(self.weights, _features(self.base_rate), strict=True))
         chance = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
         return salted_join(facts, self.records, "customer_id").select("order_id", chance.alias("win_chance"))
 
@@ -84,6 +79,18 @@ def order_facts(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return single.drop("rows").join(payment_totals(payments, PAYMENT_METHODS), "order_id", "left")
 
 
+def _fit(labelled: DataFrame, records: DataFrame, base_rate: float) -> list[float]:
+    """The intercept, followed by the weights."""
+    # An order's own outcome is taken out of its customer's record, or the model would learn to read it there.
+    others = salted_join(labelled, records, "customer_id").withColumns(
+        {"closed": F.col("closed") - 1, "wins": F.col("wins") - F.col("won")}
+    )
+    with cached(others.select(F.array(*_features(base_rate)).alias("features"), "won")) as examples:
+        vectors = examples.withColumn("features", array_to_vector("features"))
+        fit = LogisticRegression(labelCol="won", regParam=_RIDGE, tol=1e-4).fit(vectors)
+    return [round(float(weight), _WEIGHT_DIGITS) for weight in (fit.intercept, *fit.coefficients)]
+
+
 def _features(base_rate: float) -> list[Column]:
     paid = F.greatest(F.col("amount").cast("double"), F.lit(0.0))
     shares = (F.try_divide(F.col(name).cast("double"), paid) for name in method_columns())

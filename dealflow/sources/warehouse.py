@@ -2,12 +2,12 @@
 
 Each write goes to a new numbered folder under the table's name and counts once Spark has marked that
 folder with `_SUCCESS`. Nothing is overwritten, so a job that stops midway leaves the table as it was,
-and a table can be rewritten from its own rows. A write is skipped if its label shows that it has been
-applied, which makes restarted jobs and replayed micro-batches safe. A table has one writer at a time.
+and a table can be rewritten from its own rows. An append is skipped if its label shows that it has been
+done, which makes restarted jobs and replayed micro-batches safe. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from dealflow.sources.scratch import locate, new_folder
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_FOLDER_NAME = re.compile(r"(\d+)-(full|part)(?:-([\w.-]+))?")
+_DIGITS = 8
 
 
 class Version(NamedTuple):
@@ -44,29 +44,31 @@ class Table:
         return self._commit(rows, "full", label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add `rows` to the table, and return them as stored."""
+        """Add `rows` to the table unless that was done under this label before, and return them as stored."""
+        if label is not None and self.has(label):
+            return self.read_labelled(label, rows.schema)
         return self._commit(rows, "part", label)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
         return self._load([version.folder for version in self._required_versions()])
 
-    def read_labelled(self, labels: Collection[str], schema: StructType | None = None) -> DataFrame:
-        """Only the rows that were written under one of the labels."""
-        return self._load([version.folder for version in self.versions() if version.label in labels], schema)
+    def read_labelled(self, pattern: str, schema: StructType | None = None) -> DataFrame:
+        """Only the rows that were written under a label, or under those that match a glob pattern."""
+        return self._load([version.folder for version in self._completed(pattern)], schema)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self.versions())
+        return any(self._completed())
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed."""
-        return any(version.label == label and self._is_complete(version) for version in self._attempts())
+        return any(self._completed(_checked(label)))
 
     def versions(self) -> list[Version]:
         """The completed writes that make up the table, oldest first. Older folders may be expired."""
         live = []
-        for version in filter(self._is_complete, self._attempts()):
+        for version in self._completed():
             live.append(version)
             if version.kind == "full":
                 break
@@ -79,15 +81,10 @@ class Table:
         return versions
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        if label is not None:
-            for version in self.versions() if kind == "full" else self._attempts():
-                if version.label == label and self._is_complete(version):
-                    return self._load([version.folder], rows.schema)
-        name = f"{self._next_number():08d}-{kind}" + ("" if label is None else f"-{label}")
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"a label may hold only letters, digits, dots and dashes: {label!r}")
-        self._save(rows, f"{self.path}/{name}")
-        return self._load([f"{self.path}/{name}"], rows.schema)
+        suffix = "" if label is None else f"-{_checked(label)}"
+        folder = f"{self.path}/{self._next_number():0{_DIGITS}d}-{kind}{suffix}"
+        self._save(rows, folder)
+        return self._load([folder], rows.schema)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.options(**MARK_SUCCESS).parquet(folder)
@@ -98,17 +95,20 @@ class Table:
     def _next_number(self) -> int:
         return next((version.number for version in self._attempts()), 0) + 1
 
-    def _attempts(self) -> Iterator[Version]:
-        """Every write that was begun, newest first."""
-        files, path = locate(self.spark, self.path)
-        entries = files.listStatus(path) if files.exists(path) else []
-        matches = filter(None, (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in entries))
-        for match in sorted(matches, key=lambda match: -int(match[1])):
-            yield Version(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}")
+    def _attempts(self, label: str | None = None) -> Iterator[Version]:
+        """The writes that were begun, newest first: all, or those whose label matches a glob pattern."""
+        name = "[0-9]" * _DIGITS + "-{full,part}" + ("*" if label is None else f"-{label}")
+        files, pattern = locate(self.spark, f"{self.path}/{name}")
+        for entry in reversed(files.globStatus(pattern) or []):
+            name = entry.getPath().getName()
+            number, kind, *rest = name.split("-", 2)
+            yield Version(int(number), kind, rest[0] if rest else None, f"{self.path}/{name}")
 
-    def _is_complete(self, version: Version) -> bool:
-        files, marker = locate(self.spark, f"{version.folder}/_SUCCESS")
-        return files.exists(marker)
+    def _completed(self, label: str | None = None) -> Iterator[Version]:
+        for version in self._attempts(label):
+            files, marker = locate(self.spark, f"{version.folder}/_SUCCESS")
+            if files.exists(marker):
+                yield version
 
 
 class KeyedTable(Table):
@@ -172,3 +172,9 @@ class Warehouse:
     def keyed_table(self, name: str, key: str) -> KeyedTable:
         """The table of that name, for upserts by `key`."""
         return KeyedTable(self.spark, self.path(name), key)
+
+
+def _checked(label: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", label):
+        raise ValueError(f"a label may hold only letters, digits, dots and dashes: {label!r}")
+    return label

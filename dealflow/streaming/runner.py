@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -14,6 +15,9 @@ from dealflow.sources.warehouse import KeyedTable, Table, Warehouse
 _BYTES_PER_CORE_AND_BATCH = 128 * 2**20
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A stream copies the session's settings when it starts, so threads take turns at changing them for that.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -54,7 +58,7 @@ def run(warehouse: Warehouse, *flows: Flow, every: str | None = None) -> None:
     """Process what has arrived since the last run and return, or keep going at an interval like "1 minute"."""
     queries = []
     try:
-        with settings(warehouse.spark, _state_settings(warehouse.spark)):
+        with _starting, settings(warehouse.spark, _state_settings(warehouse.spark)):
             for flow in flows:
                 queries.append(_start(flow, warehouse, every))
         while queries:

@@ -3,11 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from dealflow.operators.skew import ROWS_PER_TASK
 from dealflow.session import build_session, settings
 from dealflow.sources.warehouse import Warehouse
 from tests.fake_crm import RecordingCrm
-from tests.tables import odd_tables, write_tables
+from tests.tables import AS_IF_LARGE, odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +53,5 @@ def crm(tmp_path) -> RecordingCrm:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes small tables take the paths of large ones: no broadcasts, salted joins and split windows."""
-    with settings(spark, {ROWS_PER_TASK: 8, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -12,8 +12,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dealflow.operators.skew import ROWS_PER_TASK
 from dealflow.sources.inputs import SCHEMAS, table_path
 
+# Makes small tables take the paths of large ones: no broadcasts, salted joins and split windows.
+AS_IF_LARGE = {ROWS_PER_TASK: 8, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 MIDNIGHT = datetime(2025, 1, 1, tzinfo=timezone.utc)
 LARGEST_ID = 2**63 - 1
 
