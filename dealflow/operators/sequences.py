@@ -7,13 +7,14 @@ after it. Where the cuts fall changes only the balance, never the result.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dealflow.operators.skew import hot_keys, shuffle_width
 from dealflow.sources.scratch import materialize
 
 _CUTS_PER_PARTITION = 8
+_SAMPLES_PER_CUT = 8
 
 Named = Mapping[str, Column]
 
@@ -77,14 +78,17 @@ class Sequences:
         return F.xxhash64(*self.by).isin(list(self._hot))
 
     def _sample_cuts(self, rows: DataFrame) -> DataFrame:
-        """The sorted cut positions of each hot key: `_most_cuts` at most, over all keys together."""
-        fraction = min(1.0, self._most_cuts / 2 / sum(self._hot.values()))
-        sample = rows.select(*self.by, *self.order).where(self._is_hot()).sample(fraction, seed=0)
-        return materialize(
-            sample.limit(self._most_cuts)
-            .groupBy(F.xxhash64(*self.by).alias("_key"))
-            .agg(F.sort_array(F.collect_set(F.struct(*self.order))).alias("_cuts"))
-        )
+        """The sorted cut positions of each hot key: `_most_cuts` at most, over all keys together.
+
+        Only one in several sampled positions becomes a cut, which makes the segments about equally long.
+        """
+        most_samples = self._most_cuts * _SAMPLES_PER_CUT
+        fraction = min(1.0, most_samples / 2 / sum(self._hot.values()))
+        sample = rows.select(*self.by, *self.order).where(self._is_hot()).sample(fraction=fraction, seed=0)
+        positions = F.sort_array(F.collect_set(F.struct(*self.order)))
+        cuts = F.filter(positions, lambda _, place: (place + 1) % _SAMPLES_PER_CUT == 0)
+        by_key = sample.limit(most_samples).groupBy(F.xxhash64(*self.by).alias("_key"))
+        return materialize(by_key.agg(cuts.alias("_cuts")))
 
     def _with_segment(self, rows: DataFrame) -> DataFrame:
         """Number each row's segment by a binary search of its key's cuts; 0 for keys without any."""
@@ -123,7 +127,7 @@ def _boxed(values: Named) -> Named:
 
 
 def _window_columns(
-    ordered, previous: Named, following: Named, running_sum: Named, total: Named, sum_up_to: int
+    ordered: WindowSpec, previous: Named, following: Named, running_sum: Named, total: Named, sum_up_to: int
 ) -> dict[str, Column]:
     so_far = ordered.rowsBetween(Window.unboundedPreceding, sum_up_to)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

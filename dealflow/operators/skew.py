@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = "spark.dealflow.rowsPerTask"
 
 _DEFAULT_ROWS_PER_TASK = 200_000
-_STORED_BYTES_PER_ROW = 24
-_SAMPLED_ROWS_PER_TASK = 32
+_FEWEST_BYTES_PER_ROW = 5
+# A key with a task's worth of rows is sampled about 128 times, so one seen less than 16 times is surely smaller.
+_SAMPLED_ROWS_PER_TASK = 128
+_FEWEST_SAMPLED_ROWS = 16
 _PIECES_PER_PARTITION = 4
 
 _PAIRING_JOINS = ("inner", "left")
@@ -24,7 +26,7 @@ _FILTERING_JOINS = ("left_semi", "left_anti")
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows from which a key is worth splitting."""
+    """How many rows of one key are no burden to a task."""
     return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
 
 
@@ -40,12 +42,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     that is no more than one task's work isn't looked at.
     """
     spark = rows.sparkSession
-    if _stored_bytes(rows) <= rows_per_task(spark) * _STORED_BYTES_PER_ROW:
+    if _stored_bytes(rows) <= rows_per_task(spark) * _FEWEST_BYTES_PER_ROW:
         return {}
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task(spark))
     most_keys = 2 * shuffle_width(spark)
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
-    frequent = sample.rollup("key").count().where(F.col("count") >= _SAMPLED_ROWS_PER_TASK / 2)
+    sample = rows.select(*keys).sample(fraction=fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
+    frequent = sample.rollup("key").count().where(F.col("count") >= _FEWEST_SAMPLED_ROWS)
     counts = dict(frequent.orderBy(F.desc("count"), "key").take(most_keys + 1))
     sampled_rows = counts.pop(None, 0)
     return {key: int(count / fraction) for key, count in counts.items() if count * most_keys >= sampled_rows}
@@ -73,24 +75,25 @@ def salted_join(
     keys = [on] if isinstance(on, str) else list(on)
     added = [name for name in right.columns if name not in keys] if how in _PAIRING_JOINS else []
     columns = left.columns + added
-    left_hot, right_hot = {}, {}
-    if not _will_be_broadcast(right):
-        left_hot = hot_keys(left if skew_of is None else skew_of, keys)
-        if right_repeats:
-            right_keys = right.select(*_typed_like(left, keys))
-            sampled = hot_keys(right_keys if null_safe else right_keys.dropna(), keys)
-            right_hot = {key: rows for key, rows in sampled.items() if key not in left_hot}
-    if not left_hot and not right_hot:
+    if _will_be_broadcast(right):
         return _join(left, right, keys, how, null_safe).select(*columns)
 
-    key_hash = F.xxhash64(*_typed_like(left, keys))
-    left_pieces, right_pieces = (_pieces(left.sparkSession, key_hash, hot) for hot in (left_hot, right_hot))
-    left = _with_salt(left, split_into=left_pieces, copied_to=right_pieces)
-    right = _with_salt(right, split_into=right_pieces, copied_to=left_pieces).withColumn("_matched", F.lit(True))
-    joined = _join(left, right, [*keys, "_salt"], how, null_safe)
+    left_hot, right_hot = hot_keys(left if skew_of is None else skew_of, keys), {}
+    if right_repeats:
+        right_keys = right.select(*_typed_like(left, keys))
+        sampled = hot_keys(right_keys if null_safe else right_keys.dropna(), keys)
+        right_hot = {key: rows for key, rows in sampled.items() if key not in left_hot}
+    key_hash, salts = F.xxhash64(*_typed_like(left, keys)), []
+    if left_hot:
+        left, right = _salted(left, right, keys, _pieces(left.sparkSession, key_hash, left_hot), "_left_salt")
+        salts.append("_left_salt")
+    if right_hot:
+        right, left = _salted(right, left, keys, _pieces(left.sparkSession, key_hash, right_hot), "_right_salt")
+        salts.append("_right_salt")
+    joined = _join(left, right.withColumn("_matched", F.lit(True)), keys + salts, how, null_safe)
     if right_hot and how == "left":
         # A copied left row has matches for certain, so those of its copies that met none stand for nothing.
-        joined = joined.where(F.col("_matched").isNotNull() | (right_pieces == 1))
+        joined = joined.where(F.col("_matched").isNotNull() | ~key_hash.isin(list(right_hot)))
     return joined.select(*columns)
 
 
@@ -118,8 +121,8 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
     if not null_safe:
         return left.join(right, keys, how)
-    right = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
-    return left.join(right, [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys], how)
+    right = right.withColumnsRenamed({key: f"_other_{key}" for key in keys})
+    return left.join(right, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
 
 
 def _typed_like(left: DataFrame, keys: list[str]) -> list[Column]:
@@ -136,12 +139,17 @@ def _pieces(spark: SparkSession, key_hash: Column, hot: dict[int, int]) -> Colum
     return F.coalesce(*(F.when(key_hash.isin(keys), pieces) for pieces, keys in keys_by_pieces.items()), F.lit(1))
 
 
-def _with_salt(rows: DataFrame, split_into: Column, copied_to: Column) -> DataFrame:
-    """Put a row in one of the pieces of its own side, or in each of the other side's. Only one side has several."""
-    # Unlike a random salt, this is the same when a lost task runs again. The partition parts exact copies.
-    own = F.when(split_into > 1, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), split_into)).otherwise(0)
-    salts = F.sequence("_salt", F.col("_salt") + copied_to - 1)
-    return rows.withColumn("_salt", own).withColumn("_salt", F.explode(salts))
+def _salted(
+    split: DataFrame, copied: DataFrame, keys: list[str], pieces: Column, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Put each row of `split` in one of its key's pieces, and each row of `copied` in all of them.
+
+    The piece follows from the row's partition, which parts even exact copies, and from one more column, so
+    that the rest can still be pruned. Unlike a random one, it is the same when a lost task runs again.
+    """
+    one_more = [name for name in split.columns if name not in keys][:1]
+    own = F.pmod(F.hash(F.spark_partition_id(), *one_more), pieces)
+    return split.withColumn(salt, own), copied.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
 
 
 def _stored_bytes(rows: DataFrame) -> int:

@@ -84,7 +84,7 @@ def payment_fates(staging: Staging) -> DataFrame:
     )
     in_mart = F.zeroifnull(F.sum(F.col("amount") * F.col("weight")))
     return (
-        salted_join(staging.payments.select("order_id", "payment_method", "amount"), weights, "order_id")
+        salted_join(staging.payments.select("order_id", "amount", "payment_method"), weights, "order_id")
         .groupBy(fate.alias("fate"), "payment_method")
         .agg(
             F.count("*").alias("payments"),

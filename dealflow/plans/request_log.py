@@ -52,7 +52,7 @@ def failure_reasons(log: DataFrame) -> DataFrame:
         with_json_object(failed, "answer", F.col("response"))
         .select(*_SEND_ORDER, "line_id", "http_status", as_text(member("answer", "error")).alias("reason"))
         .distinct()
-        .groupBy("http_status", "reason", "line_id")
+        .groupBy("line_id", "reason", "http_status")
         .agg(F.count("*").alias("requests"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
     )
     return (

@@ -9,6 +9,7 @@ from dealflow.operators.skew import salted_join
 from dealflow.plans.marts import single_titles, staged_deals, with_payments
 from dealflow.session import literal_table
 from dealflow.sources.inputs import Staging, read_staging, read_table
+from dealflow.sources.scratch import materialize
 
 
 def control_totals(deals: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def best_customers(staging: Staging, places: int = 10) -> DataFrame:
     )
     # The filter on the place lets every task keep only its own best before the shuffle by month.
     ranking = Window.partitionBy("order_month").orderBy(F.desc("won_value"), "customer_id")
-    best = (
+    best = materialize(
         with_payments(won, staging.payments)
         .groupBy("order_month", "customer_id")
         .agg(
@@ -66,7 +67,8 @@ def best_customers(staging: Staging, places: int = 10) -> DataFrame:
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
     )
-    titled = best.join(single_titles(staging.customers), "customer_id", "left")
+    titles = single_titles(staging.customers.join(best, "customer_id", "left_semi"))
+    titled = best.join(titles, "customer_id", "left")
     return titled.select("order_month", "place", "customer_id", "title", "won_orders", "won_value")
 
 
