@@ -2,7 +2,7 @@
 
     crm = register_crm(spark, client)
     spark.read.format(crm).load(listings="1,2", parameters="status=won")
-    deals.repartition(client.workers).write.format(crm).mode("append").save()
+    deals.repartition(worker_count(spark, client)).write.format(crm).mode("append").save()
 
 Read options: `listings`, the listing ids to read side by side, by default the account's one listing;
 `page_size`; and `parameters`, a query string to add to every request. The write option `on_rejection` is

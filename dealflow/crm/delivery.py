@@ -7,6 +7,7 @@ repeats one wave at most, under the same keys: delivery is at least once, and ex
 honours them.
 """
 
+import logging
 from collections.abc import Iterator
 from functools import partial
 from uuid import uuid4
@@ -22,6 +23,8 @@ from dealflow.functions.deals import payload
 from dealflow.functions.json_fields import as_integer, member, with_json_object
 from dealflow.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 _REQUEST_COLUMNS = ["_method", "_path", "_body", "_key"]
 _ANSWER = pa.schema({"http_status": pa.int32(), "response": pa.string(), "attempts": pa.int32()})
 
@@ -85,6 +88,7 @@ class Delivery:
         for wave in range(last_wave + 1):
             answers = self._answers(requests.where(F.col("wave") == wave).drop("wave"), in_order)
             self.outcomes.append(answers, label if wave == last_wave else f"{label}.wave-{wave}")
+            logger.info("%s: wave %d of %d is stored", self.outcomes.name, wave + 1, last_wave + 1)
         return self.outcomes.read_labelled(label + "{,.wave-*}", answers.schema)
 
     def _queue(self, rows: DataFrame, in_order: tuple[str, str] | None) -> DataFrame:

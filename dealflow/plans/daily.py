@@ -5,6 +5,7 @@ that was stopped goes on where it was and a finished one sends nothing more. A f
 before anything is exported; the next start then begins from the top, to pick up the repaired input.
 """
 
+import logging
 from datetime import datetime, timezone
 from threading import Lock
 from typing import NamedTuple
@@ -23,6 +24,8 @@ from dealflow.sources.inputs import Staging, read_staging
 from dealflow.sources.shop_files import load_shop_lines, read_shop_files
 from dealflow.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 _STAGE_SCHEMA = "run_id string, stage string, state string, row_count bigint"
 _OUTCOME_SCHEMA = "title string, status string, value int, http_status int, ok boolean, response string"
 
@@ -55,6 +58,8 @@ class StageLog:
         with self._lock:
             self._states.update(states)
             self._table.replace(self.rows().coalesce(1))
+        for stage, (state, row_count) in states.items():
+            logger.info("run %s: %s %s (%d)", self._run_id, stage, state, row_count)
 
     def rows(self) -> DataFrame:
         """The stages recorded so far."""

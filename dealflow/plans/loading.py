@@ -1,4 +1,7 @@
-"""Loading hand-off lines into the CRM. Identical lines are different orders, so all are sent."""
+"""Loading hand-off lines into the CRM. Identical lines are different orders, so all are sent.
+
+Without a `client`, the entry points at the end rehearse against the sandbox.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

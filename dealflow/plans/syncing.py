@@ -1,6 +1,11 @@
-"""Publishing the mart selectively: only valid deals, only missing ones, or only what differs."""
+"""Publishing the mart selectively: only valid deals, only missing ones, or only what differs.
+
+Without a `client`, the entry points at the end rehearse against the sandbox.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,7 +122,7 @@ def plan_upserts(deals: DataFrame, remote: DataFrame) -> DataFrame:
         .agg(F.min("deal_id").alias("deal_id"), F.min_by(F.struct(*DEAL_FIELDS), "deal_id").alias("held"))
     )
     flagged = _with_repeated(deals)
-    skipped = F.greatest("repeated", *map(F.isnull, _KEYED_FIELDS))
+    skipped = reduce(or_, map(F.isnull, _KEYED_FIELDS), F.col("repeated"))
     action = (
         F.when(skipped, "skip")
         .when(F.col("deal_id").isNull(), "create")

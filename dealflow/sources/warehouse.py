@@ -115,7 +115,8 @@ class KeyedTable(Table):
     """A table whose rows are replaced by key.
 
     An upsert writes only the changed keys, so it costs what the change costs, and reading lays the changes
-    over the last full version. After `max_upserts` of them the table is written whole again.
+    over the last full version. After `max_upserts` of them the table is written whole again, under that
+    version's label.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, max_upserts: int = 20):
@@ -133,8 +134,9 @@ class KeyedTable(Table):
         else:
             changes = rows.withColumn("_deleted", F.lit(False))
         self.append(changes.withColumn("_version", F.lit(self._next_number())), label)
-        if sum(version.kind == "part" for version in self.versions()) >= self.max_upserts:
-            self.replace(self.read())
+        versions = self.versions()
+        if sum(version.kind == "part" for version in versions) >= self.max_upserts:
+            self.replace(self.read(), versions[0].label if versions[0].kind == "full" else None)
 
     def read(self) -> DataFrame:
         """The table with all upserts applied."""

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from dealflow.session import literal_table, settings
 from dealflow.sources.csv_lines import read_lines
 from dealflow.sources.inputs import SCHEMAS, table_path
+from dealflow.sources.scratch import locate
 from dealflow.sources.warehouse import KeyedTable, Table, Warehouse
 
 _BYTES_PER_CORE_AND_BATCH = 128 * 2**20
@@ -45,8 +46,10 @@ class Flow:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, present and future, with its declared schema."""
-    # The braces make the path a pattern, which may match a single file as well as a folder.
-    return _file_stream(spark).schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    files, location = locate(spark, table_path(data_dir, name))
+    # A stream reads a folder or a pattern. Braces turn the name of a single file into the latter.
+    path = table_path(data_dir, f"{{{name}}}" if files.isFile(location) else name)
+    return _file_stream(spark).schema(SCHEMAS[name]).parquet(path)
 
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:

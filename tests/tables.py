@@ -82,13 +82,14 @@ _UNSERVED_ANSWERS = [(None, None), (429, '{"error":"slow down"}'), (500, '{"erro
 
 
 def write_tables(folder: Path | str, **tables: list[tuple]) -> str:
-    """Add one Parquet file to each of the named input tables."""
+    """Add one Parquet file to each of the named input tables. A stream sees it only once it is complete."""
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         path = Path(table_path(str(folder), name))
         path.mkdir(parents=True, exist_ok=True)
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), path / f"{uuid4().hex}.parquet")
+        pq.write_table(pa.Table.from_pylist(records, schema), path / "_incomplete")
+        (path / "_incomplete").rename(path / f"{uuid4().hex}.parquet")
     return str(folder)
 
 

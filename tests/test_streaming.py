@@ -1,5 +1,7 @@
 """Streams give the batch answer although rows repeat, come late, and a batch is replayed after a stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -39,6 +41,35 @@ def test_restarts_lose_and_double_nothing(spark, warehouse, tmp_path, job):
     assert_matches_sql(job(spark, data_dir, warehouse.root), data_dir, JOBS[job])
 
 
+def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
+    job, log = crm_streams.stream_publish_errors, odd_tables()["publish_log"]
+    spans = warehouse.keyed_table("error_spans", "span_start")
+    data_dir = write_tables(tmp_path / "data", publish_log=log[::2])
+
+    def wait_for(label):
+        deadline = time.monotonic() + 120
+        while not spans.has(label):
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, data_dir, warehouse.root, every="200 milliseconds")
+        try:
+            wait_for("batch-0")
+            write_tables(data_dir, publish_log=log[1::2])
+            wait_for("batch-1")
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_matches_sql(running.result(), data_dir, JOBS[job])
+
+
+def test_a_missing_input_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        payments.stream_payment_totals(spark, str(tmp_path))
+
+
 def test_every_update_is_either_passed_on_or_quarantined(spark, odd_dir, warehouse):
     failed = orders.stream_order_checks(spark, odd_dir, warehouse.root).select("update_id").distinct()
     passed = warehouse.table("checked_updates").read().select("update_id")

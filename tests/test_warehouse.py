@@ -68,12 +68,13 @@ def test_reading_a_missing_table_says_so(warehouse):
 @pytest.mark.parametrize(("max_upserts", "versions"), [(10, 4), (3, 1)])
 def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, rows, max_upserts, versions):
     table = KeyedTable(spark, str(tmp_path / "notes"), "key", max_upserts)
-    table.replace(rows((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e"), (None, "e")))
+    table.replace(rows((1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e"), (None, "e")), "origin")
     table.upsert(rows((1, "f"), (4, "g")))
     table.upsert(rows((2, None), (4, None)).withColumn("gone", F.lit(True)), delete_flag="gone")
     table.upsert(rows((4, "h"), (4, "i")))
     assert_same_rows(table.read(), [(1, "f"), (3, "d"), (4, "h"), (4, "i"), (None, "e"), (None, "e")])
     assert len(table.versions()) == versions
+    assert table.versions()[0].label == "origin"
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
