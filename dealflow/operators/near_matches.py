@@ -1,49 +1,90 @@
 """An exact join of texts that are one edit apart, without comparing all pairs.
 
-Two texts differ by one replacement if they agree after losing the same position, and by one insertion if
-the longer equals the shorter after losing some position. So each text is expanded into the hashes of
-itself and of its one-character deletions, and these are joined. Apart from hash collisions, which a last
+Each known text is filed under its own hash and under the hashes of itself with one character blanked. A
+sought text looks itself up with one character blanked (a replacement), with a blank put in (a missing
+character) and with one character taken out (a surplus one). Apart from hash collisions, which a last
 comparison removes, every pair that meets is a match: a shared surname or prefix creates no candidates.
+
+The hash of a text is a sum with one term per character and place, so running sums give all of its variants
+in time proportional to its length. Only numbers are shuffled.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.operators.skew import shuffle_width
 
+# Closes every text, so that a blank at its end counts. It lies beyond the last code point.
+_END_MARK = 0x110000
+
+# The shifts and multipliers of the SplitMix64 bit mixer.
+_MIXER = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
 
-def one_edit_apart(left: DataFrame, right: DataFrame) -> DataFrame:
+def one_edit_apart(sought: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs at edit distance exactly 1, counted in code points.
 
-    Each side has one column of distinct texts, under different names, and is read twice.
+    Each side has one column of distinct non-null texts, under different names, and is read twice. `sought`
+    is expanded three times as much, so it should be the smaller.
     """
-    (left_text,), (right_text,) = left.columns, right.columns
-    left_cut, right_cut = F.col("left_cut"), F.col("right_cut")
-    replaced = (left_cut == right_cut) & (left_cut > 0)
-    inserted = (left_cut == 0) != (right_cut == 0)
-    # The expansion is far larger than its input suggests, so it must never be picked for a broadcast.
-    pairs = (
-        _deletions(left, "left")
-        .hint("merge")
-        .join(_deletions(right, "right"), "variant")
-        .where(replaced | inserted)
-        .select("left_id", "right_id")
-        .distinct()
-    )
+    a, b = F.col(sought.columns[0]), F.col(known.columns[0])
+    probes = _variants(sought, probing=True).withColumnRenamed("id", "sought_id")
+    filed = _variants(known, probing=False).select("variant", F.col("id").alias("known_id"))
+    # The variants are far more than their input suggests, so they must never be picked for a broadcast.
+    pairs = probes.hint("merge").join(filed, "variant").groupBy("sought_id", "known_id").agg(F.min("place").alias("at"))
+    after = F.greatest(F.length(a), F.length(b)) - F.col("at") - 1
     return (
-        pairs.join(left, F.col("left_id") == F.xxhash64(left_text))
-        .join(right, F.col("right_id") == F.xxhash64(right_text))
-        .where(F.levenshtein(left_text, right_text, 1) == 1)
-        .select(left_text, right_text)
+        pairs.join(sought, F.col("sought_id") == F.xxhash64(a))
+        .join(known, F.col("known_id") == F.xxhash64(b))
+        .where((a != b) & (F.abs(F.length(a) - F.length(b)) <= 1))
+        .where((F.left(a, "at") == F.left(b, "at")) & (F.right(a, after) == F.right(b, after)))
+        .select(a, b)
     )
 
 
-def _deletions(texts: DataFrame, side: str) -> DataFrame:
-    """Three numbers per character, so long texts aren't shuffled once per position. Cut 0 is no deletion."""
-    text, cut = F.col(texts.columns[0]), F.col(f"{side}_cut")
-    shortened = F.when(cut == 0, text).otherwise(F.overlay(text, F.lit(""), cut, 1))
-    return (
-        texts.repartition(shuffle_width(texts.sparkSession), text)
-        .withColumn(f"{side}_cut", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .select(F.xxhash64(text).alias(f"{side}_id"), cut, F.xxhash64(shortened).alias("variant"))
-    )
+def _variants(texts: DataFrame, probing: bool) -> DataFrame:
+    text = F.col(texts.columns[0])
+    spread = texts.repartition(shuffle_width(texts.sparkSession), text)
+    named = spread.select(F.xxhash64(text).alias("id"), text.alias("text"))
+    return named.mapInArrow(partial(_hash_batches, probing), "id bigint, place int, variant bigint")
+
+
+def _hash_batches(probing: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = _Characters(batch["text"].to_pylist())
+        ids = np.repeat(batch["id"].to_numpy(), texts.sizes)
+        before, own, after = texts.sums(shift=0)
+        # The end mark is never blanked, so its variant is the whole text.
+        variants = [before + np.where(texts.is_end, own, after)]
+        if probing:
+            _, own_moved_right, moved_right = texts.sums(shift=1)
+            *_, moved_left = texts.sums(shift=-1)
+            variants += [before + own_moved_right + moved_right, before + moved_left]
+        for hashes in variants:
+            yield pa.record_batch({"id": ids, "place": texts.places.astype(np.int32), "variant": hashes.view(np.int64)})
+
+
+class _Characters:
+    """The code points of many texts in one array, each text followed by the end mark."""
+
+    def __init__(self, texts: list[str]):
+        self.sizes = np.array([len(text) + 1 for text in texts], dtype=np.int64)
+        self._ends = np.repeat(self.sizes.cumsum(), self.sizes)
+        self._starts = self._ends - np.repeat(self.sizes, self.sizes)
+        self.places = np.arange(len(self._ends)) - self._starts
+        self.is_end = self._starts + self.places == self._ends - 1
+        codes = np.frombuffer("".join(f"{text} " for text in texts).encode("utf-32-le"), np.uint32)
+        self._codes = np.where(self.is_end, _END_MARK, codes).astype(np.int64)
+
+    def sums(self, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per character, the hash of its text before it, of itself and after it, if all moved `shift` places."""
+        terms = ((self.places + shift + 2) << 21 | self._codes).view(np.uint64)
+        for bits, factor in _MIXER:
+            terms = (terms ^ terms >> np.uint64(bits)) * np.uint64(factor)
+        running = np.concatenate([np.zeros(1, np.uint64), terms.cumsum()])
+        return running[:-1] - running[self._starts], terms, running[self._ends] - running[1:]

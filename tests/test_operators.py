@@ -63,13 +63,23 @@ def edit_distance(a: str, b: str) -> int:
 
 
 def test_every_pair_one_edit_apart_is_found(spark):
-    texts = ["".join(letters) for size in range(5) for letters in product("aé🌿", repeat=size)]
+    texts = ["".join(letters) for size in range(5) for letters in product("aé🌿\0", repeat=size)]
     texts += ["ab" * 150, "ab" * 75 + "ba" + "ab" * 74, "ab" * 149 + "aé", "b" + "ab" * 149]
     left, right = (literal_table(spark, [(text,) for text in texts], f"{name} string") for name in "lr")
     expected = [(a, b) for a, b in product(texts, texts) if edit_distance(a, b) == 1]
     assert_same_rows(one_edit_apart(left, right), expected)
 
 
+def test_very_long_texts_are_matched_whole(spark):
+    half = "a" * 250_000
+    text = half + "é" + half
+    near = [half + half, half + "🌿" + half, text + "a", "b" + text, text[:-1]]
+    far = [half + "🌿" + half[1:], "b" + text[1:-1] + "b", text]
+    sought = literal_table(spark, [(typed,) for typed in near + far], "typed string")
+    pairs = one_edit_apart(sought, literal_table(spark, [(text,)], "meant string"))
+    assert sorted(pair.typed for pair in pairs.collect()) == sorted(near)
+
+
 def test_a_bloom_filter_misses_nothing_and_rarely_errs(spark):
     screened = BloomFilter.of(spark.range(-20_000, 20_000), "id").screen(spark.range(-20_000, 120_000), "id", "hit")
     assert screened.where("id < 20000 AND NOT hit").isEmpty()
