@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import urlencode
 
+# The CRM's resources: its deals, and the owner of the token.
 DEALS_PATH = "/api/v2/deals"
 CURRENT_USER_PATH = "/api/v1/users/me"
 

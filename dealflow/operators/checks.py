@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.operators.skew import salted_join
+from dealflow.session import literal_table
 
 Tables = Mapping[str, DataFrame]
 
@@ -118,31 +119,26 @@ def null_cells(model: Model, rows: DataFrame) -> DataFrame:
 
 def check_report(models: Sequence[Model], tables: Tables) -> DataFrame:
     """One row per declared check: model, column_name, check_name, failures and passed."""
-    counts = [counted for model in models for counted in _count_failures(model, tables)]
-    return reduce(DataFrame.unionByName, counts).withColumn("passed", F.col("failures") == 0)
-
-
-def _count_failures(model: Model, tables: Tables) -> Iterator[DataFrame]:
-    def line(column: str, check: Check, failures: Column) -> Column:
-        return F.struct(
-            F.lit(model.name).alias("model"),
-            F.lit(column).alias("column_name"),
-            F.lit(check.name).alias("check_name"),
-            failures.alias("failures"),
-        )
-
-    def counted(rows: DataFrame, lines: list[Column]) -> DataFrame:
-        return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
-
+    spark = tables[models[0].name].sparkSession
+    declared = [(model.name, column, check.name, 0) for model in models for column, check in model.checks()]
+    zeros = literal_table(spark, declared, "model string, column_name string, check_name string, failures int")
+    return (
+        reduce(DataFrame.union, (found for model in models for found in _failures(model, tables)), zeros)
+        .groupBy("model", "column_name", "check_name")
+        .agg(F.sum("failures").alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
+    )
+
+
+def _failures(model: Model, tables: Tables) -> Iterator[DataFrame]:
+    """One row per failure. The not-null checks share a scan, and each other check reads only its column."""
     rows = tables[model.name]
-    # All not-null checks of a model share one scan. Each other check reads only its own column.
-    nulls = [line(column, check, F.count_if(F.isnull(column))) for column, check in model.checks(NotNull)]
-    if nulls:
-        yield counted(rows, nulls)
+    if any(model.checks(NotNull)):
+        yield null_cells(model, rows).select(F.lit(model.name), "column_name", F.lit(NotNull.name), F.lit(1))
     for column, check in model.checks():
         if not isinstance(check, NotNull):
             offenders = check.offenders(rows.select(column), column, tables)
-            yield counted(offenders, [line(column, check, F.count("*"))])
+            yield offenders.select(*map(F.lit, (model.name, column, check.name, 1)))
 
 
 def _occurrences(rows: DataFrame, column: str) -> DataFrame:
