@@ -107,9 +107,7 @@ class Delivery:
         return answered.withColumn("ok", F.col("http_status").isin(*self.client.success_codes).eqNullSafe(True))
 
 
-def _send_batches(
-    client: CrmClient, workers: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _send_batches(client: CrmClient, workers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     connection = Connection(client, workers)
     for batch in batches:
         answers = []

@@ -50,9 +50,7 @@ def list_deals(listings: DataFrame, client: CrmClient, warehouse: Warehouse) ->
     )
 
 
-def _fetch_listings(
-    client: CrmClient, workers: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _fetch_listings(client: CrmClient, workers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     connection = Connection(client, workers)
     listing_ids = (listing_id for batch in batches for listing_id in batch["listing_id"].to_pylist())
     pages = (page for listing_id in listing_ids for page in _pages_of(connection, listing_id))

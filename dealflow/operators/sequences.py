@@ -47,15 +47,11 @@ class Sequences:
         `running_sum` adds it up to and including the row, and `total` over the whole group; what they add
         must not be null. The result may carry a `_segment` column, which saves a second call its shuffle.
         """
-        previous, following, running_sum, total = (
-            named or {} for named in (previous, following, running_sum, total)
-        )
+        previous, following, running_sum, total = (named or {} for named in (previous, following, running_sum, total))
         if self._hot and "_segment" not in rows.columns:
             rows = materialize(self._with_segment(rows))
         ordered = Window.partitionBy(*self.by, *(["_segment"] if self._hot else [])).orderBy(*self.order)
-        local = _window_columns(
-            ordered, _boxed(previous), _boxed(following), running_sum, total, Window.currentRow
-        )
+        local = _window_columns(ordered, _boxed(previous), _boxed(following), running_sum, total, Window.currentRow)
         annotated = rows.withColumns(local)
         if self._hot:
             around = self._around_segments(rows, previous, following, running_sum, total)
@@ -116,9 +112,7 @@ class Sequences:
         )
         ordered = Window.partitionBy(*self.by).orderBy("_segment")
         inputs = ({name: F.col(name) for name in named} for named in (previous, following, running_sum, total))
-        return summaries.withColumns(_window_columns(ordered, *inputs, -1)).select(
-            F.struct("*").alias("_around")
-        )
+        return summaries.withColumns(_window_columns(ordered, *inputs, -1)).select(F.struct("*").alias("_around"))
 
 
 def _boxed(values: Named) -> Named:

@@ -97,9 +97,7 @@ def salted_join(
     return joined.select(*columns)
 
 
-def with_match_flag(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], flag: str, **options
-) -> DataFrame:
+def with_match_flag(left: DataFrame, right: DataFrame, on: str | Sequence[str], flag: str, **options) -> DataFrame:
     """Add a column that tells whether `right` has the row's key. `options` are those of `salted_join`."""
     present = right.select(on if isinstance(on, str) else list(on)).distinct().withColumn(flag, F.lit(True))
     return salted_join(left, present, on, **options).withColumn(flag, F.col(flag).isNotNull())

@@ -48,6 +48,9 @@ class StageLog:
         stored = self._table.read().collect() if self._table.exists() else []
         resumable = all(row.run_id == run_id and row.state == "done" for row in stored)
         self._states = {row.stage: (row.state, row.row_count) for row in stored if resumable}
+        if not resumable:
+            # The earlier run's tables are about to be replaced, so it must not be resumed from them later.
+            self.record({})
 
     def is_done(self, stage: str) -> bool:
         """Whether this run has finished the stage."""

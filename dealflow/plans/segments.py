@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.deals import MONEY_TOTAL
 from dealflow.plans.marts import order_history, with_payments
-from dealflow.session import literal_table
+from dealflow.session import cached, literal_table
 from dealflow.sources.inputs import Staging, read_staging
 from dealflow.sources.scratch import materialize
 from dealflow.sources.warehouse import Warehouse
@@ -16,6 +16,8 @@ MEASURES = ("recency_days", "order_rows", "total_amount")
 
 _SEGMENT_SCHEMA = "segment int, centre array<double>, scaling array<double>"
 _LEAST_DEVIATION = 1e-12
+_GRID_DIGITS = 2
+_GRID_PARTITIONS = 8
 
 
 def customer_measures(staging: Staging) -> DataFrame:
@@ -43,11 +45,7 @@ def fit_segments(measures: DataFrame, count: int = 5) -> DataFrame:
     """
     deviations = measures.agg(*map(F.stddev_pop, _point([1.0] * len(MEASURES)))).first()
     scaling = [1 / deviation if (deviation or 0) > _LEAST_DEVIATION else 0.0 for deviation in deviations]
-    centres = [[0.0] * len(MEASURES)]
-    if any(scaling):
-        points = measures.select(array_to_vector(F.array(*_point(scaling))).alias("features"))
-        fit = KMeans(k=count, seed=0, maxIter=100, tol=5e-3).fit(points)
-        centres = sorted((centre.tolist() for centre in fit.clusterCenters()), key=lambda centre: centre[::-1])
+    centres = sorted(_centres(measures, scaling, count), key=lambda centre: centre[::-1])
     rows = [(segment, centre, scaling) for segment, centre in enumerate(centres)]
     return literal_table(measures.sparkSession, rows, _SEGMENT_SCHEMA)
 
@@ -61,6 +59,22 @@ def assign_segments(measures: DataFrame, segments: DataFrame) -> DataFrame:
     return measures.withColumn("segment", F.array_min(F.array(*choices))["segment"])
 
 
+def _centres(measures: DataFrame, scaling: list[float], count: int) -> list[list[float]]:
+    """Fit to the customers counted on a fine grid, which stops growing with their number.
+
+    The grid is laid out in a fixed way, so the seeded start doesn't depend on how the input was divided.
+    """
+    cell = F.array(*(F.round(coordinate, _GRID_DIGITS) for coordinate in _point(scaling)))
+    cells = measures.groupBy(cell.alias("cell")).count()
+    with cached(cells.repartition(_GRID_PARTITIONS, "cell").sortWithinPartitions("cell")) as grid:
+        if grid.count() <= count:
+            return [row.cell for row in grid.collect()] or [[0.0] * len(MEASURES)]
+        # The fit fails if its start finds fewer than `count` candidates. Each step all but surely adds one.
+        k_means = KMeans(k=count, weightCol="count", initSteps=count, seed=0, maxIter=100, tol=5e-3)
+        fit = k_means.fit(grid.withColumn("features", array_to_vector("cell")))
+    return [centre.tolist() for centre in fit.clusterCenters()]
+
+
 def _point(scaling: list[float]) -> list[Column]:
     return [
         F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) * factor

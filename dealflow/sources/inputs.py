@@ -19,9 +19,7 @@ SCHEMAS = {
     ),
     "shop_lines": "line_id bigint, file_name string, entity string, line string",
     "deal_lines": "line_id bigint, file_name string, export_date date, landed_at timestamp, line string",
-    "crm_deals": (
-        "deal_id bigint, order_id bigint, title string, status string, value int, added_at timestamp"
-    ),
+    "crm_deals": "deal_id bigint, order_id bigint, title string, status string, value int, added_at timestamp",
     "deal_pages": (
         "page_id bigint, listing_id bigint, request_cursor string, fetched_at timestamp, "
         "http_status int, body string"

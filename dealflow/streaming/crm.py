@@ -12,9 +12,7 @@ from dealflow.streaming.copies import drop_copies
 from dealflow.streaming.runner import Flow, read_stream, run, watch_lines
 
 
-def publish_landed_files(
-    folder: str, client: CrmClient, warehouse: Warehouse, every: str | None = None
-) -> DataFrame:
+def publish_landed_files(folder: str, client: CrmClient, warehouse: Warehouse, every: str | None = None) -> DataFrame:
     """Publish the hand-off files in a folder that no earlier run has finished, and sum up all so far.
 
     Each line's outcome is appended to `landing_outcomes`, and malformed lines to `landing_quarantine`.

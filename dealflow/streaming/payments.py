@@ -18,6 +18,7 @@ from dealflow.streaming.runner import Flow, read_stream, run
 EARLIEST_PAYMENT = timedelta(hours=1)
 LATEST_PAYMENT = timedelta(hours=24)
 
+# How many tasks may share one day's payments of a standing order.
 _LANES = 64
 
 

@@ -132,7 +132,20 @@ def test_every_customer_with_a_dated_order_gets_a_segment(spark, request, tables
     assert_matches_sql(segmented.drop("segment"), data_dir, CUSTOMER_MEASURES_SQL)
 
 
-@pytest.mark.parametrize("kinds", [1, 2])
+def test_segments_do_not_depend_on_how_the_customers_are_divided(spark, sample_dir):
+    measures = segments.customer_measures(read_staging(spark, sample_dir))
+    one, other = (segments.fit_segments(measures.repartition(count)) for count in (1, 5))
+    assert_same_rows(segments.assign_segments(measures, one), segments.assign_segments(measures, other))
+
+
+def test_six_very_unequal_customers_fill_all_five_segments(spark):
+    rows = [(0, 1, amount) for amount in (0, 1, 2, 30, 10**5, 10**18)]
+    measures = literal_table(spark, rows, "recency_days int, order_rows bigint, total_amount bigint")
+    segmented = segments.assign_segments(measures, segments.fit_segments(measures))
+    assert {row.segment for row in segmented.collect()} == set(range(5))
+
+
+@pytest.mark.parametrize("kinds", [1, 2, 5])
 def test_equal_customers_share_a_segment(spark, kinds):
     measures = spark.range(20).selectExpr("3 AS recency_days", f"id % {kinds} AS order_rows", "-1 AS total_amount")
     segmented = segments.assign_segments(measures, segments.fit_segments(measures))
