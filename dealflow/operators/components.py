@@ -2,31 +2,28 @@
 
 In each pass every node merges into its lowest-ranked neighbour. With a new random ranking each time, a
 constant share of the nodes goes in every pass whatever the shape of the graph, so long chains need only
-logarithmically many. Once the edges that are left are few enough for one task, union-find ends the job.
+logarithmically many. A component that has shrunk to one node takes no part in later passes.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.operators.skew import rows_per_task, salted_join
+from dealflow.operators.skew import salted_join
 from dealflow.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the ends of undirected edges `(a, b)` of 64-bit ids, as `(node, component)`.
+    """Label the ends of undirected edges `(a, b)`, of any type that sorts, as `(node, component)`.
 
     A component is named after one of its nodes. Nodes that are linked only to themselves give no row.
     """
     edges = _stored_once_each(edges)
     passes = []
-    while edges.count() > rows_per_task(edges.sparkSession):
+    while not edges.isEmpty():
         merges = materialize(_merges(edges, len(passes)))
         passes.append(merges)
         edges = _stored_once_each(_relabel(_relabel(edges, "a", merges), "b", merges, skew_of=edges))
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint"))
+    labels = passes.pop() if passes else edges.toDF("node", "component")
     for merges in reversed(passes):
         labels = materialize(_relabel(merges, "component", labels))
     return labels
@@ -51,20 +48,3 @@ def _merges(edges: DataFrame, pass_no: int) -> DataFrame:
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
     rank = F.xxhash64("offer", F.lit(pass_no)) if pass_no else F.col("offer")
     return offers.groupBy("node").agg(F.min_by("offer", rank).alias("component"))
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            parents[root(b)] = root(a)
-    nodes = list(parents)
-    columns = [pa.array(values, pa.int64()) for values in (nodes, [root(node) for node in nodes])]
-    yield pa.record_batch(columns, ["node", "component"])
