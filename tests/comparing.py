@@ -7,16 +7,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dealflow.sources.inputs import SCHEMAS, table_path
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run a statement in DuckDB with the input tables as views."""
+    """Run a statement in DuckDB with the folder's tables as views."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(sql).arrow())
 
 
