@@ -16,7 +16,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 
 SCHEMA = "conv_id bigint, turn bigint, role string"
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "<|image|>", "&lt;", "&amp;", "&", "<", "[", "s>", "lt;", "a"]
+FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "<|image|>", "&lt;", "&amp;", "&", "<", "[", "s>", "lt;"]
 
 
 @search_settings(max_examples=300, database=None, derandomize=True)

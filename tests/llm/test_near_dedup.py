@@ -66,7 +66,8 @@ def test_signatures_agree_as_often_as_weighted_sets_are_similar(elements):
 
 @pytest.mark.parametrize(("weighting", "expected"), [("count", 0.25), ("log", 1 / (1 + np.log(4))), ("binary", 1)])
 def test_repeats_weigh_as_asked(weighting, expected):
-    assert similarity(shingles_of("a " * 5, 5, weighting), shingles_of("A " * 8, 5, weighting)) == pytest.approx(expected)
+    once, four_times = shingles_of("a " * 5, 5, weighting), shingles_of("A " * 8, 5, weighting)
+    assert similarity(once, four_times) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("likeness", [Likeness(), OneBucket()])

@@ -20,7 +20,8 @@ SCHEMA = "page_id bigint, url string, html string"
 SMALL, LARGE, HUGE = "é" * 499 + "x", "é" * 500, "🌿" + prose(0, 20_000)
 FORGED = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00"
 FOREIGN = (
-    b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID: <a>\r\nNote: folded\r\n  line\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID: <a>\r\nNote: folded\r\n  line\r\n"
+    b"Content-Length: 2\r\n\r\nhi\r\n\r\n"
     b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <b>\r\nWARC-Refers-To: <c>\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
 )
 
