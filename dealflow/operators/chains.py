@@ -1,17 +1,11 @@
-"""Following many linked lists at once, however long each is.
+"""Following many linked lists at once by pointer doubling, which covers twice as many links with every pass."""
 
-A chain that is small enough for one task is walked there in a single pass. Larger ones are spread over
-the cluster and followed by pointer doubling, which covers twice as many links with every pass.
-"""
+from functools import reduce
 
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.operators.skew import rows_per_task, salted_join
+from dealflow.operators.skew import salted_join
 from dealflow.sources.scratch import materialize
 
 
@@ -20,49 +14,22 @@ def reachable(links: DataFrame, start: str) -> DataFrame:
 
     `links` has a 64-bit `chain`, a text `key` that is unique within it, and the `next_key`, null at an end.
     It is read several times. A walk stops before it would visit a key again. A key that is pointed to but
-    has no link of its own is visited too, as the last one.
+    has no link of its own is visited too, as the last one. A finished chain takes no part in later passes.
     """
-    links = links.select("chain", "key", "next_key")
-    sizes = links.groupBy("chain").count()
-    large = materialize(sizes.where(F.col("count") > rows_per_task(links.sparkSession)).select("chain"))
-    if large.isEmpty():
-        return _walk_in_tasks(links, start)
-    walked = _walk_in_tasks(salted_join(links, large, "chain", "left_anti"), start)
-    return walked.unionByName(_double(salted_join(links, large, "chain", "left_semi"), large, start))
-
-
-def _walk_in_tasks(links: DataFrame, start: str) -> DataFrame:
-    chains = links.groupBy("chain").agg(F.collect_list(F.array("key", "next_key")).alias("links"))
-    paths = chains.mapInArrow(partial(_walk_batches, start), "chain bigint, path array<string>")
-    visits = paths.select("chain", F.posexplode("path").alias("step", "key"))
-    return visits.select("chain", "key", F.col("step").cast("bigint"))
-
-
-def _walk_batches(start: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = [_walk(dict(links.as_py()), start) for links in batch["links"]]
-        yield pa.record_batch([batch["chain"], pa.array(paths, pa.list_(pa.string()))], ["chain", "path"])
-
-
-def _walk(successors: dict[str, str | None], key: str | None) -> list[str]:
-    visited = {}
-    while key is not None and key not in visited:
-        visited[key] = True
-        key = successors.get(key)
-    return list(visited)
-
-
-def _double(links: DataFrame, chains: DataFrame, start: str) -> DataFrame:
-    """`visited` holds the first `span` keys of each walk, and `jumps` leads `span` links ahead."""
-    visited = chains.select("chain", F.lit(start).alias("key"), F.lit(0).cast("bigint").alias("step"))
-    jumps = links.where(F.col("next_key").isNotNull())
-    span = 1
+    # `visited` holds the first `span` keys of each unfinished walk, and `jumps` leads `span` links ahead.
+    visited = links.select("chain", F.lit(start).alias("key"), F.lit(0).cast("bigint").alias("step")).distinct()
+    jumps = links.select("chain", "key", "next_key").where(F.col("next_key").isNotNull())
+    span, finished = 1, []
     while True:
         ahead = visited.join(jumps, ["chain", "key"]).select("chain", "next_key", F.col("step") + span)
         visited = materialize(visited.union(ahead).groupBy("chain", "key").agg(F.min("step").alias("step")))
         span *= 2
-        if visited.where(F.col("step") == span - 1).isEmpty():
-            return visited
+        going_on = visited.where(F.col("step") == span - 1).select("chain")
+        if going_on.isEmpty():
+            return reduce(DataFrame.unionByName, finished, visited)
+        finished.append(salted_join(visited, going_on, "chain", "left_anti"))
+        visited = salted_join(visited, going_on, "chain", "left_semi")
+        needed = salted_join(jumps, going_on, "chain", "left_semi")
         onward = jumps.toDF("chain", "next_key", "target")
-        twice = salted_join(jumps, onward, ["chain", "next_key"], "inner")
+        twice = salted_join(needed, onward, ["chain", "next_key"], "inner", skew_of=jumps)
         jumps = materialize(twice.select("chain", "key", F.col("target").alias("next_key")))

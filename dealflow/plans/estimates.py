@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.dates import month_start
-from dealflow.operators.bloom import BloomFilter
 from dealflow.plans.marts import staged_deals
 from dealflow.sources.inputs import read_table
 
@@ -83,9 +82,15 @@ def frequent_titles(remote: DataFrame, one_in: int = 1000) -> DataFrame:
 
 
 def screen_orders(orders: DataFrame, remote: DataFrame) -> DataFrame:
-    """Each order id with `maybe_published`, which is false only if the CRM certainly lacks the order."""
-    ids = orders.select("order_id").dropna().distinct()
-    return BloomFilter.of(remote, "order_id").screen(ids, "order_id", "maybe_published")
+    """Each order id with `maybe_published`, which is false only if the CRM certainly lacks the order.
+
+    The ids must be shuffled anyway to make them distinct. The CRM's go through the same shuffle, which costs
+    less than building and joining a sketch of them, and never errs.
+    """
+    local, held = 1, 2
+    both = orders.select("order_id", F.lit(local).alias("side")).union(remote.select("order_id", F.lit(held)))
+    sides = both.dropna().groupBy("order_id").agg(F.bit_or("side").alias("sides"))
+    return sides.where(F.col("sides") != held).select("order_id", (F.col("sides") != local).alias("maybe_published"))
 
 
 def _merge_group() -> Column:

@@ -1,4 +1,4 @@
-"""The graph, chain, text and set operators against brute force."""
+"""The graph, chain and text operators against brute force."""
 
 from itertools import product
 from random import Random
@@ -6,7 +6,6 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from dealflow.operators.bloom import BloomFilter
 from dealflow.operators.chains import reachable
 from dealflow.operators.components import connected_components
 from dealflow.operators.near_matches import one_edit_apart
@@ -14,10 +13,10 @@ from dealflow.operators.skew import ROWS_PER_TASK
 from dealflow.session import literal_table, settings
 from tests.comparing import assert_same_rows
 
-in_one_task_and_spread = pytest.mark.parametrize("task_rows", [10_000, 20])
+plain_and_salted = pytest.mark.parametrize("task_rows", [10_000, 20])
 
 
-@in_one_task_and_spread
+@plain_and_salted
 def test_components_of_a_path_a_star_and_a_circle(spark, task_rows):
     path = Random(0).sample(range(100), 100)
     star = [500, *range(200, 260)]
@@ -34,7 +33,7 @@ def test_components_of_a_path_a_star_and_a_circle(spark, task_rows):
     assert sorted(nodes for _, nodes in groups) == sorted(map(sorted, (path, star, circle)))
 
 
-@in_one_task_and_spread
+@plain_and_salted
 def test_chains_end_loop_break_off_or_never_begin(spark, task_rows):
     keys = [str(n) for n in range(33)]
     line = list(zip(keys, keys[1:], strict=False))
@@ -53,6 +52,13 @@ def test_chains_end_loop_break_off_or_never_begin(spark, task_rows):
     assert_same_rows(visits, [(chain, str(n), n) for chain, length in lengths.items() for n in range(length)])
 
 
+def test_a_long_chain_is_one_component_and_is_walked_to_its_end(spark):
+    links = spark.range(3000).selectExpr("id * 7919 % 3001 AS a", "(id + 1) * 7919 % 3001 AS b")
+    assert_same_rows(connected_components(links).groupBy("component").count().select("count"), [(3001,)])
+    visits = reachable(links.selectExpr("1L AS chain", "string(a) AS key", "string(b) AS next_key"), "0")
+    assert_same_rows(visits, [(1, str(step * 7919 % 3001), step) for step in range(3001)])
+
+
 def edit_distance(a: str, b: str) -> int:
     costs = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
@@ -78,9 +84,3 @@ def test_very_long_texts_are_matched_whole(spark):
     sought = literal_table(spark, [(typed,) for typed in near + far], "typed string")
     pairs = one_edit_apart(sought, literal_table(spark, [(text,)], "meant string"))
     assert sorted(pair.typed for pair in pairs.collect()) == sorted(near)
-
-
-def test_a_bloom_filter_misses_nothing_and_rarely_errs(spark):
-    screened = BloomFilter.of(spark.range(-20_000, 20_000), "id").screen(spark.range(-20_000, 120_000), "id", "hit")
-    assert screened.where("id < 20000 AND NOT hit").isEmpty()
-    assert screened.where("id >= 20000 AND hit").count() < 500
