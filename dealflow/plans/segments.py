@@ -16,8 +16,9 @@ MEASURES = ("recency_days", "order_rows", "total_amount")
 
 _SEGMENT_SCHEMA = "segment int, centre array<double>, scaling array<double>"
 _LEAST_DEVIATION = 1e-12
-_GRID_DIGITS = 2
-_GRID_PARTITIONS = 8
+_POINTS_PER_TASK = 100_000
+_UNSETTLED_SHARE = 0.01
+_MOST_SETTLING_STEPS = 200
 
 
 def customer_measures(staging: Staging) -> DataFrame:
@@ -52,27 +53,53 @@ def fit_segments(measures: DataFrame, count: int = 5) -> DataFrame:
 
 def assign_segments(measures: DataFrame, segments: DataFrame) -> DataFrame:
     """Add the `segment` whose centre is nearest, given the few rows that `fit_segments` returns."""
-    choices = []
-    for row in segments.collect():
-        distance = sum((x - centre) ** 2 for x, centre in zip(_point(row.scaling), row.centre, strict=True))
-        choices.append(F.struct(distance.alias("distance"), F.lit(row.segment).alias("segment")))
-    return measures.withColumn("segment", F.array_min(F.array(*choices))["segment"])
+    rows = sorted(segments.collect())
+    nearest = _nearest(_point(rows[0].scaling), [row.centre for row in rows])
+    return measures.withColumn("segment", nearest["segment"])
 
 
 def _centres(measures: DataFrame, scaling: list[float], count: int) -> list[list[float]]:
-    """Fit to the customers counted on a fine grid, which stops growing with their number.
+    """Fit to the distinct points, weighted by their customers.
 
-    The grid is laid out in a fixed way, so the seeded start doesn't depend on how the input was divided.
+    The points are laid out by their number alone, so the seeded start doesn't depend on how the input was divided.
     """
-    cell = F.array(*(F.round(coordinate, _GRID_DIGITS) for coordinate in _point(scaling)))
-    cells = measures.groupBy(cell.alias("cell")).count()
-    with cached(cells.repartition(_GRID_PARTITIONS, "cell").sortWithinPartitions("cell")) as grid:
-        if grid.count() <= count:
-            return [row.cell for row in grid.collect()] or [[0.0] * len(MEASURES)]
+    points = materialize(measures.groupBy(F.array(*_point(scaling)).alias("point")).count())
+    if (distinct := points.count()) <= count:
+        return [row.point for row in points.collect()] or [[0.0] * len(MEASURES)]
+    laid_out = points.repartition(distinct // _POINTS_PER_TASK + 2, "point").sortWithinPartitions("point")
+    with cached(laid_out.withColumn("features", array_to_vector("point"))) as features:
         # The fit fails if its start finds fewer than `count` candidates. Each step all but surely adds one.
-        k_means = KMeans(k=count, weightCol="count", initSteps=count, seed=0, maxIter=100, tol=5e-3)
-        fit = k_means.fit(grid.withColumn("features", array_to_vector("cell")))
-    return [centre.tolist() for centre in fit.clusterCenters()]
+        fit = KMeans(k=count, weightCol="count", initSteps=count, seed=0, maxIter=100, tol=5e-3).fit(features)
+        return _settled(features, [centre.tolist() for centre in fit.clusterCenters()], count)
+
+
+def _settled(points: DataFrame, centres: list[list[float]], count: int) -> list[list[float]]:
+    """Go on until every segment has customers and hardly any are nearer to another segment's mean.
+
+    The fit stops once the centres move little, which is too early where the points themselves lie close together.
+    """
+    point, weight = [F.col("point")[axis] for axis in range(len(MEASURES))], F.col("count")
+    for _ in range(_MOST_SETTLING_STEPS):
+        own = _nearest(point, centres)
+        mean = F.array(*(F.sum(coordinate * weight) / F.sum(weight) for coordinate in point))
+        means = [centre for _, centre in sorted(points.groupBy(own["segment"]).agg(mean).collect())]
+        if len(means) < count:
+            means.append(points.agg(F.max_by("point", F.struct(own["distance"], "point"))).first()[0])
+        else:
+            moves = (own["segment"] != _nearest(point, means)["segment"]).cast("int")
+            if points.agg(F.sum(moves * weight) / F.sum(weight)).first()[0] <= _UNSETTLED_SHARE:
+                break
+        centres = means
+    return centres
+
+
+def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
+    """The squared `distance` to the nearest centre, and that centre's place as the `segment`."""
+    choices = []
+    for segment, centre in enumerate(centres):
+        distance = sum((here - there) ** 2 for here, there in zip(point, centre, strict=True))
+        choices.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
+    return F.array_min(F.array(*choices))
 
 
 def _point(scaling: list[float]) -> list[Column]:

@@ -150,3 +150,14 @@ def test_equal_customers_share_a_segment(spark, kinds):
     measures = spark.range(20).selectExpr("3 AS recency_days", f"id % {kinds} AS order_rows", "-1 AS total_amount")
     segmented = segments.assign_segments(measures, segments.fit_segments(measures))
     assert_same_rows(segmented.select("order_rows", "segment").distinct(), [(n, n) for n in range(kinds)])
+
+
+def test_points_that_lie_close_together_still_fill_five_compact_segments(spark):
+    amounts = [base + cents / 100 for base in (500, 5000) for cents in range(100)]
+    rows = [(0, 1, amount) for amount in amounts]
+    measures = literal_table(spark, rows, "recency_days int, order_rows bigint, total_amount double")
+    customers = segments.assign_segments(measures, segments.fit_segments(measures)).toPandas()
+    points = np.log1p(customers.total_amount)
+    assert set(customers.segment) == set(range(5))
+    nearest = np.argmin([abs(points - mean) for mean in points.groupby(customers.segment).mean()], axis=0)
+    assert (nearest == customers.segment).mean() >= 0.97
