@@ -15,6 +15,7 @@ from dealflow.crm.account import Account
 from dealflow.crm.client import CrmClient
 from dealflow.crm.datasource import read_deals
 from dealflow.crm.listing import list_deals
+from dealflow.crm.paging import DEAL_COLUMNS
 from dealflow.crm.sandbox import sandbox_client
 from dealflow.jobs import JOBS
 from dealflow.plans.daily import DailySync
@@ -33,6 +34,7 @@ from dealflow.streaming.crm import publish_landed_files
 
 CHECKS_FAILED = 1
 
+_JOB_OPTIONS = ("warehouse", "run_id", "every")
 _ARGUMENTS = {
     "data": {"help": "the folder of the input tables"},
     "path": {"help": "a CSV file or a folder of them"},
@@ -44,7 +46,8 @@ _ARGUMENTS = {
     "--run-id": {"help": "names the run, so that starting it again resumes it"},
     "--every": {"help": 'keep running, at an interval such as "1 minute"'},
     "--since": {"type": date.fromisoformat, "help": "take only the rows loaded on or after this date"},
-    "--where": {"default": "true", "help": "a SQL condition on deal_id, title, status and value"},
+    "--where": {"default": "true", "help": "a SQL condition on the listed columns"},
+    "--columns": {"default": DEAL_COLUMNS, "help": "the text and integer fields to list, as DDL"},
     "--table": {"default": "deal_mart", "help": "the mart's table in the database"},
     "--split-by": {"default": "order_id", "help": "the integer column that divides the read"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
@@ -99,13 +102,13 @@ def watch(args: Namespace) -> None:
 
 def deals(args: Namespace) -> None:
     """List the deals of one account."""
-    _report(read_deals(build_session(), Account.load(args.account).client(), args.where), args)
+    _report(read_deals(build_session(), _client(args), args.where, columns=args.columns), args)
 
 
 def list_accounts(args: Namespace) -> None:
     """List the deals of many listings, marking those that break off."""
     listings = build_session().read.parquet(args.listings)
-    _report(list_deals(listings, Account.load(args.account).client(), _warehouse(args)), args)
+    _report(list_deals(listings, _client(args), _warehouse(args), args.columns), args)
 
 
 def merge_orders(args: Namespace) -> None:
@@ -130,6 +133,12 @@ def refresh_mart(args: Namespace) -> None:
     _report(mart.read(), args)
 
 
+def expired_versions(args: Namespace) -> None:
+    """Print the folders of replaced table versions, one per line, for a retention job to delete."""
+    for folder in _warehouse(args).expired_folders():
+        print(folder)
+
+
 def fetch_token(args: Namespace) -> None:
     """Trade an authorization code for the account's first tokens."""
     Account.load(args.account).with_new_tokens(args.code).save(args.account)
@@ -142,13 +151,13 @@ def refresh_token(args: Namespace) -> None:
 
 def whoami(args: Namespace) -> None:
     """Check the account's login."""
-    print(Account.load(args.account).current_user())
+    print(Account.load(args.account).current_user(keep_in=args.account))
 
 
 def _run_job(args: Namespace) -> None:
-    options = {name: getattr(args, name) for name in ("warehouse", "every") if name in args}
+    options = {name: getattr(args, name) for name in _JOB_OPTIONS if name in args}
     if "sandbox" in args:
-        options["client"] = None if args.sandbox else _client(args)
+        options |= {"client": _client(args), "warehouse": _warehouse(args).root}
     _report(args.job(build_session(), args.data, **options), args)
 
 
@@ -161,10 +170,11 @@ def _parser() -> ArgumentParser:
     _add(commands, extract, "database", "--warehouse", "--table", "--split-by")
     _add(commands, load_file, "path", "--warehouse", "--run-id", "--output", sends=True)
     _add(commands, watch, "path", "--warehouse", "--every", "--output", sends=True)
-    _add(commands, deals, "account", "--where", "--output")
-    _add(commands, list_accounts, "account", "listings", "--warehouse", "--output")
+    _add(commands, deals, "account", "--where", "--columns", "--output")
+    _add(commands, list_accounts, "account", "listings", "--warehouse", "--columns", "--output")
     _add(commands, merge_orders, "data", "--warehouse", "--since", "--output")
     _add(commands, refresh_mart, "data", "--warehouse", "--since", "--output")
+    _add(commands, expired_versions, "--warehouse")
     _add(commands, fetch_token, "account", "code")
     _add(commands, refresh_token, "account")
     _add(commands, whoami, "account")
@@ -172,7 +182,7 @@ def _parser() -> ArgumentParser:
     jobs = run.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         parameters = inspect.signature(job).parameters
-        options = (f"--{name}" for name in ("warehouse", "every") if name in parameters)
+        options = ("--" + name.replace("_", "-") for name in _JOB_OPTIONS if name in parameters)
         added = _add(jobs, job, "data", *options, "--output", sends="client" in parameters)
         added.set_defaults(command=_run_job, job=job)
     return parser
@@ -187,16 +197,19 @@ def _add(commands, command: Callable, *arguments: str, sends: bool = False) -> A
     if sends:
         target = parser.add_mutually_exclusive_group(required=True)
         target.add_argument("--account", **_ARGUMENTS["account"])
-        target.add_argument("--sandbox", action="store_true", help="rehearse; use a warehouse of its own")
+        target.add_argument("--sandbox", action="store_true", help="rehearse, in the warehouse's folder rehearsal")
     return parser
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse)
+    """A rehearsal is kept apart, or a real run would take its deals for sent."""
+    return Warehouse(build_session(), args.warehouse + ("/rehearsal" if getattr(args, "sandbox", False) else ""))
 
 
 def _client(args: Namespace) -> CrmClient:
-    return sandbox_client() if args.sandbox else Account.load(args.account).client()
+    if getattr(args, "sandbox", False):
+        return sandbox_client()
+    return Account.load(args.account).client(keep_in=args.account)
 
 
 def _report(result: DataFrame, args: Namespace) -> None:

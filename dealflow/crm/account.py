@@ -4,14 +4,17 @@ import json
 from dataclasses import asdict, dataclass, field, replace
 from pathlib import Path
 
-from dealflow.crm.client import CURRENT_USER_PATH, Connection, CrmClient, CrmError, RetryPolicy
+from dealflow.crm.client import CURRENT_USER_PATH, Connection, CrmClient, CrmError, PageFormat, RetryPolicy
 from dealflow.crm.tokens import FixedToken, OAuthApp, OAuthTokens
 from dealflow.crm.transport import HttpTransport
 
 
 @dataclass(frozen=True)
 class Account:
-    """Where the CRM is, how to log in and how hard to press it. Without a refresh token, none is renewed."""
+    """Where the CRM is, how to log in and how hard to press it. Without a refresh token, none is renewed.
+
+    `pages` holds the fields of a `PageFormat`. `single_use_refresh` is set as soon as a renewal shows it.
+    """
 
     api_url: str
     token_url: str = ""
@@ -21,10 +24,12 @@ class Account:
     access_token: str = field(default="", repr=False)
     refresh_token: str = field(default="", repr=False)
     renew_tokens: bool = True
+    single_use_refresh: bool = False
     workers: int = 8
     requests_per_second: float | None = None
     retries: int = 0
     wave_size: int = 1000
+    pages: dict = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str) -> "Account":
@@ -38,10 +43,12 @@ class Account:
         file.chmod(0o600)
         file.write_text(json.dumps(asdict(self), indent=2) + "\n", encoding="utf-8")
 
-    def client(self) -> CrmClient:
-        """The client for jobs against this account."""
+    def client(self, keep_in: str | None = None) -> CrmClient:
+        """The client for jobs against this account. After a renewal, the account is saved to the file `keep_in`."""
         if self.refresh_token:
-            tokens = OAuthTokens(self._app(), self.refresh_token, self.access_token)
+            tokens = self._tokens()
+            if keep_in:
+                tokens.keep = lambda renewed: self._with(renewed).save(keep_in)
         else:
             tokens = FixedToken(self.access_token)
         return CrmClient(
@@ -52,21 +59,31 @@ class Account:
             workers=self.workers,
             requests_per_second=self.requests_per_second,
             wave_size=self.wave_size,
+            pages=PageFormat(**self.pages),
         )
 
     def with_new_tokens(self, code: str | None = None) -> "Account":
         """The account after trading in an authorization code, or else its refresh token."""
-        app = self._app()
-        granted = app.exchange_code(code, self.redirect_uri) if code else app.refresh(self.refresh_token)
-        refresh_token = granted.get("refresh_token", self.refresh_token)
-        return replace(self, access_token=granted["access_token"], refresh_token=refresh_token)
+        if code:
+            granted = self._app().exchange_code(code, self.redirect_uri)
+            return replace(self, access_token=granted["access_token"], refresh_token=granted.get("refresh_token", ""))
+        tokens = self._tokens()
+        tokens.renew()
+        return self._with(tokens)
 
-    def current_user(self) -> str:
+    def current_user(self, keep_in: str | None = None) -> str:
         """What the CRM says about the owner of the token, which shows that the login works."""
-        response, _ = Connection(self.client()).request("GET", CURRENT_USER_PATH)
+        response, _ = Connection(self.client(keep_in)).request("GET", CURRENT_USER_PATH)
         if response.status != 200:
             raise CrmError(f"the login check was answered with status {response.status}")
         return response.body
 
     def _app(self) -> OAuthApp:
         return OAuthApp(HttpTransport(self.token_url), self.client_id, self.client_secret)
+
+    def _tokens(self) -> OAuthTokens:
+        return OAuthTokens(self._app(), self.refresh_token, self.access_token, self.single_use_refresh)
+
+    def _with(self, tokens: OAuthTokens) -> "Account":
+        renewed = replace(self, access_token=tokens.access_token, refresh_token=tokens.refresh_token)
+        return replace(renewed, single_use_refresh=tokens.single_use)

@@ -59,6 +59,19 @@ class RetryPolicy:
         return min(self.first_wait * 2**retry_no, self.longest_wait) * random.uniform(0.5, 1.0)
 
 
+@dataclass(frozen=True)
+class PageFormat:
+    """Where a listing page has its deals and the next cursor, as dotted paths, and what it calls our columns."""
+
+    deals_path: str = "data"
+    cursor_path: str = "next_cursor"
+    field_names: Mapping[str, str] = field(default_factory=dict)
+
+    def remote_name(self, column: str) -> str:
+        """The service's name for a column."""
+        return {"deal_id": "id", **self.field_names}.get(column, column)
+
+
 @dataclass(frozen=True)
 class CrmClient:
     """Everything a task needs to reach the CRM. It travels inside tasks, never in plans or tables.
@@ -76,6 +89,7 @@ class CrmClient:
     workers: int | None = None
     requests_per_second: float | None = None
     wave_size: int = 100_000
+    pages: PageFormat = field(default_factory=PageFormat)
 
 
 class Connection:

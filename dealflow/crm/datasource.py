@@ -2,40 +2,44 @@
 
     crm = register_crm(spark, client)
     spark.read.format(crm).load(listings="1,2", parameters="status=won")
-    deals.repartition(worker_count(spark, client)).write.format(crm).mode("append").save()
 
 Read options: `listings`, the listing ids to read side by side, by default the account's one listing;
-`page_size`; and `parameters`, a query string to add to every request. The write option `on_rejection` is
+`page_size`; and `parameters`, a query string to add to every request. A schema given to the reader chooses
+other text and integer fields.
+
+The writer takes prepared requests, which `write_deals` makes of any table. Its option `on_rejection` is
 `fail` (after all rows were tried) or `ignore`. To keep every answer, use `dealflow.crm.delivery` instead.
 """
 
-import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import parse_qsl
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceArrowWriter,
     DataSourceReader,
-    DataSourceWriter,
     EqualTo,
     Filter,
     InputPartition,
     WriterCommitMessage,
 )
+from pyspark.sql.types import StructType
 
 from dealflow.crm.client import DEALS_PATH, Connection, CrmClient, CrmError
-from dealflow.crm.delivery import worker_count
-from dealflow.crm.paging import follow_cursors
+from dealflow.crm.delivery import Delivery, idempotency_key, worker_count
+from dealflow.crm.paging import DEAL_COLUMNS, follow_cursors
+from dealflow.crm.tokens import for_long_tasks
+from dealflow.functions.deals import payload
 from dealflow.session import settings
 from dealflow.sources.scratch import materialize
+from dealflow.sources.warehouse import Warehouse
 
-DEAL_SCHEMA = "deal_id bigint, title string, status string, value int"
-
-# The service's name for each column.
-_REMOTE_NAMES = {"deal_id": "id", "title": "title", "status": "status", "value": "value"}
+_REQUEST_COLUMNS = ["body", "idempotency_key"]
 
 
 def register_crm(spark: SparkSession, client: CrmClient) -> str:
@@ -44,7 +48,7 @@ def register_crm(spark: SparkSession, client: CrmClient) -> str:
     The client is part of the registered class rather than of the options, which plans and logs would show.
     """
     name = f"crm_{uuid4().hex}"
-    workers = worker_count(spark, client)
+    client, workers = for_long_tasks(client), worker_count(spark, client)
 
     class CrmDeals(DataSource):
         @classmethod
@@ -52,15 +56,17 @@ def register_crm(spark: SparkSession, client: CrmClient) -> str:
             return name
 
         def schema(self) -> str:
-            return DEAL_SCHEMA
+            return DEAL_COLUMNS
 
         def reader(self, schema) -> DataSourceReader:
             kind = FilteringDealReader if self.options.get("push_filters") == "true" else DealReader
-            return kind(client, workers, self.options)
+            return kind(client, workers, schema, self.options)
 
-        def writer(self, schema, overwrite: bool) -> DataSourceWriter:
+        def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
             if overwrite:
                 raise ValueError("deals can only be appended to the CRM")
+            if schema.names != _REQUEST_COLUMNS:
+                raise ValueError(f"the writer takes the columns {_REQUEST_COLUMNS}; write_deals makes them")
             return DealWriter(client, workers, self.options.get("on_rejection", "fail") == "fail")
 
     spark.dataSource.register(CrmDeals)
@@ -73,21 +79,44 @@ def read_deals(
     where: Column | str = "true",
     listings: Sequence[int] = (),
     page_size: int = 500,
+    columns: str = DEAL_COLUMNS,
 ) -> DataFrame:
     """The deals that meet a condition. Its equalities go to the service and Spark applies the rest.
 
-    The deals are fetched once, by this call, which fails if a listing breaks off.
+    The deals are fetched once, by this call, which fails if a listing breaks off. With
+    `paging.SNAPSHOT_COLUMNS` they can serve as the snapshot for the jobs in `plans.syncing`.
     """
     options = {"listings": ",".join(map(str, listings)), "page_size": page_size, "push_filters": True}
     with settings(spark, {"spark.sql.python.filterPushdown.enabled": True}):
-        return materialize(spark.read.format(register_crm(spark, client)).load(**options).where(where))
+        deals = spark.read.format(register_crm(spark, client)).schema(columns).load(**options)
+        return materialize(deals.where(where))
+
+
+def write_deals(
+    deals: DataFrame, client: CrmClient, warehouse: Warehouse, run_id: str | None = None, on_rejection: str = "fail"
+) -> None:
+    """Create one deal per row, with every column as a field, from no more tasks than the client has workers.
+
+    The rows get their idempotency keys in `sink_outbox`, so a task that runs again sends the same ones. So does
+    a new call after a failed one, given the same rows or `run_id`. A `run_id` that has succeeded sends nothing.
+    """
+    delivery = Delivery(warehouse, "sink", client)
+    label = run_id or delivery.label_for(deals)
+    if delivery.outcomes.has(label):
+        return
+    queued = delivery.enqueue(deals, label)
+    requests = queued.select(payload(deals.columns), idempotency_key()).toDF(*_REQUEST_COLUMNS)
+    writer = requests.coalesce(delivery.workers).write.format(register_crm(warehouse.spark, client))
+    writer.mode("append").save(on_rejection=on_rejection)
+    delivery.outcomes.append(queued.groupBy("delivery_id").count(), label)
 
 
 class DealReader(DataSourceReader):
     """Divides the listings among at most `workers` tasks, each of which follows its own cursors."""
 
-    def __init__(self, client: CrmClient, workers: int, options: Mapping[str, str]):
+    def __init__(self, client: CrmClient, workers: int, schema: StructType, options: Mapping[str, str]):
         self.client = client
+        self.schema = schema
         self.listings = options["listings"].split(",") if options.get("listings") else [None]
         self.workers = min(workers, len(self.listings))
         self.parameters = dict(parse_qsl(options.get("parameters", "")), limit=options.get("page_size", "500"))
@@ -99,10 +128,8 @@ class DealReader(DataSourceReader):
         connection = Connection(self.client, self.workers)
         for listing in partition.value:
             scope = {} if listing is None else {"listing_id": listing}
-            for page in follow_cursors(connection, {**scope, **self.parameters}):
-                deals = page.content.get("data")
-                if isinstance(deals, list):
-                    yield from (_typed(deal) for deal in deals if isinstance(deal, dict))
+            for deals in follow_cursors(connection, {**scope, **self.parameters}, self.client.pages, self.schema):
+                yield from deals
 
 
 class FilteringDealReader(DealReader):
@@ -116,7 +143,7 @@ class FilteringDealReader(DealReader):
         """Hand all filters back for Spark to check too, in case the service compares more loosely."""
         for condition in filters:
             if isinstance(condition, EqualTo):
-                self.parameters[_REMOTE_NAMES[condition.attribute[0]]] = condition.value
+                self.parameters[self.client.pages.remote_name(condition.attribute[0])] = condition.value
         return filters
 
 
@@ -127,35 +154,26 @@ class Rejections(WriterCommitMessage):
     count: int
 
 
-class DealWriter(DataSourceWriter):
-    """Creates one deal per row, with every column as a field. A task that runs again sends its rows again."""
+class DealWriter(DataSourceArrowWriter):
+    """Posts each `body` under its `idempotency_key`."""
 
     def __init__(self, client: CrmClient, workers: int, fail_on_rejection: bool):
         self.client = client
         self.workers = workers
         self.fail_on_rejection = fail_on_rejection
 
-    def write(self, iterator: Iterator[Row]) -> Rejections:
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> Rejections:
+        if TaskContext.get().partitionId() >= self.workers:
+            raise CrmError(f"more than {self.workers} partitions would overrun the request budget")
         connection = Connection(self.client, self.workers)
         rejected = 0
-        for row in iterator:
-            body = json.dumps(row.asDict(), ensure_ascii=False, separators=(",", ":"), default=str)
-            response, _ = connection.request("POST", DEALS_PATH, body=body, idempotency_key=str(uuid4()))
-            rejected += response.status not in self.client.success_codes
+        for batch in iterator:
+            for body, key in zip(*(batch[name].to_pylist() for name in _REQUEST_COLUMNS), strict=True):
+                response, _ = connection.request("POST", DEALS_PATH, body=body, idempotency_key=key)
+                rejected += response.status not in self.client.success_codes
         return Rejections(rejected)
 
     def commit(self, messages: list[Rejections]) -> None:
         rejected = sum(message.count for message in messages)
         if rejected and self.fail_on_rejection:
             raise CrmError(f"the CRM rejected {rejected} deals and accepted the others")
-
-
-def _typed(deal: dict) -> tuple:
-    def text(name: str) -> str | None:
-        return deal[name] if isinstance(deal.get(name), str) else None
-
-    def integer(name: str, bits: int) -> int | None:
-        fits = type(deal.get(name)) is int and -(2 ** (bits - 1)) <= deal[name] < 2 ** (bits - 1)
-        return deal[name] if fits else None
-
-    return integer("id", 64), text("title"), text("status"), integer("value", 32)

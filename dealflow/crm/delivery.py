@@ -13,14 +13,16 @@ from functools import partial
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from dealflow.crm.client import DEALS_PATH, Connection, CrmClient
+from dealflow.crm.tokens import OAuthTokens, with_fixed_token
 from dealflow.functions.deals import payload
-from dealflow.functions.json_fields import as_integer, member, with_json_object
+from dealflow.functions.json_fields import with_json_fields
+from dealflow.sources.scratch import materialize
 from dealflow.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -37,17 +39,22 @@ def worker_count(spark: SparkSession, client: CrmClient) -> int:
     return client.workers or spark.sparkContext.defaultParallelism
 
 
+def idempotency_key() -> Column:
+    """The key of a row in an outbox."""
+    return F.concat_ws("-", "delivery_id", "request_no")
+
+
 def with_created_id(answers: DataFrame, name: str) -> DataFrame:
     """Add the id that the CRM gave a deal according to `response`; null if that doesn't tell."""
-    parsed = with_json_object(answers, "_answer", F.col("response"))
-    return parsed.withColumn(name, as_integer(member("_answer", "data.id"))).drop("_answer")
+    parsed = with_json_fields(answers, "_answer", F.col("response"), "data struct<id: bigint>")
+    return parsed.withColumn(name, F.col("_answer.data.id")).drop("_answer")
 
 
 class Delivery:
     """The tables `NAME_outbox` and `NAME_outcomes` of a warehouse, and the client that links them."""
 
     def __init__(self, warehouse: Warehouse, name: str, client: CrmClient):
-        self.outbox = warehouse.table(f"{name}_outbox")
+        self.outbox = warehouse.partitioned_table(f"{name}_outbox", "wave")
         self.outcomes = warehouse.table(f"{name}_outcomes")
         self.client = client
         self.workers = worker_count(warehouse.spark, client)
@@ -66,45 +73,88 @@ class Delivery:
         An outcome is the row with `delivery_id`, `request_no`, `http_status`, `response`, `attempts` and
         `ok`. A rejection is an outcome like any other and stops nothing.
 
-        label: names this delivery, so that calling again finishes it instead of starting another.
+        label: names this delivery, so that calling again finishes it, and after that sends nothing. Without
+            one, an interrupted delivery of the same rows is finished, and otherwise a new one begins.
         body: the request body, by default the JSON of title, status and value.
         update_id: where this isn't null, the deal with that id is updated instead.
         in_order: a column that groups the rows and one that numbers each group from 1. A group's rows are
             sent one after another in that order, and only different groups run in parallel.
         """
-        label = label or uuid4().hex
-        queued = self.outbox.append(self._queue(rows, in_order), label)
+        label = label or self.label_for(rows)
+        queued = self.enqueue(rows, label, in_order)
         deal_id = F.lit(None) if update_id is None else update_id
-        requests = queued.withColumns(
-            {
-                "_method": F.when(deal_id.isNull(), "POST").otherwise("PATCH"),
-                "_path": F.concat_ws("/", F.lit(DEALS_PATH), deal_id.cast("string")),
-                "_body": payload() if body is None else body,
-                "_key": F.concat_ws("-", "delivery_id", "request_no"),
-            }
-        )
-        # The last wave goes by the delivery's own label, which thus shows that all of it is stored.
-        last_wave = queued.agg(F.max("wave")).first()[0] or 0
-        for wave in range(last_wave + 1):
-            answers = self._answers(requests.where(F.col("wave") == wave).drop("wave"), in_order)
-            self.outcomes.append(answers, label if wave == last_wave else f"{label}.wave-{wave}")
-            logger.info("%s: wave %d of %d is stored", self.outcomes.name, wave + 1, last_wave + 1)
-        return self.outcomes.read_labelled(label + "{,.wave-*}", answers.schema)
-
-    def _queue(self, rows: DataFrame, in_order: tuple[str, str] | None) -> DataFrame:
+        request = {
+            "_method": F.when(deal_id.isNull(), "POST").otherwise("PATCH"),
+            "_path": F.concat_ws("/", F.lit(DEALS_PATH), deal_id.cast("string")),
+            "_body": payload() if body is None else body,
+            "_key": idempotency_key(),
+        }
+        folders, all_waves = self.outbox.partition_folders(label), label + "{,.wave-*}"
+        stored = self.outcomes.labels(all_waves)
+
+        def open_waves() -> Iterator[tuple[DataFrame, str]]:
+            # The last wave goes by the delivery's own label, which thus shows that all of it is stored.
+            labels = [*(f"{label}.wave-{wave}" for wave in range(len(folders) - 1)), label]
+            for wave, wave_label in enumerate(labels):
+                if wave_label not in stored:
+                    due = queued.sparkSession.read.schema(queued.schema).parquet(folders[wave]) if folders else queued
+                    yield self._outcomes(due.drop("wave"), request, in_order), wave_label
+                    logger.info("%s: wave %d of %d is stored", self.outcomes.name, wave + 1, len(labels))
+
+        self.outcomes.append_each(open_waves())
+        return self.outcomes.read_labelled(all_waves, _with_answer(queued.drop("wave").schema).add("ok", "boolean"))
+
+    def interrupted(self) -> list[str]:
+        """The labels of the deliveries that were queued but not finished."""
+        return sorted(self.outbox.labels() - self.outcomes.labels())
+
+    def label_for(self, rows: DataFrame) -> str:
+        """The label of an interrupted delivery of exactly these rows, or else a new one."""
+        for label in self.interrupted():
+            if _fingerprint(self.outbox.read_labelled(label, rows.schema)) == _fingerprint(rows):
+                return label
+        return uuid4().hex
+
+    def enqueue(self, rows: DataFrame, label: str, in_order: tuple[str, str] | None = None) -> DataFrame:
+        """Store the rows with their keys and waves unless the label has been queued, and return what is stored."""
         spread = rows if in_order else rows.repartition(self.workers)
         place = F.col(in_order[1]) - 1 if in_order else F.col("request_no") % _IDS_PER_PARTITION
         ids = {"delivery_id": F.lit(uuid4().hex), "request_no": F.monotonically_increasing_id()}
-        return spread.withColumns(ids).withColumn("wave", F.floor(place / self.client.wave_size))
-
-    def _answers(self, requests: DataFrame, in_order: tuple[str, str] | None) -> DataFrame:
+        numbered = spread.withColumns(ids).withColumn("wave", F.floor(place / self.client.wave_size))
+        return self.outbox.append(numbered, label)
+
+    def _outcomes(self, due: DataFrame, request: dict[str, Column], in_order: tuple[str, str] | None) -> DataFrame:
+        """OAuth tokens are renewed here rather than in each task: once per expiry, and for all later waves."""
+        tokens, ask = self.client.tokens, partial(self._answers, request=request, in_order=in_order)
+        if not (isinstance(tokens, OAuthTokens) and self.client.renew_tokens):
+            return ask(due, self.client)
+        token, turned_away = tokens(None), F.col("http_status").eqNullSafe(401)
+        first = materialize(ask(due, with_fixed_token(self.client, token)))
+        if first.where(turned_away).isEmpty():
+            return first
+        again = first.where(turned_away).select(*due.columns, F.col("attempts").alias("_earlier"))
+        second = ask(again, with_fixed_token(self.client, tokens(token)))
+        second = second.withColumn("attempts", F.col("attempts") + F.col("_earlier")).drop("_earlier")
+        return first.where(~turned_away).unionByName(second)
+
+    def _answers(
+        self, due: DataFrame, client: CrmClient, request: dict[str, Column], in_order: tuple[str, str] | None
+    ) -> DataFrame:
+        requests = due.withColumns(request)
         if in_order:
             requests = requests.repartition(self.workers, in_order[0]).sortWithinPartitions(*in_order)
         else:
             requests = requests.coalesce(self.workers)
-        schema = StructType([*requests.drop(*_REQUEST_COLUMNS).schema, *from_arrow_schema(_ANSWER)])
-        answered = requests.mapInArrow(partial(_send_batches, self.client, self.workers), schema)
-        return answered.withColumn("ok", F.col("http_status").isin(*self.client.success_codes).eqNullSafe(True))
+        answered = requests.mapInArrow(partial(_send_batches, client, self.workers), _with_answer(due.schema))
+        return answered.withColumn("ok", F.col("http_status").isin(*client.success_codes).eqNullSafe(True))
+
+
+def _with_answer(schema: StructType) -> StructType:
+    return StructType([*schema, *from_arrow_schema(_ANSWER)])
+
+
+def _fingerprint(rows: DataFrame) -> Row:
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()
 
 
 def _send_batches(client: CrmClient, workers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

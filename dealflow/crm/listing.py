@@ -7,60 +7,55 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from dealflow.crm.client import Connection, CrmClient
 from dealflow.crm.delivery import worker_count
-from dealflow.crm.paging import BrokenListing, follow_cursors
+from dealflow.crm.paging import DEAL_COLUMNS, BrokenListing, follow_cursors
+from dealflow.crm.tokens import for_long_tasks
 from dealflow.operators.skew import salted_join
-from dealflow.sources.listing_pages import open_pages, page_deals
 from dealflow.sources.scratch import materialize
 from dealflow.sources.warehouse import Warehouse
 
-LISTING_SCHEMA = (
-    "listing_id bigint, complete boolean, page_no int, deal_id bigint, title string, status string, value int"
-)
+_DEALS_PER_BATCH = 4096
 
-_PAGE = pa.schema({"listing_id": pa.int64(), "page_no": pa.int32(), "body": pa.string(), "failure": pa.string()})
-_PAGES_PER_BATCH = 256
 
-
-def list_deals(listings: DataFrame, client: CrmClient, warehouse: Warehouse) -> DataFrame:
-    """The deals of every `listing_id`, in the columns of `LISTING_SCHEMA`.
+def list_deals(listings: DataFrame, client: CrmClient, warehouse: Warehouse, columns: str = DEAL_COLUMNS) -> DataFrame:
+    """The deals of every `listing_id`, with `complete`, their `page_no` and the `columns`, given as DDL.
 
     A listing that breaks off gives one row with `complete` false and none of its deals, so that a part is
     never taken for the whole. All that was fetched, and why a listing failed, is kept in `fetched_deals`;
     reading the result makes no request.
     """
-    workers = worker_count(warehouse.spark, client)
+    workers, deal = worker_count(warehouse.spark, client), StructType.fromDDL(columns)
+    schema = StructType.fromDDL("listing_id bigint, page_no int, failure string").add("deal", deal)
     wanted = listings.select("listing_id").distinct().repartitionByRange(workers, "listing_id")
-    fetch = partial(_fetch_listings, client, workers)
-    pages = wanted.sortWithinPartitions("listing_id").mapInArrow(fetch, from_arrow_schema(_PAGE))
-    opened = open_pages(pages.withColumn("http_status", F.lit(200)))
-    failure = F.coalesce("failure", "problem").alias("failure")
-    fetched = warehouse.table("fetched_deals").replace(page_deals(opened, "listing_id", "page_no", failure, outer=True))
+    fetch = partial(_fetch_listings, for_long_tasks(client), workers, schema)
+    rows = wanted.sortWithinPartitions("listing_id").mapInArrow(fetch, schema)
+    fetched = warehouse.table("fetched_deals").replace(rows.select("listing_id", "page_no", "failure", "deal.*"))
 
-    failed = materialize(fetched.where(F.col("failure").isNotNull()).select("listing_id").distinct())
-    whole = salted_join(fetched.where(F.col("deal_no") > 0), failed, "listing_id", "left_anti")
+    failed = materialize(fetched.where(F.col("failure").isNotNull()).select("listing_id"))
     return (
-        whole.withColumn("complete", F.lit(True))
+        salted_join(fetched, failed, "listing_id", "left_anti")
+        .select("listing_id", F.lit(True).alias("complete"), "page_no", *deal.names)
         .unionByName(failed.withColumn("complete", F.lit(False)), allowMissingColumns=True)
-        .to(StructType.fromDDL(LISTING_SCHEMA))
     )
 
 
-def _fetch_listings(client: CrmClient, workers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch_listings(
+    client: CrmClient, workers: int, schema: StructType, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     connection = Connection(client, workers)
-    listing_ids = (listing_id for batch in batches for listing_id in batch["listing_id"].to_pylist())
-    pages = (page for listing_id in listing_ids for page in _pages_of(connection, listing_id))
-    while some := list(islice(pages, _PAGES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, _PAGE)
-
 
-def _pages_of(connection: Connection, listing_id: int) -> Iterator[dict]:
-    try:
-        for page_no, page in enumerate(follow_cursors(connection, {"listing_id": listing_id}), start=1):
-            yield {"listing_id": listing_id, "page_no": page_no, "body": page.body}
-    except BrokenListing as error:
-        yield {"listing_id": listing_id, "failure": str(error)}
+    def rows_of(listing_id: int) -> Iterator[tuple]:
+        pages = follow_cursors(connection, {"listing_id": listing_id}, client.pages, schema["deal"].dataType)
+        try:
+            for page_no, deals in enumerate(pages, start=1):
+                yield from ((listing_id, page_no, None, deal) for deal in deals)
+        except BrokenListing as error:
+            yield listing_id, None, str(error), None
+
+    rows = (row for batch in batches for listing_id in batch["listing_id"].to_pylist() for row in rows_of(listing_id))
+    while some := list(islice(rows, _DEALS_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, to_arrow_type(schema)))

@@ -1,49 +1,47 @@
 """Following the cursors of one listing. Each page names the next, so a listing is read by one task."""
 
-import json
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
 
-from dealflow.crm.client import DEALS_PATH, Connection, CrmError
+from pyspark.sql.types import ArrayType, StructField, StructType
 
+from dealflow.crm.client import DEALS_PATH, Connection, CrmError, PageFormat
+from dealflow.functions.json_values import parse_object, reader_of
 
-class BrokenListing(CrmError):
-    """A listing could not be read to its end."""
-
+# The columns that a listing gives by default, and those that it needs to serve as a snapshot for syncing.
+DEAL_COLUMNS = "deal_id bigint, title string, status string, value int"
+SNAPSHOT_COLUMNS = "deal_id bigint, order_id bigint, title string, status string, value int"
 
-class Page(NamedTuple):
-    """A readable page, as text and decoded."""
 
-    body: str
-    content: dict
+class BrokenListing(CrmError):
+    """A listing could not be read to its end."""
 
 
-def follow_cursors(connection: Connection, parameters: Mapping[str, object]) -> Iterator[Page]:
-    """Yield a listing's pages, sending `parameters` with every request. Raises rather than end early."""
-    requested = set()
+def follow_cursors(
+    connection: Connection, parameters: Mapping[str, object], pages: PageFormat, columns: StructType
+) -> Iterator[list[tuple]]:
+    """Yield the typed deals of each page, sending `parameters` with every request. Raises rather than end early."""
+    remote_fields = [StructField(pages.remote_name(column.name), column.dataType) for column in columns]
+    read_deals, requested = reader_of(ArrayType(StructType(remote_fields))), set()
     page = _fetch(connection, parameters)
-    yield page
-    while isinstance(cursor := page.content.get("next_cursor"), str):
+    yield read_deals(_at(page, pages.deals_path)) or []
+    while isinstance(cursor := _at(page, pages.cursor_path), str):
         if cursor in requested:
             raise BrokenListing("the cursors form a loop")
         requested.add(cursor)
         page = _fetch(connection, {**parameters, "cursor": cursor})
-        yield page
+        yield read_deals(_at(page, pages.deals_path)) or []
 
 
-def _fetch(connection: Connection, parameters: Mapping[str, object]) -> Page:
+def _fetch(connection: Connection, parameters: Mapping[str, object]) -> dict:
     response, _ = connection.request("GET", DEALS_PATH, parameters)
     if response.status != 200:
         raise BrokenListing(f"a page was answered with status {response.status}")
-    try:
-        content = json.loads(response.body or "", parse_constant=_not_json)
-    except (ValueError, RecursionError):
-        content = None
-    if not isinstance(content, dict):
+    if (page := parse_object(response.body)) is None:
         raise BrokenListing("a page is not a JSON object")
-    return Page(response.body, content)
+    return page
 
 
-def _not_json(word: str) -> None:
-    """Python would accept NaN and Infinity, which JSON doesn't have."""
-    raise ValueError(word)
+def _at(value: object, path: str) -> object:
+    for name in path.split("."):
+        value = value.get(name) if isinstance(value, dict) else None
+    return value

@@ -1,11 +1,12 @@
-"""Token providers. Each task keeps its token in memory, so executors share no credential file."""
+"""Token providers. Tokens reach tasks in memory, so executors share no credential file."""
 
 import json
 from base64 import b64encode
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 from urllib.parse import urlencode
 
-from dealflow.crm.client import CrmError, Request, Transport
+from dealflow.crm.client import CrmClient, CrmError, Request, Transport
 
 
 @dataclass(frozen=True)
@@ -43,15 +44,48 @@ class OAuthApp:
         return json.loads(response.body)
 
 
-@dataclass(frozen=True)
+@dataclass
 class OAuthTokens:
-    """Starts from a known access token, if any, and gets new ones with a reusable refresh token."""
+    """The latest tokens of an OAuth app. `keep` is told of each renewal, but only where the job was started.
+
+    A service that answers with another refresh token is taken to accept each just once: see `for_long_tasks`.
+    """
 
     app: OAuthApp
     refresh_token: str = field(repr=False)
     access_token: str | None = field(default=None, repr=False)
+    single_use: bool = False
+    keep: Callable[["OAuthTokens"], None] | None = field(default=None, repr=False)
 
     def __call__(self, rejected: str | None) -> str:
-        if rejected is None and self.access_token:
-            return self.access_token
-        return self.app.refresh(self.refresh_token)["access_token"]
+        if not self.access_token or rejected == self.access_token:
+            self.renew()
+        return self.access_token
+
+    def __getstate__(self) -> dict:
+        return {**vars(self), "keep": None}
+
+    def renew(self) -> None:
+        """Trade in the refresh token."""
+        granted = self.app.refresh(self.refresh_token)
+        following = granted.get("refresh_token", self.refresh_token)
+        self.single_use |= following != self.refresh_token
+        self.access_token, self.refresh_token = granted["access_token"], following
+        if self.keep:
+            self.keep(self)
+
+
+def with_fixed_token(client: CrmClient, token: str) -> CrmClient:
+    """The client with one token and no means of getting another."""
+    return replace(client, tokens=FixedToken(token), renew_tokens=False)
+
+
+def for_long_tasks(client: CrmClient) -> CrmClient:
+    """The client for tasks that cannot pause for a renewal, such as listings, and so do their own.
+
+    A task must not spend a single-use refresh token, whose successor would be lost. It gets a fresh access token.
+    """
+    if not (isinstance(client.tokens, OAuthTokens) and client.tokens.single_use and client.renew_tokens):
+        return client
+    client.tokens.renew()
+    return with_fixed_token(client, client.tokens.access_token)

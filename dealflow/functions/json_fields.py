@@ -1,36 +1,66 @@
-"""Strict reading of JSON answers, through Spark's variant type."""
+"""Strict reading of JSON answers into typed columns.
 
+Spark's variant parser reads nearly all of them. It refuses valid texts that repeat a key, nest very deeply or
+hold a huge string, so what it refuses gets a second reading in Python. No session setting changes the result.
+"""
+
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from dealflow.functions.evaluation import evaluated_once
+from dealflow.functions.json_values import parse_object, reader_of
+
 
+def with_json_fields(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add a struct of the `fields`, given as DDL, which is null unless the text is one complete JSON object.
 
-def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the text as a variant column, which is null unless the text is exactly one complete JSON object.
+    A field is null if it is absent or of another type: a fraction or a number in quotes is no integer. A list
+    keeps only the entries of its type.
 
     Spark stops reading after the first value and would overlook whatever trails it. The text is therefore
-    read as the head of a list that must go on with the text's own checksum. An object that repeats a key
-    is read only under `spark.sql.variant.allowDuplicateKeys`, which `build_session` sets.
+    read as the head of a list that must go on with the text's own checksum.
     """
-    checksum, parsed = F.xxhash64(text), F.col("_list")
+    schema, checksum, parsed = StructType.fromDDL(fields), F.xxhash64(text), F.col("_list")
     wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    whole = F.when(F.try_variant_get(parsed, "$[1]", "bigint") == checksum, F.variant_get(parsed, "$[0]", "variant"))
-    listed = rows.withColumn("_list", F.when(is_object, F.try_parse_json(wrapped)))
-    return listed.withColumn(name, evaluated_once(whole)).drop("_list")
+    is_whole = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
+    shaped = F.when(is_whole, F.try_variant_get(parsed, "$[0]", _with_variant_leaves(schema).simpleString()))
+    first_reading = (
+        rows.withColumn("_list", F.when(is_object, F.try_parse_json(wrapped)))
+        .withColumn("_shaped", evaluated_once(shaped))
+        .withColumn("_read", evaluated_once(_typed(F.col("_shaped"), schema)))
+    )
+    refused = F.when(F.col("_read").isNull() & is_object, text)
+    both = F.coalesce("_read", _python_reader(schema)(refused))
+    return first_reading.withColumn(name, evaluated_once(both)).drop("_list", "_shaped", "_read")
+
+
+def _with_variant_leaves(data_type: DataType) -> DataType:
+    """Spark's own casts would turn numbers into text and back, so single values stay variants at first."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, _with_variant_leaves(field.dataType)) for field in data_type])
+    return ArrayType(_with_variant_leaves(data_type.elementType)) if isinstance(data_type, ArrayType) else VariantType()
 
 
-def member(value: Column | str, path: str) -> Column:
-    """The variant at a dotted path inside another, or null."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+def _typed(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        fields = (_typed(value[field.name], field.dataType).alias(field.name) for field in data_type)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(data_type, ArrayType):
+        return F.array_compact(F.transform(value, lambda entry: _typed(entry, data_type.elementType)))
+    json_type = "STRING" if isinstance(data_type, StringType) else "BIGINT"
+    return F.when(F.schema_of_variant(value) == json_type, value.try_cast(data_type))
 
 
-def as_text(value: Column) -> Column:
-    """A variant's string; null for every other JSON type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def _python_reader(schema: StructType) -> Callable[[Column], Column]:
+    read, arrow_type = reader_of(schema), to_arrow_type(schema)
 
+    def second_reading(texts: pa.Array) -> pa.Array:
+        return pa.array([text and read(parse_object(text)) for text in texts.to_pylist()], arrow_type)
 
-def as_integer(value: Column, data_type: str = "bigint") -> Column:
-    """A variant's integer if it fits the type; null for fractions and for numbers in quotes."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
+    return F.arrow_udf(second_reading, schema)

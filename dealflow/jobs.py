@@ -1,4 +1,4 @@
-"""The jobs that need only a session and the folder of the input tables, for `dealflow run`."""
+"""The jobs that work on the folder of the input tables, for `dealflow run`."""
 
 from dealflow.plans import (
     audits,
@@ -39,8 +39,7 @@ JOBS = (
     exports.split_deal_lines,
     loading.load_deal_files_in_order,
     loading.resume_deal_load,
-    loading.publish_reauth,
-    loading.publish_rate_limited,
+    loading.publish_lines,
     syncing.publish_valid_deals,
     syncing.publish_missing_deals,
     syncing.upsert_remote_deals,

@@ -10,11 +10,11 @@ from datetime import datetime, timezone
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from dealflow.crm.client import CrmClient
 from dealflow.crm.delivery import Delivery
-from dealflow.crm.sandbox import sandbox_client
 from dealflow.functions.deals import DEFAULT_RULES, DealRules
 from dealflow.plans.marts import build_models, to_deals
 from dealflow.plans.quality import check_models
@@ -39,14 +39,18 @@ class SyncResult(NamedTuple):
 
 
 class StageLog:
-    """The table `sync_stages`, which holds one row for each stage that the latest run has been through."""
+    """The table `sync_stages`, which holds one row for each stage that the latest run has been through.
 
-    def __init__(self, warehouse: Warehouse, run_id: str):
+    Without a `run_id` it goes on with an interrupted run, whatever day that began, or else names today's.
+    """
+
+    def __init__(self, warehouse: Warehouse, run_id: str | None = None):
         self._table = warehouse.table("sync_stages")
-        self._run_id = run_id
         self._lock = Lock()
         stored = self._table.read().collect() if self._table.exists() else []
-        resumable = all(row.run_id == run_id and row.state == "done" for row in stored)
+        interrupted = stored and all(row.stage != "publish" for row in stored)
+        self.run_id = run_id or (stored[0].run_id if interrupted else _today())
+        resumable = all(row.run_id == self.run_id and row.state == "done" for row in stored)
         self._states = {row.stage: (row.state, row.row_count) for row in stored if resumable}
         if not resumable:
             # The earlier run's tables are about to be replaced, so it must not be resumed from them later.
@@ -56,29 +60,33 @@ class StageLog:
         """Whether this run has finished the stage."""
         return stage in self._states and self._states[stage][0] == "done"
 
+    def row_count(self, stage: str) -> int:
+        """The rows of a recorded stage."""
+        return self._states[stage][1]
+
     def record(self, states: dict[str, tuple[str, int]]) -> None:
         """Store the state and row count of some stages."""
         with self._lock:
             self._states.update(states)
             self._table.replace(self.rows().coalesce(1))
         for stage, (state, row_count) in states.items():
-            logger.info("run %s: %s %s (%d)", self._run_id, stage, state, row_count)
+            logger.info("run %s: %s %s (%d)", self.run_id, stage, state, row_count)
 
     def rows(self) -> DataFrame:
         """The stages recorded so far."""
-        rows = [(self._run_id, stage, *outcome) for stage, outcome in self._states.items()]
+        rows = [(self.run_id, stage, *outcome) for stage, outcome in self._states.items()]
         return literal_table(self._table.spark, rows, _STAGE_SCHEMA)
 
 
 class DailySync:
-    """One run of the sync. `run_id` names it and is today's UTC date by default."""
+    """One run of the sync. `run_id` names it: by default an interrupted run, or else today's UTC date."""
 
     def __init__(
         self, warehouse: Warehouse, client: CrmClient, run_id: str | None = None, rules: DealRules = DEFAULT_RULES
     ):
         self.warehouse = warehouse
         self.client = client
-        self.run_id = run_id or datetime.now(timezone.utc).date().isoformat()
+        self.run_id = run_id
         self.rules = rules
 
     def from_files(self, folder: str) -> SyncResult:
@@ -110,8 +118,9 @@ class DailySync:
             table = self.warehouse.table(name)
             if log.is_done(name):
                 return table.read()
-            stored = table.replace(rows)
-            log.record({name: ("done", stored.count())})
+            written = Observation()
+            stored = table.replace(rows.observe(written, F.count("*").alias("rows")))
+            log.record({name: ("done", written.get["rows"])})
             return stored
 
         result = check_models(build_models(staging, self.rules, store), self.warehouse, self.rules)
@@ -123,20 +132,22 @@ class DailySync:
     def _export(self, log: StageLog) -> DataFrame:
         export = DealExport(self.warehouse)
         if not log.is_done("export"):
-            records = export.write(to_deals(self.warehouse.table("deal_mart").read()))
-            log.record({"export": ("done", records.count())})
+            export.write(to_deals(self.warehouse.table("deal_mart").read()))
+            log.record({"export": ("done", log.row_count("deal_mart"))})
         return export.read()
 
     def _publish(self, records: DataFrame, log: StageLog) -> DataFrame:
-        outcomes = Delivery(self.warehouse, "daily", self.client).send(records, label=self.run_id)
+        outcomes = Delivery(self.warehouse, "daily", self.client).send(records, label=log.run_id)
         if not log.is_done("publish"):
-            log.record({"publish": ("done", outcomes.count())})
+            log.record({"publish": ("done", log.row_count("export"))})
         return outcomes
 
 
-def daily_sync_gate(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, client: CrmClient | None = None
-) -> DataFrame:
+def _today() -> str:
+    return datetime.now(timezone.utc).date().isoformat()
+
+
+def daily_sync_gate(spark: SparkSession, data_dir: str, client: CrmClient, warehouse: str | None = None) -> DataFrame:
     """Run the daily sync on the staging tables as they are, and report how far each stage got."""
-    sync = DailySync(Warehouse(spark, warehouse), client or sandbox_client())
+    sync = DailySync(Warehouse(spark, warehouse), client)
     return sync.from_staging(read_staging(spark, data_dir)).stages

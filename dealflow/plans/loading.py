@@ -1,29 +1,26 @@
 """Loading hand-off lines into the CRM. Identical lines are different orders, so all are sent.
 
-Without a `client`, the entry points at the end rehearse against the sandbox.
+A load that was stopped goes on under its earlier idempotency keys when it is started again on the same lines.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.crm.client import CrmClient, RetryPolicy
+from dealflow.crm.client import CrmClient
 from dealflow.crm.delivery import Delivery
-from dealflow.crm.sandbox import Congested, ExpiringTokens, sandbox_client
 from dealflow.functions.deals import DEAL_FIELDS
 from dealflow.functions.text import is_blank
 from dealflow.operators.sequences import Sequences
 from dealflow.operators.skew import salted_join
-from dealflow.session import concurrently
+from dealflow.session import cached, concurrently
 from dealflow.sources.csv_lines import read_lines
-from dealflow.sources.deal_files import malformed_lines, well_formed_deals
+from dealflow.sources.deal_files import DealExport, malformed_lines, parse_deal_lines, well_formed_deals
 from dealflow.sources.inputs import read_table
 from dealflow.sources.scratch import materialize
 from dealflow.sources.warehouse import Warehouse
 
-# A rehearsal answers at once, so its budget and its waits are far tighter than a real service's.
-_REHEARSAL_REQUESTS_PER_CORE = 25_000
-_REHEARSAL_RETRY = RetryPolicy(retries=5, first_wait=0.001)
-
 
 def load_lines(
     lines: DataFrame, client: CrmClient, warehouse: Warehouse, name: str = "load", label: str | None = None
@@ -31,23 +28,33 @@ def load_lines(
     """Create a deal from each well-formed line and return the outcomes, as added to `NAME_outcomes`.
 
     Malformed lines are added to `NAME_quarantine` and blank ones are skipped. Without a `label`, loading
-    the same lines again sends them again.
+    the same lines again after a finished load sends them again.
     """
-    _, outcomes = concurrently(
-        warehouse.spark,
-        lambda: warehouse.table(f"{name}_quarantine").append(malformed_lines(lines), label),
-        lambda: Delivery(warehouse, name, client).send(well_formed_deals(lines), label=label),
-    )
+    with cached(parse_deal_lines(lines.where(~is_blank("line")))) as parsed:
+        deals, malformed = parsed.where("well_formed"), parsed.where("NOT well_formed")
+        _, outcomes = concurrently(
+            warehouse.spark,
+            lambda: warehouse.table(f"{name}_quarantine").append(malformed.select(*lines.columns), label),
+            lambda: Delivery(warehouse, name, client).send(deals.drop("line", "well_formed"), label=label),
+        )
     return outcomes
 
 
 def load_files(path: str, client: CrmClient, warehouse: Warehouse, label: str | None = None) -> DataFrame:
-    """Load a hand-off file, or all files in a folder, and tell how each deal fared."""
-    outcomes = load_lines(read_lines(warehouse.spark, path), client, warehouse, label=label)
+    """Load a hand-off file, or all files below a folder, and tell how each deal fared.
+
+    Given a warehouse's `deal_export`, this loads the current export, with any line breaks in its titles.
+    """
+    export = DealExport.at(warehouse.spark, path)
+    if export.was_begun():
+        records = export.read().select("_metadata.file_name", *DEAL_FIELDS)
+        outcomes = Delivery(warehouse, "load", client).send(records, label=label)
+    else:
+        outcomes = load_lines(read_lines(warehouse.spark, path), client, warehouse, label=label)
     return outcomes.select("file_name", *DEAL_FIELDS, "http_status", "ok", "response")
 
 
-def load_strictly(lines: DataFrame, client: CrmClient, warehouse: Warehouse) -> DataFrame:
+def load_strictly(lines: DataFrame, client: CrmClient, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Send each file's lines in `line_id` order, and stop that file at its first malformed line.
 
     Every line gets a `state` in `strict_load_lines`: loaded, failed, blank, malformed or not_reached.
@@ -63,17 +70,21 @@ def load_strictly(lines: DataFrame, client: CrmClient, warehouse: Warehouse) ->
     marked = salted_join(lines, stops, "file_name").withColumn("state", held_back)
     due = well_formed_deals(marked.where(F.col("state").isNull()).select(*lines.columns))
     due = Sequences(lines, ["file_name"], ["line_id"]).numbered(due, "send_no")
-    sent = Delivery(warehouse, "strict_load", client).send(due, in_order=("file_name", "send_no"))
+    sent = Delivery(warehouse, "strict_load", client).send(due, label=run_id, in_order=("file_name", "send_no"))
     states = sent.select(
         "line_id", "file_name", F.when(F.col("ok"), "loaded").otherwise("failed").alias("state"), "send_no"
     )
     unsent = marked.where(F.col("state").isNotNull()).select("line_id", "file_name", "state")
-    return warehouse.table("strict_load_lines").append(states.unionByName(unsent, allowMissingColumns=True))
+    return warehouse.table("strict_load_lines").append(states.unionByName(unsent, allowMissingColumns=True), run_id)
 
 
 def resume_load(lines: DataFrame, log: DataFrame, client: CrmClient, warehouse: Warehouse) -> DataFrame:
-    """Send the well-formed lines that neither the request log nor an earlier resumption shows as loaded."""
+    """Send the well-formed lines that neither the request log nor an earlier resumption shows as loaded.
+
+    A resumption that was itself stopped is finished first, and its lines are not tried a second time in this call.
+    """
     delivery = Delivery(warehouse, "resumed_load", client)
+    finished = [delivery.send(delivery.outbox.read_labelled(label), label=label) for label in delivery.interrupted()]
     history = log.groupBy("line_id").agg(
         F.count_distinct("request_id").alias("earlier_requests"),
         F.count_if(F.col("http_status").isin(*client.success_codes)).alias("successes"),
@@ -86,43 +97,29 @@ def resume_load(lines: DataFrame, log: DataFrame, client: CrmClient, warehouse:
     )
     if delivery.outcomes.exists():
         open_lines = open_lines.join(delivery.outcomes.read().where("ok"), "line_id", "left_anti")
-    outcomes = delivery.send(well_formed_deals(open_lines))
+    for outcomes in finished:
+        open_lines = open_lines.join(outcomes, "line_id", "left_anti")
+    outcomes = reduce(DataFrame.unionByName, finished, delivery.send(well_formed_deals(open_lines)))
     return outcomes.select("line_id", *DEAL_FIELDS, "earlier_requests", "http_status", "ok")
 
 
-def _attempts_per_line(lines: DataFrame, client: CrmClient, warehouse: Warehouse) -> DataFrame:
-    outcomes = Delivery(warehouse, "line_load", client).send(well_formed_deals(lines.select("line_id", "line")))
-    return outcomes.select("line_id", "attempts", "http_status", "ok")
-
-
 def load_deal_files_in_order(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, client: CrmClient | None = None
+    spark: SparkSession, data_dir: str, client: CrmClient, warehouse: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Load the hand-off files strictly, leaving the deals before a file's first bad line published."""
-    lines = read_table(spark, data_dir, "deal_lines")
-    return load_strictly(lines, client or sandbox_client(), Warehouse(spark, warehouse))
+    return load_strictly(read_table(spark, data_dir, "deal_lines"), client, Warehouse(spark, warehouse), run_id)
 
 
-def resume_deal_load(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, client: CrmClient | None = None
-) -> DataFrame:
+def resume_deal_load(spark: SparkSession, data_dir: str, client: CrmClient, warehouse: str | None = None) -> DataFrame:
     """Finish the loads that stopped or partly failed, without sending a loaded line again."""
     lines, log = (read_table(spark, data_dir, name) for name in ("deal_lines", "publish_log"))
-    return resume_load(lines, log, client or sandbox_client(), Warehouse(spark, warehouse))
+    return resume_load(lines, log, client, Warehouse(spark, warehouse))
 
 
-def publish_reauth(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, client: CrmClient | None = None
+def publish_lines(
+    spark: SparkSession, data_dir: str, client: CrmClient, warehouse: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Publish the hand-off lines through token expiry, and report the attempts that each took."""
-    lines = read_table(spark, data_dir, "deal_lines")
-    return _attempts_per_line(lines, client or sandbox_client(ExpiringTokens()), Warehouse(spark, warehouse))
-
-
-def publish_rate_limited(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, client: CrmClient | None = None
-) -> DataFrame:
-    """Publish the hand-off lines within one request budget, retrying when throttled or timed out."""
-    budget = _REHEARSAL_REQUESTS_PER_CORE * spark.sparkContext.defaultParallelism
-    client = client or sandbox_client(Congested(), retry=_REHEARSAL_RETRY, requests_per_second=budget)
-    return _attempts_per_line(read_table(spark, data_dir, "deal_lines"), client, Warehouse(spark, warehouse))
+    """Publish the hand-off lines within the client's budget, through expiry and throttling, and count attempts."""
+    deals = well_formed_deals(read_table(spark, data_dir, "deal_lines").select("line_id", "line"))
+    outcomes = Delivery(Warehouse(spark, warehouse), "line_load", client).send(deals, label=run_id)
+    return outcomes.select("line_id", "attempts", "http_status", "ok")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dealflow.crm.delivery import with_created_id
 from dealflow.functions.dates import shifted, utc_date
-from dealflow.functions.json_fields import as_text, member, with_json_object
+from dealflow.functions.json_fields import with_json_fields
 from dealflow.operators.quantiles import exact_percentiles
 from dealflow.operators.sequences import Sequences
 from dealflow.operators.skew import salted_join, with_match_flag
@@ -49,8 +49,8 @@ def failure_reasons(log: DataFrame) -> DataFrame:
     """Failed requests by status and error message, with how many of their lines never got loaded."""
     failed = log.where(~_succeeded())
     lines = (
-        with_json_object(failed, "answer", F.col("response"))
-        .select(*_SEND_ORDER, "line_id", "http_status", as_text(member("answer", "error")).alias("reason"))
+        with_json_fields(failed, "answer", F.col("response"), "error string")
+        .select(*_SEND_ORDER, "line_id", "http_status", F.col("answer.error").alias("reason"))
         .distinct()
         .groupBy("line_id", "reason", "http_status")
         .agg(F.count("*").alias("requests"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))

@@ -1,7 +1,4 @@
-"""Publishing the mart selectively: only valid deals, only missing ones, or only what differs.
-
-Without a `client`, the entry points at the end rehearse against the sandbox.
-"""
+"""Publishing the mart selectively: only valid deals, only missing ones, or only what differs."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -12,7 +9,6 @@ from pyspark.sql import functions as F
 
 from dealflow.crm.client import CrmClient
 from dealflow.crm.delivery import Delivery, with_created_id
-from dealflow.crm.sandbox import accepting, sandbox_client
 from dealflow.functions.deals import DEAL_FIELDS, payload
 from dealflow.operators.checks import repeated_values
 from dealflow.operators.skew import repeat_rows, salted_join, with_match_flag
@@ -45,14 +41,14 @@ def with_reasons(deals: DataFrame) -> DataFrame:
     return flagged.select(*_KEYED_FIELDS, F.nullif(reasons, F.lit("")).alias("reasons"))
 
 
-def publish_valid(deals: DataFrame, client: CrmClient, warehouse: Warehouse) -> DataFrame:
+def publish_valid(deals: DataFrame, client: CrmClient, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Send the valid deals and put the others in `deal_quarantine`. Returns both kinds."""
     checked = with_reasons(materialize(deals))
     valid = F.col("reasons").isNull()
     barred, sent = concurrently(
         warehouse.spark,
         lambda: warehouse.table("deal_quarantine").replace(checked.where(~valid)),
-        lambda: Delivery(warehouse, "valid_deals", client).send(checked.where(valid).drop("reasons")),
+        lambda: Delivery(warehouse, "valid_deals", client).send(checked.where(valid).drop("reasons"), label=run_id),
     )
     return barred.unionByName(sent.select(*_KEYED_FIELDS, "http_status"), allowMissingColumns=True)
 
@@ -148,24 +144,24 @@ def _with_repeated(deals: DataFrame) -> DataFrame:
 
 
 def publish_valid_deals(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, client: CrmClient | None = None
+    spark: SparkSession, data_dir: str, client: CrmClient, warehouse: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Publish the sound deals and quarantine the rest with their reasons, instead of blocking them all."""
     deals = staged_deals(spark, data_dir, "customer_id", "known_customer")
-    return publish_valid(deals, client or sandbox_client(), Warehouse(spark, warehouse))
+    return publish_valid(deals, client, Warehouse(spark, warehouse), run_id)
 
 
 def publish_missing_deals(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, client: CrmClient | None = None
+    spark: SparkSession, data_dir: str, client: CrmClient, warehouse: str | None = None
 ) -> DataFrame:
     """Make the daily reload repeatable without an order key, by creating only what the CRM lacks."""
     deals, snapshot = staged_deals(spark, data_dir), read_table(spark, data_dir, "crm_deals")
-    return publish_missing(deals, snapshot, client or sandbox_client(accepting), Warehouse(spark, warehouse))
+    return publish_missing(deals, snapshot, client, Warehouse(spark, warehouse))
 
 
 def upsert_remote_deals(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, client: CrmClient | None = None
+    spark: SparkSession, data_dir: str, client: CrmClient, warehouse: str | None = None
 ) -> DataFrame:
     """Keep the CRM in step by order id: create what is missing and update what differs."""
     deals, snapshot = staged_deals(spark, data_dir), read_table(spark, data_dir, "crm_deals")
-    return upsert_deals(deals, snapshot, client or sandbox_client(accepting), Warehouse(spark, warehouse))
+    return upsert_deals(deals, snapshot, client, Warehouse(spark, warehouse))

@@ -1,31 +1,52 @@
 """CSV files read line by line, so that a broken line never swallows its neighbours."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
 from dealflow.functions.csv_fields import split_record, typed
 from dealflow.functions.evaluation import evaluated_once
-from dealflow.session import settings
+from dealflow.sources.scratch import locate
+from dealflow.sources.warehouse import Table
+
+logger = logging.getLogger(__name__)
+
+# How Spark names the folder for an empty value.
+_EMPTY_LABEL = "__HIVE_DEFAULT_PARTITION__"
+_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
 
-def read_lines(spark: SparkSession, path: str, stream: DataStreamReader | None = None) -> DataFrame:
-    """The `file_name` and `line` of every line in a file or folder, as a table or through a `stream` reader.
+def read_lines(
+    spark: SparkSession, path: str, stream: DataStreamReader | None = None, labels: Sequence[str] = ()
+) -> DataFrame:
+    """The `file_name` and `line` of every line in a file or below a folder, as a table or through a `stream` reader.
 
-    Folders called `KEY=VALUE` add text columns, as usual in Spark. So large files may also be delivered in
-    parts, each file as a folder `file_name=NAME`.
+    A file is named by its path within the folder. A large one may also be delivered in parts, as a folder
+    `file_name=NAME`. Each of `labels` adds a column from folders called `LABEL=VALUE`, null outside them. Of a
+    warehouse table, such as the export, only the current version is read.
+
+    Spark cannot read names that begin with `_` or a dot. Such a file is an error unless it is empty. A stream only
+    logs it, since that is how files are named while they are being uploaded.
     """
-    with settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": False}):
-        text = (stream or spark.read).text(path)
-    own_name = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(own_name, F.lit("+"), F.lit("%2B")))
-    columns = {
-        "file_name": F.when(own_name.contains("%"), decoded).otherwise(own_name),
-        **{key: F.coalesce(key, F.lit("")) for key in text.columns[1:]},
-        "line": F.col("value"),
-    }
-    return text.select(*(column.alias(name) for name, column in columns.items()))
+    table = Table(spark, path)
+    roots = table.folders() if not stream and table.was_begun() else [path]
+    if hidden := [file for root in roots for file in _hidden_files(spark, root)]:
+        message = f"{len(hidden)} files, such as {hidden[0]}, cannot be read while a name begins with _ or a dot"
+        if not stream:
+            raise ValueError(message)
+        logger.warning(message)
+    text = (stream or spark.read).text(path if stream else roots, recursiveFileLookup=True)
+    files, root = locate(spark, roots[0])
+    above = len(files.makeQualified(root).toUri().getRawPath().rstrip("/"))
+    within = F.substr(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""), F.lit(above + 2))
+    own_name = within if files.isDirectory(root) else F.col("_metadata.file_name")
+    name = F.coalesce(_label("file_name"), _unescaped(own_name))
+    labelled = (_label(label).alias(label) for label in labels)
+    return text.select(name.alias("file_name"), *labelled, F.col("value").alias("line"))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -34,7 +55,13 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     A line is well-formed if it is an RFC 4180 record of exactly these fields and each is empty or plainly
     of its type. Empty fields are null and nothing is trimmed. The fields of other lines mean nothing.
     """
-    fields = F.col("_fields")
+    values, well_formed = typed_fields(F.col("_fields"), schema)
+    parsed = lines.withColumn("_fields", split_record(F.col("line"))).withColumns(values)
+    return parsed.withColumn("well_formed", evaluated_once(well_formed)).drop("_fields")
+
+
+def typed_fields(fields: Column, schema: StructType) -> tuple[dict[str, Column], Column]:
+    """The schema's columns from a split record, and whether it is well-formed once those have been added."""
     well_formed = fields.isNotNull() & (F.size(fields) == len(schema))
     values = {}
     for place, field in enumerate(schema):
@@ -42,5 +69,34 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         values[field.name] = typed(text, field.dataType)
         if not isinstance(field.dataType, StringType):
             well_formed &= F.col(field.name).isNotNull() | (text == "")
-    parsed = lines.withColumn("_fields", split_record(F.col("line"))).withColumns(values)
-    return parsed.withColumn("well_formed", evaluated_once(well_formed)).drop("_fields")
+    return values, well_formed
+
+
+def _label(name: str) -> Column:
+    """The value of the innermost folder `name=VALUE`, which is escaped as a folder's name and again as a URL."""
+    path, mark = F.col("_metadata.file_path"), f"/{name}="
+    value = F.substring_index(F.substring_index(path, mark, -1), "/", 1)
+    plain = F.when(~path.contains("%"), value).otherwise(_unescaped(_unescaped(value)))
+    return F.when(path.contains(f"{mark}{_EMPTY_LABEL}/"), "").when(path.contains(mark), plain)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _hidden_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files with content that Spark would pass over. Only hidden entries are fetched, level by level."""
+    files, _ = locate(spark, path)
+
+    def matching(pattern: str) -> Sequence:
+        return files.globStatus(locate(spark, pattern)[1]) or []
+
+    level = path.rstrip("/")
+    own = [entry for entry in matching(level) if entry.isFile() and entry.getPath().getName().startswith(("_", "."))]
+    yield from (entry.getPath().toString() for entry in own)
+    while len(matching(f"{level}/*")):
+        for entry in matching(f"{level}/[_.]*"):
+            location = entry.getPath()
+            if location.getName() != "_SUCCESS" and files.getContentSummary(location).getLength():
+                yield location.toString()
+        level += "/*"

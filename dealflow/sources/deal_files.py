@@ -1,6 +1,6 @@
 """The hand-off file: headerless CSV of title, status and whole value, one deal per record."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,12 +8,15 @@ from dealflow.functions.deals import DEAL_FIELDS, as_int32
 from dealflow.functions.text import is_blank
 from dealflow.operators.skew import shuffle_width
 from dealflow.sources.csv_lines import parse_lines
+from dealflow.sources.scratch import materialize
 from dealflow.sources.warehouse import MARK_SUCCESS, Table, Warehouse
 
 DEAL_RECORD = StructType().add("title", "string").add("status", "string").add("value", "integer")
 
 # RFC 4180 doubles quotes, where Spark would use a backslash.
 _DIALECT = {"escape": '"', "lineSep": "\n"}
+# Readers drop a byte order mark at the start of a file. The writer quotes a title that begins like a comment.
+_QUOTE_LEADING_MARK = {"comment": "\ufeff"}
 
 # Spark numbers its files with five digits, so more of them would not sort by name.
 _MOST_FILES = 100_000
@@ -53,6 +56,12 @@ class DealExport(Table):
     def __init__(self, warehouse: Warehouse, name: str = "deal_export"):
         super().__init__(warehouse.spark, warehouse.path(name))
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "DealExport":
+        """The export whose versions lie in this folder."""
+        parent, slash, name = path.rstrip("/").rpartition("/")
+        return cls(Warehouse(spark, parent + slash or "."), name)
+
     def write(self, deals: DataFrame) -> DataFrame:
         """Export deals with their `order_id`, which decides the order but isn't written."""
         if shuffle_width(self.spark) > _MOST_FILES:
@@ -62,26 +71,21 @@ class DealExport(Table):
 
     def folder(self) -> str:
         """The folder that holds the files of the current export."""
-        return self._required_versions()[-1].folder
+        return self.folders()[-1]
 
     def read_numbered(self) -> DataFrame:
         """The records with their `record_no`, counted from 1 through the files in name order."""
-        records = self.read().withColumn("file", F.col("_metadata.file_name"))
-        earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-        files = records.groupBy("file").count()
-        offsets = files.select("file", F.zeroifnull(F.sum("count").over(earlier)).alias("offset"))
-        # A file is read by one task, in order, and its size was bounded when it was written.
-        place = F.row_number().over(Window.partitionBy("file").orderBy("read_no"))
-        return (
-            records.withColumn("read_no", F.monotonically_increasing_id())
-            .withColumn("place", place)
-            .join(offsets, "file")
-            .select((F.col("offset") + F.col("place")).alias("record_no"), *DEAL_FIELDS)
-        )
+        # A file is read by one task, in order, so its records get consecutive numbers. None needs a shuffle.
+        places = {"file": F.col("_metadata.file_name"), "read_no": F.monotonically_increasing_id()}
+        records = materialize(self.read().withColumns(places))
+        files = records.groupBy("file").agg(F.count("*").alias("records"), F.max("read_no").alias("last"))
+        shifts = files.select("file", (F.sum("records").over(Window.orderBy("file")) - F.col("last")).alias("shift"))
+        record_no = (F.col("read_no") + F.col("shift")).alias("record_no")
+        return records.join(F.broadcast(shifts), "file").select(record_no, *DEAL_FIELDS)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         writer = rows.write.options(maxRecordsPerFile=_MOST_RECORDS_PER_FILE, **MARK_SUCCESS, **_DIALECT)
-        writer.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_QUOTE_LEADING_MARK).csv(folder)
 
     def _load(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
         return self.spark.read.options(**_DIALECT).csv(folders, DEAL_RECORD, multiLine=True, mode="FAILFAST")

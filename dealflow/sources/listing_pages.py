@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.json_fields import as_integer, as_text, member, with_json_object
+from dealflow.functions.json_fields import with_json_fields
 
-_DEAL_LIST = "array<struct<id: variant, title: variant, status: variant, value: variant>>"
+_PAGE_FIELDS = "data array<struct<id: bigint, title: string, status: string, value: int>>, next_cursor string"
 
 
 def open_pages(pages: DataFrame) -> DataFrame:
@@ -17,12 +17,12 @@ def open_pages(pages: DataFrame) -> DataFrame:
     answered = F.col("http_status").eqNullSafe(200)
     parsed = F.col("_parsed")
     return (
-        with_json_object(pages, "_parsed", F.when(answered, F.col("body")))
+        with_json_fields(pages, "_parsed", F.when(answered, F.col("body")), _PAGE_FIELDS)
         .withColumns(
             {
                 "problem": F.when(~answered, "http_error").when(parsed.isNull(), "unreadable"),
-                "next_cursor": as_text(member(parsed, "next_cursor")),
-                "deals": F.array_compact(F.try_variant_get(parsed, "$.data", _DEAL_LIST)),
+                "next_cursor": parsed["next_cursor"],
+                "deals": parsed["data"],
             }
         )
         .drop("_parsed")
@@ -40,10 +40,8 @@ def page_deals(opened: DataFrame, *keep: str | Column, outer: bool = False) -> D
     return opened.select("*", explode("deals").alias("_place", "_deal")).select(
         *keep,
         F.zeroifnull(F.col("_place") + 1).alias("deal_no"),
-        as_integer(deal["id"]).alias("deal_id"),
-        as_text(deal["title"]).alias("title"),
-        as_text(deal["status"]).alias("status"),
-        as_integer(deal["value"], "int").alias("value"),
+        deal["id"].alias("deal_id"),
+        *(deal[name].alias(name) for name in ("title", "status", "value")),
     )
 
 

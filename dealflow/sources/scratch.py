@@ -28,14 +28,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/dealflow/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return a scan of them.
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute the rows once and return a scan of them, optionally laid out by a column.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     _written_steps.append((spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -1,5 +1,6 @@
 """The shop's raw CSV files of customers, orders and payments, and their load into staging tables."""
 
+from collections import defaultdict
 from functools import partial
 from typing import NamedTuple
 
@@ -7,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealflow.functions.csv_fields import split_record
 from dealflow.functions.deals import MONEY
 from dealflow.functions.text import is_blank
 from dealflow.session import concurrently
-from dealflow.sources.csv_lines import parse_lines, read_lines
+from dealflow.sources.csv_lines import read_lines, typed_fields
 from dealflow.sources.inputs import SCHEMAS, Staging
+from dealflow.sources.scratch import materialize
 from dealflow.sources.warehouse import Warehouse
 
 FILE_SCHEMAS = {
@@ -20,6 +23,8 @@ FILE_SCHEMAS = {
     "payments": f"order_id bigint, payment_method string, amount {MONEY}",
 }
 
+_QUARANTINE = "shop_quarantine"
+
 
 class ShopLoad(NamedTuple):
     """The stored tables of one load. Every row keeps the `file_name` that it came from."""
@@ -37,33 +42,45 @@ def read_shop_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name`, `line` and `entity` of every line in a folder.
 
     A file's entity is that of its `entity=NAME` folder, or else the one that its name mentions, as in
-    `raw_orders.csv`.
+    `raw_orders.csv`. If the name mentions none or several, the entity is `unknown` or `ambiguous`.
     """
-    lines = read_lines(spark, folder)
-    if "entity" in lines.columns:
-        return lines
-    mentioned = (F.when(F.col("file_name").contains(entity), entity) for entity in FILE_SCHEMAS)
-    return lines.withColumn("entity", F.coalesce(*mentioned, F.lit("unknown")))
+    mentioned = F.concat_ws(" ", *(F.when(F.col("file_name").contains(entity), entity) for entity in FILE_SCHEMAS))
+    by_name = F.when(mentioned == "", "unknown").when(mentioned.contains(" "), "ambiguous").otherwise(mentioned)
+    return read_lines(spark, folder, labels=["entity"]).withColumn("entity", F.coalesce("entity", by_name))
 
 
 def load_shop_lines(lines: DataFrame, warehouse: Warehouse) -> ShopLoad:
     """Replace the three staging tables and `shop_quarantine` with what the lines hold.
 
     Blank lines and headers are skipped. A line that doesn't fit its entity's schema, or whose entity is
-    unknown, goes to the quarantine with its text.
+    none of the three, goes to the quarantine with its text. The lines are read and parsed once.
     """
-    lines = lines.where(~is_blank("line"))
-    as_rejected = ("file_name", "entity", F.col("line").alias("rejected_line"))
-    rejected = lines.where(~F.col("entity").isin(*FILE_SCHEMAS)).select(*as_rejected)
-    tables = {}
-    for entity in Staging._fields:
-        schema = StructType.fromDDL(FILE_SCHEMAS[entity])
-        records = lines.where((F.col("entity") == entity) & (F.col("line") != ",".join(schema.names)))
-        parsed = parse_lines(records, schema)
-        tables[f"stg_{entity}"] = parsed.where("well_formed").select("file_name", *schema.names)
-        rejected = rejected.unionByName(parsed.where(~F.col("well_formed")).select(*as_rejected))
-    tables["shop_quarantine"] = rejected
+    schemas = {entity: StructType.fromDDL(FILE_SCHEMAS[entity]) for entity in Staging._fields}
+    routed = materialize(_routed(lines, schemas), partition_by="target")
+    columns = {f"stg_{entity}": schema.names for entity, schema in schemas.items()}
+    columns[_QUARANTINE] = ["entity", "rejected_line"]
+    tables = {name: routed.where(F.col("target") == name).select("file_name", *own) for name, own in columns.items()}
     *staged, quarantine = concurrently(
         warehouse.spark, *(partial(warehouse.table(name).replace, rows) for name, rows in tables.items())
     )
     return ShopLoad(Staging(*staged), quarantine)
+
+
+def _routed(lines: DataFrame, schemas: dict[str, StructType]) -> DataFrame:
+    """The records with the columns of all entities, and the name of their `target` table."""
+    readings, targets, is_header = defaultdict(list), [], F.lit(False)
+    for entity, schema in schemas.items():
+        is_own = F.col("entity") == entity
+        values, well_formed = typed_fields(F.col("fields"), schema)
+        for name, value in values.items():
+            readings[name].append(F.when(is_own, value))
+        targets.append(F.when(is_own & well_formed, f"stg_{entity}"))
+        is_header |= (F.col("line") == ",".join(schema.names)) & is_own
+    return (
+        lines.where(~is_blank("line") & ~is_header)
+        .withColumn("fields", split_record(F.col("line")))
+        .withColumns({name: F.coalesce(*values) for name, values in readings.items()})
+        .withColumn("target", F.coalesce(*targets, F.lit(_QUARANTINE)))
+        .withColumn("rejected_line", F.when(F.col("target") == _QUARANTINE, F.col("line")))
+        .drop("fields", "line")
+    )

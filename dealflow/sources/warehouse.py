@@ -7,7 +7,7 @@ done, which makes restarted jobs and replayed micro-batches safe. A table has on
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +49,14 @@ class Table:
             return self.read_labelled(label, rows.schema)
         return self._commit(rows, "part", label)
 
+    def append_each(self, parts: Iterable[tuple[DataFrame, str]]) -> None:
+        """Add rows under new labels, one write after another, listing the table only once."""
+        for number, (rows, label) in enumerate(parts, start=self._next_number()):
+            self._save(rows, self._folder(number, "part", label))
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
-        return self._load([version.folder for version in self._required_versions()])
+        return self._load(self.folders())
 
     def read_labelled(self, pattern: str, schema: StructType | None = None) -> DataFrame:
         """Only the rows that were written under a label, or under those that match a glob pattern."""
@@ -65,8 +70,25 @@ class Table:
         """Whether a write with this label has completed."""
         return any(self._completed(_checked(label)))
 
+    def was_begun(self) -> bool:
+        """Whether any write was begun, which tells a table's folder from any other."""
+        return any(self._attempts())
+
+    def labels(self, pattern: str = "*") -> set[str]:
+        """The labels of the completed writes that match a glob pattern."""
+        return {version.label for version in self._completed(pattern)}
+
+    def folders(self) -> list[str]:
+        """The folders that make up the table."""
+        return [version.folder for version in self._required_versions()]
+
+    def expired_folders(self) -> list[str]:
+        """The folders of writes that a later one has replaced. They are never read again and may be deleted."""
+        oldest = min((version.number for version in self.versions()), default=0)
+        return sorted(version.folder for version in self._attempts() if version.number < oldest)
+
     def versions(self) -> list[Version]:
-        """The completed writes that make up the table, oldest first. Older folders may be expired."""
+        """The completed writes that make up the table, oldest first."""
         live = []
         for version in self._completed():
             live.append(version)
@@ -81,16 +103,18 @@ class Table:
         return versions
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        suffix = "" if label is None else f"-{_checked(label)}"
-        folder = f"{self.path}/{self._next_number():0{_DIGITS}d}-{kind}{suffix}"
+        folder = self._folder(self._next_number(), kind, label)
         self._save(rows, folder)
         return self._load([folder], rows.schema)
 
+    def _folder(self, number: int, kind: str, label: str | None) -> str:
+        return f"{self.path}/{number:0{_DIGITS}d}-{kind}" + ("" if label is None else f"-{_checked(label)}")
+
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.options(**MARK_SUCCESS).parquet(folder)
 
     def _load(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
-        return self.spark.read.load(folders, "parquet", schema)
+        return self.spark.read.load(folders, "parquet", schema, recursiveFileLookup=True)
 
     def _next_number(self) -> int:
         return next((version.number for version in self._attempts()), 0) + 1
@@ -156,6 +180,34 @@ class KeyedTable(Table):
         return unchanged.unionByName(changed)
 
 
+class PartitionedTable(Table):
+    """A table whose writes have a folder for each value of an integer column, so that a few can be read alone."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str):
+        super().__init__(spark, path)
+        self.column = column
+
+    def partition_folders(self, label: str) -> dict[int, str]:
+        """The folder of each value in the write with this label."""
+        return dict(found for version in self._completed(_checked(label)) for found in self._partitions(version, "*"))
+
+    def read_partitions(self, values: Iterable[int], schema: StructType, without: str | None = None) -> DataFrame:
+        """The rows with these values, but none of the write that is labelled `without`."""
+        pattern = "{" + ",".join(map(str, values)) + "}"
+        versions = [version for version in self.versions() if without is None or version.label != without]
+        return self._load([folder for version in versions for _, folder in self._partitions(version, pattern)], schema)
+
+    def _partitions(self, version: Version, values: str) -> Iterator[tuple[int, str]]:
+        files, pattern = locate(self.spark, f"{version.folder}/partition={values}")
+        for entry in files.globStatus(pattern) or []:
+            name = entry.getPath().getName()
+            yield int(name.removeprefix("partition=")), f"{version.folder}/{name}"
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.withColumn("partition", F.col(self.column)).write.options(**MARK_SUCCESS)
+        writer.partitionBy("partition").parquet(folder)
+
+
 class Warehouse:
     """A folder of named tables. Without a `root` it is a new one in the session's shared folder."""
 
@@ -175,6 +227,16 @@ class Warehouse:
         """The table of that name, for upserts by `key`."""
         return KeyedTable(self.spark, self.path(name), key)
 
+    def partitioned_table(self, name: str, column: str) -> PartitionedTable:
+        """The table of that name, laid out by `column`."""
+        return PartitionedTable(self.spark, self.path(name), column)
+
+    def expired_folders(self) -> list[str]:
+        """The replaced versions of all tables, which may hold personal data that the tables no longer have."""
+        files, pattern = locate(self.spark, self.path("*"))
+        tables = (self.table(entry.getPath().getName()) for entry in files.globStatus(pattern) or [])
+        return [folder for table in tables for folder in table.expired_folders()]
+
 
 def _checked(label: str) -> str:
     if not re.fullmatch(r"[\w.-]+", label):

@@ -2,24 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.dates import shifted, utc_date
 from dealflow.functions.deals import DEFAULT_RULES, MONEY, DealRules, deal_value, method_sums
-from dealflow.operators.skew import hot_keys
-from dealflow.session import literal_table
-from dealflow.sources.inputs import read_table
+from dealflow.operators.skew import salted_join
+from dealflow.session import cached, concurrently
 from dealflow.sources.warehouse import Warehouse
-from dealflow.streaming.copies import drop_copies, thin_copies
+from dealflow.streaming.copies import drop_copies
 from dealflow.streaming.runner import Flow, read_stream, run
 
 # A payment belongs to a placement if it was made at most this long before or after it.
 EARLIEST_PAYMENT = timedelta(hours=1)
 LATEST_PAYMENT = timedelta(hours=24)
 
-# How many tasks may share one day's payments of a standing order.
-_LANES = 64
+_DAYS_PER_FOLDER = 16
 
 
 def maintain_totals(
@@ -41,41 +39,71 @@ def maintain_totals(
     return table.read()
 
 
+class _DayTable:
+    """The distinct rows of a feed, stored in the order of their `day` so that reading a few days is cheap."""
+
+    def __init__(self, warehouse: Warehouse, name: str, id_column: str):
+        self.table = warehouse.partitioned_table(name, "period")
+        self._id_column = id_column
+
+    def add(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store and return the rows that are new. A copy can only repeat a row of its own day."""
+        rows = rows.withColumn("period", F.floor(F.col("day") / _DAYS_PER_FOLDER))
+        new = rows.distinct().join(self.on_days_of(rows, rows), [self._id_column, "day"], "left_anti")
+        ordered = new.repartitionByRange("day", self._id_column).sortWithinPartitions("period", "day")
+        return self.table.append(ordered, label)
+
+    def on_days_of(self, others: DataFrame, like: DataFrame, without: str | None = None) -> DataFrame:
+        """The stored rows, with the columns of `like`, on the days that `others` have."""
+        days = [row.day for row in others.select("day").distinct().collect()]
+        stored = self.table.read_partitions({day // _DAYS_PER_FOLDER for day in days}, like.schema, without)
+        return stored.where(F.col("day").isin(days))
+
+
 def match_payments(
-    updates: DataFrame,
-    payments: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    history: DataFrame | None = None,
+    updates: DataFrame, payments: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> DataFrame:
     """Pair each placed order with the payments made around that time; one without any gets a row of nulls.
 
     Placements and matches are appended to `placement_events` as they are found. A late payment can always
     still arrive, so which placements are unpaid is decided when the table is read.
 
-    The streams meet by order and day. An order that dominates `history`, a table of past payments, is also
-    spread over several lanes, each of which gets all of its placements.
+    The stream has no state. Both sides are kept as tables, and a batch meets only the days that it touches.
     """
-    placed = updates.where(~F.col("is_deleted") & (F.col("status") == "placed"))
-    placements = drop_copies(placed.selectExpr("update_id", "order_id", "updated_at AS placed_at"), "update_id")
-    timed = payments.select("order_id", "payment_id", "paid_at", "amount").dropna(subset=["order_id", "paid_at"])
-    lanes = F.when(_is_standing_order(history, warehouse), _LANES).otherwise(1)
-    paid = thin_copies(timed, "payment_id").withColumns(
-        {"day": utc_date("paid_at"), "lane": F.pmod(F.hash("payment_id"), lanes)}
-    )
     opens, closes = shifted("placed_at", -EARLIEST_PAYMENT), shifted("placed_at", LATEST_PAYMENT)
-    # The remaining copies of payments are dropped among the matches, which are far fewer to remember.
-    matches = (
-        placements.withColumn("day", F.explode(F.sequence(utc_date(opens), utc_date(closes))))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        .join(paid, ["order_id", "day", "lane"])
-        .where(F.col("paid_at").between(opens, closes))
-        .drop("day", "lane")
-        .dropDuplicates(["update_id", "payment_id"])
+    placed = (
+        updates.where(~F.col("is_deleted") & (F.col("status") == "placed"))
+        .selectExpr("update_id", "order_id", "updated_at AS placed_at")
+        .withColumn("day", F.explode(F.sequence(F.unix_date(utc_date(opens)), F.unix_date(utc_date(closes)))))
+    )
+    paid = (
+        payments.select("order_id", "payment_id", "paid_at", "amount")
+        .dropna(subset=["order_id", "paid_at"])
+        .withColumn("day", F.unix_date(utc_date("paid_at")))
     )
+    all_placed = _DayTable(warehouse, "placements_by_day", "update_id")
+    all_paid = _DayTable(warehouse, "payments_by_day", "payment_id")
     table = warehouse.table("placement_events")
-    events = placements.unionByName(matches, allowMissingColumns=True)
-    run(warehouse, Flow.appending(events, table), every=every)
+
+    def matches(payments: DataFrame, placements: DataFrame) -> DataFrame:
+        joined = salted_join(payments.drop("period"), placements, ["order_id", "day"], "inner", right_repeats=True)
+        return joined.where(F.col("paid_at").between(opens, closes))
+
+    def write(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            new_placed, new_paid = concurrently(
+                warehouse.spark,
+                lambda: all_placed.add(batch.where("update_id IS NOT NULL").select(placed.columns), label),
+                lambda: all_paid.add(batch.where("payment_id IS NOT NULL").select(paid.columns), label),
+            )
+        of_new_placements = matches(all_paid.on_days_of(new_placed, new_paid), new_placed)
+        of_earlier_ones = matches(new_paid, all_placed.on_days_of(new_paid, new_placed, without=label))
+        placements = new_placed.where(F.col("day") == F.unix_date(utc_date("placed_at")))
+        events = placements.unionByName(of_new_placements.unionByName(of_earlier_ones), allowMissingColumns=True)
+        table.append(events.select("update_id", "order_id", "placed_at", "payment_id", "paid_at", "amount"), label)
+
+    both = placed.unionByName(paid, allowMissingColumns=True)
+    run(warehouse, Flow(table.name, both, [all_placed.table, all_paid.table, table], write), every=every)
     return placement_matches(table.read())
 
 
@@ -86,15 +114,6 @@ def placement_matches(events: DataFrame) -> DataFrame:
     return matches.unionByName(placements.join(matches.select("update_id").distinct(), "update_id", "left_anti"))
 
 
-def _is_standing_order(history: DataFrame | None, warehouse: Warehouse) -> Column:
-    """The join's state is laid out by this choice, so it is made at the first start and then kept."""
-    chosen = warehouse.table("standing_orders")
-    if not chosen.exists():
-        hot = {} if history is None else hot_keys(history, ["order_id"])
-        chosen.replace(literal_table(warehouse.spark, [(list(hot),)], "hashes array<bigint>"))
-    return F.xxhash64("order_id").isin(chosen.read().first().hashes)
-
-
 def stream_payment_totals(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -107,5 +126,4 @@ def stream_order_payment_match(
 ) -> DataFrame:
     """Match newly placed orders with payments, to see which got none within a day."""
     updates, payments = (read_stream(spark, data_dir, name) for name in ("order_updates", "stg_payments"))
-    history = read_table(spark, data_dir, "stg_payments")
-    return match_payments(updates, payments, Warehouse(spark, warehouse), every, history)
+    return match_payments(updates, payments, Warehouse(spark, warehouse), every)

@@ -91,8 +91,20 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
+def _claim(table: Table, stream_id: str) -> None:
+    """Tie a table to one checkpoint. A new one numbers its batches from 0 again, and they would pass for stored."""
+    files, marks = locate(table.spark, f"{table.path}/_stream-*")
+    owners = {mark.getPath().getName() for mark in files.globStatus(marks) or []}
+    if owners - {f"_stream-{stream_id}"}:
+        raise ValueError(f"{table.path} was written under another checkpoint; restore that, or use a new warehouse")
+    if not owners:
+        files.createNewFile(locate(table.spark, f"{table.path}/_stream-{stream_id}")[1])
+
+
 def _start(flow: Flow, warehouse: Warehouse, every: str | None) -> StreamingQuery:
     def store(batch: DataFrame, batch_id: int) -> None:
+        for table in flow.tables:
+            _claim(table, warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
         label = f"batch-{batch_id}"
         if all(table.has(label) for table in flow.tables):
             # The rows were stored before a stop, but the stream's state is saved only by running the batch.

@@ -13,6 +13,7 @@ from tests.tables import AS_IF_LARGE, odd_tables, write_tables
 def spark():
     options = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

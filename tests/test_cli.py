@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from dealflow.cli import main
-from dealflow.plans.loading_sql import TOKEN_EXPIRY_ATTEMPTS_SQL
+from dealflow.plans.loading_sql import RESUMED_LOAD_SQL
 from dealflow.plans.sales_sql import COHORT_RETENTION_SQL
 from dealflow.sources.database import Database
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -25,10 +25,21 @@ def test_a_report_is_written_where_asked(result_of, odd_dir):
 
 
 def test_a_job_that_sends_must_be_told_where_to(result_of, odd_dir, warehouse):
-    command = ["run", "publish-reauth", odd_dir, "--warehouse", warehouse.root]
+    command = ["run", "resume-deal-load", odd_dir, "--warehouse", warehouse.root]
     with pytest.raises(SystemExit):
         main(command)
-    assert_matches_sql(result_of(*command, "--sandbox"), odd_dir, TOKEN_EXPIRY_ATTEMPTS_SQL)
+    assert_matches_sql(result_of(*command, "--sandbox"), odd_dir, RESUMED_LOAD_SQL)
+    assert [entry.name for entry in Path(warehouse.root).iterdir()] == ["rehearsal"]
+
+
+def test_replaced_versions_are_listed_for_expiry(spark, warehouse, capsys):
+    table = warehouse.table("notes")
+    table.append(spark.range(1))
+    replaced = table.folders()
+    table.replace(spark.range(2))
+    table.append(spark.range(3))
+    main(["expired-versions", "--warehouse", warehouse.root])
+    assert capsys.readouterr().out.splitlines() == replaced
 
 
 def test_merged_orders_and_the_refreshed_mart_agree(result_of, odd_dir, warehouse):

@@ -129,6 +129,7 @@ def test_setting_up_an_account_and_checking_its_login(web, tmp_path, capsys):
     assert refresh.data == b"grant_type=refresh_token&refresh_token=made-up-refresh"
     assert [call.headers["Authorization"] for call in (expired, repeated)] == ["Bearer made-up-2", "Bearer made-up-3"]
     assert capsys.readouterr().out == "Ann Ash\n"
+    assert Account.load(str(path)).access_token == "made-up-3"
     assert path.stat().st_mode & 0o077 == 0
 
 

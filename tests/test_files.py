@@ -14,8 +14,10 @@ from hypothesis import strategies as st
 
 from dealflow.functions.deals import payload
 from dealflow.plans.exports import extract_deals
+from dealflow.plans.loading import load_files
 from dealflow.plans.marts import build_deal_mart, to_deals
 from dealflow.session import literal_table, settings
+from dealflow.sources.csv_lines import read_lines
 from dealflow.sources.database import Database
 from dealflow.sources.deal_files import DealExport, well_formed_deals
 from dealflow.sources.inputs import read_staging
@@ -60,6 +62,37 @@ def test_the_export_is_ordered_csv_that_any_reader_understands(spark, warehouse)
     assert_same_rows(export.read_numbered(), [(n, *deal[1:]) for n, deal in enumerate(deals, start=1)])
 
 
+def test_numbering_the_export_shuffles_only_one_row_per_file(spark, warehouse):
+    export = DealExport(warehouse)
+    export.write(literal_table(spark, [(1, "a", "won", 1)], DEAL_SCHEMA))
+    plan = export.read_numbered()._jdf.queryExecution().executedPlan().toString()
+    of_records, of_files = plan.split("BroadcastExchange")
+    assert "Exchange" not in of_records and "title" not in of_files
+
+
+def test_loading_the_export_folder_sends_exactly_the_newest_export(spark, warehouse, crm):
+    export, titles = DealExport(warehouse), ["\ufeffAsh Ann", "\ufeff", "line\nfeed"]
+    export.write(literal_table(spark, [(1, "An earlier export", "won", 1)], DEAL_SCHEMA))
+    export.write(literal_table(spark, [(n, title, "won", 1) for n, title in enumerate(titles)], DEAL_SCHEMA))
+    load_files(warehouse.path("deal_export/"), crm.client(), warehouse)
+    assert sorted(title for title, *_ in crm.deals()) == sorted(titles)
+    as_lines = well_formed_deals(read_lines(spark, warehouse.path("deal_export")))
+    assert_same_rows(as_lines.select("title"), [("\ufeffAsh Ann",), ("\ufeff",)])
+
+
+def test_no_file_is_passed_over_silently(spark, tmp_path):
+    folder = tmp_path / "hand-off é 100%"
+    names = {"a.csv": "a.csv", "branch 1/é+.csv": "branch 1/é+.csv", "x/file_name=b%3A 1.csv/part-0": "b: 1.csv"}
+    for place in [*names, "_SUCCESS"]:
+        (folder / place).parent.mkdir(parents=True, exist_ok=True)
+        (folder / place).write_text("a,won,1\n")
+    assert_same_rows(read_lines(spark, str(folder)).select("file_name"), list(zip(names.values())))
+    (folder / "branch 1/_b.csv").write_text("a,won,1\n")
+    for path in (folder, folder / "branch 1/_b.csv"):
+        with pytest.raises(ValueError, match="_b.csv"):
+            read_lines(spark, str(path))
+
+
 @pytest.mark.parametrize("ansi", [True, False])
 def test_a_value_beyond_32_bits_fails_the_export_and_keeps_the_earlier_one(spark, warehouse, ansi):
     export = DealExport(warehouse)
@@ -82,12 +115,14 @@ def test_shop_files_become_typed_tables_and_a_quarantine(spark, warehouse, tmp_p
         "orders.csv": ["order_id,customer_id,order_date,status", *[f"{2**63 - 1},1,2024-02-29,placed"] * 2],
         "payments.csv": ["", "1,coupon,-0.5", '1,,"1.500"', "order_id,payment_method,amount"],
         "notes.csv": [],
+        "customers_payments.csv": [],
     }
     bad = {
         "raw customers+1.csv": ['2,"Unfinished', "3,Cy", "x4,Di,Dunn", f"{2**63},Ed,Eve"],
         "orders.csv": [f"1,1,{day},placed" for day in ("2023-02-29", "2024-2-9", "17/03/2024", "0000-01-01")],
         "payments.csv": [f"1,coupon,{amount}" for amount in ("1.005", "1e2", "12,50", "AUD 9", "9" * 17, ".")],
         "notes.csv": ["1,Ann,Ash"],
+        "customers_payments.csv": ["1,coupon,5.00"],
     }
     folder = tmp_path / "shop"
     folder.mkdir()

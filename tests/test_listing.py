@@ -5,9 +5,12 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
-from dealflow.crm.client import Response
-from dealflow.crm.datasource import read_deals, register_crm
+from dealflow.crm.client import PageFormat, Response
+from dealflow.crm.datasource import read_deals, register_crm, write_deals
 from dealflow.crm.listing import list_deals
+from dealflow.crm.paging import SNAPSHOT_COLUMNS
+from dealflow.crm.sandbox import accepting
+from dealflow.plans.syncing import upsert_deals
 from dealflow.session import literal_table
 from tests.comparing import assert_same_rows
 
@@ -61,12 +64,45 @@ def test_a_scan_fails_rather_than_return_fewer_deals(spark, crm):
         read_deals(spark, crm.client(second_page_fails)).collect()
 
 
-def test_the_sink_tries_every_row_and_then_reports_rejections(spark, crm):
+def test_the_sink_tries_every_row_and_then_reports_rejections(spark, warehouse, crm):
     deals = [("Ёж", "won", 1), ("Ёж", "won", 1), ("a", None, -1), ("b", "open", None)]
     rows = literal_table(spark, deals, "title string, status string, value int").coalesce(2)
     with pytest.raises(Exception, match="rejected 1 deals"):
-        rows.write.format(register_crm(spark, crm.client())).mode("append").save()
+        write_deals(rows, crm.client(), warehouse)
     assert sorted(crm.deals(), key=str) == sorted(deals, key=str)
+    with pytest.raises(Exception, match="write_deals"):
+        rows.write.format(register_crm(spark, crm.client())).mode("append").save()
+
+
+def test_the_sink_keeps_to_the_budget_however_wide_the_table_is(spark, warehouse, crm):
+    deals = spark.range(1, 81, numPartitions=16).selectExpr("'a' AS title", "id AS value")
+    write_deals(deals, crm.client(workers=2, requests_per_second=40), warehouse)
+    times = [request["at"] for request in crm.requests()]
+    assert len(times) == 80
+    assert max(sum(start <= at < start + 1 for at in times) for start in times) <= 44
+
+
+def test_a_live_listing_in_any_envelope_serves_as_the_snapshot_for_upserts(spark, warehouse, crm):
+    def service(request):
+        if request.method != "GET":
+            return accepting(request)
+        held = [{"id": 0, "order_id": 1, "title": "a", "status": "open", "value": 5}]
+        for change in crm.requests():
+            if change["method"] == "POST":
+                held.append({"id": len(held), **json.loads(change["body"])})
+            elif change["method"] == "PATCH":
+                held[int(change["target"].rpartition("/")[2])] |= json.loads(change["body"])
+        at = int(parameters(request.target).get("cursor", 0))
+        following = str(at + 1) if at + 1 < len(held) else None
+        return Response(200, json.dumps({"result": {"deals": [held[at]]}, "paging": {"next": following}}))
+
+    client = crm.client(service, pages=PageFormat("result.deals", "paging.next"))
+    rows = [(1, "a", "won", 5), (2, "b", "open", 6)]
+    deals = literal_table(spark, rows, "order_id bigint, title string, status string, value bigint")
+    for actions in (["update", "create"], ["keep", "keep"]):
+        plan = upsert_deals(deals, read_deals(spark, client, columns=SNAPSHOT_COLUMNS), client, warehouse)
+        assert_same_rows(plan.select("order_id", "action"), list(enumerate(actions, start=1)))
+    assert sum(request["method"] != "GET" for request in crm.requests()) == 2
 
 
 def test_a_broken_listing_is_never_passed_off_as_complete(spark, warehouse, crm):

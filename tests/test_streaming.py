@@ -2,14 +2,16 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from dealflow.streaming import crm as crm_streams
 from dealflow.streaming import orders, payments
+from dealflow.streaming.runner import Flow, read_stream, run
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
-from tests.tables import odd_tables, write_tables
+from tests.tables import MIDNIGHT, odd_tables, write_tables
 from tests.test_results import JOBS
 
 FEEDS = {
@@ -41,6 +43,25 @@ def test_restarts_lose_and_double_nothing(spark, warehouse, tmp_path, job):
     assert_matches_sql(job(spark, data_dir, warehouse.root), data_dir, JOBS[job])
 
 
+def test_a_payment_45_days_late_matches_although_the_stream_keeps_no_state(spark, warehouse, tmp_path):
+    today, deadline = MIDNIGHT.date(), MIDNIGHT + timedelta(hours=24)
+    placement = (1, 7, None, None, "placed", False, MIDNIGHT, today)
+    recent = (1, 7, "coupon", 5, MIDNIGHT + timedelta(days=45), today + timedelta(days=45))
+    data_dir = write_tables(tmp_path / "data", order_updates=[placement], stg_payments=[recent])
+    for paid in (None, 2, 2):
+        matches = payments.stream_order_payment_match(spark, data_dir, warehouse.root)
+        assert_same_rows(matches.select("update_id", "payment_id"), [(1, paid)])
+        write_tables(data_dir, order_updates=[placement], stg_payments=[(2, 7, "coupon", 5, deadline, recent[-1])])
+    assert not list(Path(warehouse.root).glob("checkpoints/*/state"))
+
+
+def test_a_table_refuses_batches_from_another_checkpoint(spark, odd_dir, warehouse):
+    log, table = read_stream(spark, odd_dir, "publish_log"), warehouse.table("requests")
+    run(warehouse, Flow("first", log, [table], table.append))
+    with pytest.raises(Exception, match="another checkpoint"):
+        run(warehouse, Flow("reset", log, [table], table.append))
+
+
 def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
     job, log = crm_streams.stream_publish_errors, odd_tables()["publish_log"]
     spans = warehouse.keyed_table("error_spans", "span_start")
