@@ -5,8 +5,8 @@ into a file and the reader streams out of one with a running digest. So a task n
 however large a record is. Equal payloads are stored once, and found by their digests alone.
 
 Pages have an integer `page_id`, a `url` and the `html`; other columns are ignored. A null `html` is an empty
-payload, a null `url` is written as `about:blank`, and a null id is left out of the record. Rows that agree in
-all three are one capture and give one record. An empty table gives a folder without archives.
+payload, a null `url` is written as `about:blank`, and a null id is left out of the record. Every row gives a
+record, even a repeated one. An empty table gives a folder without archives.
 
 Tasks reach the folder through `pyarrow.fs`, so it may be on HDFS, S3, GCS or a disk that all of them mount.
 """
@@ -20,7 +20,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.evaluation import evaluated_once
@@ -57,24 +57,33 @@ def write_pages(
     options: ArchiveOptions | None = None,
 ) -> DataFrame:
     """Archive the pages in a new or empty folder, and return the index of `write_archives`."""
-    return write_archives(plan_records(pages, min_revisit_bytes), chunk_payloads(pages, chunk_bytes), folder, options)
+    records, chunks = plan_records(pages, min_revisit_bytes), chunk_payloads(pages, chunk_bytes)
+    return write_archives(records, _one_set_per_record(chunks, records), folder, options)
 
 
 def plan_records(pages: DataFrame, min_revisit_bytes: int = 1000) -> DataFrame:
-    """Each record's `record_id`, `page_id`, `url`, `payload_bytes`, `payload_digest` and `refers_to`.
+    """Each row's `record_id`, `page_id`, `url`, `payload_bytes`, `payload_digest` and `refers_to`.
 
     Among equal payloads of at least `min_revisit_bytes`, the page with the largest id keeps its own, and the
     others refer to its record. Null is the smallest id, and the record id decides between equal ones.
+    Rows that are alike in everything have a `twin_id`, which is the record id of the first of them.
     """
-    records = materialize(_captures(pages).drop("payload").distinct())
-    holders = (
-        records.where(F.col("payload_bytes") >= min_revisit_bytes)
-        .groupBy("payload_digest")
-        .agg(F.max(F.struct("page_id", "record_id"))["record_id"].alias("holder"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+    rows = materialize(_captures(pages).drop("payload").withColumn("row_id", F.monotonically_increasing_id()))
+
+    def of_repeats(rows: DataFrame, key: str, value: Column) -> DataFrame:
+        return materialize(rows.groupBy(key).agg(value, F.count("*").alias("rows")).where("rows > 1").drop("rows"))
+
+    large = rows.where(F.col("payload_bytes") >= min_revisit_bytes)
+    holders = of_repeats(large, "payload_digest", F.max(F.struct("page_id", "record_id"))["record_id"].alias("holder"))
+    twins = of_repeats(rows, "record_id", F.min("row_id").alias("first"))
+    own_id = F.when(F.col("row_id") > F.col("first"), _uuid("record_id", "row_id")).otherwise(F.col("record_id"))
+    records = salted_join(salted_join(rows, holders, "payload_digest"), twins, "record_id", skew_of=rows).select(
+        own_id.alias("record_id"),
+        *rows.drop("record_id", "row_id").columns,
+        F.nullif("holder", own_id).alias("refers_to"),
+        F.when(F.col("first").isNotNull(), F.col("record_id")).alias("twin_id"),
     )
-    joined = salted_join(records, materialize(holders), "payload_digest")
-    return joined.select(*records.columns, F.nullif("holder", "record_id").alias("refers_to"))
+    return materialize(records)
 
 
 def chunk_payloads(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -155,9 +164,24 @@ def _captures(pages: DataFrame) -> DataFrame:
         F.length(payload).cast("bigint").alias("payload_bytes"),
         F.sha1(payload).alias("payload_digest"),
     )
-    name = F.sha1(F.to_json(F.struct("page_id", "url", "payload_digest")))
-    uuid = F.regexp_replace(name, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*$", "<urn:uuid:$1-$2-5$3-8$4-$5>")
-    return measured.select(uuid.alias("record_id"), "*")
+    return measured.select(_uuid("page_id", "url", "payload_digest").alias("record_id"), "*")
+
+
+def _uuid(*columns: str) -> Column:
+    name = F.sha1(F.to_json(F.struct(*columns)))
+    return F.regexp_replace(name, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*$", "<urn:uuid:$1-$2-5$3-8$4-$5>")
+
+
+def _one_set_per_record(chunks: DataFrame, records: DataFrame) -> DataFrame:
+    """The chunks of repeated rows all bear one id. Hand them to those of the rows' records that store a payload."""
+    twins = records.where(F.col("twin_id").isNotNull())
+    if twins.isEmpty():
+        return chunks
+    shared_ids = twins.where(F.col("twin_id") == F.col("record_id")).select("record_id")
+    shared = salted_join(chunks, shared_ids, "record_id", "left_semi").distinct()
+    storing = twins.where(F.col("refers_to").isNull()).select("record_id", "twin_id")
+    handed = salted_join(storing, shared.withColumnRenamed("record_id", "twin_id"), "twin_id", "inner")
+    return salted_join(chunks, shared_ids, "record_id", "left_anti").unionByName(handed.drop("twin_id"))
 
 
 def _write_partition(folder: str, options: ArchiveOptions, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -175,8 +199,7 @@ def _write_partition(folder: str, options: ArchiveOptions, batches: Iterator[pa.
 
 
 def _with_payloads(rows: Iterator[dict]) -> Iterator[tuple[dict, Iterator[bytes]]]:
-    """Each header with a lazy run of its chunks. Repeated rows count once, and chunks without a header not."""
+    """Each header with a lazy run of its chunks. Chunks without a header are passed over."""
     for _, of_record in groupby(rows, itemgetter("record_id")):
-        distinct = (next(copies) for _, copies in groupby(of_record, itemgetter("chunk_no")))
-        if record := next(distinct)["record"]:
-            yield record, (row["data"] for row in distinct)
+        if record := next(of_record)["record"]:
+            yield record, (row["data"] for row in of_record)

@@ -41,16 +41,19 @@ def test_pages_come_back_with_equal_payloads_stored_once(spark, tmp_path, as_if_
 
     chunks = read_chunks(spark, folder, chunk_bytes=1000)
     holders = {n: holder for n, html in pages.items() if (holder := {LARGE: 49, HUGE: 6}.get(html)) not in (None, n)}
+    once = [(n, html, holders.get(n)) for n, html in pages.items()]
+    again = [(n, html, 6 if html == HUGE else None) for n, _, html in rows[:7]]
     assert_same_rows(
         list_captures(chunks).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
-        [(n, *measured(html), "revisit" if n in holders else "response", holders.get(n)) for n, html in pages.items()],
+        [(n, *measured(html), "revisit" if holder else "response", holder) for n, html, holder in once + again],
     )
     payloads = {}
     for chunk in sorted(chunks.collect(), key=lambda chunk: chunk.chunk_no):
         so_far = payloads[chunk.record_id] = payloads.get(chunk.record_id, b"") + chunk.data
         assert len(chunk.data) <= 1000
         assert (chunk.bytes_so_far, chunk.sha1_so_far) == (len(so_far), hashlib.sha1(so_far).hexdigest())
-    assert sorted(filter(None, payloads.values())) == sorted(map(str.encode, [SMALL, SMALL, FORGED, HUGE, LARGE]))
+    stored = [html.encode() for _, html, holder in once + again if html and not holder]
+    assert sorted(filter(None, payloads.values())) == sorted(stored)
     assert len(list(Path(folder).iterdir())) == len(list(Path(folder).glob("*.warc.gz"))) > 3
 
 
