@@ -61,12 +61,14 @@ def assign_segments(measures: DataFrame, segments: DataFrame) -> DataFrame:
 def _centres(measures: DataFrame, scaling: list[float], count: int) -> list[list[float]]:
     """Fit to the distinct points, weighted by their customers.
 
-    The points are laid out by their number alone, so the seeded start doesn't depend on how the input was divided.
+    The points are laid out by their unscaled values, which have no rounding errors from sums. So the seeded start
+    doesn't depend on how the input was divided.
     """
-    points = materialize(measures.groupBy(F.array(*_point(scaling)).alias("point")).count())
+    unscaled, scaled = F.array(*_point([1.0] * len(MEASURES))), F.array(*_point(scaling))
+    points = materialize(measures.groupBy(unscaled.alias("unscaled"), scaled.alias("point")).count())
     if (distinct := points.count()) <= count:
         return [row.point for row in points.collect()] or [[0.0] * len(MEASURES)]
-    laid_out = points.repartition(distinct // _POINTS_PER_TASK + 2, "point").sortWithinPartitions("point")
+    laid_out = points.repartition(distinct // _POINTS_PER_TASK + 2, "unscaled").sortWithinPartitions("unscaled")
     with cached(laid_out.withColumn("features", array_to_vector("point"))) as features:
         # The fit fails if its start finds fewer than `count` candidates. Each step all but surely adds one.
         fit = KMeans(k=count, weightCol="count", initSteps=count, seed=0, maxIter=100, tol=5e-3).fit(features)
