@@ -86,8 +86,8 @@ class PieceModel:
         spec = model.trainer_spec
         if spec.model_type not in (spec.UNIGRAM, spec.BPE) or spec.treat_whitespace_as_suffix:
             raise ValueError("only unigram and BPE models that mark the beginning of words are supported")
-        if any(piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in model.pieces):
-            raise ValueError("models with user-defined or unused pieces are not supported")
+        if any(piece.type == piece.UNUSED for piece in model.pieces):
+            raise ValueError("models with unused pieces are not supported")
         self._normalizer = SentencePieceProcessor(model_proto=serialized)
         self._merges = spec.model_type == spec.BPE
         self._adds_space = model.normalizer_spec.add_dummy_prefix
@@ -104,7 +104,8 @@ class PieceModel:
             self._automaton.add_word(piece, (ids[piece], len(piece), score))
         self._automaton.make_automaton()
 
-        self._words = _word_pattern(list(self._scores))
+        self._symbols = {piece.piece: ids[piece.piece] for piece in model.pieces if piece.type == piece.USER_DEFINED}
+        self._words = _word_pattern(list(self._scores), list(self._symbols))
         self._ids_of_word, self._may_follow = _Memo(self._encode_word), _Memo(self._stay_apart)
 
     def encode(self, text: str) -> np.ndarray:
@@ -120,6 +121,8 @@ class PieceModel:
         return text.removeprefix(" ") if self._adds_space else text
 
     def _encode_word(self, word: str) -> bytes:
+        if word in self._symbols:
+            return array("i", [self._symbols[word]]).tobytes()
         last_pieces, ids, end = self._viterbi(word), [], len(word)
         while end:
             piece = last_pieces[end]
@@ -167,8 +170,18 @@ def _surface(piece: "proto.ModelProto.SentencePiece", unknown: str) -> bytes:
     return {piece.CONTROL: "", piece.UNKNOWN: unknown}.get(piece.type, piece.piece.replace(_SPACE, " ")).encode()
 
 
-def _word_pattern(pieces: list[str]) -> re.Pattern:
-    """Texts are cut where no piece can span, so that each distinct word is worked out only once."""
-    if any(_SPACE in piece.lstrip(_SPACE) or "\n" in piece for piece in pieces) or _SPACE not in pieces:
-        return re.compile("(?s).+")
-    return re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+def _word_pattern(pieces: list[str], symbols: list[str]) -> re.Pattern:
+    """Texts are cut where no piece can span, so that each distinct word is worked out only once.
+
+    A user-defined symbol is a word of its own wherever it stands.
+    """
+    symbol = "|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
+
+    def run(characters: str, count: str) -> str:
+        return (f"(?:(?!{symbol}){characters})" if symbols else characters) + count
+
+    if _SPACE not in pieces or any(_SPACE in piece.lstrip(_SPACE) for piece in pieces):
+        word = run(".", "+")
+    else:
+        word = run(_SPACE, "*") + run(f"[^{_SPACE}]", "+") + "|" + run(_SPACE, "+")
+    return re.compile(f"{symbol}|{word}" if symbols else word, re.DOTALL)

@@ -19,11 +19,14 @@ texts = st.text("the ringas\n\t-=.1é漢🌿▁ ", max_size=80) | st.text(max_si
 many_examples = search_settings(max_examples=500, deadline=None, database=None, derandomize=True)
 
 
-@pytest.fixture(scope="module", params=["bpe", "unigram", "unigram without bytes"])
+@pytest.fixture(scope="module", params=["bpe", "bpe with symbols", "unigram", "unigram without bytes"])
 def both(request):
-    """Our model and the library's. The unigram ones are the given pieces with scores made up for the test."""
+    """Our model and the library's. The variants' scores and symbols are made up for the test."""
     model, random = ModelProto.FromString(read_vocabulary(jobs.PIECE_MODEL)), Random(0)
-    if request.param != "bpe":
+    if request.param == "bpe with symbols":
+        for symbol in ("\n", "\n\t", "1=", "▁🌿"):
+            model.pieces.add(piece=symbol, type="USER_DEFINED")
+    if request.param.startswith("unigram"):
         model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
         for piece in model.pieces:
             piece.score = -random.randrange(1, 2**14) / 1024
