@@ -7,6 +7,7 @@ from dealflow.llm import licenses, line_dedup, mixing, near_dedup, pieces, quali
 from dealflow.llm.neighbours import NeighbourIndex
 from dealflow.llm.tables import read_corpus_table
 from dealflow.sources.scratch import new_folder
+from dealflow.sources.warehouse import Warehouse
 
 # Vocabulary files in the folder that `TOKENIZER_DIR` names.
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -17,10 +18,15 @@ QUERY_SPACING = 20
 NEIGHBOURS = 20
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's ledger row, whether the standard policy has `kept` it, and whether even the minimal fails."""
-    verdicts = quality.apply_policy(quality.build_ledger(read_corpus_table(spark, data_dir, "documents")))
-    return verdicts.select(
+def quality_verdicts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the `quality_ledger` and its `quality_ablation`, and give each document's measurements and verdicts.
+
+    `kept` is the verdict of the standard policy, and `base_failed` tells that even the minimal one rejects it.
+    """
+    tables, docs = Warehouse(spark, warehouse), read_corpus_table(spark, data_dir, "documents")
+    ledger = tables.table("quality_ledger").replace(quality.build_ledger(docs))
+    tables.table("quality_ablation").replace(quality.ablate(ledger).coalesce(1))
+    return quality.apply_policy(ledger).select(
         "doc_id",
         "n_words",
         "word_chars",

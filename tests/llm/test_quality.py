@@ -104,7 +104,10 @@ def test_filtering_sorts_each_text_once_without_a_shuffle_or_python(spark, sampl
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
-def test_the_standard_policy_agrees_with_the_quality_labels(spark, larger_sample_dir):
+def test_the_standard_policy_agrees_with_the_quality_labels(spark, larger_sample_dir, warehouse):
     labels = read_corpus_table(spark, larger_sample_dir, "labels")
-    judged = jobs.quality_verdicts(spark, larger_sample_dir).where("n_words >= 50").join(labels, "doc_id")
+    verdicts = jobs.quality_verdicts(spark, larger_sample_dir, warehouse.root)
+    assert warehouse.table("quality_ledger").read().count() == verdicts.count()
+    assert warehouse.table("quality_ablation").read().count() == len(quality.STANDARD.rules)
+    judged = verdicts.where("n_words >= 50").join(labels, "doc_id")
     assert judged.agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.99
