@@ -54,13 +54,14 @@ def write_record(stream: BinaryIO, record: dict, payload: Iterable[bytes], date:
         "Content-Length": len(http_head) + (0 if is_revisit else record["payload_bytes"]),
     }
     member = zlib.compressobj(level, wbits=_GZIP_WINDOW)
-    size, missing = stream.write(member.compress(_head("WARC/1.1", fields) + http_head)), record["payload_bytes"]
+    size = stream.write(member.compress(_head("WARC/1.1", fields) + http_head))
     if not is_revisit:
+        digest = hashlib.sha1(usedforsecurity=False)
         for chunk in payload:
             size += stream.write(member.compress(chunk))
-            missing -= len(chunk)
-        if missing:
-            raise ValueError(f"the chunks of {record['record_id']} do not add up to its payload_bytes")
+            digest.update(chunk)
+        if digest.hexdigest() != record["payload_digest"]:
+            raise ValueError(f"the chunks of {record['record_id']} do not add up to its payload")
     return size + stream.write(member.compress(b"\r\n\r\n") + member.flush())
 
 

@@ -31,6 +31,12 @@ def measured(html):
     return len(payload), hashlib.sha1(payload).hexdigest()
 
 
+def record_of(html):
+    size, digest = measured(html)
+    unknown = dict.fromkeys(("page_id", "url", "refers_to"))
+    return {"record_id": "<a>", "payload_bytes": size, "payload_digest": digest, **unknown}
+
+
 def test_pages_come_back_with_equal_payloads_stored_once(spark, tmp_path, as_if_large):
     pages = {1: SMALL, 2: SMALL, 3: None, 4: "", 5: FORGED, 6: HUGE, -7: HUGE, None: LARGE}
     pages |= dict.fromkeys(range(10, 50), LARGE)
@@ -76,20 +82,19 @@ def test_the_index_leads_to_a_standard_record_in_a_gzip_member_of_its_own(spark,
 
 def test_a_record_far_larger_than_the_memory_used_is_streamed(tmp_path):
     chunk, count, uri = bytes(1 << 16), 1024, (tmp_path / "large.warc.gz").as_uri()
-    record = {"record_id": "<a>", "page_id": 1, "url": None, "payload_digest": "00", "refers_to": None}
+    record = record_of("\0" * count * len(chunk))
     tracemalloc.start()
     with create_archive(uri) as stream:
-        write_record(stream, {**record, "payload_bytes": count * len(chunk)}, [chunk] * count, "2025", 1)
+        write_record(stream, record, [chunk] * count, "2025", 1)
     read = max(row["bytes_so_far"] for row in read_archive(uri, len(chunk)))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert read == count * len(chunk) > 20 * peak
 
 
-def test_an_archive_that_was_not_finished_is_not_read(spark, tmp_path):
-    with pytest.raises(RuntimeError), create_archive((tmp_path / "a.warc.gz").as_uri()) as stream:
-        stream.write(b"half a record")
-        raise RuntimeError("the executor is lost")
+def test_chunks_in_the_wrong_order_fail_and_leave_no_archive(spark, tmp_path):
+    with pytest.raises(ValueError, match="do not add up"), create_archive((tmp_path / "a.warc.gz").as_uri()) as stream:
+        write_record(stream, record_of("ab"), [b"b", b"a"], "2025", 1)
     assert read_chunks(spark, str(tmp_path)).isEmpty()
 
 
