@@ -28,6 +28,8 @@ from dealflow.llm.hamming import BITS, SUBSTRINGS, HammingIndex, binary_codes, l
 from dealflow.sources.scratch import materialize
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
+# Beyond this, a task searches several pairs of a shard and a block in turn.
+_MOST_TASKS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ class NeighbourIndex:
         def by_cell(rows: DataFrame, shard: Column, block: Column):
             placed = rows.withColumns({"shard": shard, "block": block})
             cells = placed.withColumn("cell", (F.col("shard") * blocks + F.col("block")).cast("int"))
-            return cells.repartitionById(shards * blocks, "cell").groupBy("cell")
+            return cells.repartitionById(min(shards * blocks, _MOST_TASKS), "cell").groupBy("cell")
 
         def search_cell(block: pa.Table, rows: pa.Table) -> pa.Table:
             return _Shard(rows, width).best_for_each(block, k, method)
