@@ -76,12 +76,12 @@ def _label(name: str) -> Column:
     """The value of the innermost folder `name=VALUE`, which is escaped as a folder's name and again as a URL."""
     path, mark = F.col("_metadata.file_path"), f"/{name}="
     value = F.substring_index(F.substring_index(path, mark, -1), "/", 1)
-    plain = F.when(~path.contains("%"), value).otherwise(_unescaped(_unescaped(value)))
+    plain = F.when(path.contains("%"), _unescaped(_unescaped(value))).otherwise(value)
     return F.when(path.contains(f"{mark}{_EMPTY_LABEL}/"), "").when(path.contains(mark), plain)
 
 
 def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
 def _hidden_files(spark: SparkSession, path: str) -> Iterator[str]:
