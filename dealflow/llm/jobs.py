@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import licenses, line_dedup, mixing, near_dedup, pieces, quality, token_counts, warc
+from dealflow.llm import chat, licenses, line_dedup, mixing, near_dedup, pieces, quality, token_counts, warc
 from dealflow.llm.neighbours import NeighbourIndex
 from dealflow.llm.tables import read_corpus_table
 from dealflow.sources.scratch import new_folder
@@ -81,6 +81,12 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as a training text, with its loss mask and token count."""
+    messages = chat.with_text_parts(read_corpus_table(spark, data_dir, "conversations"))
+    return chat.format_conversations(messages, TOKEN_RANKS)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest embeddings to each one whose id is a multiple of twenty."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")

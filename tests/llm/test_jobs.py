@@ -1,8 +1,9 @@
-"""The jobs that have a SQL statement give its rows, names and types."""
+"""The corpus jobs on sample tables. Those that have a SQL statement give its rows, names and types."""
 
 import pytest
 
 from dealflow.llm import jobs, jobs_sql
+from dealflow.llm.__main__ import main
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -22,3 +23,9 @@ def test_exact_copies_among_sample_documents_share_a_class_of_which_one_is_kept(
     assert (docs.groupby("text").class_id.nunique() == 1).all()
     assert (docs.groupby("class_id").kept.sum() == 1).all()
     assert 0.8 * len(docs) < docs.kept.sum() <= docs.text.nunique() < len(docs)
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["formatted-conversations", sample_dir, str(tmp_path / "output")])
+    turns = sum(row.n_turns for row in spark.read.parquet(str(tmp_path / "output")).collect())
+    assert turns == spark.read.parquet(f"{sample_dir}/conversations.parquet").count()
