@@ -139,8 +139,8 @@ class KeyedTable(Table):
     """A table whose rows are replaced by key.
 
     An upsert writes only the changed keys, so it costs what the change costs, and reading lays the changes
-    over the last full version. After `max_upserts` of them the table is written whole again, under that
-    version's label.
+    over the last full version. After every `max_upserts` of them the table is written whole again, under that
+    version's label, if the changes have reached a tenth of its size. So rewriting costs in proportion to them.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, max_upserts: int = 20):
@@ -159,7 +159,8 @@ class KeyedTable(Table):
             changes = rows.withColumn("_deleted", F.lit(False))
         self.append(changes.withColumn("_version", F.lit(self._next_number())), label)
         versions = self.versions()
-        if sum(version.kind == "part" for version in versions) >= self.max_upserts:
+        parts = [version for version in versions if version.kind == "part"]
+        if len(parts) % self.max_upserts == 0 and 10 * self._bytes(parts) >= self._bytes(versions):
             self.replace(self.read(), versions[0].label if versions[0].kind == "full" else None)
 
     def read(self) -> DataFrame:
@@ -179,6 +180,10 @@ class KeyedTable(Table):
         unchanged = salted_join(base, newest.select(self.key), self.key, "left_anti")
         return unchanged.unionByName(changed)
 
+    def _bytes(self, versions: list[Version]) -> int:
+        folders = (locate(self.spark, version.folder) for version in versions)
+        return sum(files.getContentSummary(folder).getLength() for files, folder in folders)
+
 
 class PartitionedTable(Table):
     """A table whose writes have a folder for each value of an integer column, so that a few can be read alone."""

@@ -77,6 +77,13 @@ def test_upserts_replace_all_rows_of_a_key(spark, tmp_path, rows, max_upserts, v
     assert table.versions()[0].label == "origin"
 
 
+def test_small_changes_do_not_make_a_large_table_be_written_again(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path / "notes"), "key", max_upserts=1)
+    table.replace(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS text"))
+    table.upsert(rows((1, "new")))
+    assert [version.kind for version in table.versions()] == ["full", "part"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(9)).inputFiles())
 
