@@ -5,7 +5,7 @@ ordered by turn, null last, and within a turn by role and parts. Repeated rows a
 role or text is empty, the rows without an id form one conversation, and an empty table gives an empty result.
 
 A conversation is usually one output row. A very long one is cut between turns into segments, which different
-tasks format, so no row and no task has to hold it whole.
+tasks format, so no row and no task has to hold it whole. A single turn is never cut, however long its text is.
 """
 
 import hashlib

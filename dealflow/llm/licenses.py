@@ -11,21 +11,23 @@ With words ordered from rare to common in the whole corpus, three filters rule p
 Only built-in functions run. Texts are read once and never shuffled, and the templates are broadcast.
 
 Words are runs of digits, ASCII letters in either case and non-ASCII characters. Documents have a `doc_id` and
-a `text`; other columns are ignored. A null text is empty, and an empty table gives an empty result.
+a `text`; other columns are ignored, whatever their names. A null or empty text has no words and no label, and a
+long one is scanned to its end. Repeated rows and null ids are kept, and an empty table gives an empty result.
 """
 
+import json
 import math
 import re
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from dealflow.functions.evaluation import evaluated_once
 from dealflow.llm.columns import ascii_lower, or_empty
 from dealflow.llm.license_templates import TEMPLATES, Template
-from dealflow.session import literal_table
 from dealflow.sources.scratch import materialize
 
 # The separators are listed one by one, which the JVM turns into a table. It would test ranges in turn.
@@ -128,6 +130,13 @@ def _index(templates: Sequence[Template], order: list[str], threshold: float) ->
     return prefixes, wholes
 
 
+def _constant_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """Rows derived from the templates, as a literal that is broadcast."""
+    schema = StructType.fromDDL(ddl)
+    literal = F.lit(json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows]))
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(F.from_json(literal, ArrayType(schema)))))
+
+
 def _blocks(outlines: DataFrame, stride: int, order: list[str], prefix_words: list[str]) -> DataFrame:
     """The blocks that have a word of some prefix, with the ascending ranks of their known words."""
 
@@ -161,9 +170,9 @@ def _matches(outlines: DataFrame, templates: Sequence[Template], threshold: floa
     early_enough = F.least(F.size("ranks") - F.col("at"), "template_left") >= F.col("required")
     candidates = (
         blocks.select("*", F.posexplode("ranks").alias("at", "rank"))
-        .join(F.broadcast(literal_table(spark, prefixes, _PREFIXES)), "rank")
+        .join(_constant_table(spark, prefixes, _PREFIXES), "rank")
         .where(long_enough & early_enough)
-        .join(F.broadcast(literal_table(spark, wholes, _TEMPLATES)), "template")
+        .join(_constant_table(spark, wholes, _TEMPLATES), "template")
     )
 
     # A pair meets once per shared prefix word. Keeping the rarest makes it distinct without a shuffle.

@@ -6,8 +6,9 @@ are shuffled. They are counted by their full text, so a false alarm never remove
 
 Texts are split at line feeds. A line's key is the line without outer ASCII white space and with A to Z in
 lower case. Lines with an empty key always stay. Documents have an integer `doc_id` and a `text`. Each row
-counts as a document, even a repeated one. A null text is one empty line, and an empty table gives an empty
-result. Other columns are carried along, unless they are named like an added column, which replaces them.
+counts as a document, even a repeated one or one without an id. A null or empty text is one empty line, a long
+one is read to its end, and an empty table gives an empty result. Other columns are carried along, unless they
+are named like an added column, which replaces them.
 """
 
 from collections.abc import Iterator

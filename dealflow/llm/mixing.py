@@ -5,9 +5,10 @@ beginning of that stream up to the source's budget. A document's place in it is
 spread a large source over many tasks, the hash keys are cut into equal ranges, which are sorted and summed on
 their own and then told how much lies in the ranges before them. The result depends only on rows and seed.
 
-Documents have a `doc_id`, a `text` and a `source`. A null text has no words and is never taken. Null is a
-source like any other, and sorts last. Repeated rows and rows without an id are documents of their own. An
-empty table gives an empty mix.
+Documents have a `doc_id`, a `text` and a `source`. A null or empty text has no words and is never taken, and a
+long one counts in full. Null is a source like any other, and sorts last. Repeated rows, which tie and so follow
+each other, and rows without an id are documents of their own. An empty table gives an empty mix. Other columns
+play no part, whatever their names.
 """
 
 import math

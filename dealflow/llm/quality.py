@@ -6,7 +6,8 @@ Measuring uses built-in functions within a row: it shuffles nothing and takes n
 
 Documents have a `doc_id` and a `text`. A null text is measured as empty and so has too few words. Every row
 is judged on its own, whether it is repeated or has a null id, and an empty table gives an empty ledger.
-Other columns are ignored, whatever their names.
+A long text is measured to its end, and one exactly at a limit passes. Other columns are ignored, whatever their
+names.
 """
 
 from collections.abc import Sequence

@@ -4,8 +4,9 @@ Encoding sections one by one miscounts, because tokens merge across their border
 once, its tokens are mapped back to spans of characters, and the sorted spans are joined with the sorted
 sections. That join stays within the row, so no token is shuffled. Each token goes to exactly one section.
 
-A null text is empty, and null sections are none. Every row is counted on its own, even a repeated one, and an
-empty table stays empty. Added columns replace input columns of the same name.
+A null or empty text has no tokens, a long one is counted to its end, and null sections are none. Every row is
+counted on its own, even a repeated one, and an empty table stays empty. Added columns replace input columns of
+the same name, and all others are carried along.
 """
 
 import base64
