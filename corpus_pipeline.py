@@ -2,6 +2,11 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on everything that the one before it kept. All but the last
 return the columns of the documents.
+
+Any column may be null. Null and empty texts go in the first stage; a later stage that is given one treats it as
+having no words. Long texts are processed whole. Repeated rows stay until the third stage keeps one of them, and
+ties go to the lowest id. Extra columns are carried through every stage, except that the last replaces any that
+are named `ids` or `n_tokens`. An empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
