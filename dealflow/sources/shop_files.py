@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from dealflow.functions.csv_fields import split_record
 from dealflow.functions.deals import MONEY
+from dealflow.functions.evaluation import evaluated_once
 from dealflow.functions.text import is_blank
 from dealflow.session import concurrently
 from dealflow.sources.csv_lines import read_lines, typed_fields
@@ -46,7 +47,8 @@ def read_shop_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     mentioned = F.concat_ws(" ", *(F.when(F.col("file_name").contains(entity), entity) for entity in FILE_SCHEMAS))
     by_name = F.when(mentioned == "", "unknown").when(mentioned.contains(" "), "ambiguous").otherwise(mentioned)
-    return read_lines(spark, folder, labels=["entity"]).withColumn("entity", F.coalesce("entity", by_name))
+    lines = read_lines(spark, folder, labels=["entity"])
+    return lines.withColumn("entity", evaluated_once(F.coalesce("entity", by_name)))
 
 
 def load_shop_lines(lines: DataFrame, warehouse: Warehouse) -> ShopLoad:
