@@ -35,7 +35,7 @@ _SPACE = "▁"
 _UNKNOWN = -1
 # How far an unknown character scores below the rarest piece of a unigram model.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_ENTRIES = 400_000
+_REMEMBERED_ENTRIES = 500_000
 _LONGEST_REMEMBERED_KEY = 40
 
 
@@ -64,7 +64,7 @@ def decode_documents(rows: DataFrame, model_path: str) -> DataFrame:
 
 
 class _Memo(dict):
-    """A function's recent results. It starts afresh when full, which bounds a task's memory."""
+    """A bounded number of a function's results. Common keys come early, so the newest make room."""
 
     def __init__(self, compute: Callable):
         self._compute = compute
@@ -72,7 +72,8 @@ class _Memo(dict):
     def __missing__(self, key: Hashable) -> object:
         value = self._compute(key)
         if len(self) >= _REMEMBERED_ENTRIES:
-            self.clear()
+            for _ in range(_REMEMBERED_ENTRIES // 4):
+                self.popitem()
         if len(key) <= _LONGEST_REMEMBERED_KEY:
             self[key] = value
         return value
@@ -86,22 +87,22 @@ class PieceModel:
         spec = model.trainer_spec
         if spec.model_type not in (spec.UNIGRAM, spec.BPE) or spec.treat_whitespace_as_suffix:
             raise ValueError("only unigram and BPE models that mark the beginning of words are supported")
-        if any(piece.type == piece.UNUSED for piece in model.pieces):
-            raise ValueError("models with unused pieces are not supported")
+        if any(piece.type == piece.UNUSED for piece in model.pieces) or all(it.piece != _SPACE for it in model.pieces):
+            raise ValueError("models with unused pieces, or without one for a space, are not supported")
         self._normalizer = SentencePieceProcessor(model_proto=serialized)
         self._merges = spec.model_type == spec.BPE
         self._adds_space = model.normalizer_spec.add_dummy_prefix
         self._pieces = [piece.piece for piece in model.pieces]
         self._scores = {piece.piece: piece.score for piece in model.pieces if piece.type == piece.NORMAL}
         self._unknown_id = self._normalizer.unk_id()
-        self._unknown_score = 0.0 if self._merges else min(self._scores.values()) - _UNKNOWN_PENALTY
 
         ids = {piece: number for number, piece in enumerate(self._pieces)}
         self._byte_ids = [ids[f"<0x{byte:02X}>"] for byte in range(256)] if spec.byte_fallback else None
         self._surfaces = np.array([_surface(piece, spec.unk_surface) for piece in model.pieces], object)
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in self._scores.items():
-            self._automaton.add_word(piece, (ids[piece], len(piece), score))
+        self._automaton, unknown_score = ahocorasick.Automaton(), min(self._scores.values()) - _UNKNOWN_PENALTY
+        for piece in {*self._scores, *"".join(self._scores)}:
+            score = 0.0 if self._merges else self._scores.get(piece, unknown_score)
+            self._automaton.add_word(piece, (ids[piece] if piece in self._scores else _UNKNOWN, len(piece), score))
         self._automaton.make_automaton()
 
         self._symbols = {piece.piece: ids[piece.piece] for piece in model.pieces if piece.type == piece.USER_DEFINED}
@@ -138,17 +139,12 @@ class PieceModel:
     def _viterbi(self, word: str) -> list[int]:
         """For each position, the last piece of the best path up to it."""
         best, last_pieces = [0.0] + [-math.inf] * len(word), [_UNKNOWN] * (len(word) + 1)
-        scores, merges, may_follow, end = self._scores, self._merges, self._may_follow, 0
+        any_may_follow, may_follow = not self._merges, self._may_follow
         for position, (piece, length, score) in self._automaton.iter(word):
-            while end <= position:
-                if word[end] not in scores:
-                    best[end + 1] = best[end] + self._unknown_score
-                end += 1
-            if merges:
-                if best[end] < 0 and may_follow[last_pieces[end - length], piece]:
-                    best[end], last_pieces[end] = best[end - length], piece
-            elif best[end - length] + score > best[end]:
-                best[end], last_pieces[end] = best[end - length] + score, piece
+            end = position + 1
+            score += best[end - length]
+            if score > best[end] and (any_may_follow or may_follow[last_pieces[end - length], piece]):
+                best[end], last_pieces[end] = score, piece
         return last_pieces
 
     def _stay_apart(self, neighbours: tuple[int, int]) -> bool:
@@ -173,15 +169,28 @@ def _surface(piece: "proto.ModelProto.SentencePiece", unknown: str) -> bytes:
 def _word_pattern(pieces: list[str], symbols: list[str]) -> re.Pattern:
     """Texts are cut where no piece can span, so that each distinct word is worked out only once.
 
-    A user-defined symbol is a word of its own wherever it stands.
+    A user-defined symbol is a word of its own wherever it stands. Characters that no piece has can only end a word.
     """
     symbol = "|".join(map(re.escape, sorted(symbols, key=len, reverse=True)))
 
     def run(characters: str, count: str) -> str:
         return (f"(?:(?!{symbol}){characters})" if symbols else characters) + count
 
-    if _SPACE not in pieces or any(_SPACE in piece.lstrip(_SPACE) for piece in pieces):
-        word = run(".", "+")
+    known = re.escape("".join(sorted(set("".join(pieces)) - {_SPACE})))
+    if any(_SPACE in piece.lstrip(_SPACE) for piece in pieces):
+        classes = [known + _SPACE]
     else:
-        word = run(_SPACE, "*") + run(f"[^{_SPACE}]", "+") + "|" + run(_SPACE, "+")
-    return re.compile(f"{symbol}|{word}" if symbols else word, re.DOTALL)
+        classes = [*map(re.escape, _alphabets(pieces)), known]
+    bodies = "|".join(run(f"[{characters}]", "+") for characters in [*classes, f"^{known}{_SPACE}"])
+    word = f"{run(_SPACE, '*')}(?:{bodies})|{run(_SPACE, '+')}"
+    return re.compile(f"{symbol}|{word}" if symbols else word)
+
+
+def _alphabets(pieces: list[str]) -> list[str]:
+    """The sets of characters that pieces connect, such as Latin letters or punctuation, largest first."""
+    alphabets: list[set[str]] = []
+    for body in (piece.lstrip(_SPACE) for piece in pieces):
+        if len(body) > 1 and not any(alphabet.issuperset(body) for alphabet in alphabets):
+            joined = set(body).union(*(alphabet for alphabet in alphabets if not alphabet.isdisjoint(body)))
+            alphabets = [joined, *(alphabet for alphabet in alphabets if alphabet.isdisjoint(body))]
+    return sorted(("".join(sorted(alphabet)) for alphabet in alphabets), key=len, reverse=True)
