@@ -23,6 +23,8 @@ from dealflow.llm.chat_parts import Flattener, MediaCosts, Text, typed
 from dealflow.llm.chat_template import ASSISTANT, BEGIN, OTHER_ROLE_MARKERS, TURN_MARKERS, parse, unescape
 from dealflow.llm.columns import or_empty
 from dealflow.llm.token_counts import RankedTokenizer
+from dealflow.operators.skew import salted_join
+from dealflow.sources.scratch import materialize
 
 _SEGMENTS = (
     "conv_id bigint, segment struct<block: bigint, piece: int>, formatted string, n_turns bigint, n_tokens bigint, "
@@ -67,14 +69,8 @@ def format_conversations(messages: DataFrame, ranks_path: str, options: ChatOpti
         segments = _segments(rows_of(batches), tokenizer.value, options)
         return batches_of(segments, schema, lambda segment: len(segment["formatted"]))
 
-    turns = messages.select(
-        F.col("conv_id").cast("bigint"),
-        F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
-        or_empty("role").alias("role"),
-        "parts",
-    ).withColumn("block", F.expr(f"turn DIV {options.turns_per_segment}"))
-    ordered = turns.repartition("conv_id", "block").sortWithinPartitions("conv_id", "turn", "role", "parts")
-    return ordered.mapInArrow(format_partition, _SEGMENTS)
+    blocks = _turns(messages, options).repartition("conv_id", "block")
+    return blocks.sortWithinPartitions("conv_id", "turn", "role", "parts").mapInArrow(format_partition, _SEGMENTS)
 
 
 def audit_conversations(segments: DataFrame) -> DataFrame:
@@ -84,13 +80,38 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
     `loss_chars` under the mask, unescaped. `formatted_chars`, `n_tokens` and `n_attachments` are totals.
     SHA-256 cannot be split, so the segments of one conversation stream through one task, one at a time.
     """
+    return _audit_in_place(segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment"))
+
+
+def format_and_audit(messages: DataFrame, ranks_path: str, options: ChatOptions = ChatOptions()) -> DataFrame:
+    """Both steps in one, with a second shuffle only for the conversations that several tasks format."""
+    turns = _turns(messages, options)
+    spans = turns.groupBy("conv_id").agg((F.min("block") < F.max("block")).alias("divided"))
+    divided = materialize(spans.where("divided").select("conv_id"))
+    short, long = (
+        format_conversations(salted_join(turns, divided, "conv_id", how, null_safe=True), ranks_path, options)
+        for how in ("left_anti", "left_semi")
+    )
+    return _audit_in_place(short).unionByName(audit_conversations(long))
+
+
+def _turns(messages: DataFrame, options: ChatOptions) -> DataFrame:
+    return messages.select(
+        F.col("conv_id").cast("bigint"),
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
+        or_empty("role").alias("role"),
+        "parts",
+    ).withColumn("block", F.expr(f"turn DIV {options.turns_per_segment}"))
+
+
+def _audit_in_place(ordered: DataFrame) -> DataFrame:
+    """The segments of each conversation must follow each other in one partition."""
     schema = arrow_schema(_AUDIT)
 
     def audit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(rows_of(batches), itemgetter("conv_id"))
         return batches_of((_audit(*conversation) for conversation in conversations), schema, lambda _: 0)
 
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
     return ordered.mapInArrow(audit_partition, _AUDIT)
 
 

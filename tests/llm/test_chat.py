@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 
-from dealflow.llm.chat import ChatOptions, audit_conversations, format_conversations, with_text_parts
+from dealflow.llm.chat import ChatOptions, audit_conversations, format_and_audit, format_conversations, with_text_parts
 from dealflow.llm.chat_parts import PARTS_TYPE
 from dealflow.llm.chat_template import escape, parse, unescape
 from dealflow.llm.jobs import TOKEN_RANKS
@@ -77,6 +77,7 @@ def test_odd_and_long_conversations_read_back_however_they_are_cut(spark):
         segments = format_conversations(with_text_parts(messages), TOKEN_RANKS, options)
         audit = audit_conversations(segments)
         assert_same_rows(audit.select(audit.columns[:5]), expected)
+        assert_same_rows(format_and_audit(with_text_parts(messages), TOKEN_RANKS, options), audit)
         assert max(row.n_turns for row in segments.collect()) <= options.turns_per_segment
 
 
