@@ -109,7 +109,7 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
     grouped = distinct.drop("buckets").join(near, "digest", "left").where("label IS NOT NULL OR copies > 1")
     grouped = materialize(grouped.withColumn("label", F.coalesce("label", "digest")))
     classes = grouped.groupBy("label").agg(F.min("doc").alias("keeper"), F.sum("copies").alias("class_size"))
-    by_digest = materialize(salted_join(grouped.select("digest", "label"), classes, "label").drop("label"))
+    by_digest = materialize(salted_join(grouped.select("digest", "label"), materialize(classes), "label").drop("label"))
     return salted_join(signed.select("doc", "doc.digest"), by_digest, "digest").select(
         "doc", F.coalesce("keeper", "doc").alias("keeper"), F.coalesce("class_size", F.lit(1)).alias("class_size")
     )
