@@ -38,7 +38,7 @@ _TOLERANCE = 1e-9
 class Likeness:
     """When texts are near duplicates, and how they are looked for.
 
-    Lists of up to `max_broadcast_rows` documents are sent to the texts; for longer ones the texts are shuffled.
+    Lists of up to `max_broadcast_rows` documents or buckets are broadcast. Longer ones are joined by a shuffle.
     """
 
     threshold: float = 0.8
@@ -72,10 +72,10 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     counted = in_company.groupBy("doc", (F.col("doc") == F.col("keeper")).alias("stays")).count()
     surplus = materialize(counted.where(~F.col("stays") | (F.col("count") > 1)))
     rows = docs.select(packed(), _identity())
-    kept = _join_texts(rows, surplus.select("doc"), "left_anti", likeness)
+    kept = _join_list(rows, surplus.select("doc"), "doc", "left_anti", likeness)
     repeated = surplus.where("stays").select("doc")
     if not repeated.isEmpty():
-        kept = kept.unionByName(_join_texts(rows, repeated, "left_semi", likeness).dropDuplicates(["doc"]))
+        kept = kept.unionByName(_join_list(rows, repeated, "doc", "left_semi", likeness).dropDuplicates(["doc"]))
     return kept.select(unpacked(docs.columns))
 
 
@@ -86,10 +86,10 @@ def _identity() -> Column:
     return F.struct(*fields).alias("doc")
 
 
-def _join_texts(rows: DataFrame, stored: DataFrame, how: str, likeness: Likeness) -> DataFrame:
+def _join_list(rows: DataFrame, stored: DataFrame, key: str, how: str, likeness: Likeness) -> DataFrame:
     if stored.count() <= likeness.max_broadcast_rows:
-        return rows.join(F.broadcast(stored), "doc", how)
-    return salted_join(rows, stored, "doc", how)
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_join(rows, stored, key, how)
 
 
 def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -101,8 +101,8 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
             F.min("doc").alias("doc"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
         )
     )
-    nodes = _nodes(distinct)
-    texts = _join_texts(docs.select(_identity(), "text"), nodes.select("doc", "node"), "inner", likeness)
+    nodes = _nodes(distinct, likeness)
+    texts = _join_list(docs.select(_identity(), "text"), nodes.select("doc", "node"), "doc", "inner", likeness)
     labels = _components(nodes, materialize(texts.select("node", "text").dropDuplicates(["node"])), likeness)
 
     near = labels.select("node.digest", F.col("component.digest").alias("label"))
@@ -115,12 +115,12 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _nodes(distinct: DataFrame) -> DataFrame:
+def _nodes(distinct: DataFrame, likeness: Likeness) -> DataFrame:
     """The texts that share buckets, with those. A `node` sorts the earlier the more company its text has."""
     members = distinct.select("doc", F.explode("buckets").alias("bucket"))
     shared = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     linked = (
-        salted_join(members, shared, "bucket", "inner")
+        _join_list(members, shared, "bucket", "inner", likeness)
         .groupBy("doc")
         .agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"), (-F.sum("size")).alias("solitude"))
     )
