@@ -35,7 +35,7 @@ class HammingIndex:
     """
 
     def __init__(self, codes: np.ndarray):
-        self._codes = codes
+        self.codes = codes
         buckets = _buckets(codes).ravel()
         self._rows = np.argsort(buckets, kind="stable") // SUBSTRINGS
         self._sizes = np.bincount(buckets, minlength=SUBSTRINGS * _BUCKETS)
@@ -48,14 +48,32 @@ class HammingIndex:
 
     def within(self, code: np.int64, radius: int) -> np.ndarray:
         """The ascending places of all codes that differ from `code` in `radius` bits at most."""
-        probes = np.searchsorted(self._steps, radius, side="right")
-        buckets = _buckets(code)[self._tables[:probes]] ^ self._flips[:probes]
+        return Ball(self, code).widen(radius)
+
+    def probe(self, code: np.int64, first_step: int, last_step: int) -> np.ndarray:
+        """The places of the codes that the probes of these steps meet, each once per table that has it there."""
+        probes = slice(*np.searchsorted(self._steps, (first_step, last_step + 1)))
+        buckets = _buckets(code)[self._tables[probes]] ^ self._flips[probes]
         sizes = self._sizes[buckets]
-        ends = np.cumsum(sizes)
-        met = np.zeros(len(self._codes), bool)
-        met[self._rows[np.repeat(self._starts[buckets] - ends + sizes, sizes) + np.arange(ends[-1])]] = True
-        rows = np.flatnonzero(met)
-        return rows[np.bitwise_count(self._codes[rows] ^ code) <= radius]
+        shifts = np.repeat(self._starts[buckets] - np.cumsum(sizes) + sizes, sizes)
+        return self._rows[shifts + np.arange(len(shifts))]
+
+
+class Ball:
+    """A growing neighbourhood of one code. However often it is widened, it makes each probe only once."""
+
+    def __init__(self, index: HammingIndex, code: np.int64):
+        self.radius = -1
+        self._index, self._code = index, code
+        self._met = np.zeros(len(index.codes), bool)
+
+    def widen(self, radius: int) -> np.ndarray:
+        """The ascending places of all codes that lie beyond the present radius and within this larger one."""
+        inner, self.radius = self.radius, radius
+        self._met[self._index.probe(self._code, inner + 1, radius)] = True
+        rows = np.flatnonzero(self._met)
+        distances = np.bitwise_count(self._index.codes[rows] ^ self._code)
+        return rows.compress((distances > inner) & (distances <= radius))
 
 
 def _buckets(codes: np.ndarray | np.int64) -> np.ndarray:

@@ -4,9 +4,10 @@ Every vector gets a binary code. The rows are dealt into shards and the queries
 size and by id, so a crowd of equal vectors spreads evenly. For each pair of a shard and a block, a task hashes
 the shard's codes, retrieves all codes within a radius of each query's, and scores those vectors exactly.
 
-The radius is each query's own. It grows until a vector that beats the worst of the best found would have to
-differ from the query in improbably few bits, given the angle that it needs. Clustered data stops early, and
-data without structure is searched widely, so recall holds for both and only the cost differs.
+The radius is each query's own. It grows until a vector that beats the best found is unlikely to lie beyond it,
+given the angle that it needs. A shard holds only its share of a query's neighbours, so the more shards there
+are, the fewer of its best rows must stand that test. Clustered data stops early, and data without structure is
+searched widely, so recall holds for both and only the cost differs.
 
 Tables have an integer `vec_id` and an `embedding`; other columns are ignored. A row takes no part if its id is
 null, or its vector is null, empty, zero or holds a null or non-finite value. Of rows that share an id, the
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.llm.batches import slices
-from dealflow.llm.hamming import BITS, SUBSTRINGS, HammingIndex, binary_codes, learn_rotation
+from dealflow.llm.hamming import BITS, SUBSTRINGS, Ball, HammingIndex, binary_codes, learn_rotation
 from dealflow.sources.scratch import materialize
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
@@ -37,13 +38,15 @@ class IndexOptions:
     """The rotation is learned in `iterations` steps from `sample_rows` at most. All rows are indexed.
 
     A search goes `deviations` standard deviations beyond the Hamming distance that it expects, so more of them
-    give more recall. A task holds about `shard_rows` indexed rows and `block_queries` queries.
+    give more recall. So does less `crowding`, which is explained at `depth_per_shard`. A task holds about
+    `shard_rows` indexed rows and `block_queries` queries.
     """
 
     sample_rows: int = 8192
     iterations: int = 20
     seed: int = 0
     deviations: float = 1.5
+    crowding: float = 0.005
     shard_rows: int = 16384
     block_queries: int = 4096
 
@@ -59,18 +62,25 @@ class NeighbourIndex:
         sample = usable.where(sampled).orderBy("vec_id").limit(options.sample_rows).toArrow()
         self.rotation = learn_rotation(_matrix(sample["embedding"], width or 1), options.iterations, options.seed)
         self.rows = self._coded(usable)
+        self.shards = self._parts(self.size, options.shard_rows)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's `k` best rows of another id, or all if fewer: `query_id`, `rank`, `vec_id` and `score`.
 
         Scores are inner products in double precision. Ranks count from 1, and ties go to the smaller id.
         """
-        return self._best(queries, k, partial(_Shard.probe, deviations=self.options.deviations))
+        depth = depth_per_shard(k, self.shards, self.options.crowding)
+        return self._best(queries, k, partial(_Shard.probe, depth=depth, deviations=self.options.deviations))
 
     def search_exactly(self, queries: DataFrame, k: int) -> DataFrame:
         """The same by scoring every row, as the truth for `recall`."""
         return self._best(queries, k, _Shard.scan)
 
+    def _parts(self, rows: int, rows_per_part: int) -> int:
+        """Into how many shards or blocks to deal rows. Together they make at least one task per core."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return math.ceil(max(math.sqrt(cores), rows / rows_per_part))
+
     def _coded(self, usable: DataFrame) -> DataFrame:
         rotation = self.rotation
 
@@ -84,9 +94,7 @@ class NeighbourIndex:
         if k < 1:
             raise ValueError("k must be at least 1")
         queries, width = self._coded(_usable(queries)), len(self.rotation)
-        fewest = math.ceil(math.sqrt(queries.sparkSession.sparkContext.defaultParallelism))
-        shards = max(fewest, math.ceil(self.size / self.options.shard_rows))
-        blocks = max(fewest, math.ceil(queries.count() / self.options.block_queries))
+        shards, blocks = self.shards, self._parts(queries.count(), self.options.block_queries)
 
         def each_of(count: int) -> Column:
             return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("bigint")))
@@ -112,6 +120,19 @@ def recall(found: DataFrame, truth: DataFrame) -> float:
     return got / wanted if wanted else 1.0
 
 
+def depth_per_shard(k: int, shards: int, crowding: float) -> int:
+    """How many of each shard's best rows hold all but the share `crowding` of a query's `k` neighbours.
+
+    Rows are dealt at random, so the neighbours in one shard are binomial. Those that rank lower in their shard
+    are still found if they lie within the radius; they only don't widen it.
+    """
+    chances = np.ones(1)
+    for _ in range(k):
+        chances = np.convolve(chances, (1 - 1 / shards, 1 / shards))
+    held = np.arange(len(chances))
+    return next((depth for depth in range(1, k) if chances @ np.maximum(held - depth, 0) <= crowding * k / shards), k)
+
+
 class _Shard:
     """The rows that one task searches. They are sorted by id, so places break ties as ids do."""
 
@@ -137,19 +158,19 @@ class _Shard:
         rows = np.flatnonzero(self._ids != own_id)
         return _top(rows, np.einsum("ij,j->i", self._vectors, vector)[rows], k)[0]
 
-    def probe(self, own_id: int, vector: np.ndarray, code: np.int64, k: int, deviations: float) -> np.ndarray:
-        scored = self._ids == own_id
+    def probe(
+        self, own_id: int, vector: np.ndarray, code: np.int64, k: int, depth: int, deviations: float
+    ) -> np.ndarray:
+        """The `k` best rows within a radius beyond which one of the `depth` best is unlikely to lie."""
+        ball, needed, length = Ball(self._index, code), BITS, np.linalg.norm(vector)
         best, scores = np.empty(0, np.int64), np.empty(0)
-        radius, needed = 0, BITS
-        while radius < needed:
-            radius = min(max(radius + SUBSTRINGS, 2 * SUBSTRINGS - 1), needed)
-            rows = self._index.within(code, radius)
-            rows = rows[~scored[rows]]
-            scored[rows] = True
+        while ball.radius < needed:
+            rows = ball.widen(min(max(ball.radius + SUBSTRINGS, 2 * SUBSTRINGS - 1), needed))
+            rows = rows[self._ids[rows] != own_id]
             fresh = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), vector)
             best, scores = _top(np.append(best, rows), np.append(scores, fresh), k)
             if len(best) == k:
-                needed = self._radius_to_beat(scores[-1] / np.linalg.norm(vector), deviations)
+                needed = self._radius_to_beat(scores[depth - 1] / length, deviations)
         return best
 
     def _radius_to_beat(self, projection: float, deviations: float) -> int:

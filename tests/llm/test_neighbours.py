@@ -1,11 +1,12 @@
 import math
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from dealflow.llm import jobs
-from dealflow.llm.hamming import BITS, HammingIndex, binary_codes, learn_rotation
-from dealflow.llm.neighbours import IndexOptions, NeighbourIndex, recall
+from dealflow.llm.hamming import BITS, Ball, HammingIndex, binary_codes, learn_rotation
+from dealflow.llm.neighbours import IndexOptions, NeighbourIndex, depth_per_shard, recall
 from dealflow.llm.tables import read_corpus_table
 from dealflow.session import literal_table
 from tests.comparing import assert_same_rows
@@ -37,6 +38,23 @@ def test_probing_retrieves_exactly_the_codes_within_any_radius():
         assert index.within(code, radius).tolist() == np.flatnonzero(np.bitwise_count(flips) <= radius).tolist()
 
 
+def test_a_ball_gives_each_code_once_when_its_distance_is_reached():
+    codes = np.random.default_rng(0).integers(2**BITS, size=3000)
+    ball, distances = Ball(HammingIndex(codes), codes[0]), np.bitwise_count(codes ^ codes[0]).astype(int)
+    for inner, outer in pairwise([-1, 0, 9, 21, 22, 23, 30, 44, BITS]):
+        assert ball.widen(outer).tolist() == np.flatnonzero((distances > inner) & (distances <= outer)).tolist()
+
+
+@pytest.mark.parametrize("shards", [1, 3, 20, 80, 5000])
+def test_the_depth_covers_nearly_all_neighbours_however_many_shards_there_are(shards):
+    depth = depth_per_shard(20, shards, crowding=0.005)
+    dealt = np.sort(np.random.default_rng(0).integers(shards, size=(20_000, 20)))
+    crowded_out = (dealt[:, depth:] == dealt[:, :-depth]).sum()
+    assert crowded_out / dealt.size <= 0.006
+    assert depth <= 20 / shards + 5
+    assert depth_per_shard(20, shards, crowding=0) == 20
+
+
 def test_learning_keeps_the_rotation_orthogonal_and_brings_vectors_nearer_to_their_codes():
     vectors = random_vectors("clustered and wide")
     start, learned = (learn_rotation(vectors, iterations, seed=0) for iterations in (0, 20))
