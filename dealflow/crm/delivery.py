@@ -66,6 +66,7 @@ class Delivery:
         label: str | None = None,
         body: Column | None = None,
         update_id: Column | None = None,
+        delete_id: Column | None = None,
         in_order: tuple[str, str] | None = None,
     ) -> DataFrame:
         """Create one deal per row, append the outcomes to their table and return them.
@@ -77,18 +78,14 @@ class Delivery:
             one, an interrupted delivery of the same rows is finished, and otherwise a new one begins.
         body: the request body, by default the JSON of title, status and value.
         update_id: where this isn't null, the deal with that id is updated instead.
+        delete_id: the deal with this id is deleted instead. Rows in which it is null are left out.
         in_order: a column that groups the rows and one that numbers each group from 1. A group's rows are
             sent one after another in that order, and only different groups run in parallel.
         """
+        rows = rows if delete_id is None else rows.where(delete_id.isNotNull())
         label = label or self.label_for(rows)
         queued = self.enqueue(rows, label, in_order)
-        deal_id = F.lit(None) if update_id is None else update_id
-        request = {
-            "_method": F.when(deal_id.isNull(), "POST").otherwise("PATCH"),
-            "_path": F.concat_ws("/", F.lit(DEALS_PATH), deal_id.cast("string")),
-            "_body": payload() if body is None else body,
-            "_key": idempotency_key(),
-        }
+        request = dict(zip(_REQUEST_COLUMNS, (*_request(body, update_id, delete_id), idempotency_key()), strict=True))
         folders, all_waves = self.outbox.partition_folders(label), label + "{,.wave-*}"
         stored = self.outcomes.labels(all_waves)
 
@@ -149,6 +146,18 @@ class Delivery:
         return answered.withColumn("ok", F.col("http_status").isin(*client.success_codes).eqNullSafe(True))
 
 
+def _request(body: Column | None, update_id: Column | None, delete_id: Column | None) -> tuple[Column, Column, Column]:
+    """The method, path and body that a row is sent with."""
+
+    def path(deal_id: Column) -> Column:
+        return F.concat_ws("/", F.lit(DEALS_PATH), deal_id.cast("string"))
+
+    if delete_id is not None:
+        return F.lit("DELETE"), path(delete_id), F.lit(None).cast("string")
+    deal_id = F.lit(None) if update_id is None else update_id
+    return F.when(deal_id.isNull(), "POST").otherwise("PATCH"), path(deal_id), payload() if body is None else body
+
+
 def _with_answer(schema: StructType) -> StructType:
     return StructType([*schema, *from_arrow_schema(_ANSWER)])
 

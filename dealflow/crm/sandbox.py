@@ -20,6 +20,8 @@ def accepting(request: Request) -> Response:
 
 def validating(request: Request) -> Response:
     """Answers 400 to a missing title or a negative value, 201 to a value of 0, and otherwise 200."""
+    if request.method == "DELETE":
+        return _success(200)
     deal = json.loads(request.body)
     if deal["title"] is None:
         return _failure(400, "title is required")

@@ -2,6 +2,7 @@
 
 from dealflow.plans import (
     audits,
+    cleanup,
     daily,
     estimates,
     exports,
@@ -43,6 +44,7 @@ JOBS = (
     syncing.publish_valid_deals,
     syncing.publish_missing_deals,
     syncing.upsert_remote_deals,
+    cleanup.remove_duplicate_deals,
     listings.parse_deal_responses,
     listings.audit_listing_chains,
     listings.remote_deal_changes,
@@ -71,6 +73,7 @@ JOBS = (
     estimates.approx_deal_lookup,
     forecasts.forecast_daily_deals,
     forecasts.status_win_chances,
+    forecasts.expected_open_value,
     win_model.predict_deal_wins,
     segments.segment_customers,
     payments.stream_payment_totals,

@@ -4,8 +4,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealflow.functions.deals import ORDER_STATUSES
+from dealflow.functions.dates import month_start
+from dealflow.functions.deals import DEFAULT_RULES, MONEY_TOTAL, ORDER_STATUSES, DealRules, deal_status, deal_value
 from dealflow.operators.sequences import Sequences
+from dealflow.plans.marts import with_payments
 from dealflow.session import literal_table
 from dealflow.sources.inputs import UPDATE_ORDER, read_table
 
@@ -81,6 +83,31 @@ def chances_of_winning(moves: DataFrame) -> DataFrame:
     return literal_table(moves.sparkSession, rows, "status string, moves bigint, win_chance double")
 
 
+def weighted_open_value(
+    orders: DataFrame, payments: DataFrame, chances: DataFrame, rules: DealRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per order `month`, the `open_deals`, their `open_value`, and the `expected_value` that will be won of it.
+
+    Each order row counts once, however many records its customer has. An unpaid one is worth nothing, and those
+    without a date make up a null month. `chances` is as from `chances_of_winning`.
+    """
+    is_open = deal_status(F.col("status"), rules.statuses) == "open"
+    by_status = (
+        with_payments(orders.where(is_open).select("order_id", "order_date", "status"), payments)
+        .groupBy(month_start("order_date").alias("month"), "status")
+        .agg(F.count("*").alias("deals"), deal_value(F.zeroifnull(F.sum("amount")), rules).alias("value"))
+    )
+    return (
+        by_status.join(chances, "status", "left")
+        .groupBy("month")
+        .agg(
+            F.sum("deals").alias("open_deals"),
+            F.sum("value").cast(MONEY_TOTAL).alias("open_value"),
+            F.sum(F.col("value") * F.zeroifnull("win_chance")).alias("expected_value"),
+        )
+    )
+
+
 def forecast_daily_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the number of new deals for each of the next 28 days, to plan the publishing load."""
     return daily_forecast(read_table(spark, data_dir, "stg_orders"))
@@ -89,3 +116,9 @@ def forecast_daily_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how likely a deal in each order status is to end up won, for weighting open deals."""
     return chances_of_winning(status_moves(read_table(spark, data_dir, "order_updates")))
+
+
+def expected_open_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate by month how much of the open deals' value will be won, from the chances of their statuses."""
+    orders, payments = (read_table(spark, data_dir, name) for name in ("stg_orders", "stg_payments"))
+    return weighted_open_value(orders, payments, status_win_chances(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.crm.client import RetryPolicy
 from dealflow.crm.sandbox import Congested, ExpiringTokens, accepting, sandbox_client
-from dealflow.plans import daily, loading, syncing
+from dealflow.plans import cleanup, daily, loading, syncing
 
 # The sandbox answers at once, so the budget and the waits are far tighter than a real service's.
 REQUESTS_PER_SECOND = 100_000
@@ -54,3 +54,8 @@ def missing_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 def upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which deals would be created, updated, kept or skipped."""
     return syncing.upsert_remote_deals(spark, data_dir, sandbox_client(accepting))
+
+
+def deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which surplus copies would be deleted and which left for review."""
+    return cleanup.remove_duplicate_deals(spark, data_dir, sandbox_client())

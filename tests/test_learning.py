@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.deals import ORDER_STATUSES
 from dealflow.plans import forecasts, segments, win_model
+from dealflow.plans.marts import orders_mart
 from dealflow.plans.marts_sql import ORDERS_MART_SQL
 from dealflow.session import literal_table
 from dealflow.sources.inputs import read_staging
@@ -71,6 +72,34 @@ def test_statuses_that_only_lead_to_each_other_never_win(spark):
     assert chances.count() == 5
 
 
+def test_open_value_is_weighted_by_the_chance_of_each_status(spark, tmp_path):
+    march, april = date(2024, 3, 1), date(2024, 4, 1)
+    orders = [
+        (1, 1, date(2024, 3, 31), "placed"),
+        *[(2, None, march, "return_pending")] * 2,
+        (3, 1, march, "completed"),
+        (4, 1, march, "Placed"),
+        (None, 1, april, "placed"),
+        (5, 1, None, "shipped"),
+    ]
+    payments = [(n, order, "coupon", 10, None, march) for n, order in enumerate([1, 1, 2, 3, 4, 5, None])]
+    staging = read_staging(spark, write_tables(tmp_path, stg_customers=[], stg_orders=orders, stg_payments=payments))
+    chances = literal_table(spark, [("placed", 0.75), ("return_pending", 0.25)], "status string, win_chance double")
+    result = forecasts.weighted_open_value(staging.orders, staging.payments, chances)
+    assert set(map(tuple, result.collect())) == {(march, 3, 80, 40.0), (april, 1, 0, 0.0), (None, 1, 20, 0.0)}
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_expected_open_value_adds_up_over_all_open_orders(spark, request, tables, as_if_large):
+    data_dir = request.getfixturevalue(tables)
+    chances = {row.status: row.win_chance for row in forecasts.status_win_chances(spark, data_dir).collect()}
+    orders = orders_mart(spark, data_dir).where("status IN ('placed', 'shipped', 'return_pending')").collect()
+    months = forecasts.expected_open_value(spark, data_dir).collect()
+    assert sum(month.open_deals for month in months) == len(orders)
+    expected = sum(2 * float(order.amount or 0) * chances[order.status] for order in orders)
+    assert sum(month.expected_value for month in months) == pytest.approx(expected)
+
+
 def area_under_roc(scores, won) -> float:
     wins, losses = won.sum(), (~won).sum()
     return (scores.rank()[won].sum() - wins * (wins + 1) / 2) / (wins * losses)
