@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.llm.batches import per_value
+from dealflow.llm.bitmaps import screened_join
 from dealflow.llm.columns import packed, text_digest, unpacked
 from dealflow.llm.darts import Shingles, Weighting, band_keys, shingles_of, similarity
 from dealflow.operators.components import connected_components
@@ -38,7 +39,8 @@ _TOLERANCE = 1e-9
 class Likeness:
     """When texts are near duplicates, and how they are looked for.
 
-    Lists of up to `max_broadcast_rows` documents or buckets are broadcast. Longer ones are joined by a shuffle.
+    Lists of up to `max_broadcast_rows` documents or buckets are broadcast. A longer one is folded into a bitmap
+    of `max_filter_bytes` at most, and only the rows that pass it are shuffled. Neither size changes a result.
     """
 
     threshold: float = 0.8
@@ -47,6 +49,7 @@ class Likeness:
     bands: int = 32
     band_size: int = 5
     max_broadcast_rows: int = 500_000
+    max_filter_bytes: int = 32 << 20
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_size) < 1:
@@ -89,7 +92,7 @@ def _identity() -> Column:
 def _join_list(rows: DataFrame, stored: DataFrame, key: str, how: str, likeness: Likeness) -> DataFrame:
     if stored.count() <= likeness.max_broadcast_rows:
         return rows.join(F.broadcast(stored), key, how)
-    return salted_join(rows, stored, key, how)
+    return screened_join(rows, stored, key, how, likeness.max_filter_bytes)
 
 
 def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:

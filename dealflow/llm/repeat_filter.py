@@ -16,10 +16,10 @@ from itertools import chain, islice
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from dealflow.llm.batches import rows_of
+from dealflow.llm.bitmaps import folded_bitmap, may_be_set
 from dealflow.llm.hashing import mixed
 from dealflow.operators.skew import shuffle_width
 from dealflow.sources.scratch import materialize
@@ -29,9 +29,6 @@ _BITS_PER_KEY = 64
 _LARGEST_SHARD_BITS = 1 << 26
 _MOST_SHARDS = 1 << 20
 _KEYS_PER_PAIR = 1 << 20
-# The folded filter has this many bits for each one that is set, unless its size limit forbids.
-_FOLDED_SPARSENESS = 16
-_PAGE_BITS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -55,8 +52,7 @@ class TwiceSeen:
 
     def suspects(self, keys: Iterable[bytes]) -> np.ndarray:
         """For each key, whether it may have been seen twice. False is certain."""
-        bits = self.layout.bits(keys) % (8 * len(self.bitmap))
-        return (self.bitmap[bits >> 3] >> (bits & 7) & 1).all(axis=1)
+        return may_be_set(self.bitmap, self.layout.bits(keys)).all(axis=1)
 
 
 def build_twice_seen(
@@ -78,7 +74,7 @@ def build_twice_seen(
         yield pa.record_batch({"bit": np.flatnonzero(twice) + pair["shard"] * layout.shard_bits})
 
     set_bits = materialize(pairs.groupBy("shard").applyInArrow(merge, "bit bigint"))
-    return TwiceSeen(layout, _folded(set_bits, min(set_bits.count() * _FOLDED_SPARSENESS // 8 + 1, max_bytes)))
+    return TwiceSeen(layout, folded_bitmap(set_bits, max_bytes))
 
 
 def _fill_pairs(
@@ -98,20 +94,3 @@ def _fill_pairs(
                 "twice": [seen.tobytes() for seen in twice],
             }
         )
-
-
-def _folded(set_bits: DataFrame, size: int) -> np.ndarray:
-    """A bitmap of `size` bytes with each bit's number taken modulo its length. Tasks fill its pages."""
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        page = np.zeros(_PAGE_BITS, bool)
-        for batch in batches:
-            page[batch["bit"].to_numpy() % _PAGE_BITS] = True
-        yield pa.record_batch({"page": batch["page"][:1], "bitmap": [np.packbits(page, bitorder="little").tobytes()]})
-
-    folded = set_bits.select((F.col("bit") % (8 * size)).alias("bit"))
-    placed = folded.withColumn("page", F.expr(f"bit DIV {_PAGE_BITS}"))
-    pages = np.zeros((8 * size // _PAGE_BITS + 1, _PAGE_BITS // 8), np.uint8)
-    for page, bitmap in placed.groupBy("page").applyInArrow(fill, "page bigint, bitmap binary").collect():
-        pages[page] = np.frombuffer(bitmap, np.uint8)
-    return pages.ravel()[:size]
