@@ -21,58 +21,20 @@ def accepting(request: Request) -> Response:
 def validating(request: Request) -> Response:
     """Answers 400 to a missing title or a negative value, 201 to a value of 0, and otherwise 200."""
     if request.method == "DELETE":
-        return _success(200)
+        return success(200)
     deal = json.loads(request.body)
     if deal["title"] is None:
-        return _failure(400, "title is required")
+        return failure(400, "title is required")
     if (deal["value"] or 0) < 0:
-        return _failure(400, "value must not be negative")
-    return _success(201 if deal["value"] == 0 else 200)
+        return failure(400, "value must not be negative")
+    return success(201 if deal["value"] == 0 else 200)
 
 
-class ExpiringTokens:
-    """Picks faults by the value's last digit: 7 needs a renewed token, 8 is never let in, 9 is a 500."""
-
-    def __init__(self):
-        self._turned_away: Request | None = None
-
-    def __call__(self, request: Request) -> Response:
-        digit = _last_digits(request, 1)
-        earlier, self._turned_away = self._turned_away, None
-        renewed = _repeats(request, earlier) and request.headers != earlier.headers
-        if digit == 8 or (digit == 7 and not renewed):
-            self._turned_away = request
-            return _failure(401, "token has expired")
-        return _failure(500, "internal fault") if digit == 9 else _success(200)
-
-
-class Congested:
-    """Like `validating`, but a first attempt is throttled if the value ends in 29 and lost if in 99."""
-
-    def __init__(self, retry_after: float = 0.001):
-        self._retry_after = retry_after
-        self._latest: Request | None = None
-
-    def __call__(self, request: Request) -> Response:
-        earlier, self._latest = self._latest, request
-        digits = None if _repeats(request, earlier) else _last_digits(request, 2)
-        if digits == 29:
-            return _failure(429, "too many requests")._replace(retry_after=self._retry_after)
-        return Response(None) if digits == 99 else validating(request)
-
-
-def _repeats(request: Request, earlier: Request | None) -> bool:
-    return earlier is not None and earlier.headers["Idempotency-Key"] == request.headers["Idempotency-Key"]
-
-
-def _last_digits(request: Request, count: int) -> int | None:
-    value = json.loads(request.body)["value"]
-    return None if value is None else abs(value) % 10**count
-
-
-def _success(status: int) -> Response:
+def success(status: int) -> Response:
+    """An answer that accepts a request, in the CRM's format."""
     return Response(status, '{"success":true}')
 
 
-def _failure(status: int, error: str) -> Response:
+def failure(status: int, error: str) -> Response:
+    """An answer that rejects one."""
     return Response(status, f'{{"success":false,"error":"{error}"}}')

@@ -24,15 +24,3 @@ SELECT line_id, title, status, value,
 FROM ({PARSED_DEAL_LINES_SQL}) l
 WHERE well_formed AND line_id NOT IN (SELECT line_id FROM publish_log WHERE publish_log.http_status = 200)
 """
-
-TOKEN_EXPIRY_ATTEMPTS_SQL = f"""
-SELECT line_id, if(digit IN ('7', '8'), 2, 1) AS attempts,
-    CASE digit WHEN '8' THEN 401 WHEN '9' THEN 500 ELSE 200 END AS http_status, http_status = 200 AS ok
-FROM (SELECT line_id, right(value::VARCHAR, 1) AS digit FROM ({PARSED_DEAL_LINES_SQL}) WHERE well_formed)
-"""
-
-CONGESTED_ATTEMPTS_SQL = f"""
-SELECT line_id, if(right(value::VARCHAR, 2) IN ('29', '99'), 2, 1) AS attempts,
-    {VALIDATING_STATUS_SQL} AS http_status, http_status = 200 AS ok
-FROM ({PARSED_DEAL_LINES_SQL}) WHERE well_formed
-"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dealflow.crm.client import Response, RetryPolicy
 from dealflow.crm.delivery import Delivery
-from dealflow.crm.sandbox import Congested, ExpiringTokens, accepting, validating
+from dealflow.crm.sandbox import accepting, validating
 from dealflow.plans.loading import load_files, load_strictly, resume_load
 from dealflow.plans.reconciliation import mark_found
 from dealflow.plans.syncing import publish_missing, publish_valid, upsert_deals
@@ -68,13 +68,21 @@ def test_bad_input_fails_before_anything_is_sent(spark, warehouse, crm):
 
 
 def test_renewal_can_be_switched_off(spark, warehouse, crm):
-    outcomes = Delivery(warehouse, "test", crm.client(ExpiringTokens(), renew_tokens=False)).send(valued(spark, 7))
+    def expiring(request):
+        return Response(401) if json.loads(request.body)["value"] == 7 else validating(request)
+
+    outcomes = Delivery(warehouse, "test", crm.client(expiring, renew_tokens=False)).send(valued(spark, 7))
     assert_same_rows(outcomes.where("NOT ok").select("value", "http_status", "attempts"), [(7, 401, 1)])
     assert len(crm.requests()) == 7
 
 
 def test_workers_share_one_budget_and_retry_through_congestion(spark, warehouse, crm):
-    client = crm.client(Congested(), workers=4, requests_per_second=100, retry=RetryPolicy(2, first_wait=0.001))
+    first_answers = {29: Response(429, retry_after=0.001), 129: Response(429), 99: Response(None), 199: Response(None)}
+
+    def congested(request):
+        return first_answers.pop(json.loads(request.body)["value"], None) or validating(request)
+
+    client = crm.client(congested, workers=4, requests_per_second=100, retry=RetryPolicy(2, first_wait=0.001))
     outcomes = Delivery(warehouse, "test", client).send(valued(spark, 200))
     assert_same_rows(outcomes.groupBy("attempts", "ok").count(), [(1, True, 196), (2, True, 4)])
     times = [request["at"] for request in crm.requests()]
