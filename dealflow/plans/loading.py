@@ -28,14 +28,16 @@ def load_lines(
     """Create a deal from each well-formed line and return the outcomes, as added to `NAME_outcomes`.
 
     Malformed lines are added to `NAME_quarantine` and blank ones are skipped. Without a `label`, loading
-    the same lines again after a finished load sends them again.
+    the same lines again after a finished load sends them again. Finishing a stopped one adds no line twice.
     """
+    delivery = Delivery(warehouse, name, client)
     with cached(parse_deal_lines(lines.where(~is_blank("line")))) as parsed:
-        deals, malformed = parsed.where("well_formed"), parsed.where("NOT well_formed")
+        deals, malformed = parsed.where("well_formed").drop("line", "well_formed"), parsed.where("NOT well_formed")
+        label = label or delivery.label_for(deals)
         _, outcomes = concurrently(
             warehouse.spark,
             lambda: warehouse.table(f"{name}_quarantine").append(malformed.select(*lines.columns), label),
-            lambda: Delivery(warehouse, name, client).send(deals.drop("line", "well_formed"), label=label),
+            lambda: delivery.send(deals, label=label),
         )
     return outcomes
 

@@ -60,6 +60,18 @@ def test_a_stopped_delivery_repeats_one_wave_under_the_same_keys(spark, warehous
     assert len({(r["headers"]["Idempotency-Key"], r["body"]) for r in crm.requests()}) == 45
 
 
+def test_finishing_a_stopped_load_quarantines_no_line_twice(warehouse, crm, tmp_path):
+    def breaking(request):
+        raise RuntimeError("power cut")
+
+    file = tmp_path / "deals.csv"
+    file.write_text("Ash Ann,won,31\nonly,two\n")
+    with pytest.raises(Exception, match="power cut"):
+        load_files(str(file), crm.client(breaking), warehouse)
+    assert load_files(str(file), crm.client(), warehouse).count() == 1
+    assert_same_rows(warehouse.table("load_quarantine").read().select("line"), [("only,two",)])
+
+
 def test_bad_input_fails_before_anything_is_sent(spark, warehouse, crm):
     deals = valued(spark, 50).withColumn("value", F.when(F.col("value") < 50, 1).otherwise(F.raise_error("bad row")))
     with pytest.raises(Exception, match="bad row"):
