@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealflow.sources.scratch import materialize
+
 # Session setting: how many rows of one key a single task may be left with.
 ROWS_PER_TASK = "spark.dealflow.rowsPerTask"
 
@@ -62,13 +64,15 @@ def salted_join(
     null_safe: bool = False,
     skew_of: DataFrame | None = None,
     right_repeats: bool = False,
+    costly_left: bool = False,
 ) -> DataFrame:
     """Join like `left.join(right, on, how)`, spreading the left side's hot keys over many tasks.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. The left columns come first, in their order.
     With `null_safe`, null keys match each other. `skew_of` is a table with the same spread of keys as
     `left` that is cheaper to sample, such as the one that `left` was joined from. `right_repeats` says that
-    one key may have very many rows in `right` too, which is then sampled as well.
+    one key may have very many rows in `right` too, which is then sampled as well. `costly_left` has `left`
+    stored if it must be sampled, so that it is computed once either way.
     """
     if how not in _PAIRING_JOINS + (() if right_repeats else _FILTERING_JOINS):
         raise ValueError(f"the rows that salting copies would falsify a {how} join")
@@ -78,6 +82,7 @@ def salted_join(
     if _will_be_broadcast(right):
         return _join(left, right, keys, how, null_safe).select(*columns)
 
+    left = materialize(left) if costly_left else left
     left_hot, right_hot = hot_keys(left if skew_of is None else skew_of, keys), {}
     if right_repeats:
         right_keys = right.select(*_typed_like(left, keys))

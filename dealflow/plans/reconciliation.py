@@ -9,7 +9,6 @@ from dealflow.functions.deals import DEAL_FIELDS
 from dealflow.operators.skew import salted_join, with_match_flag
 from dealflow.plans.marts import staged_deals
 from dealflow.sources.inputs import read_table
-from dealflow.sources.scratch import materialize
 
 
 def count_both_sides(deals: DataFrame, remote: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -26,7 +25,7 @@ def count_both_sides(deals: DataFrame, remote: DataFrame, fields: Sequence[str])
 
 def mark_found(deals: DataFrame, remote: DataFrame, fields: Sequence[str] = DEAL_FIELDS) -> DataFrame:
     """Add `found`: whether any remote deal agrees in all of `fields`, null equalling null."""
-    return with_match_flag(deals, remote, fields, "found", null_safe=True)
+    return with_match_flag(deals, remote, fields, "found", null_safe=True, costly_left=True)
 
 
 def compare_by_order(deals: DataFrame, remote: DataFrame) -> DataFrame:
@@ -80,8 +79,7 @@ def surplus_copies(remote: DataFrame) -> DataFrame:
 
 def deal_lookup(spark: SparkSession, data_dir: str, fields: Sequence[str] = DEAL_FIELDS) -> DataFrame:
     """Tell for every deal whether the CRM already holds one like it."""
-    deals = materialize(staged_deals(spark, data_dir))
-    return mark_found(deals, read_table(spark, data_dir, "crm_deals"), fields)
+    return mark_found(staged_deals(spark, data_dir), read_table(spark, data_dir, "crm_deals"), fields)
 
 
 def reconcile_remote_deals(spark: SparkSession, data_dir: str) -> DataFrame:
