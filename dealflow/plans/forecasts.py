@@ -1,15 +1,17 @@
 """Looking ahead: how many deals will come, and how the open ones will end."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealflow.functions.dates import month_start
-from dealflow.functions.deals import DEFAULT_RULES, MONEY_TOTAL, ORDER_STATUSES, DealRules, deal_status, deal_value
+from dealflow.functions.deals import DEFAULT_RULES, ORDER_STATUSES, DealRules, deal_status, deal_value, whole_value
 from dealflow.operators.sequences import Sequences
-from dealflow.plans.marts import with_payments
+from dealflow.plans.marts import deal_details
 from dealflow.session import literal_table
-from dealflow.sources.inputs import UPDATE_ORDER, read_table
+from dealflow.sources.inputs import UPDATE_ORDER, Staging, read_staging, read_table
 
 # Where an order goes if its history ends in one of these statuses.
 _ENDINGS = {"completed": "won", "returned": "lost"}
@@ -83,26 +85,26 @@ def chances_of_winning(moves: DataFrame) -> DataFrame:
     return literal_table(moves.sparkSession, rows, "status string, moves bigint, win_chance double")
 
 
-def weighted_open_value(
-    orders: DataFrame, payments: DataFrame, chances: DataFrame, rules: DealRules = DEFAULT_RULES
-) -> DataFrame:
-    """Per order `month`, the `open_deals`, their `open_value`, and the `expected_value` that will be won of it.
+def weighted_open_value(staging: Staging, chances: DataFrame, rules: DealRules = DEFAULT_RULES) -> DataFrame:
+    """Per `order_month`, the `open_deals`, their `open_value`, and the `expected_value` that will be won of it.
 
-    Each order row counts once, however many records its customer has. An unpaid one is worth nothing, and those
+    The deals are those of the export, with its whole values. `unvalued` counts the ones that have none, and those
     without a date make up a null month. `chances` is as from `chances_of_winning`.
     """
-    is_open = deal_status(F.col("status"), rules.statuses) == "open"
+    open_orders = staging.orders.where(deal_status(F.col("status"), rules.statuses) == "open")
     by_status = (
-        with_payments(orders.where(is_open).select("order_id", "order_date", "status"), payments)
-        .groupBy(month_start("order_date").alias("month"), "status")
-        .agg(F.count("*").alias("deals"), deal_value(F.zeroifnull(F.sum("amount")), rules).alias("value"))
+        deal_details(staging._replace(orders=open_orders), replace(rules, methods=()))
+        .withColumn("value", whole_value(F.col("deal_value")))
+        .groupBy(month_start("order_date").alias("order_month"), "status")
+        .agg(F.count("*").alias("deals"), F.count("value").alias("valued"), F.zeroifnull(F.sum("value")).alias("value"))
     )
     return (
         by_status.join(chances, "status", "left")
-        .groupBy("month")
+        .groupBy("order_month")
         .agg(
             F.sum("deals").alias("open_deals"),
-            F.sum("value").cast(MONEY_TOTAL).alias("open_value"),
+            F.sum(F.col("deals") - F.col("valued")).alias("unvalued"),
+            F.sum("value").alias("open_value"),
             F.sum(F.col("value") * F.zeroifnull("win_chance")).alias("expected_value"),
         )
     )
@@ -120,5 +122,4 @@ def status_win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_open_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate by month how much of the open deals' value will be won, from the chances of their statuses."""
-    orders, payments = (read_table(spark, data_dir, name) for name in ("stg_orders", "stg_payments"))
-    return weighted_open_value(orders, payments, status_win_chances(spark, data_dir))
+    return weighted_open_value(read_staging(spark, data_dir), status_win_chances(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from decimal import Decimal
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.deals import ORDER_STATUSES
 from dealflow.plans import forecasts, segments, win_model
-from dealflow.plans.marts import orders_mart
-from dealflow.plans.marts_sql import ORDERS_MART_SQL
+from dealflow.plans.marts_sql import DEAL_MART_SQL, ORDERS_MART_SQL
 from dealflow.session import literal_table
 from dealflow.sources.inputs import read_staging
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.tables import odd_tables, write_tables
 
+OPEN_DEALS_SQL = f"SELECT status, round(deal_value)::BIGINT AS value FROM ({DEAL_MART_SQL}) WHERE deal_status = 'open'"
+
 SCORED_ORDERS_SQL = f"""
 SELECT order_id, status, coalesce(amount, 0)::DOUBLE AS paid FROM ({ORDERS_MART_SQL}) WHERE order_id IS NOT NULL
 QUALIFY count(*) OVER (PARTITION BY order_id) = 1 AND order_date >= DATE '2024-07-01'
@@ -83,20 +85,23 @@ def test_open_value_is_weighted_by_the_chance_of_each_status(spark, tmp_path):
         (5, 1, None, "shipped"),
     ]
     payments = [(n, order, "coupon", 10, None, march) for n, order in enumerate([1, 1, 2, 3, 4, 5, None])]
-    staging = read_staging(spark, write_tables(tmp_path, stg_customers=[], stg_orders=orders, stg_payments=payments))
+    payments.append((9, 5, "coupon", Decimal("0.25"), None, march))
+    tables = write_tables(tmp_path, stg_customers=[(1, "Ann", "Ash")] * 2, stg_orders=orders, stg_payments=payments)
     chances = literal_table(spark, [("placed", 0.75), ("return_pending", 0.25)], "status string, win_chance double")
-    result = forecasts.weighted_open_value(staging.orders, staging.payments, chances)
-    assert set(map(tuple, result.collect())) == {(march, 3, 80, 40.0), (april, 1, 0, 0.0), (None, 1, 20, 0.0)}
+    result = forecasts.weighted_open_value(read_staging(spark, tables), chances)
+    assert_same_rows(result, [(march, 4, 0, 120, 70.0), (april, 2, 2, 0, 0.0), (None, 2, 0, 42, 0.0)])
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
-def test_expected_open_value_adds_up_over_all_open_orders(spark, request, tables, as_if_large):
+def test_expected_open_value_adds_up_over_all_open_deals(spark, request, tables, as_if_large):
     data_dir = request.getfixturevalue(tables)
     chances = {row.status: row.win_chance for row in forecasts.status_win_chances(spark, data_dir).collect()}
-    orders = orders_mart(spark, data_dir).where("status IN ('placed', 'shipped', 'return_pending')").collect()
+    deals = run_sql(data_dir, OPEN_DEALS_SQL).to_pylist()
     months = forecasts.expected_open_value(spark, data_dir).collect()
-    assert sum(month.open_deals for month in months) == len(orders)
-    expected = sum(2 * float(order.amount or 0) * chances[order.status] for order in orders)
+    assert sum(month.open_deals for month in months) == len(deals)
+    assert sum(month.unvalued for month in months) == sum(deal["value"] is None for deal in deals)
+    assert sum(month.open_value for month in months) == sum(deal["value"] or 0 for deal in deals)
+    expected = sum((deal["value"] or 0) * chances[deal["status"]] for deal in deals)
     assert sum(month.expected_value for month in months) == pytest.approx(expected)
 
 
