@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pathlib import Path
 
 from dealflow.crm.client import CURRENT_USER_PATH, Connection, CrmClient, CrmError, PageFormat, RetryPolicy
+from dealflow.crm.token_store import write_secrets
 from dealflow.crm.tokens import FixedToken, OAuthApp, OAuthTokens
 from dealflow.crm.transport import HttpTransport
 
@@ -38,10 +39,7 @@ class Account:
 
     def save(self, path: str) -> None:
         """Write the settings to a file that only its owner can read."""
-        file = Path(path)
-        file.touch()
-        file.chmod(0o600)
-        file.write_text(json.dumps(asdict(self), indent=2) + "\n", encoding="utf-8")
+        write_secrets(path, asdict(self))
 
     def client(self, keep_in: str | None = None) -> CrmClient:
         """The client for jobs against this account. After a renewal, the account is saved to the file `keep_in`."""

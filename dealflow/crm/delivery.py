@@ -23,7 +23,7 @@ from dealflow.crm.tokens import OAuthTokens, with_fixed_token
 from dealflow.functions.deals import payload
 from dealflow.functions.json_fields import with_json_fields
 from dealflow.sources.scratch import materialize
-from dealflow.sources.warehouse import Warehouse
+from dealflow.sources.warehouse import PartitionedTable, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -50,12 +50,22 @@ def with_created_id(answers: DataFrame, name: str) -> DataFrame:
     return parsed.withColumn(name, F.col("_answer.data.id")).drop("_answer")
 
 
+def delivery_tables(warehouse: Warehouse, name: str) -> tuple[PartitionedTable, Table]:
+    """The outbox and the outcomes of the deliveries of that name."""
+    return warehouse.partitioned_table(f"{name}_outbox", "wave"), warehouse.table(f"{name}_outcomes")
+
+
+def outcome_schema(rows: StructType) -> StructType:
+    """The columns that rows have once they are sent."""
+    queued = StructType([*rows]).add("delivery_id", "string").add("request_no", "long")
+    return _with_answer(queued).add("ok", "boolean")
+
+
 class Delivery:
     """The tables `NAME_outbox` and `NAME_outcomes` of a warehouse, and the client that links them."""
 
     def __init__(self, warehouse: Warehouse, name: str, client: CrmClient):
-        self.outbox = warehouse.partitioned_table(f"{name}_outbox", "wave")
-        self.outcomes = warehouse.table(f"{name}_outcomes")
+        self.outbox, self.outcomes = delivery_tables(warehouse, name)
         self.client = client
         self.workers = worker_count(warehouse.spark, client)
 

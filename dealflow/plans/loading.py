@@ -3,17 +3,20 @@
 A load that was stopped goes on under its earlier idempotency keys when it is started again on the same lines.
 """
 
+from collections.abc import Callable
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.crm.client import CrmClient
-from dealflow.crm.delivery import Delivery
+from dealflow.crm.delivery import Delivery, delivery_tables, outcome_schema
 from dealflow.functions.deals import DEAL_FIELDS
 from dealflow.functions.text import is_blank
 from dealflow.operators.sequences import Sequences
 from dealflow.operators.skew import salted_join
+from dealflow.plans.marts import staged_deals
 from dealflow.session import cached, concurrently
 from dealflow.sources.csv_lines import read_lines
 from dealflow.sources.deal_files import DealExport, malformed_lines, parse_deal_lines, well_formed_deals
@@ -49,13 +52,42 @@ def load_files(path: str, client: CrmClient, warehouse: Warehouse, label: str |
     """
     export = DealExport.at(warehouse.spark, path)
     if export.was_begun():
-        records = export.read().select("_metadata.file_name", *DEAL_FIELDS)
-        outcomes = Delivery(warehouse, "load", client).send(records, label=label)
+        delivery, records = Delivery(warehouse, "load", client), export.read()
+        # Exporting again renames the files, so a stopped load is recognised by its deals alone.
+        label = label or delivery.label_for(records)
+        outcomes = delivery.send(records.select("_metadata.file_name", *DEAL_FIELDS), label=label)
     else:
         outcomes = load_lines(read_lines(warehouse.spark, path), client, warehouse, label=label)
     return outcomes.select("file_name", *DEAL_FIELDS, "http_status", "ok", "response")
 
 
+def hand_off(deals: DataFrame, client: CrmClient, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Export the deals to the fixed path `deal_export`, in place of the earlier ones, and load them from there."""
+    export = DealExport(warehouse)
+    export.write(deals)
+    return load_files(export.path, client, warehouse, run_id).select(*DEAL_FIELDS, "http_status", "ok")
+
+
+def load_day_by_day(lines: DataFrame, connect: Callable[[], CrmClient], warehouse: Warehouse) -> DataFrame:
+    """Send the well-formed lines in one load per `export_date`, oldest first. Returns all of `daily_load_outcomes`.
+
+    Every load gets a new client from `connect`, which should read the tokens from their store: see `stored_tokens`.
+    A stopped load is finished first. A line that has an outcome is not sent again, but a late one of its day is.
+    """
+    name = "daily_load"
+    outbox, outcomes = delivery_tables(warehouse, name)
+    for label in sorted(outbox.labels() - outcomes.labels()):
+        Delivery(warehouse, name, connect()).send(outbox.read_labelled(label), label=label)
+    lines = lines.select("line_id", "export_date", "line")
+    if outcomes.exists():
+        lines = lines.join(outcomes.read(), "line_id", "left_anti")
+    due = materialize(well_formed_deals(lines), partition_by="export_date")
+    for (day,) in due.select("export_date").distinct().orderBy("export_date").collect():
+        load = due.where(F.col("export_date").eqNullSafe(day))
+        Delivery(warehouse, name, connect()).send(load, label=f"{day}-{uuid4().hex}")
+    return outcomes.read() if outcomes.exists() else warehouse.spark.createDataFrame([], outcome_schema(due.schema))
+
+
 def load_strictly(lines: DataFrame, client: CrmClient, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Send each file's lines in `line_id` order, and stop that file at its first malformed line.
 
@@ -118,6 +150,13 @@ def resume_deal_load(spark: SparkSession, data_dir: str, client: CrmClient, ware
     return resume_load(lines, log, client, Warehouse(spark, warehouse))
 
 
+def publish_latest_export(
+    spark: SparkSession, data_dir: str, client: CrmClient, warehouse: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Export the deals and publish exactly that export from its files, titles with line breaks included."""
+    return hand_off(staged_deals(spark, data_dir), client, Warehouse(spark, warehouse), run_id)
+
+
 def publish_lines(
     spark: SparkSession, data_dir: str, client: CrmClient, warehouse: str | None = None, run_id: str | None = None
 ) -> DataFrame:
