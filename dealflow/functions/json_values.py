@@ -3,9 +3,10 @@
 import json
 import re
 from collections.abc import Callable
+from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructType, TimestampType
 
 _STRING_BRACKET_OR_REST = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[][{}]|[^][{}"]+', re.DOTALL)
 _LEVELS_AT_ONCE = 100
@@ -37,9 +38,22 @@ def reader_of(data_type: DataType) -> Callable[[Any], Any]:
     if isinstance(data_type, IntegerType | LongType):
         limit = 2**31 if isinstance(data_type, IntegerType) else 2**63
         return lambda value: value if type(value) is int and -limit <= value < limit else None
+    if isinstance(data_type, TimestampType):
+        return _instant
     raise TypeError(f"JSON fields of type {data_type.simpleString()} are not supported")
 
 
+def _instant(value: Any) -> datetime | None:
+    """An ISO 8601 time, which is in UTC unless it says otherwise."""
+    if type(value) is not str:
+        return None
+    try:
+        moment = datetime.fromisoformat(value.replace("Z", "+00:00"))
+        return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    except (ValueError, OverflowError):
+        return None
+
+
 def _decode(text: str) -> Any:
     return json.loads(text, parse_constant=_not_json, parse_int=_integer)
 
