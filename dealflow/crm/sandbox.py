@@ -25,9 +25,9 @@ def validating(request: Request) -> Response:
     deal = json.loads(request.body)
     if deal["title"] is None:
         return failure(400, "title is required")
-    if (deal["value"] or 0) < 0:
+    if (deal.get("value") or 0) < 0:
         return failure(400, "value must not be negative")
-    return success(201 if deal["value"] == 0 else 200)
+    return success(201 if deal.get("value") == 0 else 200)
 
 
 def success(status: int) -> Response:

@@ -53,6 +53,11 @@ def publish_valid(deals: DataFrame, client: CrmClient, warehouse: Warehouse, run
     return barred.unionByName(sent.select(*_KEYED_FIELDS, "http_status"), allowMissingColumns=True)
 
 
+def fingerprint_of(snapshot: DataFrame) -> str:
+    """A short text that tells one snapshot of the CRM from another, whatever the order of its rows."""
+    return snapshot.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*snapshot.columns))))).first()[0]
+
+
 class RemoteState:
     """The table `remote_deals`: a snapshot of the CRM, with the changes that were sent since it was taken.
 
@@ -65,7 +70,7 @@ class RemoteState:
         self._delivery = delivery
         self._fields = fields
         snapshot = snapshot.select("deal_id", *_KEYED_FIELDS).withColumn("value", F.col("value").cast("bigint"))
-        fingerprint = snapshot.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*snapshot.columns))))).first()[0]
+        fingerprint = fingerprint_of(snapshot)
         if fingerprint not in (version.label for version in self._table.versions()):
             self._table.replace(snapshot, label=fingerprint)
         if delivery.outbox.has(self._label()):

@@ -21,6 +21,9 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _DIGITS = 8
 
+# The version folders that this run has made. No others are ever deleted.
+_own_folders: set[str] = set()
+
 
 class Version(NamedTuple):
     """One write: the `full` table, or a `part` that adds to the writes before it."""
@@ -52,7 +55,7 @@ class Table:
     def append_each(self, parts: Iterable[tuple[DataFrame, str]]) -> None:
         """Add rows under new labels, one write after another, listing the table only once."""
         for number, (rows, label) in enumerate(parts, start=self._next_number()):
-            self._save(rows, self._folder(number, "part", label))
+            self._write(rows, number, "part", label)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
@@ -87,6 +90,14 @@ class Table:
         oldest = min((version.number for version in self.versions()), default=0)
         return sorted(version.folder for version in self._attempts() if version.number < oldest)
 
+    def expire(self) -> list[str]:
+        """Delete the replaced versions that this run wrote, and return the folders of those that it didn't."""
+        for folder in _own_folders.intersection(self.expired_folders()):
+            files, path = locate(self.spark, folder)
+            files.delete(path, True)
+            _own_folders.remove(folder)
+        return self.expired_folders()
+
     def versions(self) -> list[Version]:
         """The completed writes that make up the table, oldest first."""
         live = []
@@ -103,12 +114,13 @@ class Table:
         return versions
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        folder = self._folder(self._next_number(), kind, label)
-        self._save(rows, folder)
-        return self._load([folder], rows.schema)
+        return self._load([self._write(rows, self._next_number(), kind, label)], rows.schema)
 
-    def _folder(self, number: int, kind: str, label: str | None) -> str:
-        return f"{self.path}/{number:0{_DIGITS}d}-{kind}" + ("" if label is None else f"-{_checked(label)}")
+    def _write(self, rows: DataFrame, number: int, kind: str, label: str | None) -> str:
+        folder = f"{self.path}/{number:0{_DIGITS}d}-{kind}" + ("" if label is None else f"-{_checked(label)}")
+        self._save(rows, folder)
+        _own_folders.add(folder)
+        return folder
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.options(**MARK_SUCCESS).parquet(folder)
