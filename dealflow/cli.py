@@ -19,9 +19,12 @@ from dealflow.crm.paging import DEAL_COLUMNS
 from dealflow.crm.sandbox import sandbox_client
 from dealflow.jobs import JOBS
 from dealflow.plans.daily import DailySync
+from dealflow.plans.erasure import erase_lapsed
 from dealflow.plans.exports import extract_deals
 from dealflow.plans.incremental import IncrementalMart, OrdersTable, apply_updates
-from dealflow.plans.loading import load_files
+from dealflow.plans.live_sync import sync_with_listing
+from dealflow.plans.loading import load_day_by_day, load_files
+from dealflow.plans.marts import staged_deals
 from dealflow.plans.quality import build_and_check
 from dealflow.session import build_session
 from dealflow.sources.database import Database
@@ -33,6 +36,7 @@ from dealflow.sources.warehouse import Table, Warehouse
 from dealflow.streaming.crm import publish_landed_files
 
 CHECKS_FAILED = 1
+NAMES_REMAIN = 3
 
 _JOB_OPTIONS = ("warehouse", "run_id", "every")
 _ARGUMENTS = {
@@ -46,8 +50,9 @@ _ARGUMENTS = {
     "--run-id": {"help": "names the run, so that starting it again resumes it"},
     "--every": {"help": 'keep running, at an interval such as "1 minute"'},
     "--since": {"type": date.fromisoformat, "help": "take only the rows loaded on or after this date"},
+    "--cutoff": {"type": date.fromisoformat, "required": True, "help": "customers with no order since have lapsed"},
     "--where": {"default": "true", "help": "a SQL condition on the listed columns"},
-    "--columns": {"default": DEAL_COLUMNS, "help": "the text and integer fields to list, as DDL"},
+    "--columns": {"default": DEAL_COLUMNS, "help": "the text, integer and timestamp fields to list, as DDL"},
     "--table": {"default": "deal_mart", "help": "the mart's table in the database"},
     "--split-by": {"default": "order_id", "help": "the integer column that divides the read"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
@@ -95,6 +100,12 @@ def load_file(args: Namespace) -> None:
     _report(load_files(args.path, _client(args), _warehouse(args), args.run_id), args)
 
 
+def load_days(args: Namespace) -> None:
+    """Publish the archived hand-off lines day by day, each load taking its tokens from the account file."""
+    lines = read_table(build_session(), args.data, "deal_lines")
+    _report(load_day_by_day(lines, lambda: _client(args), _warehouse(args)), args)
+
+
 def watch(args: Namespace) -> None:
     """Publish the hand-off files that have landed in a folder since the last time."""
     _report(publish_landed_files(args.path, _client(args), _warehouse(args), args.every), args)
@@ -111,6 +122,22 @@ def list_accounts(args: Namespace) -> None:
     _report(list_deals(listings, _client(args), _warehouse(args), args.columns), args)
 
 
+def live_sync(args: Namespace) -> None:
+    """List the CRM, create and update the deals that differ from the mart, and list it again to confirm."""
+    spark = build_session()
+    wanted, listings = staged_deals(spark, args.data), spark.read.parquet(args.listings)
+    _report(sync_with_listing(wanted, listings, _client(args), _warehouse(args)), args)
+
+
+def erase_customers(args: Namespace) -> int:
+    """Erase lapsed customers' names from the stored marts and the CRM, and print the folders still to be deleted."""
+    orders, snapshot = (read_table(build_session(), args.data, name) for name in ("stg_orders", "crm_deals"))
+    remaining = erase_lapsed(orders, snapshot, args.cutoff, _client(args), _warehouse(args))
+    for folder in remaining:
+        print(folder)
+    return NAMES_REMAIN if remaining else 0
+
+
 def merge_orders(args: Namespace) -> None:
     """Merge order updates into the stored orders, which start out as the staged ones."""
     spark, orders = build_session(), OrdersTable(_warehouse(args))
@@ -169,9 +196,12 @@ def _parser() -> ArgumentParser:
     _add(commands, build, "data", "--warehouse", "--output")
     _add(commands, extract, "database", "--warehouse", "--table", "--split-by")
     _add(commands, load_file, "path", "--warehouse", "--run-id", "--output", sends=True)
+    _add(commands, load_days, "data", "--warehouse", "--output", sends=True)
     _add(commands, watch, "path", "--warehouse", "--every", "--output", sends=True)
     _add(commands, deals, "account", "--where", "--columns", "--output")
     _add(commands, list_accounts, "account", "listings", "--warehouse", "--columns", "--output")
+    _add(commands, live_sync, "data", "account", "listings", "--warehouse", "--output")
+    _add(commands, erase_customers, "data", "--warehouse", "--cutoff", sends=True)
     _add(commands, merge_orders, "data", "--warehouse", "--since", "--output")
     _add(commands, refresh_mart, "data", "--warehouse", "--since", "--output")
     _add(commands, expired_versions, "--warehouse")

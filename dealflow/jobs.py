@@ -2,6 +2,7 @@
 
 from dealflow.plans import (
     audits,
+    backfill,
     cleanup,
     daily,
     estimates,
@@ -40,10 +41,12 @@ JOBS = (
     exports.split_deal_lines,
     loading.load_deal_files_in_order,
     loading.resume_deal_load,
+    loading.publish_latest_export,
     loading.publish_lines,
     syncing.publish_valid_deals,
     syncing.publish_missing_deals,
     syncing.upsert_remote_deals,
+    cleanup.remove_exact_copies,
     cleanup.remove_duplicate_deals,
     listings.parse_deal_responses,
     listings.audit_listing_chains,
@@ -63,6 +66,7 @@ JOBS = (
     history.order_status_history,
     history.daily_deal_book,
     history.export_day_changes,
+    backfill.backfill_daily_runs,
     sales.deal_value_rollup,
     sales.payment_method_mix,
     sales.top_customers_by_month,

@@ -1,7 +1,7 @@
 """Deleting the copies that repeated loads left in the CRM.
 
-A deletion cannot be taken back, so only a copy that equals its order's earliest deal goes by default. One that
-differs may hold somebody's edits and is listed for review.
+Each order keeps its earliest deal. A deletion cannot be taken back, and a copy that differs from that deal may hold
+somebody's edits. So one job deletes only exact copies and lists the rest for review, and another deletes them all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,8 +50,16 @@ def remove_copies(
     return plan
 
 
-def remove_duplicate_deals(
+def remove_exact_copies(
     spark: SparkSession, data_dir: str, client: CrmClient, warehouse: str | None = None
 ) -> DataFrame:
     """Delete the exact copies of each order's earliest deal from the CRM, and list those that differ."""
     return remove_copies(read_table(spark, data_dir, "crm_deals"), client, Warehouse(spark, warehouse))
+
+
+def remove_duplicate_deals(
+    spark: SparkSession, data_dir: str, client: CrmClient, warehouse: str | None = None
+) -> DataFrame:
+    """Delete from the CRM every deal of an order but its earliest, whatever their fields."""
+    snapshot = read_table(spark, data_dir, "crm_deals")
+    return remove_copies(snapshot, client, Warehouse(spark, warehouse), also_differing=True)

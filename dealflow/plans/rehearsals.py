@@ -42,4 +42,4 @@ def upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which surplus copies would be deleted and which left for review."""
-    return cleanup.remove_duplicate_deals(spark, data_dir, sandbox_client())
+    return cleanup.remove_exact_copies(spark, data_dir, sandbox_client())
