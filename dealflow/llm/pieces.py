@@ -36,7 +36,7 @@ _UNKNOWN = -1
 # How far an unknown character scores below the rarest piece of a unigram model.
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_ENTRIES = 500_000
-_LONGEST_REMEMBERED_KEY = 40
+_LONGEST_REMEMBERED_KEY = 64
 
 
 def encode_documents(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
@@ -111,7 +111,8 @@ class PieceModel:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        words = self._words.findall(self._normalizer.normalize(text))
+        # Remembered as UTF-8, a word takes less memory than as a string, which the space mark makes two bytes wide.
+        words = map(str.encode, self._words.findall(self._normalizer.normalize(text)))
         return np.frombuffer(b"".join(map(self._ids_of_word.__getitem__, words)), np.intc)
 
     def decode(self, ids: Sequence[int]) -> str:
@@ -121,7 +122,8 @@ class PieceModel:
         text = b"".join(self._surfaces[ids].tolist()).decode(errors="replace")
         return text.removeprefix(" ") if self._adds_space else text
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, utf8: bytes) -> bytes:
+        word = utf8.decode()
         if word in self._symbols:
             return array("i", [self._symbols[word]]).tobytes()
         last_pieces, ids, end = self._viterbi(word), [], len(word)
