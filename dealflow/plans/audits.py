@@ -15,28 +15,24 @@ from dealflow.sources.scratch import materialize
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, the exact numbers of rows, nulls, distinct and repeated values, and the top count.
 
-    One scan counts the values of all columns, each in its own type. An empty table gives zeros.
+    Each column is counted on its own and in its own type, so a task holds the values of one column however
+    wide the table is. Each count reads only its column; store rows that are costly to compute first. An empty
+    table gives zeros.
     """
-    names = rows.columns
-    counts = rows.groupingSets([[name] for name in names], *names).agg(
-        F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names)).alias("_column"),
-        F.count("*").alias("_rows"),
+    with_value = F.when(F.col("value").isNotNull(), F.col("count"))
+    row_count = F.zeroifnull(F.sum("count"))
+    figures = (
+        row_count.alias("row_count"),
+        (row_count - F.zeroifnull(F.sum(with_value))).alias("null_count"),
+        F.count(with_value).alias("distinct_count"),
+        F.count_if(with_value > 1).alias("repeated_values"),
+        F.zeroifnull(F.max(with_value)).alias("top_count"),
     )
-    profiles = []
-    for name in names:
-        with_value = F.when(F.col(name).isNotNull(), F.col("_rows"))
-        row_count = F.zeroifnull(F.sum(F.when(F.col("_column") == name, F.col("_rows"))))
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                row_count.alias("row_count"),
-                (row_count - F.zeroifnull(F.sum(with_value))).alias("null_count"),
-                F.count(with_value).alias("distinct_count"),
-                F.count_if(with_value > 1).alias("repeated_values"),
-                F.zeroifnull(F.max(with_value)).alias("top_count"),
-            )
-        )
-    return counts.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    profiles = (
+        rows.groupBy(F.col(name).alias("value")).count().agg(F.lit(name).alias("column_name"), *figures)
+        for name in rows.columns
+    )
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def unlisted_method_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
