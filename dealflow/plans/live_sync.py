@@ -29,9 +29,12 @@ def sync_with_listing(
     include deal_id, order_id, title, status and value; `client.pages` says where a page has them and its cursor.
     """
     before = list_all_deals(listings, client, warehouse, columns)
-    plan = plan_upserts(materialize(deals), before)
-    due = materialize(plan.where(F.col("action").isin("create", "update")))
-    Delivery(warehouse, "live_sync", client).send(due, body=payload(_SENT_FIELDS), update_id=F.col("deal_id"))
+    due = plan_upserts(materialize(deals), before).where(F.col("action").isin("create", "update"))
+    delivery = Delivery(warehouse, "live_sync", client)
+    if delivery.interrupted():
+        # The rows are compared with each stopped delivery. Otherwise they are read only once, into the outbox.
+        due = materialize(due)
+    delivery.send(due, body=payload(_SENT_FIELDS), update_id=F.col("deal_id"))
     after = list_all_deals(listings, client, warehouse, columns)
     return warehouse.table("synced_deals").replace(with_change(after, before))
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timezone
+from unittest.mock import patch
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -9,11 +10,13 @@ from pyspark.sql.types import TimestampType
 
 from dealflow.crm.client import PageFormat, Response
 from dealflow.crm.paging import BrokenListing
-from dealflow.crm.sandbox import accepting
+from dealflow.crm.sandbox import accepting, sandbox_client
 from dealflow.functions.json_values import reader_of
+from dealflow.plans import live_sync
 from dealflow.plans.live_sync import sync_with_listing
 from dealflow.plans.loading import hand_off
 from dealflow.session import literal_table
+from dealflow.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 
 DEAL = "order_id bigint, title string, status string, value bigint"
@@ -72,6 +75,25 @@ def test_a_broken_listing_fails_before_anything_is_sent(sync, crm):
     assert not writes(crm)
 
 
+def test_the_changes_go_to_the_outbox_without_being_stored_first(sync, crm):
+    with patch.object(live_sync, "materialize", wraps=materialize) as stored:
+        sync(live_client(crm))
+    assert [call.args[0].columns for call in stored.call_args_list] == [["order_id", "title", "status", "value"]]
+
+
+def test_a_stopped_sync_is_finished_from_its_outbox(sync, crm, warehouse):
+    def breaking(request):
+        if request.method != "GET":
+            raise RuntimeError("power cut")
+        return Response(200, json.dumps({"data": HELD}))
+
+    with pytest.raises(Exception, match="power cut"):
+        sync(sandbox_client(breaking))
+    sync(live_client(crm))
+    assert len(writes(crm)) == 2
+    assert len(warehouse.table("live_sync_outbox").versions()) == 1
+
+
 def test_listed_times_are_read_as_instants():
     texts = ["2025-01-01T00:00:00.123456Z", "2025-01-01 00:00:00.123456", "2025-01-01T10:30:00.123456+10:30"]
     assert list(map(reader_of(TimestampType()), [*texts, "soon", 5, None])) == [ADDED] * 3 + [None] * 3
