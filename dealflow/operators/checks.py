@@ -105,9 +105,10 @@ class Model:
         )
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values that are on several rows, with their `occurrences`."""
-    return _occurrences(rows.where(F.col(column).isNotNull()), column).where(F.col("occurrences") > 1)
+def repeated_values(rows: DataFrame, column: str, with_null: bool = False) -> DataFrame:
+    """The values that are on several rows, with their `occurrences`. Null counts as one only `with_null`."""
+    counted = rows if with_null else rows.where(F.col(column).isNotNull())
+    return _occurrences(counted, column).where(F.col("occurrences") > 1)
 
 
 def null_cells(model: Model, rows: DataFrame) -> DataFrame:

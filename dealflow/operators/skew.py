@@ -37,6 +37,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def fewest_hot_rows(spark: SparkSession) -> int:
+    """From how many rows on `hot_keys` may take a key for hot."""
+    return rows_per_task(spark) * _FEWEST_SAMPLED_ROWS // _SAMPLED_ROWS_PER_TASK
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The `xxhash64` of each key that would overload a task, with its estimated number of rows.
 

@@ -11,7 +11,7 @@ from dealflow.crm.client import CrmClient
 from dealflow.crm.delivery import Delivery, with_created_id
 from dealflow.functions.deals import DEAL_FIELDS, payload
 from dealflow.operators.checks import repeated_values
-from dealflow.operators.skew import repeat_rows, salted_join, with_match_flag
+from dealflow.operators.skew import fewest_hot_rows, repeat_rows, salted_join, with_match_flag
 from dealflow.plans.marts import staged_deals
 from dealflow.plans.reconciliation import count_both_sides
 from dealflow.session import concurrently
@@ -27,7 +27,7 @@ def with_reasons(deals: DataFrame) -> DataFrame:
 
     The deals need the mart's `customer_id` and `known_customer`.
     """
-    flagged = _with_repeated(deals)
+    flagged, _ = _with_repeated(deals)
     faults = {
         "no_order_id": F.col("order_id").isNull(),
         "repeated_order_id": F.col("repeated"),
@@ -122,7 +122,7 @@ def plan_upserts(deals: DataFrame, remote: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.min("deal_id").alias("deal_id"), F.min_by(F.struct(*DEAL_FIELDS), "deal_id").alias("held"))
     )
-    flagged = _with_repeated(deals)
+    flagged, skew_of = _with_repeated(deals)
     skipped = reduce(or_, map(F.isnull, _KEYED_FIELDS), F.col("repeated"))
     action = (
         F.when(skipped, "skip")
@@ -130,7 +130,7 @@ def plan_upserts(deals: DataFrame, remote: DataFrame) -> DataFrame:
         .when(F.struct(*DEAL_FIELDS) == F.col("held"), "keep")
         .otherwise("update")
     )
-    return salted_join(flagged, counterparts, "order_id", skew_of=deals).select(
+    return salted_join(flagged, counterparts, "order_id", skew_of=skew_of).select(
         *_KEYED_FIELDS, action.alias("action"), F.when(~skipped, F.col("deal_id")).alias("deal_id")
     )
 
@@ -143,9 +143,16 @@ def upsert_deals(deals: DataFrame, snapshot: DataFrame, client: CrmClient, wareh
     return plan
 
 
-def _with_repeated(deals: DataFrame) -> DataFrame:
-    """Flag shared order ids. Stored, they have a known size, so a few of them cost the deals no shuffle."""
-    return with_match_flag(deals, materialize(repeated_values(deals, "order_id")), "order_id", "repeated")
+def _with_repeated(deals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The deals with shared order ids flagged, and the table that a join of them should sample for hot ids.
+
+    Stored, the shared ids have a known size, so a few of them cost the deals no shuffle. Their counts also tell
+    whether any id, or null, can be hot, and only then are the deals read again for a sample.
+    """
+    repeated = materialize(repeated_values(deals, "order_id", with_null=True))
+    frequent = repeated.where(F.col("occurrences") >= fewest_hot_rows(deals.sparkSession))
+    skew_of = frequent if frequent.isEmpty() else deals
+    return with_match_flag(deals, repeated, "order_id", "repeated", skew_of=skew_of), skew_of
 
 
 def publish_valid_deals(

@@ -12,12 +12,15 @@ from dealflow.crm.client import PageFormat, Response
 from dealflow.crm.paging import BrokenListing
 from dealflow.crm.sandbox import accepting, sandbox_client
 from dealflow.functions.json_values import reader_of
+from dealflow.operators import skew
 from dealflow.plans import live_sync
 from dealflow.plans.live_sync import sync_with_listing
 from dealflow.plans.loading import hand_off
-from dealflow.session import literal_table
+from dealflow.plans.syncing import plan_upserts
+from dealflow.session import literal_table, settings
 from dealflow.sources.scratch import materialize
 from tests.comparing import assert_same_rows
+from tests.tables import AS_IF_LARGE
 
 DEAL = "order_id bigint, title string, status string, value bigint"
 ADDED = datetime(2025, 1, 1, 0, 0, 0, 123456, timezone.utc)
@@ -94,6 +97,28 @@ def test_a_stopped_sync_is_finished_from_its_outbox(sync, crm, warehouse):
     assert len(warehouse.table("live_sync_outbox").versions()) == 1
 
 
+@pytest.mark.parametrize("frequent_ids", [[], [9], [None]])
+def test_deals_are_sampled_for_skew_only_if_an_order_id_is_frequent(spark, frequent_ids):
+    expected = [
+        (1, "Ash Ann", "won", 2, "keep", 1),
+        (2, "", "open", 0, "update", 3),
+        (3, " Ёж ", "won", -1, "create", None),
+        (4, None, "won", 1, "skip", None),
+        *[(order_id, "Ash Bo", "won", 1, "skip", None) for order_id in [5, None] * 2 + frequent_ids * 100],
+    ]
+    held = [(1, 1, "Ash Ann", "won", 2), (2, 1, "", "won", 2), (3, 2, None, "open", 0), (4, None, "Ash Bo", "won", 1)]
+    remote = literal_table(spark, held, f"deal_id bigint, {DEAL}")
+    deals = materialize(literal_table(spark, [row[:4] for row in expected], DEAL))
+    with settings(spark, {**AS_IF_LARGE, skew.ROWS_PER_TASK: 80}):
+        with patch.object(skew, "hot_keys", wraps=skew.hot_keys) as sampled:
+            plan = plan_upserts(deals, remote)
+        assert_same_rows(plan, expected)
+        assert plan_upserts(deals.limit(0), remote).isEmpty()
+    assert ("_left_salt" in plan._jdf.queryExecution().optimizedPlan().toString()) == bool(frequent_ids)
+    sampled_files = {file for call in sampled.call_args_list for file in call.args[0].inputFiles()}
+    assert bool(sampled_files & set(deals.inputFiles())) == bool(frequent_ids)
+
+
 def test_listed_times_are_read_as_instants():
     texts = ["2025-01-01T00:00:00.123456Z", "2025-01-01 00:00:00.123456", "2025-01-01T10:30:00.123456+10:30"]
     assert list(map(reader_of(TimestampType()), [*texts, "soon", 5, None])) == [ADDED] * 3 + [None] * 3
