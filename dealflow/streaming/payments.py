@@ -35,7 +35,7 @@ def maintain_totals(
         )
     )
     table = warehouse.keyed_table("payment_totals", "order_id")
-    run(warehouse, Flow.upserting(totals, table), every=every)
+    run(warehouse, Flow.upserting(totals, table), every=every, narrow_rows=True)
     return table.read()
 
 

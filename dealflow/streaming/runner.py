@@ -15,6 +15,8 @@ from dealflow.sources.warehouse import KeyedTable, Table, Warehouse
 
 _BYTES_PER_CORE_AND_BATCH = 128 * 2**20
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 # A stream copies the session's settings when it starts, so threads take turns at changing them for that.
 _starting = Lock()
@@ -57,11 +59,14 @@ def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, folder, _file_stream(spark))
 
 
-def run(warehouse: Warehouse, *flows: Flow, every: str | None = None) -> None:
-    """Process what has arrived since the last run and return, or keep going at an interval like "1 minute"."""
-    queries = []
+def run(warehouse: Warehouse, *flows: Flow, every: str | None = None, narrow_rows: bool = False) -> None:
+    """Process what has arrived since the last run and return, or keep going at an interval like "1 minute".
+
+    `narrow_rows` says that the flows pass only a few short fields to Python, which can be done more cheaply.
+    """
+    spark, queries = warehouse.spark, []
     try:
-        with _starting, settings(warehouse.spark, _state_settings(warehouse.spark)):
+        with _starting, settings(spark, _state_settings(spark) | (_narrow_row_settings(spark) if narrow_rows else {})):
             for flow in flows:
                 queries.append(_start(flow, warehouse, every))
         while queries:
@@ -91,6 +96,16 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
+def _narrow_row_settings(spark: SparkSession) -> dict[str, str]:
+    """Unless the session sizes Arrow batches itself, they are bounded by their number of rows alone.
+
+    Under any limit in bytes but the largest, Spark measures all columns of a batch again after every row.
+    """
+    if any(spark.conf.get(name, None) is not None for name in (_ARROW_BYTES, _ARROW_ROWS)):
+        return {}
+    return {_ARROW_BYTES: str(2**31 - 1)}
+
+
 def _claim(table: Table, stream_id: str) -> None:
     """Tie a table to one checkpoint. A new one numbers its batches from 0 again, and they would pass for stored."""
     files, marks = locate(table.spark, f"{table.path}/_stream-*")

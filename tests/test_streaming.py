@@ -4,9 +4,12 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from dealflow.session import settings
+from dealflow.sources.warehouse import KeyedTable
 from dealflow.streaming import crm as crm_streams
 from dealflow.streaming import orders, payments
 from dealflow.streaming.runner import Flow, read_stream, run
@@ -14,6 +17,9 @@ from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from tests.tables import MIDNIGHT, odd_tables, write_tables
 from tests.test_results import JOBS
 
+ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 FEEDS = {
     payments.stream_payment_totals: ["stg_payments"],
     payments.stream_order_payment_match: ["order_updates", "stg_payments"],
@@ -43,6 +49,21 @@ def test_restarts_lose_and_double_nothing(spark, warehouse, tmp_path, job):
     assert_matches_sql(job(spark, data_dir, warehouse.root), data_dir, JOBS[job])
 
 
+@pytest.mark.parametrize(
+    ("chosen", "byte_limit"), [({}, str(2**31 - 1)), ({ARROW_BYTES: "1m"}, "1m"), ({ARROW_ROWS: "2"}, None)]
+)
+def test_payments_are_thinned_without_measuring_each_row_unless_asked(spark, tmp_path, chosen, byte_limit):
+    rows = [(1, 7, "coupon", 5), (2, 7, None, 1), (3, 8, "coupon", None), (4, None, "coupon", 9), (5, 7, "", -2)]
+    data_dir = write_tables(tmp_path, stg_payments=[(*row, None, MIDNIGHT.date()) for row in rows * 3])
+    with settings(spark, chosen):
+        with patch.object(KeyedTable, "upsert", autospec=True, side_effect=KeyedTable.upsert) as upsert:
+            totals = payments.stream_payment_totals(spark, data_dir)
+        assert spark.conf.get(ARROW_BYTES, None) == chosen.get(ARROW_BYTES)
+    assert_same_rows(totals, [(7, 3, 0, 5, 0, 0, 8), (8, 1, 0, None, 0, 0, None)])
+    _, batch, _ = upsert.call_args.args
+    assert batch.sparkSession.conf.get(ARROW_BYTES, None) == byte_limit
+
+
 def test_a_payment_45_days_late_matches_although_the_stream_keeps_no_state(spark, warehouse, tmp_path):
     today, deadline = MIDNIGHT.date(), MIDNIGHT + timedelta(hours=24)
     placement = (1, 7, None, None, "placed", False, MIDNIGHT, today)
