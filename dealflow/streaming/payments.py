stream_order_payment_match: find a batch's days in one pass

Symptom: Each batch was scanned four times just to learn which days it touches, and part of the input was read twice.
Evidence: On 0.05 GB, two of these scans read back 3,147,829 rows that had just been stored. The other two raced to fill the cache and read 4,530,178 rows of an input of 3,530,178.
Fix: Collect both sides' days in one pass, which also fills the cache before the writers start. The lists serve both the search for copies and the matching; folders of days that got no new row are left out of the matching.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 507 -> 571 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.87 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2338 -> 2502 s, shuffle 12.01 -> 12.01 GB, spill 11.31 -> 11.30 GB, read 36.61 -> 23.81 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 503 -> 489 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.86 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -46,16 +46,20 @@ class _DayTable:
         self.table = warehouse.partitioned_table(name, "period")
         self._id_column = id_column
 
-    def add(self, rows: DataFrame, label: str) -> DataFrame:
-        """Store and return the rows that are new. A copy can only repeat a row of its own day."""
+    def add(self, rows: DataFrame, days: list[int], label: str) -> tuple[DataFrame, list[int]]:
+        """Store the rows that are new, given the `days` of all. A copy can only repeat a row of its own day.
+
+        Returns the new rows, and those of the days whose folder got any.
+        """
         rows = rows.withColumn("period", F.floor(F.col("day") / _DAYS_PER_FOLDER))
-        new = rows.distinct().join(self.on_days_of(rows, rows), [self._id_column, "day"], "left_anti")
+        new = rows.distinct().join(self.on_days_of(days, rows), [self._id_column, "day"], "left_anti")
         ordered = new.repartitionByRange("day", self._id_column).sortWithinPartitions("period", "day")
-        return self.table.append(ordered, label)
+        stored = self.table.append(ordered, label)
+        periods = self.table.partition_folders(label)
+        return stored, [day for day in days if day // _DAYS_PER_FOLDER in periods]
 
-    def on_days_of(self, others: DataFrame, like: DataFrame, without: str | None = None) -> DataFrame:
-        """The stored rows, with the columns of `like`, on the days that `others` have."""
-        days = [row.day for row in others.select("day").distinct().collect()]
+    def on_days_of(self, days: list[int], like: DataFrame, without: str | None = None) -> DataFrame:
+        """The stored rows, with the columns of `like`, on the days of a list."""
         stored = self.table.read_partitions({day // _DAYS_PER_FOLDER for day in days}, like.schema, without)
         return stored.where(F.col("day").isin(days))
 
@@ -90,14 +94,18 @@ def match_payments(
         return joined.where(F.col("paid_at").between(opens, closes))
 
     def write(batch: DataFrame, label: str) -> None:
+        is_placed, is_paid = F.isnotnull("update_id"), F.isnotnull("payment_id")
         with cached(batch):
-            new_placed, new_paid = concurrently(
+            # This pass also fills the cache, so the two writers don't both read the input.
+            days = (F.collect_set(F.when(side, F.col("day"))) for side in (is_placed, is_paid))
+            placed_days, paid_days = batch.agg(*days).first()
+            (new_placed, new_placed_days), (new_paid, new_paid_days) = concurrently(
                 warehouse.spark,
-                lambda: all_placed.add(batch.where("update_id IS NOT NULL").select(placed.columns), label),
-                lambda: all_paid.add(batch.where("payment_id IS NOT NULL").select(paid.columns), label),
+                lambda: all_placed.add(batch.where(is_placed).select(placed.columns), placed_days, label),
+                lambda: all_paid.add(batch.where(is_paid).select(paid.columns), paid_days, label),
             )
-        of_new_placements = matches(all_paid.on_days_of(new_placed, new_paid), new_placed)
-        of_earlier_ones = matches(new_paid, all_placed.on_days_of(new_paid, new_placed, without=label))
+        of_new_placements = matches(all_paid.on_days_of(new_placed_days, new_paid), new_placed)
+        of_earlier_ones = matches(new_paid, all_placed.on_days_of(new_paid_days, new_placed, without=label))
         placements = new_placed.where(F.col("day") == F.unix_date(utc_date("placed_at")))
         events = placements.unionByName(of_new_placements.unionByName(of_earlier_ones), allowMissingColumns=True)
         table.append(events.select("update_id", "order_id", "placed_at", "payment_id", "paid_at", "amount"), label)

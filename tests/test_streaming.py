@@ -76,6 +76,30 @@ def test_a_payment_45_days_late_matches_although_the_stream_keeps_no_state(spark
     assert not list(Path(warehouse.root).glob("checkpoints/*/state"))
 
 
+def test_the_days_of_a_batch_are_found_in_one_pass_over_it(spark, odd_dir):
+    frame = type(spark.range(0))
+    with patch.object(frame, "collect", autospec=True, side_effect=frame.collect) as collect:
+        payments.stream_order_payment_match(spark, odd_dir)
+    assert [call.args[0].inputFiles() for call in collect.call_args_list] == [[]]
+
+
+def test_matches_survive_odd_rows_and_batches_that_bring_nothing_new(spark, warehouse, tmp_path):
+    """The epoch lies between two folders of days, and payment 2 comes with two different amounts."""
+    epoch, today = MIDNIGHT.replace(year=1970), MIDNIGHT.date()
+    early = epoch - timedelta(hours=1)
+    placed = [(n, order_id, None, None, "placed", False, epoch, today) for n, order_id in enumerate([7, 8, None])]
+    placed.append((3, 7, None, None, None, False, epoch, today))
+    paid = [(1, 7, None, None, early), (2, 7, "", 5, epoch), (2, 7, "", -5, epoch), (3, 8, "", 1, None)]
+    paid = [(*row, today) for row in [*paid, (4, None, "", 1, epoch)]]
+    unpaid = [(1, None, None), (2, None, None)]
+    matched = [(0, 1, None), (0, 2, 5), (0, 2, -5), *unpaid]
+    batches = [([], [], []), (placed * 2, [], [(0, None, None), *unpaid]), (placed, paid * 2, matched)]
+    for updates, arrived, expected in [*batches, (placed, paid, matched)]:
+        data_dir = write_tables(tmp_path / "data", order_updates=updates, stg_payments=arrived)
+        matches = payments.stream_order_payment_match(spark, data_dir, warehouse.root)
+        assert_same_rows(matches.select("update_id", "payment_id", "amount"), expected)
+
+
 def test_a_table_refuses_batches_from_another_checkpoint(spark, odd_dir, warehouse):
     log, table = read_stream(spark, odd_dir, "publish_log"), warehouse.table("requests")
     run(warehouse, Flow("first", log, [table], table.append))
