@@ -5,7 +5,7 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ from dealflow.sources.scratch import materialize
 from dealflow.sources.warehouse import Warehouse
 
 _DEALS_PER_BATCH = 4096
+_FETCHED_TABLE = "fetched_deals"
 
 
 def list_deals(listings: DataFrame, client: CrmClient, warehouse: Warehouse, columns: str = DEAL_COLUMNS) -> DataFrame:
@@ -28,7 +29,7 @@ def list_deals(listings: DataFrame, client: CrmClient, warehouse: Warehouse, col
     never taken for the whole. All that was fetched, and why a listing failed, is kept in `fetched_deals`;
     reading the result makes no request.
     """
-    fetched = _fetched(listings, client, warehouse, columns)
+    fetched = warehouse.table(_FETCHED_TABLE).replace(_fetched(listings, client, columns))
     failed = materialize(fetched.where(F.col("failure").isNotNull()).select("listing_id"))
     return (
         salted_join(fetched, failed, "listing_id", "left_anti")
@@ -42,22 +43,28 @@ def list_all_deals(listings: DataFrame, client: CrmClient, warehouse: Warehouse,
 
     A deal that moved while it was listed, and so is on two pages, counts as the later page shows it.
     """
-    fetched = _fetched(listings, client, warehouse, columns)
-    if broken := fetched.where(F.col("deal_id").isNull()).select("listing_id", "failure").first():
+    written, no_id = Observation(), F.col("deal_id").isNull()
+    rows = _fetched(listings, client, columns).observe(written, F.count_if(no_id).alias("without_id"))
+    fetched = warehouse.table(_FETCHED_TABLE).replace(rows)
+    if written.get["without_id"]:
+        broken = fetched.where(no_id).select("listing_id", "failure").first()
         raise BrokenListing(f"listing {broken.listing_id}: {broken.failure or 'a deal has no id'}")
     latest_first = Window.partitionBy("deal_id").orderBy(F.desc("page_no"), *fetched.columns)
     numbered = fetched.withColumn("_sighting", F.row_number().over(latest_first))
     return numbered.where("_sighting = 1").select(*StructType.fromDDL(columns).names)
 
 
-def _fetched(listings: DataFrame, client: CrmClient, warehouse: Warehouse, columns: str) -> DataFrame:
-    """Store the deals of all pages. A listing that broke off ends in a row with its `failure` and no deal."""
-    workers, deal = worker_count(warehouse.spark, client), StructType.fromDDL(columns)
+def _fetched(listings: DataFrame, client: CrmClient, columns: str) -> DataFrame:
+    """The deals of all pages. A listing that broke off ends in a row with its `failure` and no deal.
+
+    Every read of the result asks the CRM again, so it must be stored first.
+    """
+    workers, deal = worker_count(listings.sparkSession, client), StructType.fromDDL(columns)
     schema = StructType.fromDDL("listing_id bigint, page_no int, failure string").add("deal", deal)
     wanted = listings.select("listing_id").distinct().repartitionByRange(workers, "listing_id")
     fetch = partial(_fetch_listings, for_long_tasks(client), workers, schema)
     rows = wanted.sortWithinPartitions("listing_id").mapInArrow(fetch, schema)
-    return warehouse.table("fetched_deals").replace(rows.select("listing_id", "page_no", "failure", "deal.*"))
+    return rows.select("listing_id", "page_no", "failure", "deal.*")
 
 
 def _fetch_listings(

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.crm.client import CrmClient
@@ -149,9 +149,10 @@ def _with_repeated(deals: DataFrame) -> tuple[DataFrame, DataFrame]:
     Stored, the shared ids have a known size, so a few of them cost the deals no shuffle. Their counts also tell
     whether any id, or null, can be hot, and only then are the deals read again for a sample.
     """
-    repeated = materialize(repeated_values(deals, "order_id", with_null=True))
-    frequent = repeated.where(F.col("occurrences") >= fewest_hot_rows(deals.sparkSession))
-    skew_of = frequent if frequent.isEmpty() else deals
+    written, frequent = Observation(), F.col("occurrences") >= fewest_hot_rows(deals.sparkSession)
+    counts = repeated_values(deals, "order_id", with_null=True)
+    repeated = materialize(counts.observe(written, F.count_if(frequent).alias("frequent_ids")))
+    skew_of = deals if written.get["frequent_ids"] else repeated.where(frequent)
     return with_match_flag(deals, repeated, "order_id", "repeated", skew_of=skew_of), skew_of
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.types import TimestampType
 
 from dealflow.crm.client import PageFormat, Response
+from dealflow.crm.listing import list_all_deals
 from dealflow.crm.paging import BrokenListing
 from dealflow.crm.sandbox import accepting, sandbox_client
 from dealflow.functions.json_values import reader_of
@@ -84,6 +85,30 @@ def test_the_changes_go_to_the_outbox_without_being_stored_first(sync, crm):
     assert [call.args[0].columns for call in stored.call_args_list] == [["order_id", "title", "status", "value"]]
 
 
+def test_a_sound_sync_scans_no_table_just_to_see_whether_a_row_is_there(spark, sync, crm):
+    frame = type(spark.range(0))
+    with (
+        patch.object(frame, "first", autospec=True, side_effect=frame.first) as first,
+        patch.object(frame, "isEmpty", autospec=True, side_effect=frame.isEmpty) as is_empty,
+    ):
+        sync(live_client(crm))
+    assert first.call_args_list + is_empty.call_args_list == []
+
+
+def test_listings_may_be_empty_or_repeat_deals_but_every_deal_needs_an_id(spark, warehouse):
+    def listed(listing_ids, deals):
+        listings = literal_table(spark, [(listing_id,) for listing_id in listing_ids], "listing_id bigint")
+        client = sandbox_client(lambda request: Response(200, json.dumps({"data": deals})))
+        return list_all_deals(listings, client, warehouse, "deal_id bigint, title string")
+
+    deals = [{"id": 1, "title": None}, {"id": 2, "title": ""}] * 2
+    assert listed([], deals).isEmpty()
+    assert listed([1], []).isEmpty()
+    assert_same_rows(listed([1, 1, None], deals), [(1, None), (2, "")])
+    with pytest.raises(BrokenListing, match="listing 7: a deal has no id"):
+        listed([7], [*deals, {"title": "Ash Ann"}])
+
+
 def test_a_stopped_sync_is_finished_from_its_outbox(sync, crm, warehouse):
     def breaking(request):
         if request.method != "GET":
